@@ -1,91 +1,121 @@
-"""One mortality level per département, adjusted for age and calendar year together."""
+"""One mortality level per département, adjusted for age and calendar year together.
 
-import logging
+This is a Poisson regression on three categorical effects, fitted by Newton's method. In each step
+Spark sums the fitted deaths over every two effects. Those sums are the gradient and the curvature
+of the likelihood, and their size depends on the number of factors alone.
+"""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import math
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifeledger.operators.exposure import AREA_YEAR, exposure_by_age, mainland
 from lifeledger.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # Older editions open their last band here, so higher ages aren't comparable between years.
 AGE_LIMIT = 90
+
 TOLERANCE = 1e-9
-MAX_SWEEPS = 500
+MAX_STEPS = 200
+LONGEST_STEP = 3.0
 
-Factors = dict[str, pd.Series]
+_EFFECTS = ("age", "year", "area")
 
 
 def relative_risks(counts: DataFrame, bands: DataFrame) -> DataFrame:
     """Each département's factor in deaths = population x age x year x département factors.
 
-    The factors come from iterative proportional fitting, and are scaled to a mean of 1 over all
-    `person_years`.
+    Fitted deaths match the observed total of every age, year and département. The factors are
+    scaled to a mean of 1 over all `person_years`.
     """
+    areas, years = mainland(bands).agg(*map(_distinct_values, ("departement", "annee"))).first()
     exposure = exposure_by_age(counts, mainland(bands), AREA_YEAR)
+    # All factors lie in one vector: first the ages, then the years, then the départements.
+    first_area = AGE_LIMIT + len(years)
     cells = materialize(
-        exposure.where((F.col("age") < AGE_LIMIT) & (F.col("population") > 0)), "risk-cells"
+        exposure.where((F.col("age") < AGE_LIMIT) & (F.col("population") > 0)).withColumns(
+            {
+                "year": AGE_LIMIT + _index(years, "int", "annee"),
+                "area": first_area + _index(areas, "string", "code_departement"),
+            }
+        ),
+        "risk-cells",
+    )
+    size = first_area + len(areas)
+    deaths, people = (
+        matrix.diagonal()
+        for matrix in _cross_sums(cells, size, F.col("nombre_deces"), F.col("population"))
     )
-    levels = cells.groupBy("code_departement").agg(
+    factors = np.zeros(size)
+    if deaths.any():
+        factors = _fit(cells, deaths, people)
+        factors /= np.average(factors[first_area:], weights=people[first_area:])
+    return cells.groupBy("code_departement").agg(
         F.sum("nombre_deces").alias("nombre_deces"),
         F.sum("population").alias("person_years"),
-        _ratio(F.sum("nombre_deces"), F.sum(_expected(_fit(cells)))).alias("level"),
+        _array(factors.tolist(), "double")[F.max("area")].alias("relative_risk"),
     )
-    mean_level = levels.agg(F.sum(F.col("level") * F.col("person_years")) / F.sum("person_years"))
-    relative_risk = _ratio(F.col("level"), mean_level.scalar())
-    return levels.withColumn("relative_risk", relative_risk).drop("level")
 
 
-def _fit(cells: DataFrame) -> Factors:
-    """The age and year factors.
-
-    In each sweep, Spark fits the départements' levels and sums the cells over them. What comes
-    back is one row per year and age, on which the other two factors are refitted.
-    """
-    area = Window.partitionBy("code_departement")
-    factors: Factors = {}
-    for _ in range(MAX_SWEEPS):
-        level = _ratio(F.sum("nombre_deces").over(area), F.sum(_expected(factors)).over(area))
-        national = (
-            cells.withColumn("exposure", F.col("population") * level)
-            .groupBy("annee", "age")
-            .agg(F.sum("nombre_deces").alias("deaths"), F.sum("exposure").alias("exposure"))
-            .toArrow()
-            .to_pandas()
-        )
-        if national.empty or _rescale(national, factors) < TOLERANCE:
+def _fit(cells: DataFrame, deaths: np.ndarray, people: np.ndarray) -> np.ndarray:
+    """The maximum-likelihood factors, starting from crude rates; 0 where there are no deaths."""
+    factors, active = np.zeros(len(deaths)), deaths > 0
+    observed = deaths[active]
+    logs = np.log(observed / people[active] / (deaths.sum() / people.sum()) ** (2 / 3))
+    best, step = -np.inf, np.zeros(len(logs))
+    for _ in range(MAX_STEPS):
+        factors[active] = np.exp(logs + step)
+        (sums,) = _cross_sums(cells, len(factors), _fitted_deaths(factors))
+        curvature = sums[active][:, active]
+        fitted = curvature.diagonal()
+        if np.abs(fitted / observed - 1).max() < TOLERANCE:
             return factors
-        for _ in range(MAX_SWEEPS):
-            if _rescale(national, factors) < TOLERANCE:
-                break
-    log.warning("relative risks have not converged after %d sweeps", MAX_SWEEPS)
-    return factors
-
-
-def _rescale(national: pd.DataFrame, factors: Factors) -> float:
-    """Make `factors` match the deaths per age, then per year; return the largest correction."""
-    largest = 0.0
-    for margin in ("age", "annee"):
-        fitted = national["exposure"]
-        for column, factor in factors.items():
-            fitted = fitted * national[column].map(factor)
-        totals = national.assign(fitted=fitted).groupby(margin)[["deaths", "fitted"]].sum()
-        correction = (totals["deaths"] / totals["fitted"]).fillna(1.0)
-        factors[margin] = factors.get(margin, 1.0) * correction
-        largest = max(largest, (correction - 1).abs().max())
-    return largest
-
-
-def _expected(factors: Factors) -> Column:
-    expected = F.col("population").cast("double")
-    for column, factor in factors.items():
-        keys, values = F.lit(factor.index.to_numpy()), F.lit(factor.to_numpy())
-        expected = expected * F.map_from_arrays(keys, values)[F.col(column)]
-    return expected
-
-
-def _ratio(dividend: Column, divisor: Column) -> Column:
-    return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
+        likelihood = observed @ (logs + step) - fitted.sum() / len(_EFFECTS)
+        if likelihood < best - TOLERANCE * abs(best):
+            step /= 2
+            continue
+        best, logs = likelihood, logs + step
+        # The effects can trade a constant among themselves, so the system is singular.
+        scale = 1 / np.sqrt(fitted)
+        balanced = curvature * np.outer(scale, scale)
+        step = scale * np.linalg.lstsq(balanced, scale * (observed - fitted), rcond=1e-13)[0]
+        step *= min(1.0, LONGEST_STEP / np.abs(step).max())
+    raise RuntimeError(f"relative risks have not converged after {MAX_STEPS} steps")
+
+
+def _fitted_deaths(factors: np.ndarray) -> Column:
+    vector = _array(factors.tolist(), "double")
+    return math.prod((vector[F.col(effect)] for effect in _EFFECTS), start=F.col("population"))
+
+
+def _cross_sums(cells: DataFrame, size: int, *amounts: Column) -> np.ndarray:
+    """For each amount, a matrix of its sums over the cells that two factors have in common."""
+    names = [f"sum_{i}" for i in range(len(amounts))]
+    pairs = list(combinations(_EFFECTS, 2))
+    sums = (
+        cells.withColumns(dict(zip(names, amounts)))
+        .groupingSets(pairs, *_EFFECTS)
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .select(F.least(*_EFFECTS), F.greatest(*_EFFECTS), *names)
+    )
+    one, other, *values = (column.to_numpy() for column in sums.toArrow().columns)
+    matrices = np.zeros((len(amounts), size, size))
+    matrices[:, one, other] = matrices[:, other, one] = values
+    # A factor's row holds its total once for each of the two other effects.
+    matrices[:, range(size), range(size)] = matrices.sum(axis=2) / 2
+    return matrices
+
+
+def _distinct_values(column: str) -> Column:
+    return F.sort_array(F.collect_set(column))
+
+
+def _index(values: list, element_type: str, column: str) -> Column:
+    return F.array_position(_array(values, element_type), F.col(column)).cast("int") - 1
+
+
+def _array(values: list, element_type: str) -> Column:
+    return F.lit(values).cast(f"array<{element_type}>")

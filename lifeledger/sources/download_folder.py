@@ -5,7 +5,6 @@ of that name holding its parts in line order; readers see no difference.
 """
 
 import re
-import uuid
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lifeledger.functions.files import RECORD_SUFFIX, is_record_file
+from lifeledger.functions.files import is_record_file
 from lifeledger.sources.filesystem import Location
 
 # About 200 MB of fixed-width records.
@@ -96,26 +95,25 @@ class DownloadFolder:
         return {unquote(entry): entry for entry in entries if not entry.startswith((".", "_"))}
 
     def _write(self, lines: DataFrame, long_files: list[str]) -> None:
-        staging = Location(self.spark, f"{self.path}/_incoming-{uuid.uuid4().hex}")
-        staging.create_temporary_folder()
         if long_files:
             split_point = F.when(F.col("file_name").isin(long_files), F.col("line_id"))
             spread = lines.repartitionByRange("file_name", split_point)
         else:
             spread = lines.repartition("file_name")
         ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "value")
-        writer = ordered.write.mode("append").option("maxRecordsPerFile", 0)
-        writer.partitionBy("file_name").text(staging.path, compression="none")
+        writer = ordered.write.mode("append").partitionBy("file_name").option("maxRecordsPerFile", 0)
 
-        for partition in staging.names():
-            if not partition.startswith("file_name="):
-                continue
-            name = unquote(partition.removeprefix("file_name="))
-            source = f"{staging.path}/{partition}"
-            if name not in long_files:
-                (only_part,) = Location(self.spark, source).names()
-                source = f"{source}/{only_part}"
-            self._location.move_in(source, _entry_name(name))
+        with self._location.staging_folder() as staging:
+            writer.text(staging.path, compression="none")
+            for partition in staging.names():
+                if not partition.startswith("file_name="):
+                    continue
+                name = unquote(partition.removeprefix("file_name="))
+                source = f"{staging.path}/{partition}"
+                if name not in long_files:
+                    (only_part,) = Location(self.spark, source).names()
+                    source = f"{source}/{only_part}"
+                self._location.move_in(source, _entry_name(name))
 
 
 def _entry_name(name: str) -> str:
@@ -123,7 +121,7 @@ def _entry_name(name: str) -> str:
 
 
 def _record_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    lines = reader.text(paths, recursiveFileLookup=True, pathGlobFilter=f"*{RECORD_SUFFIX}")
+    lines = reader.text(paths, recursiveFileLookup=True, pathGlobFilter="*txt")
     leaf, uri = F.col("_metadata.file_name"), F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
     entry = F.when(leaf.startswith("part-") & leaf.rlike(_PART_NAME), parent).otherwise(leaf)

@@ -1,5 +1,9 @@
 """Metadata operations on whichever file system Spark is configured for. No data passes here."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,6 +43,17 @@ class Location:
         self.create_folder()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def staging_folder(self) -> Iterator["Location"]:
+        """A new subfolder that Spark's readers don't see, and that is removed after use."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        staging = Location(self._spark, f"{self.path}/{name}")
+        staging.create_folder()
+        try:
+            yield staging
+        finally:
+            self._fs.delete(self._child(name), True)
+
     def create_empty_file(self, name: str) -> None:
         self._fs.createNewFile(self._child(name))
 
