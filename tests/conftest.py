@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from lifeledger.session import build_session
+from tests.awkward import write_awkward_register
+from tests.samples import write_register
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -26,3 +28,19 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_register(data_root) -> Path:
+    """A register of some 30,000 records with realistic names, places and flaws."""
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_register(tmp_path_factory) -> Path:
+    return write_awkward_register(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_register(tmp_path_factory) -> Path:
+    return write_register(tmp_path_factory.mktemp("empty"))
