@@ -18,10 +18,31 @@ def clamp(chance: Column) -> Column:
     return F.greatest(chance, F.lit(0.0))
 
 
-def gap_free_list(chances: Column, first_age: Column, last_age: Column) -> Column:
-    """The values of a map from age to chance, in order of age, with 1 for the ages it lacks."""
-    ages = F.when(last_age >= first_age, F.sequence(first_age, last_age)).otherwise(F.array())
-    return F.transform(ages, lambda age: F.coalesce(F.try_element_at(chances, age), F.lit(1.0)))
+def gap_free_list(curve: Column) -> Column:
+    """The chances of a `curve` for every age from 1 to its last, with 1 for the ages it lacks.
+
+    A curve is an array of (`age`, `pi`) in ascending order of age.
+    """
+
+    def extend(chances: Column, point: Column) -> Column:
+        gap = F.array_repeat(F.lit(1.0), point["age"] - 1 - F.array_size(chances))
+        return F.concat(chances, gap, F.array(point["pi"]))
+
+    return F.aggregate(_from_age(curve, 1), F.array().cast("array<double>"), extend)
+
+
+def curve_years(curve: Column, first_age: int, *, clamped: bool = False) -> Column:
+    """`expected_years` of a curve from `first_age` on, where nobody dies at the ages it lacks."""
+
+    def on_to(cohort: Column, point: Column) -> Column:
+        alive = cohort["alive"] * (clamp(point["pi"]) if clamped else point["pi"])
+        years = cohort["years"] + cohort["alive"] * (point["age"] - cohort["age"] - 1) + alive
+        return F.struct(point["age"].alias("age"), alive.alias("alive"), years.alias("years"))
+
+    start = F.struct(
+        F.lit(first_age - 1).alias("age"), F.lit(1.0).alias("alive"), F.lit(0.0).alias("years")
+    )
+    return F.aggregate(_from_age(curve, first_age), start, on_to)["years"]
 
 
 def expected_years(chances: Column) -> Column:
@@ -33,3 +54,7 @@ def expected_years(chances: Column) -> Column:
 
     newborn = F.struct(F.lit(1.0).alias("alive"), F.lit(0.0).alias("years"))
     return F.aggregate(chances, newborn, one_year_on)["years"]
+
+
+def _from_age(curve: Column, first_age: int) -> Column:
+    return F.filter(curve, lambda point: point["age"] >= first_age)

@@ -34,7 +34,7 @@ def smoothed_mean_ages(deaths: DataFrame, outlines: DataFrame, strength: float =
     makes each year a linear system with one unknown per outline, which its task solves exactly.
     """
     code, year = departement().alias("code"), death_year().alias("annee")
-    outlined = age_totals(deaths.where(has_dates()), code, year).join(outlines, "code", "left_semi")
+    outlined = age_totals(deaths.where(has_dates()), code, year).join(outlines, "code", "semi")
     means = materialize(
         outlined.select("code", "annee", "dated_records", mean_age().alias("age_moyen_deces")),
         "yearly-means",

@@ -15,8 +15,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The selection rule. Monthly and fourth-quarter files repeat deaths that other files hold.
 WANTED_FORMAT = "txt"
 TITLE_MARK = "deces-"
-MONTHLY_MARK = "m"
-FOURTH_QUARTER_MARK = "t4"
+MONTHLY_PATTERN = "(?i)m"
+FOURTH_QUARTER_PATTERN = "(?i)t4"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def exclusion() -> Column:
     return (
         F.when(~F.col("format").eqNullSafe(WANTED_FORMAT), "other_format")
         .when(title.isNull() | ~title.contains(TITLE_MARK), "other_title")
-        .when(F.lower(title).contains(MONTHLY_MARK), "monthly")
-        .when(F.lower(title).contains(FOURTH_QUARTER_MARK), "fourth_quarter")
+        .when(title.rlike(MONTHLY_PATTERN), "monthly")
+        .when(title.rlike(FOURTH_QUARTER_PATTERN), "fourth_quarter")
     )
 
 
@@ -81,7 +81,7 @@ def pending_downloads(listings: DataFrame, landed: DataFrame) -> DataFrame:
         listings.where(exclusion().isNull())
         .groupBy("title")
         .agg(F.min(listing_order)["url"].alias("url"))
-        .join(landed, F.col("title") == F.col("file_name"), "left_anti")
+        .join(landed, F.col("title") == F.col("file_name"), "anti")
     )
 
 

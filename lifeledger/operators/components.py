@@ -15,28 +15,27 @@ from pyspark.sql import functions as F
 
 from lifeledger.workspace import materialize
 
-# What one task holds in memory: 32 MB of edges.
-EDGES_PER_TASK = 2_000_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give each `node` of the two-column `edges` its `component`: the smallest node it reaches."""
-    ends = [F.col(name).cast("long") for name in edges.columns]
-    links = materialize(
-        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")), "edges"
-    )
-    tasks = max(1, math.ceil(links.count() / edges_per_task))
+    """The `component` of each `node` that isn't the smallest it reaches: that smallest node.
+
+    `edges` has the ends `one` and `other`, and a `locality` that connected edges tend to share. It
+    only steers the first sweep, which settles every component that falls into one task.
+    """
+    ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")
+    links = edges.hint("rebalance", "locality").select(*(end.cast("long") for end in ends))
     while True:
-        # Hubs are parents, so partitioning by the other end spreads their edges.
-        merged = links.repartition(tasks, "node").mapInArrow(_merge_edges, "node long, parent long")
-        links = materialize(merged, "stars")
-        shortcuts = materialize(_unsettled_nodes(links), "shortcuts")
+        stars = materialize(links.mapInArrow(_merge_edges, "node long, parent long"), "stars")
+        shortcuts = materialize(_unsettled_nodes(stars), "shortcuts")
         if shortcuts.isEmpty():
-            member = F.explode(F.array("node", "parent")).alias("node")
-            return links.select(member, F.col("parent").alias("component")).distinct()
-        links = links.join(shortcuts, "parent", "left").select(
+            return stars.distinct().withColumnRenamed("parent", "component")
+        skipped = stars.join(shortcuts, "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
+        # Hubs are parents, so partitioning by the other end spreads their edges.
+        links = skipped.repartition(math.ceil(stars.count() / edges_per_task), "node")
 
 
 def _unsettled_nodes(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifeledger.functions.survival import clamp, expected_years, gap_free_list, survival_chance
+from lifeledger.functions.survival import curve_years, gap_free_list, survival_chance
 from lifeledger.operators.exposure import AREA_YEAR, CELL, spread_evenly, with_population
 
 
@@ -22,10 +22,9 @@ def survival_probabilities(
 
 
 def survival_curves(survival: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per département, year and `by`: a map `chances` from age to `pi`, and totals."""
+    """One row per département, year and `by`: its `curve` of (`age`, `pi`) and its deaths."""
     return survival.groupBy(*AREA_YEAR, *by).agg(
-        F.map_from_entries(F.collect_list(F.struct("age", "pi"))).alias("chances"),
-        F.max("age").alias("max_age"),
+        F.sort_array(F.collect_list(F.struct("age", "pi"))).alias("curve"),
         F.sum("nombre_deces").alias("nombre_deces"),
     )
 
@@ -36,9 +35,8 @@ def curve_expectancy(*, include_age_zero: bool = False, clamped: bool = False) -
     The published figure starts at age 1 and lets survival go negative. `include_age_zero` counts
     infant deaths too, and `clamped` takes a negative chance as 0.
     """
-    first_age = F.lit(0 if include_age_zero else 1)
-    chances = gap_free_list(F.col("chances"), first_age, F.col("max_age"))
-    return expected_years(F.transform(chances, clamp) if clamped else chances).cast("float")
+    first_age = 0 if include_age_zero else 1
+    return curve_years(F.col("curve"), first_age, clamped=clamped).cast("float")
 
 
 def life_expectancy(
@@ -59,9 +57,9 @@ def survival_lists(survival: DataFrame) -> DataFrame:
     """Each département-year's observed `ages`, and `pis` for every age from 1 to the highest."""
     return survival_curves(survival).select(
         *AREA_YEAR,
-        "max_age",
-        F.sort_array(F.map_keys("chances")).alias("ages"),
-        gap_free_list(F.col("chances"), F.lit(1), F.col("max_age")).alias("pis"),
+        F.array_max("curve.age").alias("max_age"),
+        F.col("curve.age").alias("ages"),
+        gap_free_list(F.col("curve")).alias("pis"),
     )
 
 

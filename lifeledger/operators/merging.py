@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lifeledger import schemas
+from lifeledger.functions.fixed_width import DATE_FIELDS
 from lifeledger.functions.identity import CERTIFICATE, death_year, has_certificate, is_identifiable
 from lifeledger.functions.names import full_name
 from lifeledger.functions.places import is_filled
+from lifeledger.workspace import materialize
 
 RECORD = tuple(schemas.DEATHS.names)
 BAND_KEY = ("annee", "departement", "age_de")
@@ -27,16 +29,17 @@ def deduplicate(deaths: DataFrame) -> DataFrame:
         (~is_filled(f.name) if isinstance(f.dataType, StringType) else F.isnull(f.name)).cast("int")
         for f in schemas.DEATHS
     )
-    nulls_last = [part for name in RECORD for part in (F.isnull(name), F.col(name))]
+    details = [name for name in RECORD if name not in DATE_FIELDS]
+    nulls_last = [part for name in details for part in (F.isnull(name), F.col(name))]
     return (
         deaths.groupBy(
             F.when(is_identifiable(), full_name()).alias("person"),
-            "date_naissance",
-            "date_deces",
-            F.when(~is_identifiable(), F.struct(*RECORD)).alias("unidentified"),
+            *DATE_FIELDS,
+            F.when(~is_identifiable(), F.struct(*details)).alias("unidentified"),
         )
         .agg(F.min(F.struct(blanks, *nulls_last)).alias("best"), F.count("*").alias("copies"))
-        .select(*(F.col(f"best.{name}") for name in RECORD), "copies")
+        .withColumns({name: F.col("best")[name] for name in details})
+        .select(*RECORD, "copies")
     )
 
 
@@ -61,16 +64,18 @@ def latest_certificates(records: DataFrame) -> DataFrame:
 
 
 def merge_certificates(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """All records after `latest_certificates` replace those of `stored`, each with its `action`."""
+    """All records after `latest_certificates` replace those of `stored`, each with its `action`.
+
+    Few lines correct a stored record. Their certificates are found on the key columns alone, and
+    while they are few enough to broadcast, no whole record is shuffled.
+    """
     keys = list(CERTIFICATE)
     target = stored.withColumn("annee_deces", death_year())
-    incoming = latest.select(*keys)
-    kept = target.join(incoming, keys, "left_anti").withColumn("action", F.lit("kept"))
-    hit = target.select(*keys).join(incoming, keys, "left_semi").distinct()
-    merged = latest.join(hit.withColumn("action", F.lit("replaced")), keys, "left")
-    return kept.select(*RECORD, "action").union(
-        merged.select(*RECORD, F.coalesce("action", F.lit("inserted")))
-    )
+    hits = target.where(has_certificate()).select(*keys).join(latest, keys, "semi").distinct()
+    replaced = materialize(hits.withColumn("action", F.lit("replaced")), "replaced-certificates")
+    kept = target.join(replaced, keys, "anti").withColumn("action", F.lit("kept"))
+    merged = latest.join(replaced, keys, "left").fillna({"action": "inserted"})
+    return kept.select(*RECORD, "action").union(merged.select(*RECORD, "action"))
 
 
 def merge_bands(stored: DataFrame, edition: DataFrame) -> DataFrame:

@@ -9,55 +9,58 @@ from lifeledger.operators.components import connected_components
 from lifeledger.operators.records import parse_records
 from lifeledger.workspace import materialize
 
+_KEYS = ("certificate", "person")
+
 
 def cluster_lines(lines: DataFrame) -> DataFrame:
     """Give each `line_id` the smallest one it is connected to, and the size of that cluster.
 
-    Lines are linked by the same certificate, or by the same name and dates. Lines that agree in
-    both are one version of the death and one node of the graph, so repeats never enlarge it, and
-    each version is linked to just the first one with its key instead of to all.
+    Lines are linked by the same certificate, or by the same name and dates. They are never paired:
+    each points at the first line with its key, and only a line whose two keys lead to different
+    first lines makes an edge. So the graph holds the corrections alone, and no repeats.
     """
-    keyed = materialize(_link_keys(lines), "line-keys")
-    versions = materialize(
-        keyed.where(F.array_size("keys") > 0)
-        .groupBy("keys")
-        .agg(F.min("line_id").alias("node"), F.count("*").alias("lines")),
-        "line-versions",
-    )
-    components = connected_components(_links(versions))
-    grouped = materialize(
-        versions.join(components, "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("lines") > 1))
-        .select("keys", "lines", F.coalesce("component", "node").alias("cluster_id")),
-        "grouped-versions",
+    pointers = materialize(_first_lines(materialize(_link_keys(lines), "line-keys")), "first-lines")
+    edges = pointers.where(F.col("one") != F.col("other")).drop("line_id").distinct()
+    components = materialize(connected_components(edges), "components")
+    members = pointers.join(components, F.col("one") == F.col("node"), "left").select(
+        "line_id", F.coalesce("component", "one").alias("cluster_id")
     )
-    sizes = grouped.groupBy("cluster_id").agg(F.sum("lines").alias("cluster_size"))
-    clusters = grouped.join(materialize(sizes, "cluster-sizes"), "cluster_id")
-    return keyed.join(clusters, "keys", "left").select(
-        "line_id",
-        F.coalesce("cluster_id", "line_id").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    groups = materialize(sizes.where(F.col("cluster_size") > 1), "cluster-sizes")
+    return members.join(groups, "cluster_id", "left").select(
+        "line_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )
 
 
 def _link_keys(lines: DataFrame) -> DataFrame:
-    """Each line's usable `keys`. Their parts are joined by line breaks, which no field holds."""
+    """Each line's `_KEYS`, null if unusable. Line breaks join their parts, as no field has one."""
     certificate = (F.lit("c"), "code_lieu_deces", death_year(), "num_acte_deces")
     person = (F.lit("p"), full_name(), F.unix_date("date_naissance"), F.unix_date("date_deces"))
-    keys = F.array(
-        F.when(has_certificate(), F.concat_ws("\n", *certificate)),
-        F.when(is_identifiable(), F.concat_ws("\n", *person)),
+    return parse_records(lines, [*DEATH, "num_acte_deces"]).select(
+        "line_id",
+        F.when(has_certificate(), F.concat_ws("\n", *certificate)).alias("certificate"),
+        F.when(is_identifiable(), F.concat_ws("\n", *person)).alias("person"),
+        # Both keys hold the year of death, so no cluster spans two years.
+        death_year().alias("locality"),
     )
-    records = parse_records(lines, [*DEATH, "num_acte_deces"])
-    return records.select("line_id", F.array_compact(keys).alias("keys"))
 
 
-def _links(versions: DataFrame) -> DataFrame:
-    holders = versions.select("node", F.explode("keys").alias("key"))
-    shared = (
-        holders.groupBy("key")
-        .agg(F.min("node").alias("first"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+def _first_lines(keyed: DataFrame) -> DataFrame:
+    """Each line with the first lines `one` and `other` of its shared keys; itself without any."""
+    shared = materialize(
+        keyed.select("line_id", F.explode(F.array(*_KEYS)).alias("key"))
+        .where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.min("line_id").alias("first"), F.count("*").alias("lines"))
+        .where(F.col("lines") > 1)
+        .drop("lines"),
+        "shared-keys",
+    )
+    for key in _KEYS:
+        keyed = keyed.join(shared.toDF(key, f"by_{key}"), key, "left").drop(key)
+    return keyed.select(
+        "line_id",
+        F.coalesce("by_certificate", "by_person", "line_id").alias("one"),
+        F.coalesce("by_person", "by_certificate", "line_id").alias("other"),
+        "locality",
     )
-    linked = holders.join(materialize(shared, "shared-keys"), "key")
-    return linked.where(F.col("node") != F.col("first")).select("node", "first")

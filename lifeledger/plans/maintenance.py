@@ -10,7 +10,7 @@ from lifeledger.operators.exposure import AREA_YEAR, CELL, count_deaths
 from lifeledger.operators.life_tables import life_expectancy
 from lifeledger.operators.merging import deduplicate, latest_certificates, merge_certificates
 from lifeledger.operators.records import PLACE_AND_DATES, parse_records
-from lifeledger.sources.tables import read_table, write_table
+from lifeledger.sources.tables import file_names, read_table, write_table
 from lifeledger.sources.versions import FileLedger, VersionedTable
 from lifeledger.workspace import materialize
 
@@ -44,7 +44,8 @@ class YearlyStore:
 
     def write(self, deaths: DataFrame) -> None:
         """Replace the whole store."""
-        self._overwrite(deaths, "static")
+        # Rebalancing gathers small years into few files and splits large ones over many tasks.
+        self._overwrite(_with_year(deaths).hint("rebalance", "annee_deces"), "static")
 
     def rebuild_year(self, deaths: DataFrame, year: int) -> None:
         """Replace one year's folder by that year's records of `deaths`; touch no other."""
@@ -54,17 +55,19 @@ class YearlyStore:
         if of_year.isEmpty():
             write_table(of_year, f"{self._path}/annee_deces={year}", schemas.DEATHS, replace=True)
         else:
-            self._overwrite(of_year, "dynamic")
+            self._overwrite(_with_year(of_year).hint("rebalance"), "dynamic")
 
     def read(self) -> DataFrame:
         """All records with `annee_deces`; a filter on it opens only the folders it needs."""
         return read_table(self._spark, self._path, DEATHS_BY_YEAR)
 
-    def _overwrite(self, deaths: DataFrame, scope: str) -> None:
-        rows = deaths.withColumn("annee_deces", death_year()).to(DEATHS_BY_YEAR)
-        # Rebalancing gathers small years into few files and splits large ones over many tasks.
-        writer = rows.hint("rebalance", "annee_deces").write.partitionBy("annee_deces")
-        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._path)
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        writer = rows.write.partitionBy("annee_deces").option("partitionOverwriteMode", scope)
+        writer.mode("overwrite").parquet(self._path)
+
+
+def _with_year(deaths: DataFrame) -> DataFrame:
+    return deaths.withColumn("annee_deces", death_year()).to(DEATHS_BY_YEAR)
 
 
 class RunningCounts:
@@ -81,7 +84,7 @@ class RunningCounts:
     def start(self, deaths: DataFrame) -> None:
         """Store the counts of `deaths`, which are never read again. Does nothing a second time."""
         if not self._ledger.last_run():
-            no_files = deaths.limit(0).select(F.lit("").alias("file_name"))
+            no_files = file_names(self._spark, [])
             self._commit(count_deaths(deaths).withColumn("added", F.lit(0).cast("long")), no_files)
 
     def merge(self, lines: DataFrame) -> None:
@@ -89,7 +92,7 @@ class RunningCounts:
         delivered = lines.select("file_name").distinct()
         new_files = materialize(self._ledger.unseen(delivered), "new-files")
         if not new_files.isEmpty():
-            new_lines = lines.join(new_files, "file_name", "left_semi")
+            new_lines = lines.join(new_files, "file_name", "semi")
             self._commit(add_lines(self.read(), new_lines), new_files)
 
     def read(self) -> DataFrame:
@@ -133,12 +136,19 @@ def restate_life_expectancy(
     before = results.read()
     after = results.write(life_expectancy(merged, new_bands))
 
-    keys = list(AREA_YEAR)
-    with_new_deaths = life_expectancy(merged, old_bands)
-    new_records = merged.groupBy(*keys).agg(F.sum("added").alias("new_records"))
-    values = (
-        before.withColumnRenamed("esperance", "esperance_before")
-        .join(with_new_deaths.withColumnRenamed("esperance", "esperance_new_deaths"), keys, "full")
-        .join(after.withColumnRenamed("esperance", "esperance_after"), keys, "full")
+    stages = {
+        "esperance_before": before,
+        "esperance_new_deaths": life_expectancy(merged, old_bands),
+        "esperance_after": after,
+    }
+    rows = merged.where(F.col("added") > 0).select(*AREA_YEAR, "added")
+    for name, stage in stages.items():
+        rows = rows.unionByName(stage.withColumnRenamed("esperance", name), True)
+    return (
+        rows.groupBy(*AREA_YEAR)
+        .agg(
+            F.zeroifnull(F.sum("added")).alias("new_records"),
+            *(F.max(name).alias(name) for name in stages),
+        )
+        .dropna("all", subset=list(stages))
     )
-    return new_records.join(values, keys, "right").fillna({"new_records": 0})

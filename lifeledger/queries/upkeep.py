@@ -53,7 +53,7 @@ def death_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = record_lines(register.lines)
     counts = maintenance.RunningCounts(spark, new_folder(spark, "counts"))
     counts.start(register.deaths)
-    counts.merge(lines.join(register.landed, "file_name", "left_semi"))
+    counts.merge(lines.join(register.landed, "file_name", "semi"))
     counts.merge(lines)
     return published_counts(counts.read())
 

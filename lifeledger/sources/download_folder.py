@@ -8,16 +8,16 @@ import re
 from collections.abc import Collection
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lifeledger.functions.files import is_record_file
 from lifeledger.sources.filesystem import Location
+from lifeledger.sources.tables import file_names
 
-# About 200 MB of fixed-width records.
-LINES_PER_TASK = 1_000_000
+# About 50 MB of fixed-width records.
+LINES_PER_TASK = 250_000
 
 # Names come from a remote catalogue. Whatever could leave the folder, hide a file from Spark or
 # be taken for a pattern is percent-encoded on disk.
@@ -41,8 +41,7 @@ class DownloadFolder:
 
     def files(self) -> DataFrame:
         """`names` as a table with the column `file_name`."""
-        names = pa.array(self.names(), pa.string())
-        return self.spark.createDataFrame(pa.table({"file_name": names}))
+        return file_names(self.spark, self.names())
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """`file_name` and `value` of each line of the `*.txt` files, or of those in `names`."""

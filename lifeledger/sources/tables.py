@@ -1,7 +1,9 @@
 """Stored tables: Parquet and JSON folders, read and written with their schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,6 +53,11 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return location.is_file() or location.holds("_SUCCESS")
 
 
+def file_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A list of files as a table with the column `file_name`."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
+
 def _save_mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 

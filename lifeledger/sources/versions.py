@@ -62,7 +62,7 @@ class FileLedger:
         """The rows of `files` whose `file_name` no finished run has taken in."""
         if not self.last_run():
             return files
-        return files.join(self._table.read(), "file_name", "left_anti")
+        return files.join(self._table.read(), "file_name", "anti")
 
     def commit(self, files: DataFrame) -> None:
         """Finish a run that took in `files`."""

@@ -37,6 +37,7 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -163,7 +164,7 @@ class LifeExpectancies(UpsertingJob):
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         self._counts.upsert(changed, batch_id)
         touched = self._counts.changed_by(batch_id).select(*AREA_YEAR)
-        counts = self._counts.read().join(touched, list(AREA_YEAR), "left_semi")
+        counts = self._counts.read().join(touched, list(AREA_YEAR), "semi")
         curves = survival_curves(survival_probabilities(counts, self._bands))
         revised = curves.select(*AREA_YEAR, "nombre_deces", curve_expectancy().alias("esperance"))
         self.table.upsert(revised, batch_id)

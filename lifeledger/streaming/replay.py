@@ -27,7 +27,7 @@ def replay_lines(archive: DataFrame, job: StreamingJob, deliveries: int = DELIVE
     staging = temporary_folder(spark, "deliveries")
     inbox = Location(spark, f"{job.path}/inbox")
     # An empty first file lets even an empty archive give a batch, and with it a table.
-    archive.limit(0).write.parquet(inbox.path)
+    archive.where(F.lit(False)).write.parquet(inbox.path)
     dealt = archive.withColumn("delivery", F.pmod(F.xxhash64("line_id"), deliveries))
     dealt.write.mode("append").partitionBy("delivery").parquet(staging)
 
