@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lifeledger.functions.ages import completed_age, days_lived
 from lifeledger.functions.survival import clamp, expected_years, survival_chance
-from lifeledger.operators.exposure import AREA_YEAR, exposure_by_age, mainland
+from lifeledger.operators.exposure import AREA_YEAR, deaths_by_band, exposure_by_age, mainland
 
 PER_INHABITANTS = 1000
 
@@ -53,17 +53,8 @@ def standardized_rates(counts: DataFrame, bands: DataFrame) -> DataFrame:
 
     The standard is the whole country in the same year. Here an open band takes all higher ages.
     """
-    inhabited = mainland(bands).where(F.col("population") > 0).alias("band")
-    in_band = (
-        (F.col("cell.code_departement") == F.col("departement"))
-        & (F.col("cell.annee") == F.col("band.annee"))
-        & F.col("age").between(F.col("age_de"), F.coalesce("age_jusqua", "age"))
-    )
-    band_deaths = (
-        inhabited.join(counts.alias("cell"), in_band, "left")
-        .groupBy("departement", "band.annee", "age_de", "population")
-        .agg(F.coalesce(F.sum("nombre_deces"), F.lit(0)).alias("deaths"))
-        .withColumnsRenamed({"departement": "code_departement", "population": "inhabitants"})
+    band_deaths = deaths_by_band(counts, bands).withColumnsRenamed(
+        {"nombre_deces": "deaths", "population": "inhabitants"}
     )
     country = Window.partitionBy("annee", "age_de")
     with_standard = band_deaths.withColumns(

@@ -95,5 +95,21 @@ def exposure_by_age(counts: DataFrame, bands: DataFrame, by: Sequence[str]) -> D
     )
 
 
+def deaths_by_band(counts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each inhabited mainland band with its `nombre_deces`. An open band takes all higher ages."""
+    inhabited = mainland(bands).where(F.col("population") > 0).alias("band")
+    in_band = (
+        (F.col("cell.code_departement") == F.col("departement"))
+        & (F.col("cell.annee") == F.col("band.annee"))
+        & F.col("age").between(F.col("age_de"), F.coalesce("age_jusqua", "age"))
+    )
+    return (
+        inhabited.join(counts.alias("cell"), in_band, "left")
+        .groupBy("departement", "band.annee", "age_de", "age_jusqua", "population")
+        .agg(F.zeroifnull(F.sum("nombre_deces")).alias("nombre_deces"))
+        .withColumnRenamed("departement", "code_departement")
+    )
+
+
 def _each_age() -> Column:
     return F.explode(F.sequence("first_age", "last_age")).alias("age")

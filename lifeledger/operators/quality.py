@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lifeledger.functions.ages import has_dates
 from lifeledger.functions.fixed_width import DATE_FIELDS, date_status, field_text
+from lifeledger.functions.identity import CERTIFICATE, death_year, has_certificate
+from lifeledger.functions.names import full_name
 from lifeledger.operators.exposure import AREA_YEAR, CELL, cell_columns, spread_evenly
 
 
@@ -51,6 +53,30 @@ def profile_columns(table: DataFrame) -> DataFrame:
     return columns.join(figures, "column_name", "left").fillna(0)
 
 
+def certificate_numbering(deaths: DataFrame) -> DataFrame:
+    """How complete each place's numbering of certificates is in each year.
+
+    Town halls count from 1, so `missing_numbers` below the `highest_number` are deaths that never
+    reached the register. `contested_numbers` stand on records of different people. Only numbers
+    made of digits take part, whatever their leading zeros.
+    """
+    text = F.col("num_acte_deces")
+    number = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
+    person = F.xxhash64(full_name(), "date_naissance", "date_deces")
+    certificates = (
+        deaths.where(has_certificate() & (number > 0))
+        .withColumns({"annee_deces": death_year(), "num_acte_deces": number, "person": person})
+        .groupBy(*CERTIFICATE)
+        .agg(F.count("*").alias("records"), (F.min("person") < F.max("person")).alias("contested"))
+    )
+    return certificates.groupBy("code_lieu_deces", "annee_deces").agg(
+        F.sum("records").alias("records"),
+        F.max("num_acte_deces").alias("highest_number"),
+        (F.max("num_acte_deces") - F.count("*")).alias("missing_numbers"),
+        F.count_if("contested").alias("contested_numbers"),
+    )
+
+
 def life_table_coverage(deaths: DataFrame, bands: DataFrame) -> DataFrame:
     """Count all records by département, year and what the life table does with them."""
     cells = deaths.select(*cell_columns()).replace("", None, "code_departement").groupBy(*CELL)

@@ -1,29 +1,40 @@
 """The download job: bring the download folder up to date with the saved catalogue."""
 
 import logging
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lifeledger.operators.catalog import pending_downloads, read_listings
 from lifeledger.sources.download_folder import DownloadFolder
+from lifeledger.sources.web import WEB_SCHEMES, fetch_lines
+from lifeledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
 def sync_downloads(
-    pages: DataFrame, archive: DataFrame, folder: DownloadFolder, landed: DataFrame | None = None
+    pages: DataFrame,
+    folder: DownloadFolder,
+    archive: DataFrame | None = None,
+    *,
+    landed: DataFrame | None = None,
+    schemes: Collection[str] = WEB_SCHEMES,
 ) -> DataFrame:
     """Fetch the death files that the catalogue `pages` list and the folder lacks.
 
-    A file's content is its lines in `archive`. Files named in `landed` count as present too.
-    Returns `title`, `url` and `line_count` of what was fetched, so a second run returns nothing,
-    and a run after a stop only the rest. Just that list, one row per file, is collected.
+    A file's content is its lines in `archive`, or without one, what its URL gives. Files named in
+    `landed` count as present too. Returns `title`, `url` and `line_count` of what was fetched, so a
+    second run returns nothing, and a run after a stop only the rest. Just that list, one row per
+    file, is collected.
     """
     present = folder.files()
     if landed is not None:
         present = present.union(landed.select("file_name"))
     urls = dict(pending_downloads(read_listings(pages), present).collect())
+    if archive is None:
+        archive = materialize(fetch_lines(folder.spark, urls, schemes), "fetched-lines")
     fetched = folder.add(archive, urls)
     log.info("fetched %d files into %s", len(fetched), folder.path)
     manifest = {

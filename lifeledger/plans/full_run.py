@@ -1,14 +1,11 @@
 """The whole chain, from the saved catalogue and the workbook to the report."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from lifeledger.operators.mean_ages import PUBLISHED_THRESHOLD
 from lifeledger.plans.download import sync_downloads
 from lifeledger.plans.ingest import ingest_deaths
 from lifeledger.plans.population import load_population
-from lifeledger.plans.report import write_report
+from lifeledger.plans.report import ReportOptions, write_report
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import Register
 
@@ -17,17 +14,19 @@ def run_all(
     register: Register,
     downloads: DownloadFolder,
     output: str,
-    thresholds: Sequence[int] = (PUBLISHED_THRESHOLD,),
+    options: ReportOptions = ReportOptions(),
+    archive: DataFrame | None = None,
 ) -> DataFrame:
     """Download, ingest both inputs and analyse them below `output`; return the report.
 
-    It can be started again after a stop anywhere: only missing files are fetched, the band table
-    is built only if it is not whole, and everything else is replaced.
+    Files come from the lines in `archive`, or without one, from the web. The job can be started
+    again after a stop anywhere: only missing files are fetched, the band table is built only if it
+    is not whole, and everything else is replaced.
     """
     spark = register.spark
     deaths, bands = f"{output}/deaths", f"{output}/population_bands"
-    sync_downloads(register.pages, register.lines, downloads)
+    sync_downloads(register.pages, downloads, archive)
     ingest_deaths(downloads, deaths)
     load_population(spark, register.path("population_sheets"), bands)
     outlines = register.path("departement_outlines")
-    return write_report(spark, deaths, bands, outlines, output, thresholds)
+    return write_report(spark, deaths, bands, outlines, output, options)

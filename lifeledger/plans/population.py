@@ -35,22 +35,24 @@ def ingest_population(
 
 
 def load_population(
-    spark: SparkSession, workbook: str, table: str, *, refresh: bool = False
+    spark: SparkSession, workbook: str, table: str, *, refresh: bool = False, json: bool = False
 ) -> LoadedBands:
     """Return the band table stored at `table`, however old, without opening the workbook.
 
     It is built from the sheets stored at `workbook` only if it is absent or half written, or on
-    `refresh`.
+    `refresh`. With `json`, a table that is built also gets a copy as JSON lines.
     """
     if not refresh and is_stored(spark, table):
         return LoadedBands(read_table(spark, table, schemas.POPULATION_BANDS), built=False)
     bands = population_bands(read_table(spark, workbook, schemas.POPULATION_SHEETS))
     stored = write_table(bands, table, schemas.POPULATION_BANDS, replace=True)
+    if json:
+        write_json(stored, json_path(table), replace=True)
     return LoadedBands(stored, built=True)
 
 
 def refresh_population(sheets: DataFrame, target: VersionedTable) -> DataFrame:
-    """Merge a new edition into `target` as its next version, and return what it did to each band."""
+    """Merge a new edition into `target` as its next version; return what it did to each band."""
     changes = materialize(merge_bands(target.read(), band_cells(sheets)), "band-changes")
     target.write(changes.to(schemas.POPULATION_BANDS))
     return changes

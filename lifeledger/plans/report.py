@@ -1,6 +1,7 @@
 """The analysis job: record counts, rankings and map tables from one pass over the records."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from lifeledger.operators.mean_ages import (
     rank_extremes,
     total_ages,
 )
+from lifeledger.plans.maps import LIFE_EXPECTANCY_MAP, MEAN_AGE_MAP, MapOutput
 from lifeledger.sources.tables import read_table, write_table
 from lifeledger.workspace import materialize
 
@@ -34,6 +36,15 @@ REPORT_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class ReportOptions:
+    """Mean ages are given for each of `thresholds`; life expectancy for `map_year` or all years."""
+
+    thresholds: Sequence[int] = (PUBLISHED_THRESHOLD,)
+    map_year: int | None = None
+    pictures: bool = False
+
+
 class _Summary(NamedTuple):
     places: DataFrame
     counts: DataFrame
@@ -45,8 +56,7 @@ def write_report(
     bands_table: str,
     outlines_table: str,
     output: str,
-    thresholds: Sequence[int] = (PUBLISHED_THRESHOLD,),
-    map_year: int | None = None,
+    options: ReportOptions = ReportOptions(),
 ) -> DataFrame:
     """Write both map tables and the long table `report` below `output`, and return the report.
 
@@ -57,25 +67,26 @@ def write_report(
     bands = read_table(spark, bands_table, schemas.POPULATION_BANDS)
     outlines = read_table(spark, outlines_table, schemas.DEPARTEMENT_OUTLINES)
 
-    communes = summary.places.where(has_place())
+    def map_section(name: str, kind: MapOutput, table: DataFrame) -> DataFrame:
+        stored = kind.write(table, output)
+        if options.pictures:
+            kind.draw(stored, output)
+        return _section(stored, section=F.lit(name), value=kind.metric)
+
+    communes, thresholds = summary.places.where(has_place()), options.thresholds
     departements = communes.groupBy(departement().alias("code_departement")).agg(*add_totals())
-    expectancies = life_expectancy_map(outlines, life_expectancy(summary.counts, bands), map_year)
-    means = mean_age_map(outlines, departements, thresholds)
+    expectancy = life_expectancy(summary.counts, bands)
+    expectancy_map = life_expectancy_map(outlines, expectancy, options.map_year)
     sections = [
         _record_counts(summary.places),
         _rankings("commune", mean_ages(communes, thresholds), "code_lieu_deces"),
         _rankings("departement", mean_ages(departements, thresholds), "code_departement"),
-        _map_section("map_life_expectancy", expectancies, "esperance", output),
-        _map_section("map_mean_age", means, "age_moyen_deces", output),
+        map_section("map_life_expectancy", LIFE_EXPECTANCY_MAP, expectancy_map),
+        map_section("map_mean_age", MEAN_AGE_MAP, mean_age_map(outlines, departements, thresholds)),
     ]
     return write_table(reduce(DataFrame.union, sections), f"{output}/report", replace=True)
 
 
-def write_map(table: DataFrame, metric: str, output: str) -> DataFrame:
-    """Store a map table, contours included, as `map_<metric>` below `output` and return it."""
-    return write_table(table, f"{output}/map_{metric}", replace=True)
-
-
 def _summarize(deaths: DataFrame) -> _Summary:
     """Age totals per place and death counts per cell: all that the analysis needs, in one scan."""
     totals = materialize(
@@ -115,7 +126,3 @@ def _rankings(level: str, means: DataFrame, code: str) -> DataFrame:
         value="age_moyen_deces",
         headcount="nombre_individus",
     )
-
-
-def _map_section(name: str, table: DataFrame, metric: str, output: str) -> DataFrame:
-    return _section(write_map(table, metric, output), section=F.lit(name), value=metric)

@@ -4,3 +4,26 @@ They never change the data folder: those that write work in a new folder below
 `spark.checkpoint.dir`. Beside each module, a `_sql` module states the same results in DuckDB's SQL,
 as an independent definition that the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lifeledger.queries import acquisition, audits, estimates, mortality, reporting, streams, upkeep
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (acquisition, reporting, mortality, upkeep, audits, estimates, streams)
+
+
+def by_name() -> dict[str, Query]:
+    """All queries: the public functions of the modules in `TOPICS`."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in vars(topic).items()
+        if inspect.isfunction(function)
+        and function.__module__ == topic.__name__
+        and not name.startswith("_")
+    }

@@ -14,6 +14,7 @@ from lifeledger.plans.download import sync_downloads
 from lifeledger.plans.ingest import IncrementalDeaths, ingest_deaths, ingest_validated
 from lifeledger.plans.population import LoadedBands, ingest_population, load_population
 from lifeledger.plans.preview import preview
+from lifeledger.queries.inputs import landed_folder
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import Register, json_path, read_json, write_table
 from lifeledger.workspace import materialize, new_folder
@@ -35,7 +36,7 @@ def download_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the listed death files that have not landed yet, and list what was fetched."""
     register = Register(spark, data_dir)
     folder = DownloadFolder(spark, new_folder(spark, "downloads"))
-    return sync_downloads(register.pages, register.lines, folder, register.landed)
+    return sync_downloads(register.pages, folder, register.lines, landed=register.landed)
 
 
 def deaths_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +106,6 @@ def population_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [first, second, reused, refreshed])
 
 
-def landed_folder(register: Register) -> DownloadFolder:
-    """A new download folder that holds the files which have already landed."""
-    folder = DownloadFolder(register.spark, new_folder(register.spark, "downloads"))
-    folder.add(register.lines, [row.file_name for row in register.landed.collect()])
-    return folder
-
-
 def _published_files(spark: SparkSession, data_dir: str) -> DownloadFolder:
     folder = DownloadFolder(spark, new_folder(spark, "downloads"))
     folder.add(Register(spark, data_dir).lines)

@@ -24,6 +24,11 @@ def deaths_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_columns(Register(spark, data_dir).deaths)
 
 
+def certificate_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skipped and contested certificate numbers per place and year: deaths lost or mixed up."""
+    return quality.certificate_numbering(Register(spark, data_dir).deaths)
+
+
 def life_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records the life table uses, and why it leaves out the others."""
     register = Register(spark, data_dir)

@@ -49,6 +49,21 @@ FROM texts)"""
     for name in DEATHS.names
 )
 
+CERTIFICATE_NUMBERING = """
+WITH numbered AS (
+    SELECT code_lieu_deces, year(date_deces)::INTEGER AS annee_deces,
+           try_cast(num_acte_deces AS BIGINT) AS number, count(*) AS records,
+           count(DISTINCT (upper(nom_prenom), date_naissance, date_deces)) AS persons
+    FROM deaths
+    WHERE code_lieu_deces <> '' AND date_deces IS NOT NULL
+      AND regexp_full_match(num_acte_deces, '[0-9]+')
+    GROUP BY ALL
+)
+SELECT code_lieu_deces, annee_deces, sum(records)::BIGINT AS records,
+       max(number) AS highest_number, max(number) - count(*) AS missing_numbers,
+       count(*) FILTER (persons > 1) AS contested_numbers
+FROM numbered WHERE number > 0 GROUP BY ALL"""
+
 LIFE_TABLE_COVERAGE = f"""
 WITH {SURVIVAL},
 placed AS (

@@ -19,7 +19,7 @@ from lifeledger.models import (
 from lifeledger.operators.demography import national_survival
 from lifeledger.operators.life_tables import survival_probabilities
 from lifeledger.operators.records import parse_records, record_lines
-from lifeledger.queries.mortality import counts_and_bands
+from lifeledger.queries.inputs import counts_and_bands
 from lifeledger.sources.tables import Register
 
 

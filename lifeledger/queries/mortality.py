@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeledger.operators import demography, life_tables, weekly, workbook
+from lifeledger.operators import abridged, demography, life_tables, weekly, workbook
 from lifeledger.operators.exposure import count_deaths, single_ages
 from lifeledger.operators.records import PLACE_AND_DATES, with_ages
+from lifeledger.queries.inputs import counts_and_bands, published_counts
 from lifeledger.sources.tables import Register
 
 
@@ -75,6 +76,11 @@ def national_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return demography.complete_life_table(national)
 
 
+def abridged_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A life table on the population's own bands, from birth to the end of the open band."""
+    return abridged.abridged_life_table(*counts_and_bands(spark, data_dir))
+
+
 def life_expectancy_change_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each age contributes to the yearly change in national life expectancy."""
     national = demography.national_survival(*counts_and_bands(spark, data_dir))
@@ -96,18 +102,5 @@ def weekly_excess_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.weekly_excess(Register(spark, data_dir).deaths)
 
 
-def counts_and_bands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of every death rate."""
-    register = Register(spark, data_dir)
-    return count_deaths(register.deaths), register.bands
-
-
-def published_counts(counts: DataFrame) -> DataFrame:
-    """Death counts under the column names and 32-bit types in which they are published."""
-    amounts = {name: F.col(name).cast("int") for name, kind in counts.dtypes if kind == "bigint"}
-    names = {"annee": "annee_deces", "age": "age_deces"}
-    return counts.withColumns(amounts).withColumnsRenamed(names)
-
-
 def _survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return life_tables.survival_probabilities(*counts_and_bands(spark, data_dir))

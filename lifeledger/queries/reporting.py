@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lifeledger.operators import life_tables, maps, mean_ages
 from lifeledger.operators.exposure import count_deaths
 from lifeledger.plans.full_run import run_all
-from lifeledger.plans.report import write_map, write_report
-from lifeledger.queries.acquisition import landed_folder
+from lifeledger.plans.maps import LIFE_EXPECTANCY_MAP, MEAN_AGE_MAP
+from lifeledger.plans.report import ReportOptions, write_report
+from lifeledger.queries.inputs import landed_folder
 from lifeledger.sources.tables import Register
 from lifeledger.workspace import new_folder
 
@@ -48,28 +49,43 @@ def birth_death_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_life_expectancy(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Write the life expectancy map table, for all years or one, and give its values."""
-    register = Register(spark, data_dir)
-    expectancy = life_tables.life_expectancy(count_deaths(register.deaths), register.bands)
-    table = maps.life_expectancy_map(register.outlines, expectancy, year)
-    return write_map(table, "esperance", new_folder(spark, "maps")).drop("contour")
+    table = _life_expectancy_map(Register(spark, data_dir), year)
+    return LIFE_EXPECTANCY_MAP.write(table, new_folder(spark, "maps")).drop("contour")
 
 
 def map_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mean-age map table and give its values."""
-    register = Register(spark, data_dir)
-    totals = mean_ages.departement_totals(register.deaths)
-    table = maps.mean_age_map(register.outlines, totals, THRESHOLDS)
-    return write_map(table, "age_moyen_deces", new_folder(spark, "maps")).drop("contour")
+    table = _mean_age_map(Register(spark, data_dir))
+    return MEAN_AGE_MAP.write(table, new_folder(spark, "maps")).drop("contour")
+
+
+def map_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw both maps as SVG files: life expectancy for each year, mean age for each threshold."""
+    register, output = Register(spark, data_dir), new_folder(spark, "maps")
+    by_year = LIFE_EXPECTANCY_MAP.write(_life_expectancy_map(register), output)
+    by_threshold = MEAN_AGE_MAP.write(_mean_age_map(register), output)
+    return LIFE_EXPECTANCY_MAP.draw(by_year, output).union(MEAN_AGE_MAP.draw(by_threshold, output))
 
 
 def mortality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts, the four rankings and both maps from the stored tables, as one long table."""
     tables = ("deaths", "population_bands", "departement_outlines")
     locations = map(Register(spark, data_dir).path, tables)
-    return write_report(spark, *locations, new_folder(spark, "report"), THRESHOLDS)
+    return write_report(spark, *locations, new_folder(spark, "report"), ReportOptions(THRESHOLDS))
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report from raw inputs alone: download, both ingests and the analysis."""
-    register = Register(spark, data_dir)
-    return run_all(register, landed_folder(register), new_folder(spark, "run"), THRESHOLDS)
+    register, output = Register(spark, data_dir), new_folder(spark, "run")
+    downloads = landed_folder(register)
+    return run_all(register, downloads, output, ReportOptions(THRESHOLDS), register.lines)
+
+
+def _life_expectancy_map(register: Register, year: int | None = None) -> DataFrame:
+    expectancy = life_tables.life_expectancy(count_deaths(register.deaths), register.bands)
+    return maps.life_expectancy_map(register.outlines, expectancy, year)
+
+
+def _mean_age_map(register: Register) -> DataFrame:
+    totals = mean_ages.departement_totals(register.deaths)
+    return maps.mean_age_map(register.outlines, totals, THRESHOLDS)

@@ -8,7 +8,7 @@ from lifeledger.operators.records import record_lines
 from lifeledger.operators.workbook import population_bands
 from lifeledger.plans import maintenance
 from lifeledger.plans.population import refresh_population
-from lifeledger.queries.mortality import published_counts
+from lifeledger.queries.inputs import published_counts
 from lifeledger.sources.tables import Register
 from lifeledger.sources.versions import VersionedTable
 from lifeledger.workspace import new_folder

@@ -1,43 +1,22 @@
-"""The folder of published text files.
-
-A file lies under its published name. One that is too long for a single task to write is a folder
-of that name holding its parts in line order; readers see no difference.
-"""
+"""The folder of published death files, read as lines that know their file."""
 
 import re
 from collections.abc import Collection
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lifeledger.functions.files import is_record_file
-from lifeledger.sources.filesystem import Location
 from lifeledger.sources.tables import file_names
+from lifeledger.sources.text_folder import TextFolder
 
-# About 50 MB of fixed-width records.
-LINES_PER_TASK = 250_000
-
-# Names come from a remote catalogue. Whatever could leave the folder, hide a file from Spark or
-# be taken for a pattern is percent-encoded on disk.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[%/\\:*?\[\]{}\x00-\x1f]")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _PART_NAME = r"^part-[0-9]+-[0-9a-f-]{36}[.]c[0-9]+[.]txt$"
 
 
-class DownloadFolder:
-    """Lists, reads and adds the text files of one folder."""
-
-    def __init__(self, spark: SparkSession, path: str, lines_per_task: int = LINES_PER_TASK):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._location = Location(spark, self.path)
-        self._lines_per_task = lines_per_task
-
-    def names(self) -> list[str]:
-        """The published names of the files present."""
-        return list(self._entries())
+class DownloadFolder(TextFolder):
+    """Readers see no difference between a file and one that is stored in parts."""
 
     def files(self) -> DataFrame:
         """`names` as a table with the column `file_name`."""
@@ -56,68 +35,6 @@ class DownloadFolder:
         self._location.create_folder()
         return _record_lines(self.spark.readStream, self.path)
 
-    def add(self, lines: DataFrame, names: Collection[str] | None = None) -> dict[str, int]:
-        """Write the missing files and return the number of lines of each.
-
-        `lines` has `file_name`, `line_id` (the order within a file) and `value`. With `names`,
-        only those files are written, empty if they have no lines. Each file appears whole, by a
-        rename, and files already present are not touched. Executors write all content; only one
-        name and count per file is collected.
-        """
-        self._location.create_folder()
-        present = self.names()
-        if names is None:
-            sizes = {}
-            missing = lines.where(~F.col("file_name").isin(present))
-        else:
-            sizes = dict.fromkeys(sorted(set(names).difference(present)), 0)
-            missing = lines.where(F.col("file_name").isin(list(sizes)))
-        sizes.update(missing.groupBy("file_name").count().collect())
-
-        if any(sizes.values()):
-            self._write(missing, [name for name, n in sizes.items() if n > self._lines_per_task])
-        for name, size in sizes.items():
-            if not size:
-                self._location.create_empty_file(_entry_name(name))
-        return sizes
-
-    def take(self, source: "DownloadFolder", names: Collection[str]) -> None:
-        """Move the named files here from another folder on the same file system."""
-        self._location.create_folder()
-        entries = source._entries()
-        for name in names:
-            self._location.move_in(f"{source.path}/{entries[name]}", entries[name])
-
-    def _entries(self) -> dict[str, str]:
-        """Published name to name on disk, without hidden entries such as unfinished writes."""
-        entries = self._location.names()
-        return {unquote(entry): entry for entry in entries if not entry.startswith((".", "_"))}
-
-    def _write(self, lines: DataFrame, long_files: list[str]) -> None:
-        if long_files:
-            split_point = F.when(F.col("file_name").isin(long_files), F.col("line_id"))
-            spread = lines.repartitionByRange("file_name", split_point)
-        else:
-            spread = lines.repartition("file_name")
-        ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "value")
-        writer = ordered.write.mode("append").partitionBy("file_name").option("maxRecordsPerFile", 0)
-
-        with self._location.staging_folder() as staging:
-            writer.text(staging.path, compression="none")
-            for partition in staging.names():
-                if not partition.startswith("file_name="):
-                    continue
-                name = unquote(partition.removeprefix("file_name="))
-                source = f"{staging.path}/{partition}"
-                if name not in long_files:
-                    (only_part,) = Location(self.spark, source).names()
-                    source = f"{source}/{only_part}"
-                self._location.move_in(source, _entry_name(name))
-
-
-def _entry_name(name: str) -> str:
-    return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
-
 
 def _record_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     lines = reader.text(paths, recursiveFileLookup=True, pathGlobFilter="*txt")

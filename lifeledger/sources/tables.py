@@ -12,6 +12,9 @@ from lifeledger.sources.filesystem import Location
 
 ISO_DATE = "yyyy-MM-dd"
 
+# `is_stored` relies on the `_SUCCESS` file, which some clusters switch off.
+_MARK_COMMIT = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a Parquet table; without `schema`, the stored one applies."""
@@ -28,7 +31,7 @@ def write_table(
     an error unless `replace` is set.
     """
     rows = frame if schema is None else frame.to(schema)
-    rows.write.mode(_save_mode(replace)).parquet(path)
+    rows.write.option(_MARK_COMMIT, "true").mode(_save_mode(replace)).parquet(path)
     return read_table(frame.sparkSession, path, rows.schema)
 
 

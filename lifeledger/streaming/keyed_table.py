@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeledger.sources.filesystem import Location
-from lifeledger.sources.tables import is_stored
+from lifeledger.sources.tables import is_stored, write_table
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stamped.write.mode("overwrite").parquet(self._folder(kind, batch_id))
+        write_table(stamped, self._folder(kind, batch_id), replace=True)
 
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.path}/{batch_id:012d}-{kind}"

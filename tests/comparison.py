@@ -2,26 +2,22 @@
 
 import importlib
 import math
-import pkgutil
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import lifeledger.queries
+from lifeledger import queries
 
 
 def defined_queries() -> dict[str, tuple]:
     """Each query that has an SQL definition, by name: its function and that SQL."""
     found = {}
-    for module in pkgutil.iter_modules(lifeledger.queries.__path__, "lifeledger.queries."):
-        if module.name.endswith("_sql"):
-            continue
-        definitions = vars(importlib.import_module(f"{module.name}_sql"))
-        for name, query in vars(importlib.import_module(module.name)).items():
-            if callable(query) and name.upper() in definitions:
-                found[name] = query, definitions[name.upper()]
+    for name, query in queries.by_name().items():
+        definitions = importlib.import_module(f"{query.__module__}_sql")
+        if sql := getattr(definitions, name.upper(), None):
+            found[name] = query, sql
     return found
 
 

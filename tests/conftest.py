@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -44,3 +44,9 @@ def awkward_register(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty_register(tmp_path_factory) -> Path:
     return write_register(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def register(request) -> Path:
+    """The register whose fixture an indirect parameter names."""
+    return request.getfixturevalue(request.param)

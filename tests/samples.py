@@ -95,6 +95,13 @@ def frame(spark: SparkSession, table: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, TABLES[table]), TABLES[table])
 
 
+def counts_of(spark: SparkSession, deaths: dict[tuple, int]) -> DataFrame:
+    """Death counts from a number for each (département, year, age)."""
+    schema = StructType.fromDDL("code_departement string, annee int, age int, nombre_deces long")
+    rows = [(*cell, count) for cell, count in deaths.items()]
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
 def write_register(folder: Path, **tables: list[tuple]) -> Path:
     """Store a data folder; the tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)

@@ -8,8 +8,7 @@ DEFINED = defined_queries()
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("register", ["awkward_register", "sample_register"])
-def test_query_matches_its_definition(spark, request, register, name):
-    data_dir = request.getfixturevalue(register)
+@pytest.mark.parametrize("register", ["awkward_register", "sample_register"], indirect=True)
+def test_query_matches_its_definition(spark, register, name):
     query, sql = DEFINED[name]
-    assert_same_rows(query(spark, str(data_dir)), run_sql(sql, data_dir))
+    assert_same_rows(query(spark, str(register)), run_sql(sql, register))
