@@ -15,7 +15,7 @@ _PARENT = ["code_departement"]
 
 
 def shrunk_mean_ages(deaths: DataFrame) -> DataFrame:
-    """Each commune's mean age at death, pulled toward its département's the fewer records it has."""
+    """Each commune's mean age at death, pulled toward its département's if it has few records."""
     moments = (
         deaths.where(has_place() & has_dates())
         .groupBy("code_lieu_deces")

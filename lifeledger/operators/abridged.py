@@ -20,7 +20,8 @@ def abridged_life_table(counts: DataFrame, bands: DataFrame) -> DataFrame:
     """
     width, rate = F.col("age_jusqua") - F.col("age_de") + 1, F.col("death_rate")
     closed = F.col("age_jusqua").isNotNull()
-    dying = F.when(closed, F.least(width * rate / (1 + width * rate / 2), F.lit(1.0))).otherwise(1.0)
+    risk = width * rate
+    dying = F.when(closed, F.least(risk / (1 + risk / 2), F.lit(1.0))).otherwise(1.0)
     lived = F.when(closed, width * (1 - F.col("dying") / 2)).otherwise(F.try_divide(F.lit(1), rate))
     steps = (
         deaths_by_band(counts, bands)

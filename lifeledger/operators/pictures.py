@@ -34,7 +34,8 @@ def draw_maps(table: DataFrame, metric: str, layer: str, title: str) -> DataFram
         F.explode(F.lit(layers).cast("array<int>")).alias(layer),
     )
     values = table.withColumnRenamed("code", "code_departement")
-    polygons = F.sort_array(F.collect_list(F.struct("code", _polygon(F.col(metric), limits).alias("svg"))))
+    area = F.struct("code", _polygon(F.col(metric), limits).alias("svg"))
+    polygons = F.sort_array(F.collect_list(area))
     heading = F.format_string(
         f'<text x="{MARGIN}" y="{MARGIN + 12}" font-size="18">{escape(title)}</text>', layer
     )
@@ -81,7 +82,8 @@ def _opening() -> str:
 
 
 def _legend(limits: Sequence[float]) -> str:
-    labels = [f"up to {limit:.1f}" for limit in limits] + [f"above {top:.1f}" for top in limits[-1:]]
+    labels = [f"up to {limit:.1f}" for limit in limits]
+    labels += [f"above {highest:.1f}" for highest in limits[-1:]]
     entries = [*reversed(list(zip(SHADES, labels))), (NO_VALUE, "no value")]
     left = MAP_SIZE + 2 * MARGIN
     return "\n".join(

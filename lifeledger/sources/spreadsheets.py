@@ -26,13 +26,13 @@ def _sheet_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in batch.itertuples(index=False):
             rows = [
                 (name, row_no, [cell or None for cell in cells])
-                for name, sheet in _sheets(PurePosixPath(path), content).items()
+                for name, sheet in open_sheets(PurePosixPath(path), content).items()
                 for row_no, cells in enumerate(sheet)
             ]
             yield pd.DataFrame(rows, columns=schemas.POPULATION_SHEETS.names)
 
 
-def _sheets(path: PurePosixPath, content: bytes) -> dict[str, Iterable[list[str]]]:
+def open_sheets(path: PurePosixPath, content: bytes) -> dict[str, Iterable[list[str]]]:
     """The cells of each sheet of one file as text, empty where the sheet has nothing."""
     if path.suffix.lower() == ".csv":
         return {path.stem: csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))}

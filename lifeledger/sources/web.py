@@ -5,7 +5,6 @@ import json
 from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime, timezone
 from itertools import count, islice
-from typing import BinaryIO
 from urllib.parse import urlsplit
 from urllib.request import urlopen
 
@@ -51,23 +50,26 @@ def fetch_lines(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                name, url = files[number]
-                with urlopen(url, timeout=TIMEOUT_SECONDS) as answer:
-                    yield from _line_batches(name, answer)
-                    if getattr(answer, "length", 0):
-                        raise OSError(f"{url} ended {answer.length} bytes early")
+                yield from download(*files[number])
 
     tasks = spark.range(len(files), numPartitions=max(len(files), 1))
     return tasks.mapInArrow(fetch, "file_name string, line_id long, value string")
 
 
-def _line_batches(name: str, content: BinaryIO) -> Iterator[pa.RecordBatch]:
-    # A byte that isn't UTF-8 becomes one replacement character, so later fields keep their places.
-    text = io.TextIOWrapper(content, encoding="utf-8-sig", errors="replace")
-    numbered = enumerate(line.removesuffix("\n") for line in text)
-    while chunk := list(islice(numbered, LINES_PER_BATCH)):
-        line_ids, values = zip(*chunk)
-        yield pa.record_batch({"file_name": [name] * len(chunk), "line_id": line_ids, "value": values})
+def download(name: str, url: str) -> Iterator[pa.RecordBatch]:
+    """One file's numbered lines, a batch at a time.
+
+    A byte that isn't UTF-8 becomes one replacement character, so later fields keep their places.
+    """
+    with urlopen(url, timeout=TIMEOUT_SECONDS) as answer:
+        text = io.TextIOWrapper(answer, encoding="utf-8-sig", errors="replace")
+        numbered = enumerate(line.removesuffix("\n") for line in text)
+        while chunk := list(islice(numbered, LINES_PER_BATCH)):
+            line_ids, values = zip(*chunk)
+            names = [name] * len(chunk)
+            yield pa.record_batch({"file_name": names, "line_id": line_ids, "value": values})
+        if outstanding := getattr(answer, "length", 0):
+            raise OSError(f"{url} ended {outstanding} bytes early")
 
 
 def _now() -> datetime:

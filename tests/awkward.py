@@ -55,6 +55,7 @@ HEADERS = {
     "À savoir": ["0 à 4 ans"],
     "20190": ["0 à 4 ans"],
 }
+AGE_BANDS = [(0, 0), (1, 3), (4, None), (18, 22), (68, 70), (71, None)]
 CODES = ["01", "01", " 02 ", "3", "2A", "2B ", "971", "987", "Total", "", None]
 
 
@@ -116,5 +117,5 @@ def _bands(draw: random.Random) -> list[tuple]:
         (year, code, first, last, draw.choice([0, 2, 7, 40, 300, 2**31 - 1]))
         for year in (2015, 2018, 2019, 2020, 2021)
         for code in draw.sample(["01", "02", "03", "04", "971"], 4)
-        for first, last in draw.sample([(0, 0), (1, 3), (4, None), (18, 22), (68, 70), (71, None)], 5)
+        for first, last in draw.sample(AGE_BANDS, 5)
     ]

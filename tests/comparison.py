@@ -52,7 +52,7 @@ def _ordered(table: pa.Table) -> list[tuple]:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -1,4 +1,4 @@
-"""Builders for small inputs. All names, lines and catalogue pages here are made up for the tests."""
+"""Builders for small inputs. All names, lines and pages here are made up for the tests."""
 
 import json
 from datetime import date, datetime

@@ -36,7 +36,8 @@ def test_smoothed_ages_satisfy_their_equations(spark):
     assert left == pytest.approx((130 + 10 * middle) / 12)
     assert middle == pytest.approx((left + right) / 2)
     assert right == pytest.approx((90 + 10 * middle) / 11)
-    assert [age.pop(key) for key in [("2A", 2020), ("04", 2021), ("05", 2021)]] == pytest.approx([50, 40, 40])
+    apart = [age.pop(key) for key in [("2A", 2020), ("04", 2021), ("05", 2021)]]
+    assert apart == pytest.approx([50, 40, 40])
     assert list(age.values()) == [None] * 6
 
 
@@ -98,6 +99,7 @@ def test_commune_life_expectancy_recovers_known_mortality(spark):
     def error(estimate, size: int) -> float:
         return np.mean([abs(estimate(p) - truth[p]) for p in factors if sizes[p] == size])
 
-    assert error(lambda p: rows[p].esperance, 400) < error(lambda p: rows[p].esperance_departement, 400) / 2
+    without_own_deaths = error(lambda p: rows[p].esperance_departement, 400)
+    assert error(lambda p: rows[p].esperance, 400) < without_own_deaths / 2
     assert error(lambda p: rows[p].esperance, 5) < error(lambda p: lifespans[p].mean() - 1, 5)
     assert np.mean([rows[p].low <= truth[p] <= rows[p].high for p in factors]) >= 0.8

@@ -51,7 +51,8 @@ def test_a_pair_differs_in_name_or_in_birth_date_only(spark):
         death("DUVAL*ANNA/", "1940-03-05", place="01002"),
         death("DUVAL*ANNA/", None),
     ]
-    ((_, _, name, first, _, second, edits),) = rows_of(near_duplicates(frame(spark, "deaths", records)))
+    pairs = near_duplicates(frame(spark, "deaths", records))
+    ((name, first, second, edits),) = rows_of(pairs, "name_b", "birth_a", "birth_b", "edits")
     assert (name, first.year, second.year, edits) == ("DUVAL*ANNE/", 1940, 1941, 0)
 
 
@@ -85,7 +86,7 @@ def test_a_chain_of_corrections_is_followed_to_its_end(spark):
 
 
 def test_the_most_complete_record_stays(spark):
-    records = [death(town=""), death("duval*anne/", number="7"), death(number=None), death(born=None)]
+    records = [death(town=""), death("duval*anne/"), death(number=None), death(born=None)]
     unique = rows_of(deduplicate(frame(spark, "deaths", records)))
     assert unique == [(*records[3], 1), (*records[1], 3)]
 

@@ -25,7 +25,7 @@ def world(spark):
     per_band = random.integers(200, 2000, (len(AREAS), len(YEARS), len(AGES) // 5))
     per_band[0, 1, 10] = 0
     people = per_band.repeat(5, axis=2)
-    level = np.array([1.0, 0.6, 1.7, 0.0])[:, None, None] * np.linspace(1.1, 0.9, len(YEARS))[:, None]
+    level = np.outer([1.0, 0.6, 1.7, 0.0], np.linspace(1.1, 0.9, len(YEARS)))[:, :, None]
     deaths = random.poisson(people * level * 0.02 * 1.09 ** (AGES - 70))
 
     bands = [
@@ -66,7 +66,8 @@ def test_relative_risks_equal_proportional_fitting(world):
 
     codes, found_deaths, found_years, found = zip(*rows_of(relative_risks(counts, bands)))
     assert list(codes) == AREAS
-    assert list(found_deaths) == list(deaths.sum((1, 2))) and list(found_years) == list(person_years)
+    assert list(found_deaths) == list(deaths.sum((1, 2)))
+    assert list(found_years) == list(person_years)
     assert found == pytest.approx(risks / np.average(risks, weights=person_years), rel=1e-7)
 
 

@@ -17,7 +17,9 @@ HELD_OUT = "coalesce(day(date_deces) % 5 = 0, false)"
 
 
 def test_imputed_ages_beat_the_median(spark, sample_register, caplog):
-    ages = f"SELECT (date_deces - date_naissance) / 365 AS age FROM deaths WHERE NOT {HELD_OUT} AND age >= 0"
+    ages = f"""
+        SELECT (date_deces - date_naissance) / 365 AS age FROM deaths
+        WHERE NOT {HELD_OUT} AND age >= 0"""
     usual = median(run_sql(ages, sample_register)["age"].to_pylist())
     with caplog.at_level(logging.INFO, "lifeledger"):
         rows = impute_ages(Register(spark, str(sample_register)).deaths).collect()
@@ -34,16 +36,18 @@ def test_every_odd_record_gets_an_age(spark, awkward_register):
         WHERE date_deces IS NOT NULL
           AND (date_naissance IS NULL OR ({HELD_OUT} AND date_naissance <= date_deces))"""
     rows = impute_ages(Register(spark, str(awkward_register)).deaths).collect()
-    assert Counter(row.role for row in rows) == Counter(run_sql(roles, awkward_register)["role"].to_pylist())
+    expected = run_sql(roles, awkward_register)["role"].to_pylist()
+    assert Counter(row.role for row in rows) == Counter(expected)
     assert all(0 <= row.predicted_age <= 120 for row in rows)
 
 
 def test_held_out_birth_dates_are_not_learned_from(spark):
-    training = [death(f"A*N{year // 10}/", f"{year}-01-01", "2020-04-06") for year in range(1920, 1980)]
+    training = [death(f"A*N{year // 10}/", f"{year}-01-01") for year in range(1920, 1980)]
 
     def predictions(born: str) -> list[tuple]:
         held_out = [death("A*N193/", born, "2020-04-05")] * 50 + [death("A*N197/", None)]
-        return rows_of(impute_ages(frame(spark, "deaths", training + held_out)), "role", "predicted_age")
+        imputed = impute_ages(frame(spark, "deaths", training + held_out))
+        return rows_of(imputed, "role", "predicted_age")
 
     young, old, *_ = found = predictions("1935-01-01")
     assert found == predictions("2019-01-01")
@@ -53,20 +57,22 @@ def test_held_out_birth_dates_are_not_learned_from(spark):
 def test_imputed_sexes_are_as_good_as_a_vote_by_name(spark, sample_register):
     vote = rf"""
         WITH named AS (
-            SELECT sexe, {HELD_OUT} AS tested, regexp_extract(upper(nom_prenom), '\*([^ /]*)', 1) AS name
+            SELECT sexe, {HELD_OUT} AS tested,
+                   regexp_extract(upper(nom_prenom), '\*([^ /]*)', 1) AS name
             FROM deaths WHERE sexe IN (1, 2)
         ),
         votes AS (SELECT name, avg(sexe) > 1.5 AS female FROM named WHERE NOT tested GROUP BY name)
         SELECT count(*) AS tested, avg((coalesce(female, false) = (sexe = 2))::INT) AS accuracy
         FROM named LEFT JOIN votes USING (name) WHERE tested"""
     (baseline,) = run_sql(vote, sample_register).to_pylist()
-    rows = impute_sexes(Register(spark, str(sample_register)).deaths).where("role = 'test'").collect()
+    imputed = impute_sexes(Register(spark, str(sample_register)).deaths)
+    rows = imputed.where("role = 'test'").collect()
     assert len(rows) == baseline["tested"]
     assert mean(row.predicted_sexe == row.sexe for row in rows) >= baseline["accuracy"] - 0.005
 
 
 def test_sexes_of_odd_names(spark):
-    training = [death("A*ANNE/", sexe=2), death("B*LUC ANNE/", sexe=1), death("C*JEANNE/", None, None)]
+    training = [death("A*ANNE/"), death("B*LUC ANNE/", sexe=1), death("C*JEANNE/", None, None)]
     misleading = [death("A*ANNE/", died="2020-04-05", sexe=1)] * 5
     names = {"d*anne luc/": 2, "D*LUC/": 1, "D*CORINNE/": 2, "D*XYZ/": 1, "NO STAR": 1, None: 1}
     unknown = [death(name, sexe=sexe) for name, sexe in zip(names, [0, 9, None] * 2)]
@@ -103,7 +109,8 @@ def test_linkage_finds_restated_records_and_only_those(spark):
     sent = [restated(person) for person in people[:150]] + [stranger() for _ in range(600)]
     values = [line_of(death(**person)) for person in sent] + ["", line_of(placeholder)]
     lines = frame(spark, "death_lines", line_rows({"deces-2020.txt": values}))
-    *rows, blank, repeated = sorted(link_records(parse_records(lines), frame(spark, "deaths", stored)).collect())
+    links = link_records(parse_records(lines), frame(spark, "deaths", stored))
+    *rows, blank, repeated = sorted(links.collect())
 
     assert len(rows) == len(sent)
     for row, record in zip(rows[:150], stored):

@@ -71,7 +71,8 @@ def test_a_line_is_rejected_for_its_first_fault(spark):
 
 
 def test_half_years_round_away_from_zero(spark):
-    records = [death(born="1950-01-15", died="2020-07-15"), death(born="2020-07-15", died="1950-01-15")]
+    dates = "1950-01-15", "2020-07-15"
+    records = [death("FORWARD", *dates), death("SWAPPED", *reversed(dates))]
     assert rows_of(with_ages(frame(spark, "deaths", records)), "age_rounded") == [(-71,), (71,)]
 
 
@@ -79,7 +80,8 @@ def test_ages_agree_with_the_calendar(spark):
     draw = random.Random(1)
 
     def near_a_month_end() -> date:
-        return date(draw.randint(1990, 2004), draw.randint(1, 12), 1) - timedelta(draw.randint(0, 4))
+        first = date(draw.randint(1990, 2004), draw.randint(1, 12), 1)
+        return first - timedelta(draw.randint(0, 4))
 
     records = [death(born=near_a_month_end(), died=near_a_month_end()) for _ in range(4000)]
     by_months = F.round(F.months_between("date_deces", "date_naissance") / 12).cast("int")
@@ -88,4 +90,5 @@ def test_ages_agree_with_the_calendar(spark):
     )
     for born, died, rounded, expected, completed in ages.collect():
         assert rounded == expected
-        assert completed == died.year - born.year - ((died.month, died.day) < (born.month, born.day))
+        before_birthday = (died.month, died.day) < (born.month, born.day)
+        assert completed == died.year - born.year - before_birthday

@@ -8,12 +8,14 @@ import pytest
 from lifeledger.queries import audits
 from tests.comparison import run_sql
 
-pytestmark = pytest.mark.parametrize("register", ["awkward_register", "sample_register"], indirect=True)
+pytestmark = pytest.mark.parametrize(
+    "register", ["awkward_register", "sample_register"], indirect=True
+)
 
 
 def records(register) -> list[tuple]:
-    """Name, area, birth and death of each record; the area is empty without a place."""
-    columns = "nom_prenom, left(coalesce(code_lieu_deces, ''), 2) AS area, date_naissance, date_deces"
+    """Name, area, birth and death of each record."""
+    columns = "nom_prenom, left(code_lieu_deces, 2) AS area, date_naissance, date_deces"
     table = run_sql(f"SELECT {columns} FROM deaths", register)
     return list(zip(*table.to_pydict().values()))
 
