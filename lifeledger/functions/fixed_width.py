@@ -1,5 +1,7 @@
 """Fields and dates of a fixed-width line in the column `value`."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,16 +24,18 @@ DATE_DIGITS = r"^[0-9]{8}\z"
 UNKNOWN_DATE_MARK = "0000"
 
 
+@cache
 def field_text(field: str) -> Column:
     """A field without its padding; empty if the line ends before it."""
     first, last = LAYOUT[field]
-    line = F.col("value")
-    raw = line.cast("binary")
-    # Finding a code point means walking the line from its start, which would dominate the whole
-    # ingest. Nearly all lines are ASCII, which reads the same as Latin-1, and can be cut by bytes.
-    is_ascii = F.octet_length(F.decode(raw, "ISO-8859-1")) == F.octet_length(line)
-    by_byte, by_code_point = (F.substring(text, first, last - first + 1) for text in (raw, line))
-    return F.trim(F.when(is_ascii, by_byte.cast("string")).otherwise(by_code_point))
+    by_byte = F.substring(_ascii_bytes(), first, last - first + 1).cast("string")
+    by_code_point = F.substring("value", first, last - first + 1)
+    return F.trim(F.coalesce(by_byte, by_code_point))
+
+
+def parse_sex(text: Column) -> Column:
+    """The number that a one-character `text` states, or null."""
+    return F.when(text.between("0", "9"), text.cast("int"))
 
 
 def parse_date(text: Column, *, corrected: bool = False) -> Column:
@@ -41,24 +45,35 @@ def parse_date(text: Column, *, corrected: bool = False) -> Column:
     September 2000. With `corrected`, every real day of the years 1 to 9999 is kept.
     """
     unknown = text.startswith(UNKNOWN_DATE_MARK) if corrected else text.contains(UNKNOWN_DATE_MARK)
-    day = F.concat_ws("-", *_date_parts(text)).try_cast("date")
-    return F.when(~unknown & text.rlike(DATE_DIGITS), day)
+    digits = F.when(~unknown & text.rlike(DATE_DIGITS), text.cast("int"))
+    year, month, day = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
+    # Spark's date parsers raise an exception for every bad value, which is slow. Counting months
+    # and days never fails, and a day that doesn't exist lands in another month.
+    first_of_month = F.add_months(F.lit("0001-01-01").cast("date"), (year - 1) * 12 + month - 1)
+    counted = F.date_add(first_of_month, day - 1)
+    return F.when(F.month(counted) == month, counted)
 
 
 def date_status(text: Column) -> Column:
     """Why the published rule makes `text` null, or `kept`."""
-    year, month, day = _date_parts(text)
     return (
         F.when(parse_date(text).isNotNull(), "kept")
         .when(text == "", "blank")
         .when(~text.rlike(DATE_DIGITS), "malformed")
-        .when(year == "0000", "unknown_year")
-        .when(month == "00", "unknown_month")
-        .when(day == "00", "unknown_day")
+        .when(text.substr(1, 4) == "0000", "unknown_year")
+        .when(text.substr(5, 2) == "00", "unknown_month")
+        .when(text.substr(7, 2) == "00", "unknown_day")
         .when(parse_date(text, corrected=True).isNull(), "impossible")
         .otherwise("real_but_dropped")
     )
 
 
-def _date_parts(text: Column) -> tuple[Column, Column, Column]:
-    return text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)
+@cache
+def _ascii_bytes() -> Column:
+    """The line as bytes if it is all ASCII, else null.
+
+    Finding a code point means walking the line from its start, which would dominate the whole
+    ingest. Nearly all lines are ASCII, which reads the same as Latin-1, and can be cut by bytes.
+    """
+    raw = F.col("value").cast("binary")
+    return F.when(F.octet_length(F.decode(raw, "ISO-8859-1")) == F.octet_length(raw), raw)

@@ -27,3 +27,12 @@ def has_certificate() -> Column:
 def is_identifiable() -> Column:
     """Whether a record has the name and both dates that identify a person. Never null."""
     return is_filled("nom_prenom") & has_dates()
+
+
+def fingerprint(*key: Column | str) -> Column:
+    """A 64-bit hash of `key`: equal for equal keys, and nearly always different for others.
+
+    Put in front of the key in a grouping or join, it leaves the result as it is but speeds up the
+    sort. Spark sorts by the first eight bytes, which places and names share far too often.
+    """
+    return F.xxhash64(*key).alias("fingerprint")

@@ -5,6 +5,7 @@ Spark sums the fitted deaths over every two effects. Those sums are the gradient
 of the likelihood, and their size depends on the number of factors alone.
 """
 
+import json
 import math
 from itertools import combinations
 
@@ -118,4 +119,5 @@ def _index(values: list, element_type: str, column: str) -> Column:
 
 
 def _array(values: list, element_type: str) -> Column:
-    return F.lit(values).cast(f"array<{element_type}>")
+    """`values` as a constant, handed to the JVM in one call instead of one for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

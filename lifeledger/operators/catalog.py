@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifeledger.concurrency import side_by_side
 from lifeledger.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -18,11 +19,13 @@ TITLE_MARK = "deces-"
 MONTHLY_PATTERN = "(?i)m"
 FOURTH_QUARTER_PATTERN = "(?i)t4"
 
+_ANSWER = ("crawl_id", "page", "fetched_at")
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace each `body` by its `resources`, null unless it is a JSON object with a data array.
 
-    Pages saved twice count once. They are told by a digest, so that no body is shuffled.
+def parse_bodies(pages: DataFrame) -> DataFrame:
+    """The `digest` and `resources` of each different body that is a JSON object with a data array.
+
+    The catalogue rarely changes between crawls, so there are far fewer bodies than pages.
     """
     # A JSON reader stops at the end of the first value. With a second element behind it, text
     # that trails the body makes the whole unreadable instead of going unnoticed.
@@ -30,27 +33,35 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     values = F.from_json(framed, f"array<{PAGE_SCHEMA}>", STRICT_JSON)
     resources = F.when(F.array_size("values") == 2, F.get("values", 0)["data"])
     return (
-        pages.withColumns({"values": values, "digest": F.sha2("body", 256)})
-        .select("crawl_id", "page", "fetched_at", "digest", resources.alias("resources"))
+        pages.select("body")
         .distinct()
-        .drop("digest")
+        .select(_digest(), values.alias("values"))
+        .select("digest", F.explode(F.array_compact(F.array(resources))).alias("resources"))
     )
 
 
 def read_listings(pages: DataFrame) -> DataFrame:
     """One row per resource on each crawl's pages up to its first empty one.
 
-    Unreadable pages are skipped, and reported in the log.
+    Pages saved twice count once. Unreadable pages are skipped, and reported in the log.
     """
-    parsed = materialize(parse_pages(pages), "catalog-pages")
-    _report_unreadable(parsed)
-    empty = parsed.where(F.array_size("resources") == 0)
-    ends = materialize(empty.groupBy("crawl_id").agg(F.min("page").alias("end")), "crawl-ends")
+    spark = pages.sparkSession
+    bodies, answers = side_by_side(
+        spark,
+        lambda: materialize(parse_bodies(pages), "catalog-bodies"),
+        lambda: materialize(pages.select(*_ANSWER, _digest()).distinct(), "catalog-answers"),
+    )
+    ends, _ = side_by_side(
+        spark,
+        lambda: materialize(_crawl_ends(answers, bodies), "crawl-ends"),
+        lambda: _report_unreadable(answers.join(bodies, "digest", "anti")),
+    )
     return (
-        parsed.join(ends, "crawl_id", "left")
+        answers.join(ends, "crawl_id", "left")
         .where(F.col("end").isNull() | (F.col("page") <= F.col("end")))
-        .select("crawl_id", "page", "fetched_at", F.posexplode("resources"))
-        .select("crawl_id", "page", "fetched_at", (F.col("pos") + 1).alias("position"), "col.*")
+        .join(bodies, "digest")
+        .select(*_ANSWER, F.posexplode("resources"))
+        .select(*_ANSWER, (F.col("pos") + 1).alias("position"), "col.*")
     )
 
 
@@ -126,8 +137,17 @@ def _number_versions(versions: DataFrame) -> DataFrame:
     return dated.join(offsets, ["title", "day"]).withColumn("version_no", version_no.cast("int"))
 
 
-def _report_unreadable(parsed: DataFrame) -> None:
-    unreadable = parsed.where(F.col("resources").isNull())
+def _digest() -> Column:
+    return F.unhex(F.sha2("body", 256)).alias("digest")
+
+
+def _crawl_ends(answers: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The `end` of each crawl that has one: its lowest empty page."""
+    empty = answers.join(bodies.where(F.array_size("resources") == 0), "digest", "semi")
+    return empty.groupBy("crawl_id").agg(F.min("page").alias("end"))
+
+
+def _report_unreadable(unreadable: DataFrame) -> None:
     count, first = unreadable.agg(F.count("*"), F.min(F.struct("crawl_id", "page"))).first()
     if count:
         log.warning("%d unreadable catalogue pages, the first in crawl %d, page %d", count, *first)

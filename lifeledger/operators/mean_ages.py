@@ -57,21 +57,23 @@ def each_threshold(thresholds: Sequence[int]) -> Column:
     return F.explode(F.lit(sorted(set(thresholds)))).alias("threshold")
 
 
-def rank_extremes(means: DataFrame, code: str, size: int = RANKING_SIZE) -> DataFrame:
-    """The `size` highest and lowest rows of `mean_ages` per threshold; ties go by `code`.
+def rank_extremes(
+    means: DataFrame, code: str, size: int = RANKING_SIZE, by: Sequence[str] = ()
+) -> DataFrame:
+    """The `size` highest and lowest rows of `mean_ages` per threshold and `by`; ties go by `code`.
 
     A null mean counts as the lowest. Spark cuts each list to `size` within every task before the
     shuffle, so that no task sorts all places.
     """
     mean, highest = F.col("age_moyen_deces"), F.col("direction") == "highest"
-    ranking = Window.partitionBy("threshold", "direction").orderBy(
+    ranking = Window.partitionBy(*by, "threshold", "direction").orderBy(
         F.when(highest, mean).desc_nulls_last(), F.when(~highest, mean).asc_nulls_first(), code
     )
     return (
         means.withColumn("direction", F.explode(F.lit(["highest", "lowest"])))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= size)
-        .select("threshold", "direction", "position", code, mean, "nombre_individus")
+        .select(*by, "threshold", "direction", "position", code, mean, "nombre_individus")
     )
 
 

@@ -10,7 +10,13 @@ from pyspark.sql.types import StringType
 
 from lifeledger import schemas
 from lifeledger.functions.fixed_width import DATE_FIELDS
-from lifeledger.functions.identity import CERTIFICATE, death_year, has_certificate, is_identifiable
+from lifeledger.functions.identity import (
+    CERTIFICATE,
+    death_year,
+    fingerprint,
+    has_certificate,
+    is_identifiable,
+)
 from lifeledger.functions.names import full_name
 from lifeledger.functions.places import is_filled
 from lifeledger.workspace import materialize
@@ -18,29 +24,52 @@ from lifeledger.workspace import materialize
 RECORD = tuple(schemas.DEATHS.names)
 BAND_KEY = ("annee", "departement", "age_de")
 
+# The most fingerprints of repeated deaths that are broadcast: about 100 MB as a hash table.
+BROADCAST_REPEATS = 2_000_000
+# A register repeats at least this share of its deaths, so a huge one needn't be searched to know.
+LEAST_REPEATED_SHARE = 0.001
 
-def deduplicate(deaths: DataFrame) -> DataFrame:
+_CERTIFICATE_KEY = ("fingerprint", *CERTIFICATE)
+
+
+def deduplicate(deaths: DataFrame, broadcast_repeats: int = BROADCAST_REPEATS) -> DataFrame:
     """One record per death, with its number of `copies`.
 
     Records with the same upper-cased name and dates are one death; those lacking any of these must
     be equal throughout. The most complete record stays, and of several, the smallest.
+
+    Up to `broadcast_repeats` repeated deaths, only their records are shuffled and all others pass
+    through. Beyond that, all records are grouped. The result is the same.
     """
+    marked = deaths.select(*RECORD, fingerprint(full_name(), *DATE_FIELDS))
+    if deaths.count() * LEAST_REPEATED_SHARE <= broadcast_repeats:
+        sizes = marked.groupBy("fingerprint").count()
+        repeated = materialize(sizes.where(F.col("count") > 1).drop("count"), "repeated-deaths")
+        if repeated.count() <= broadcast_repeats:
+            alone = marked.join(F.broadcast(repeated), "fingerprint", "anti")
+            copied = marked.join(F.broadcast(repeated), "fingerprint", "semi")
+            return _best_records(copied).union(alone.select(*RECORD, F.lit(1)))
+    return _best_records(marked)
+
+
+def _best_records(marked: DataFrame) -> DataFrame:
     blanks = sum(
         (~is_filled(f.name) if isinstance(f.dataType, StringType) else F.isnull(f.name)).cast("int")
         for f in schemas.DEATHS
     )
     details = [name for name in RECORD if name not in DATE_FIELDS]
     nulls_last = [part for name in details for part in (F.isnull(name), F.col(name))]
-    return (
-        deaths.groupBy(
+    best = (
+        marked.groupBy(
+            "fingerprint",
             F.when(is_identifiable(), full_name()).alias("person"),
             *DATE_FIELDS,
             F.when(~is_identifiable(), F.struct(*details)).alias("unidentified"),
         )
         .agg(F.min(F.struct(blanks, *nulls_last)).alias("best"), F.count("*").alias("copies"))
         .withColumns({name: F.col("best")[name] for name in details})
-        .select(*RECORD, "copies")
     )
+    return materialize(best.select(*RECORD, "copies"), "best-records")
 
 
 def latest_certificates(records: DataFrame) -> DataFrame:
@@ -49,11 +78,10 @@ def latest_certificates(records: DataFrame) -> DataFrame:
     Also gives `times_sent` and `first_published_at`. The order of arrival doesn't matter, so this
     serves batches and streams alike.
     """
-    details = [name for name in RECORD if name not in CERTIFICATE]
+    details = [name for name in RECORD if name in records.columns and name not in CERTIFICATE]
     return (
-        records.where(has_certificate())
-        .withColumn("annee_deces", death_year())
-        .groupBy(*CERTIFICATE)
+        _with_certificate(records.where(has_certificate()))
+        .groupBy(*_CERTIFICATE_KEY)
         .agg(
             F.max(F.struct("published_at", "line_id", *details)).alias("latest"),
             F.count("*").alias("times_sent"),
@@ -69,15 +97,19 @@ def merge_certificates(stored: DataFrame, latest: DataFrame) -> DataFrame:
     Few lines correct a stored record. Their certificates are found on the key columns alone, and
     while they are few enough to broadcast, no whole record is shuffled.
     """
-    keys = list(CERTIFICATE)
-    target = stored.withColumn("annee_deces", death_year())
-    hits = target.where(has_certificate()).select(*keys).join(latest, keys, "semi").distinct()
+    keys = list(_CERTIFICATE_KEY)
+    target, source = _with_certificate(stored), _with_certificate(latest)
+    hits = target.where(has_certificate()).select(*keys).distinct().join(source, keys, "semi")
     replaced = materialize(hits.withColumn("action", F.lit("replaced")), "replaced-certificates")
     kept = target.join(replaced, keys, "anti").withColumn("action", F.lit("kept"))
-    merged = latest.join(replaced, keys, "left").fillna({"action": "inserted"})
+    merged = source.join(replaced, keys, "left").fillna({"action": "inserted"})
     return kept.select(*RECORD, "action").union(merged.select(*RECORD, "action"))
 
 
+def _with_certificate(records: DataFrame) -> DataFrame:
+    return records.withColumn("annee_deces", death_year()).select("*", fingerprint(*CERTIFICATE))
+
+
 def merge_bands(stored: DataFrame, edition: DataFrame) -> DataFrame:
     """All bands after an edition's `band_cells` update `stored`, with what happened to each.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lifeledger.functions.files import file_year
 from lifeledger.functions.fixed_width import LAYOUT
-from lifeledger.functions.identity import DEATH, death_year
+from lifeledger.functions.identity import DEATH, death_year, fingerprint
 from lifeledger.functions.places import departement, has_place
 from lifeledger.operators.records import parse_records
 
@@ -19,7 +19,8 @@ def file_overlap(lines: DataFrame) -> DataFrame:
     the few sets that occur are counted; only those are expanded into the pairs of the result.
     """
     file_sets = (
-        lines.groupBy(F.rtrim(F.substring("value", 1, RECORD_LENGTH)).alias("content"))
+        lines.select("file_name", F.rtrim(F.substring("value", 1, RECORD_LENGTH)).alias("content"))
+        .groupBy(fingerprint("content"), "content")
         .agg(F.sort_array(F.collect_set("file_name")).alias("files"))
         .groupBy("files")
         .agg(F.count_if(F.col("content") != "").alias("contents"))

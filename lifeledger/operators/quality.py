@@ -30,16 +30,10 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     One scan counts every value of every column; all figures are exact and come from those counts.
     """
-    frequencies = (
-        table.select(*(F.col(name).cast("string") for name in table.columns))
-        .unpivot([], table.columns, "column_name", "text")
-        .groupBy("column_name", "text")
-        .count()
-    )
     text, count = F.col("text"), F.col("count")
     value = F.when(text != "", text)
     top = F.min(F.when(text != "", F.struct(-count, text, count)))
-    figures = frequencies.groupBy("column_name").agg(
+    figures = _value_counts(table).groupBy("column_no").agg(
         F.sum(count).alias("row_count"),
         F.sum(F.when(text.isNull(), count)).alias("null_count"),
         F.sum(F.when(text == "", count)).alias("empty_count"),
@@ -49,8 +43,23 @@ def profile_columns(table: DataFrame) -> DataFrame:
         top["text"].alias("top_value"),
         top["count"].alias("top_count"),
     )
-    columns = table.sparkSession.tvf.explode(F.lit(table.columns)).toDF("column_name")
-    return columns.join(figures, "column_name", "left").fillna(0)
+    columns = table.sparkSession.tvf.posexplode(F.lit(table.columns))
+    named = columns.toDF("column_no", "column_name").join(figures, "column_no", "left")
+    return named.drop("column_no").fillna(0)
+
+
+def _value_counts(table: DataFrame) -> DataFrame:
+    """The `count` of each `text` per `column_no`. Dates become text only once they are counted."""
+    cells = [
+        F.struct(
+            F.lit(column_no).alias("column_no"),
+            (F.lit(None) if kind == "date" else table[name]).cast("string").alias("text"),
+            (table[name] if kind == "date" else F.lit(None)).cast("date").alias("day"),
+        )
+        for column_no, (name, kind) in enumerate(table.dtypes)
+    ]
+    counts = table.select(F.inline(F.array(*cells))).groupBy("column_no", "text", "day").count()
+    return counts.withColumn("text", F.coalesce("text", F.col("day").cast("string"))).drop("day")
 
 
 def certificate_numbering(deaths: DataFrame) -> DataFrame:

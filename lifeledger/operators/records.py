@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifeledger.functions.ages import fractional_age, rounded_age
 from lifeledger.functions.files import is_record_file
-from lifeledger.functions.fixed_width import DATE_FIELDS, LAYOUT, field_text, parse_date
-from lifeledger.functions.identity import death_year
+from lifeledger.functions.fixed_width import DATE_FIELDS, LAYOUT, field_text, parse_date, parse_sex
+from lifeledger.functions.identity import death_year, has_certificate
 from lifeledger.functions.places import WELL_FORMED_PLACE, departement
 
 ALL_FIELDS = tuple(LAYOUT)
 PLACE_AND_DATES = ("code_lieu_deces", "date_naissance", "date_deces")
+CERTIFICATE_FIELDS = ("code_lieu_deces", "date_deces", "num_acte_deces")
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -28,16 +29,22 @@ def parse_records(
     Blank text is `''`; an unreadable sex or date is null. See `parse_date` for `corrected_dates`.
     """
 
-    def typed(field: str):
+    def typed(field: str) -> Column:
         text = F.col(field)
         if field in DATE_FIELDS:
-            return parse_date(text, corrected=corrected_dates).alias(field)
-        return text.try_cast("int").alias(field) if field == "sexe" else text
+            return parse_date(text, corrected=corrected_dates)
+        return parse_sex(text) if field == "sexe" else text
 
     texts = lines.withColumns({field: field_text(field) for field in fields})
+    parsed = texts.withColumns({field: typed(field) for field in fields})
     # Behind a one-row generator, later filters read the parsed fields. Behind a projection, they
     # would be pushed down to the line and parse it again for every condition.
-    return texts.select(*lines.columns, F.inline(F.array(F.struct(*map(typed, fields)))))
+    return parsed.select(*lines.columns, F.inline(F.array(F.struct(*fields))))
+
+
+def without_certificate(lines: DataFrame) -> DataFrame:
+    """The lines, unchanged, that name no usable certificate and so cannot be merged by one."""
+    return parse_records(lines, CERTIFICATE_FIELDS).where(~has_certificate()).select(*lines.columns)
 
 
 def validate_records(lines: DataFrame) -> DataFrame:

@@ -4,20 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lifeledger import schemas
+from lifeledger.concurrency import side_by_side
 from lifeledger.functions.files import is_record_file
 from lifeledger.operators.records import parse_records, validate_records
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import json_path, read_table, write_json, write_table
 from lifeledger.sources.versions import FileLedger
-from lifeledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-LOADED_DEATHS = StructType([*schemas.DEATHS_WITH_FILE.fields, StructField("run_no", IntegerType())])
-
 
 def ingest_deaths(
     folder: DownloadFolder, table: str, *, json: bool = False, corrected_dates: bool = False
@@ -39,13 +36,14 @@ def ingest_validated(lines: DataFrame, table: str, quarantine: str) -> DataFrame
     Returns every line's fields and its `reason`, which is null if the line was accepted.
     """
     rejected = F.col("reason").isNotNull()
-    checked = validate_records(lines).withColumn("value", F.when(rejected, F.col("value")))
-    verdicts = materialize(checked, "line-verdicts")
-    refused = verdicts.where(rejected).select(*lines.columns, "reason")
-
-    accepted = write_table(verdicts.where(~rejected), table, schemas.DEATHS, replace=True).count()
-    set_aside = write_table(refused, quarantine, replace=True).count()
-    total = lines.count()
+    verdicts = validate_records(lines)
+    sound, refused = verdicts.where(~rejected), verdicts.where(rejected)
+    accepted, set_aside, total = side_by_side(
+        lines.sparkSession,
+        lambda: write_table(sound, table, schemas.DEATHS, replace=True).count(),
+        lambda: write_table(refused[[*lines.columns, "reason"]], quarantine, replace=True).count(),
+        lines.count,
+    )
     if accepted + set_aside != total:
         raise RuntimeError(f"{accepted} accepted and {set_aside} rejected, but {total} lines read")
     log.info("accepted %d lines and quarantined %d", accepted, set_aside)
@@ -66,16 +64,16 @@ class IncrementalDeaths:
     def load(self, folder: DownloadFolder) -> list[str]:
         """Append the records of the folder's new `*.txt` files and return those files' names."""
         run_no = self._ledger.last_run() + 1
-        new_files = self._ledger.unseen(folder.files().where(is_record_file()))
+        new_files = self._ledger.begin(folder.files().where(is_record_file()))
         names = sorted(row.file_name for row in new_files.collect())
         records = parse_records(folder.read(names))
         partition = f"{self._records}/run_no={run_no}"
         write_table(records, partition, schemas.DEATHS_WITH_FILE, replace=True)
-        self._ledger.commit(new_files)
+        self._ledger.commit()
         log.info("run %d loaded %d files", run_no, len(names))
         return names
 
     def read(self) -> DataFrame:
         """The records of all finished runs, each with its `file_name` and `run_no`."""
-        records = read_table(self._spark, self._records, LOADED_DEATHS)
+        records = read_table(self._spark, self._records, schemas.LOADED_DEATHS)
         return records.where(F.col("run_no") <= self._ledger.last_run())

@@ -2,35 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lifeledger import schemas
-from lifeledger.functions.identity import death_year, has_certificate
+from lifeledger.concurrency import side_by_side
+from lifeledger.functions.identity import death_year
 from lifeledger.operators.exposure import AREA_YEAR, CELL, count_deaths
 from lifeledger.operators.life_tables import life_expectancy
 from lifeledger.operators.merging import deduplicate, latest_certificates, merge_certificates
-from lifeledger.operators.records import PLACE_AND_DATES, parse_records
-from lifeledger.sources.tables import file_names, read_table, write_table
+from lifeledger.operators.records import PLACE_AND_DATES, parse_records, without_certificate
+from lifeledger.sources.tables import is_stored, read_table, table_writer, write_table
 from lifeledger.sources.versions import FileLedger, VersionedTable
 from lifeledger.workspace import materialize
 
-DEATHS_BY_YEAR = StructType([*schemas.DEATHS.fields, StructField("annee_deces", IntegerType())])
-
 
 def upsert_deaths(lines: DataFrame, target: VersionedTable, quarantine: str) -> DataFrame:
     """Merge `lines` into `target` by certificate, as its next version, and return that.
 
     The version records each row's `action`. Lines without a usable certificate go to `quarantine`.
     """
-    numbered = parse_records(lines, ["code_lieu_deces", "date_deces", "num_acte_deces"])
-    write_table(numbered.where(~has_certificate()).select(*lines.columns), quarantine, replace=True)
-    latest = materialize(latest_certificates(parse_records(lines)), "latest-certificates")
+    latest, _ = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(latest_certificates(parse_records(lines)), "latest-certificates"),
+        lambda: write_table(without_certificate(lines), quarantine, replace=True),
+    )
     return target.write(merge_certificates(target.read(), latest))
 
 
 def store_deduplicated(deaths: DataFrame, table: str) -> DataFrame:
     """Replace `table` by one record per death; return those records with their `copies`."""
-    unique = materialize(deduplicate(deaths), "unique-deaths")
+    unique = deduplicate(deaths)
     write_table(unique, table, schemas.DEATHS, replace=True)
     return unique
 
@@ -59,15 +59,15 @@ class YearlyStore:
 
     def read(self) -> DataFrame:
         """All records with `annee_deces`; a filter on it opens only the folders it needs."""
-        return read_table(self._spark, self._path, DEATHS_BY_YEAR)
+        return read_table(self._spark, self._path, schemas.DEATHS_BY_YEAR)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = rows.write.partitionBy("annee_deces").option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(self._path)
+        writer = table_writer(rows, self._path, replace=True).partitionBy("annee_deces")
+        writer.option("partitionOverwriteMode", scope).parquet(self._path)
 
 
 def _with_year(deaths: DataFrame) -> DataFrame:
-    return deaths.withColumn("annee_deces", death_year()).to(DEATHS_BY_YEAR)
+    return deaths.withColumn("annee_deces", death_year()).to(schemas.DEATHS_BY_YEAR)
 
 
 class RunningCounts:
@@ -83,24 +83,21 @@ class RunningCounts:
 
     def start(self, deaths: DataFrame) -> None:
         """Store the counts of `deaths`, which are never read again. Does nothing a second time."""
-        if not self._ledger.last_run():
-            no_files = file_names(self._spark, [])
-            self._commit(count_deaths(deaths).withColumn("added", F.lit(0).cast("long")), no_files)
+        if not is_stored(self._spark, self._counts_path(0)):
+            counts = count_deaths(deaths).withColumn("added", F.lit(0).cast("long"))
+            write_table(counts, self._counts_path(0), replace=True)
 
     def merge(self, lines: DataFrame) -> None:
         """Add the records of those files among `lines` that are not merged yet."""
-        delivered = lines.select("file_name").distinct()
-        new_files = materialize(self._ledger.unseen(delivered), "new-files")
-        if not new_files.isEmpty():
-            new_lines = lines.join(new_files, "file_name", "semi")
-            self._commit(add_lines(self.read(), new_lines), new_files)
+        new_lines = lines.join(self._ledger.begin(lines), "file_name", "semi")
+        next_run = self._counts_path(self._ledger.last_run() + 1)
+        write_table(add_lines(self.read(), new_lines), next_run, replace=True)
+        self._ledger.commit()
 
     def read(self) -> DataFrame:
-        return read_table(self._spark, self._counts_path(self._ledger.last_run()))
-
-    def _commit(self, counts: DataFrame, files: DataFrame) -> None:
-        write_table(counts, self._counts_path(self._ledger.last_run() + 1), replace=True)
-        self._ledger.commit(files)
+        """The counts as of the last finished merge."""
+        path = self._counts_path(self._ledger.last_run())
+        return read_table(self._spark, path, schemas.RUNNING_COUNTS)
 
     def _counts_path(self, run_no: int) -> str:
         return f"{self._path}/counts/run-{run_no}"
@@ -129,17 +126,24 @@ def restate_life_expectancy(
     deaths alone and after, so that the effect of each change shows.
     """
     merged = materialize(add_lines(counts, lines), "merged-counts")
-    stored_share = F.col("nombre_deces") - F.col("added")
-    earlier = merged.where(stored_share > 0).withColumn("nombre_deces", stored_share)
-    if not results.latest():
-        results.write(life_expectancy(earlier, old_bands))
-    before = results.read()
-    after = results.write(life_expectancy(merged, new_bands))
 
+    def stored_values() -> DataFrame:
+        if results.latest():
+            return results.read()
+        stored_share = F.col("nombre_deces") - F.col("added")
+        earlier = merged.where(stored_share > 0).withColumn("nombre_deces", stored_share)
+        return results.write(life_expectancy(earlier, old_bands))
+
+    before, with_new_deaths, restated = side_by_side(
+        counts.sparkSession,
+        stored_values,
+        lambda: materialize(life_expectancy(merged, old_bands), "with-new-deaths"),
+        lambda: materialize(life_expectancy(merged, new_bands), "restated"),
+    )
     stages = {
         "esperance_before": before,
-        "esperance_new_deaths": life_expectancy(merged, old_bands),
-        "esperance_after": after,
+        "esperance_new_deaths": with_new_deaths,
+        "esperance_after": results.write(restated),
     }
     rows = merged.where(F.col("added") > 0).select(*AREA_YEAR, "added")
     for name, stage in stages.items():

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeledger import schemas
+from lifeledger.concurrency import side_by_side
 from lifeledger.functions.ages import days_lived
 from lifeledger.functions.places import departement, has_place
 from lifeledger.operators.exposure import CELL, cell_columns
@@ -16,6 +17,7 @@ from lifeledger.operators.life_tables import life_expectancy
 from lifeledger.operators.maps import life_expectancy_map, mean_age_map
 from lifeledger.operators.mean_ages import (
     PUBLISHED_THRESHOLD,
+    TOTALS,
     add_totals,
     mean_ages,
     rank_extremes,
@@ -75,15 +77,21 @@ def write_report(
 
     communes, thresholds = summary.places.where(has_place()), options.thresholds
     departements = communes.groupBy(departement().alias("code_departement")).agg(*add_totals())
-    expectancy = life_expectancy(summary.counts, bands)
-    expectancy_map = life_expectancy_map(outlines, expectancy, options.map_year)
-    sections = [
-        _record_counts(summary.places),
-        _rankings("commune", mean_ages(communes, thresholds), "code_lieu_deces"),
-        _rankings("departement", mean_ages(departements, thresholds), "code_departement"),
-        map_section("map_life_expectancy", LIFE_EXPECTANCY_MAP, expectancy_map),
-        map_section("map_mean_age", MEAN_AGE_MAP, mean_age_map(outlines, departements, thresholds)),
-    ]
+
+    def lists() -> DataFrame:
+        rankings = _rankings(communes, departements, thresholds)
+        return materialize(_record_counts(summary.places).union(rankings), "report-lists")
+
+    def expectancy_map() -> DataFrame:
+        expectancy = life_expectancy(summary.counts, bands)
+        table = life_expectancy_map(outlines, expectancy, options.map_year)
+        return map_section("map_life_expectancy", LIFE_EXPECTANCY_MAP, table)
+
+    def age_map() -> DataFrame:
+        table = mean_age_map(outlines, departements, thresholds)
+        return map_section("map_mean_age", MEAN_AGE_MAP, table)
+
+    sections = side_by_side(spark, lists, expectancy_map, age_map)
     return write_table(reduce(DataFrame.union, sections), f"{output}/report", replace=True)
 
 
@@ -118,11 +126,16 @@ def _record_counts(places: DataFrame) -> DataFrame:
     return _section(counts.unpivot([], counts.columns, "section", "headcount"))
 
 
-def _rankings(level: str, means: DataFrame, code: str) -> DataFrame:
+def _rankings(communes: DataFrame, departements: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    def places(level: str, totals: DataFrame, code: str) -> DataFrame:
+        return totals.select(F.lit(level).alias("level"), F.col(code).alias("code"), *TOTALS)
+
+    both_levels = places("commune", communes, "code_lieu_deces").union(
+        places("departement", departements, "code_departement")
+    )
     return _section(
-        rank_extremes(means, code),
-        section=F.concat_ws("_", F.lit(level), "direction"),
-        code=code,
+        rank_extremes(mean_ages(both_levels, thresholds), "code", by=["level"]),
+        section=F.concat_ws("_", "level", "direction"),
         value="age_moyen_deces",
         headcount="nombre_individus",
     )

@@ -1,11 +1,10 @@
 """From the catalogue and the published files to stored tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeledger import schemas
+from lifeledger.concurrency import side_by_side
 from lifeledger.functions.ages import has_dates
 from lifeledger.functions.fixed_width import DATE_FIELDS
 from lifeledger.operators import catalog, workbook
@@ -95,15 +94,23 @@ def population_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals of what the band loader gives on a new, a built and a stale destination."""
     register = Register(spark, data_dir)
     sheets = register.path("population_sheets")
-    fresh, stale = new_folder(spark, "bands"), new_folder(spark, "bands")
-    write_table(register.bands, stale, schemas.POPULATION_BANDS)
-
-    first = _yearly_totals("first", load_population(spark, sheets, fresh))
-    second = _yearly_totals("second", load_population(spark, sheets, fresh))
-    # Computed now, because the refresh replaces the files that it reads.
-    reused = materialize(_yearly_totals("stale", load_population(spark, sheets, stale)), "totals")
-    refreshed = _yearly_totals("refresh", load_population(spark, sheets, stale, refresh=True))
-    return reduce(DataFrame.union, [first, second, reused, refreshed])
+
+    def on_a_new_destination() -> DataFrame:
+        table = new_folder(spark, "bands")
+        first = _yearly_totals("first", load_population(spark, sheets, table))
+        return first.union(_yearly_totals("second", load_population(spark, sheets, table)))
+
+    def on_a_stale_destination() -> DataFrame:
+        table = new_folder(spark, "bands")
+        write_table(register.bands, table, schemas.POPULATION_BANDS)
+        stale = _yearly_totals("stale", load_population(spark, sheets, table))
+        # Computed now, because the refresh replaces the files that it reads.
+        reused = materialize(stale, "totals")
+        refreshed = load_population(spark, sheets, table, refresh=True)
+        return reused.union(_yearly_totals("refresh", refreshed))
+
+    new, old = side_by_side(spark, on_a_new_destination, on_a_stale_destination)
+    return new.union(old)
 
 
 def _published_files(spark: SparkSession, data_dir: str) -> DownloadFolder:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lifeledger.concurrency import side_by_side
 from lifeledger.operators import life_tables, maps, mean_ages
 from lifeledger.operators.exposure import count_deaths
 from lifeledger.plans.full_run import run_all
-from lifeledger.plans.maps import LIFE_EXPECTANCY_MAP, MEAN_AGE_MAP
+from lifeledger.plans.maps import LIFE_EXPECTANCY_MAP, MEAN_AGE_MAP, MapOutput
 from lifeledger.plans.report import ReportOptions, write_report
 from lifeledger.queries.inputs import landed_folder
 from lifeledger.sources.tables import Register
@@ -62,9 +63,16 @@ def map_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw both maps as SVG files: life expectancy for each year, mean age for each threshold."""
     register, output = Register(spark, data_dir), new_folder(spark, "maps")
-    by_year = LIFE_EXPECTANCY_MAP.write(_life_expectancy_map(register), output)
-    by_threshold = MEAN_AGE_MAP.write(_mean_age_map(register), output)
-    return LIFE_EXPECTANCY_MAP.draw(by_year, output).union(MEAN_AGE_MAP.draw(by_threshold, output))
+
+    def draw(kind: MapOutput, table: DataFrame) -> DataFrame:
+        return kind.draw(kind.write(table, output), output)
+
+    by_year, by_threshold = side_by_side(
+        spark,
+        lambda: draw(LIFE_EXPECTANCY_MAP, _life_expectancy_map(register)),
+        lambda: draw(MEAN_AGE_MAP, _mean_age_map(register)),
+    )
+    return by_year.union(by_threshold)
 
 
 def mortality_report(spark: SparkSession, data_dir: str) -> DataFrame:

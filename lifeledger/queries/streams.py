@@ -22,10 +22,9 @@ def stream_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each certificate, while corrections arrive out of order."""
-    job = jobs.LatestCertificates(spark, new_folder(spark, "certificate-stream"))
-    latest = replay_lines(Register(spark, data_dir).lines, job)
-    birthplace = ("code_lieu_naissance", "commune_naissance", "pays_ou_lieu_naissance")
-    return latest.drop("published_at", *birthplace)
+    person = ("nom_prenom", "sexe", "date_naissance")
+    job = jobs.LatestCertificates(spark, new_folder(spark, "certificate-stream"), fields=person)
+    return replay_lines(Register(spark, data_dir).lines, job)
 
 
 def stream_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,10 @@ DEATHS = _schema(
 
 DEATHS_WITH_FILE = StructType([StructField("file_name", StringType()), *DEATHS.fields])
 
+LOADED_DEATHS = StructType([*DEATHS_WITH_FILE.fields, StructField("run_no", IntegerType())])
+
+DEATHS_BY_YEAR = StructType([*DEATHS.fields, StructField("annee_deces", IntegerType())])
+
 DEATH_LINES = _schema(
     line_id=LongType(),
     file_name=StringType(),
@@ -46,10 +50,18 @@ CATALOG_PAGES = _schema(
     body=StringType(),
 )
 
-FILE_NAMES = _schema(file_name=StringType())
+LEDGER = _schema(file_name=StringType(), run_no=IntegerType())
 
 LANDED_FILES = _schema(file_name=StringType(), landed_at=TimestampNTZType())
 
+RUNNING_COUNTS = _schema(
+    code_departement=StringType(),
+    annee=IntegerType(),
+    age=IntegerType(),
+    nombre_deces=LongType(),
+    added=LongType(),
+)
+
 POPULATION_SHEETS = _schema(
     sheet_name=StringType(),
     row_no=IntegerType(),

@@ -3,16 +3,14 @@
 import re
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from lifeledger.functions.files import is_record_file
+from lifeledger.functions.files import RECORD_SUFFIX, is_record_file
 from lifeledger.sources.tables import file_names
 from lifeledger.sources.text_folder import TextFolder
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_PART_NAME = r"^part-[0-9]+-[0-9a-f-]{36}[.]c[0-9]+[.]txt$"
 
 
 class DownloadFolder(TextFolder):
@@ -24,26 +22,30 @@ class DownloadFolder(TextFolder):
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """`file_name` and `value` of each line of the `*.txt` files, or of those in `names`."""
-        if names is None:
-            return _record_lines(self.spark.read, self.path)
         entries = self._entries()
-        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", entries[name]) for name in names]
-        return _record_lines(self.spark.read, [f"{self.path}/{entry}" for entry in literal])
+        if names is None:
+            names = [name for name in entries if name.endswith(RECORD_SUFFIX)]
+        paths = [_literal(f"{self.path}/{entries[name]}") for name in names]
+        return self._with_file_name(self.spark.read.text(paths, recursiveFileLookup=True))
 
     def read_stream(self) -> DataFrame:
         """The lines of `read` as a stream that picks up each arriving file once."""
         self._location.create_folder()
-        return _record_lines(self.spark.readStream, self.path)
+        lines = self.spark.readStream.text(f"{_literal(self.path)}/*txt", recursiveFileLookup=True)
+        return self._with_file_name(lines).where(is_record_file())
+
+    def _with_file_name(self, lines: DataFrame) -> DataFrame:
+        """Name each line after the entry of this folder that it lies in, be it a file or parts."""
+        depth = self._location.qualified_path().count("/") + 2
+        entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+        # The name is encoded twice: once on disk and once more in the URI.
+        encoded = F.col("entry")
+        name = F.when(encoded.contains("%"), _unquote(_unquote(encoded))).otherwise(encoded)
+        return lines.withColumn("entry", entry).select(name.alias("file_name"), "value")
 
 
-def _record_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    lines = reader.text(paths, recursiveFileLookup=True, pathGlobFilter="*txt")
-    leaf, uri = F.col("_metadata.file_name"), F.col("_metadata.file_path")
-    parent = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    entry = F.when(leaf.startswith("part-") & leaf.rlike(_PART_NAME), parent).otherwise(leaf)
-    # The name is encoded twice: once on disk and once more in the URI.
-    name = F.when(uri.contains("%"), _unquote(_unquote(entry))).otherwise(entry)
-    return lines.select(name.alias("file_name"), "value").where(is_record_file())
+def _literal(path: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
 def _unquote(text: Column) -> Column:

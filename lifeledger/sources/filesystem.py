@@ -17,6 +17,10 @@ class Location:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, such as `hdfs://host/data`."""
+        return self._fs.makeQualified(self._path).toString().rstrip("/")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -1,10 +1,11 @@
 """Stored tables: Parquet and JSON folders, read and written with their schemas."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lifeledger import schemas
@@ -15,6 +16,9 @@ ISO_DATE = "yyyy-MM-dd"
 # `is_stored` relies on the `_SUCCESS` file, which some clusters switch off.
 _MARK_COMMIT = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# What a table's folder holds: parts, partitions, and entries that Spark's readers skip.
+_TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-|\..*\.crc$")
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a Parquet table; without `schema`, the stored one applies."""
@@ -28,10 +32,10 @@ def write_table(
     """Store `frame` as Parquet and return a scan of what was stored.
 
     With `schema`, only its columns are stored, in its order and types. An existing destination is
-    an error unless `replace` is set.
+    an error unless it is a table and `replace` is set.
     """
     rows = frame if schema is None else frame.to(schema)
-    rows.write.option(_MARK_COMMIT, "true").mode(_save_mode(replace)).parquet(path)
+    table_writer(rows, path, replace=replace).parquet(path)
     return read_table(frame.sparkSession, path, rows.schema)
 
 
@@ -42,7 +46,15 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_json(frame: DataFrame, path: str, *, replace: bool = False) -> None:
     """Store `frame` as JSON lines with ISO dates."""
-    frame.write.json(path, mode=_save_mode(replace), dateFormat=ISO_DATE)
+    table_writer(frame, path, replace=replace).json(path, dateFormat=ISO_DATE)
+
+
+def table_writer(frame: DataFrame, path: str, *, replace: bool) -> DataFrameWriter:
+    """A writer for `path`. It replaces only a table, so that a mistyped path destroys nothing."""
+    if replace and not _is_replaceable(Location(frame.sparkSession, path)):
+        raise FileExistsError(f"{path} holds something other than a table")
+    mode = "overwrite" if replace else "errorifexists"
+    return frame.write.mode(mode).option(_MARK_COMMIT, "true")
 
 
 def json_path(table_path: str) -> str:
@@ -61,8 +73,10 @@ def file_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-def _save_mode(replace: bool) -> str:
-    return "overwrite" if replace else "errorifexists"
+def _is_replaceable(location: Location) -> bool:
+    if location.is_file():
+        return location.path.endswith(".parquet")
+    return all(_TABLE_ENTRY.match(name) for name in location.names())
 
 
 @dataclass(frozen=True)

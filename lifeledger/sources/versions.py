@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lifeledger import schemas
@@ -46,25 +47,32 @@ class VersionedTable:
 
 
 class FileLedger:
-    """The names of the files that a job has taken in, with one version for each finished run.
+    """The names of the files that a job has taken in, with one table for each run.
 
-    A job writes the output of run n under that number and then commits the ledger. If it stops in
+    A job begins run n, writes its output under that number and then commits. If it stops in
     between, the next start is run n again and replaces that output: nothing is lost or doubled.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, schemas.FILE_NAMES)
+        self._spark = spark
+        self._path = path
+        self._commits = Location(spark, f"{path}/commits")
 
     def last_run(self) -> int:
-        return self._table.latest()
-
-    def unseen(self, files: DataFrame) -> DataFrame:
-        """The rows of `files` whose `file_name` no finished run has taken in."""
-        if not self.last_run():
-            return files
-        return files.join(self._table.read(), "file_name", "anti")
-
-    def commit(self, files: DataFrame) -> None:
-        """Finish a run that took in `files`."""
-        names = files.select("file_name")
-        self._table.write(self._table.read().union(names) if self.last_run() else names)
+        """The number of the last committed run; 0 before the first."""
+        return max(map(int, self._commits.names()), default=0)
+
+    def files(self) -> DataFrame:
+        """The `file_name` and `run_no` of each file of a committed run."""
+        Location(self._spark, f"{self._path}/files").create_folder()
+        entries = read_table(self._spark, f"{self._path}/files", schemas.LEDGER)
+        return entries.where(F.col("run_no") <= self.last_run())
+
+    def begin(self, offered: DataFrame) -> DataFrame:
+        """Begin the next run with the names in `offered` that are new, and return them."""
+        new = offered.select("file_name").distinct().join(self.files(), "file_name", "anti")
+        return write_table(new, f"{self._path}/files/run_no={self.last_run() + 1}", replace=True)
+
+    def commit(self) -> None:
+        """Finish the run that was begun."""
+        self._commits.create_empty_file(str(self.last_run() + 1))

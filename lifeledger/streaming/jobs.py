@@ -5,7 +5,7 @@ A job started again on the same path carries on where it stopped.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lifeledger import schemas
 from lifeledger.functions.ages import days_lived, mean_age
-from lifeledger.functions.identity import CERTIFICATE, DEATH, has_certificate
+from lifeledger.functions.identity import CERTIFICATE, DEATH
 from lifeledger.functions.places import has_place
 from lifeledger.operators.exposure import AREA_YEAR, CELL, count_deaths
 from lifeledger.operators.life_tables import (
@@ -25,7 +25,14 @@ from lifeledger.operators.life_tables import (
 )
 from lifeledger.operators.mean_ages import PUBLISHED_THRESHOLD, total_ages
 from lifeledger.operators.merging import latest_certificates
-from lifeledger.operators.records import PLACE_AND_DATES, parse_records, record_lines
+from lifeledger.operators.records import (
+    ALL_FIELDS,
+    CERTIFICATE_FIELDS,
+    PLACE_AND_DATES,
+    parse_records,
+    record_lines,
+    without_certificate,
+)
 from lifeledger.operators.weekly import area_week
 from lifeledger.sources.tables import read_table
 from lifeledger.streaming.keyed_table import KeyedTable
@@ -130,16 +137,28 @@ class MeanAges(UpsertingJob):
 
 
 class LatestCertificates(UpsertingJob):
-    """The latest version of each certificate; lines without a usable one go to a quarantine."""
+    """The latest version of each certificate; lines without a usable one go to a quarantine.
+
+    The state holds `fields` for every certificate, so fewer of them make it smaller.
+    """
 
     keys = CERTIFICATE
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        interval: str | None = None,
+        fields: Sequence[str] = ALL_FIELDS,
+    ):
+        super().__init__(spark, path, interval)
+        self._fields = [name for name in ALL_FIELDS if name in (*fields, *CERTIFICATE_FIELDS)]
+
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
-        records = parse_records(record_lines(lines))
-        unusable = records.where(~has_certificate()).select(*lines.columns)
+        lines = record_lines(lines)
         with _state_on_disk(self.spark):
-            current = self._update(latest_certificates(records))
-        return [current, self._append(unusable, "quarantine")]
+            current = self._update(latest_certificates(parse_records(lines, self._fields)))
+        return [current, self._append(without_certificate(lines), "quarantine")]
 
     def quarantined(self) -> DataFrame:
         return read_table(self.spark, f"{self.path}/quarantine", schemas.DEATH_LINES)

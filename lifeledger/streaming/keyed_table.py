@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeledger.functions.identity import fingerprint
 from lifeledger.sources.filesystem import Location
 from lifeledger.sources.tables import is_stored, write_table
 
@@ -30,13 +31,15 @@ class KeyedTable:
             self._write(self.read(), "snapshot", batch_id)
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"no batch has been stored at {self.path}")
         versions = self.spark.read.parquet(*folders)
         values = [name for name in versions.columns if name not in (*self.keys, "batch_id")]
-        latest = F.max_by(F.struct(*values), "batch_id").alias("latest")
-        return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        latest = [F.max_by(name, "batch_id").alias(name) for name in values]
+        current = versions.groupBy(fingerprint(*self.keys), *self.keys).agg(*latest)
+        return current.drop("fingerprint")
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""

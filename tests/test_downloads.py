@@ -56,6 +56,14 @@ def test_the_remains_of_a_stopped_download_count_for_nothing(spark, tmp_path):
     assert rows_of(folder.read()) == [("deces-2019.txt", "whole")]
 
 
+def test_files_put_aside_in_a_subfolder_are_not_read(spark, tmp_path):
+    downloads = tmp_path / "down loads [2020]"
+    (downloads / "old").mkdir(parents=True)
+    (downloads / "old" / "deces-2019.txt").write_text("superseded\n")
+    (downloads / "deces-2019.txt").write_text("current\n")
+    assert rows_of(DownloadFolder(spark, str(downloads)).read()) == [("deces-2019.txt", "current")]
+
+
 def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):
     names = [*FILES, "../deces-up.txt", "/deces-root.txt", "deces-{a,b}?.txt"]
     folder = DownloadFolder(spark, str(tmp_path / "downloads"))

@@ -60,6 +60,14 @@ class TestIngest:
         record = json.loads(part.read_text())
         assert (record["sexe"], record["date_naissance"]) == (2, "0987-01-02")
 
+    @pytest.mark.parametrize("destination", ["", "notes.txt"])
+    def test_only_a_table_is_ever_replaced(self, spark, tmp_path, destination):
+        folder = folder_of(spark, tmp_path, {"notes.txt": [line()]})
+        stamps = file_stamps(tmp_path)
+        with pytest.raises(FileExistsError, match="other than a table"):
+            ingest.ingest_deaths(folder, str(tmp_path / destination))
+        assert file_stamps(tmp_path) == stamps
+
     def test_rejected_lines_go_to_the_quarantine_unchanged(self, spark, tmp_path):
         lines = lines_of(spark, {"a.txt": [line(), f"{line(sexe='9')}\t "]})
         table, quarantine = str(tmp_path / "deaths"), str(tmp_path / "quarantine")

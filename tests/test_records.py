@@ -41,6 +41,19 @@ def test_date_rules(spark):
     assert {text: tuple(rest) for text, *rest in parsed.collect()} == DATES
 
 
+@pytest.mark.parametrize("year", [1, 1582, 1900, 2000, 2023, 2024, 9999])
+def test_every_month_and_day_number_is_read_as_the_calendar_has_it(spark, year):
+    def real_day(number: int) -> date | None:
+        try:
+            return date(year, *divmod(number, 100))
+        except ValueError:
+            return None
+
+    texts = spark.range(10_000).withColumn("text", F.format_string(f"{year:04}%04d", "id"))
+    parsed = texts.select("id", parse_date(F.col("text"), corrected=True))
+    assert dict(parsed.collect()) == {number: real_day(number) for number in range(10_000)}
+
+
 @pytest.mark.parametrize("name", ["DUVAL*ANNE/", "ÉMERY*ZOÉ/", "𠮷DA*LÉO/", "\tTAB ", "X" * 80])
 def test_a_record_survives_the_round_trip_through_a_line(spark, name):
     record = death(name, town="SAINT-É")

@@ -6,8 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from lifeledger import queries, workspace
+from lifeledger.concurrency import side_by_side
+from lifeledger.operators.merging import deduplicate
 from lifeledger.plans import report
 from lifeledger.sources.tables import Register
+from tests.samples import rows_of
 
 QUERIES = queries.by_name()
 IN_THE_JVM = [
@@ -67,3 +70,25 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_steps_side_by_side_all_end_before_a_failure_is_raised(spark):
+    ended = []
+
+    def failing():
+        raise OSError("lost")
+
+    assert side_by_side(spark, spark.range(2).count, spark.range(1).count) == [2, 1]
+    with pytest.raises(OSError, match="lost"):
+        side_by_side(spark, failing, lambda: ended.append(spark.range(3).count()))
+    assert ended == [3]
+
+
+def test_repeats_are_broadcast_only_while_they_are_few(spark, awkward_register, capsys):
+    deaths = Register(spark, str(awkward_register)).deaths
+    few = deduplicate(deaths)
+    assert "BroadcastHashJoin" in plan_of(few, capsys)
+    for limit in 0, 10:
+        many = deduplicate(deaths, broadcast_repeats=limit)
+        assert "Broadcast" not in plan_of(many, capsys)
+        assert rows_of(many) == rows_of(few)
