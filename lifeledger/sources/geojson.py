@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeledger.sources.web import read_documents
+
 # The depth of `coordinates` depends on the type of geometry, so they are first read as text.
 _COLLECTION = """features array<struct<
     properties: struct<code: string, nom: string>,
@@ -10,19 +12,20 @@ _COLLECTION = """features array<struct<
 _POLYGON = "array<array<array<double>>>"
 
 
-def read_outlines(spark: SparkSession, path: str) -> DataFrame:
-    """One outline per feature with the properties `code` and `nom`.
+def read_outlines(spark: SparkSession, source: str) -> DataFrame:
+    """One outline per feature with the properties `code` and `nom`, from a web address or file.
 
     An outline is a single ring. Of a département in several parts, it is the most detailed part.
     """
-    collections = spark.read.json(path, schema=_COLLECTION, multiLine=True, mode="FAILFAST")
+    text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
+    collection = F.from_json(text, _COLLECTION, {"mode": "FAILFAST"})
     kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
     polygons = F.when(kind == "Polygon", F.array(F.from_json(coordinates, _POLYGON))).when(
         kind == "MultiPolygon", F.from_json(coordinates, f"array<{_POLYGON}>")
     )
     ring = F.array_max(F.transform(polygons, _outer_ring))["points"]
     contour = F.transform(ring, lambda xy: F.struct(xy[0].alias("lon"), xy[1].alias("lat")))
-    features = collections.select(F.inline("features"))
+    features = read_documents(spark, source).select(F.inline(collection["features"]))
     return features.select("properties.*", contour.alias("contour")).dropna()
 
 

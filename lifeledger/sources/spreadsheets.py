@@ -9,16 +9,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from lifeledger import schemas
+from lifeledger.sources.web import read_documents
 
 
-def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the workbooks at `path`: a file, a folder or a pattern. Tasks open the files.
+def read_sheets(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of the workbooks at `source`: a web address, file, folder or pattern.
 
     A `.csv` file is the export of the one sheet that it is named after. Anything else is opened as
     an Excel workbook, for which the executors need `xlrd` (.xls) or `openpyxl` (.xlsx).
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInPandas(_sheet_rows, schemas.POPULATION_SHEETS)
+    return read_documents(spark, source).mapInPandas(_sheet_rows, schemas.POPULATION_SHEETS)
 
 
 def _sheet_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

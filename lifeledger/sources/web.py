@@ -1,12 +1,14 @@
 """Fetching from the publisher: the pages of the catalogue and the files that they list."""
 
-import io
 import json
 from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime, timezone
+from email.message import Message
 from itertools import count, islice
+from typing import NamedTuple
+from urllib.error import URLError
 from urllib.parse import urlsplit
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,23 @@ from lifeledger import schemas
 
 WEB_SCHEMES = ("https", "http")
 TIMEOUT_SECONDS = 60
+BYTES_PER_TASK = 128 * 2**20
 LINES_PER_BATCH = 20_000
 
 
+class Portion(NamedTuple):
+    """The lines of one `edition` of a file that begin from byte `start` to before `end`.
+
+    Without an `end`, it is the whole file.
+    """
+
+    name: str
+    url: str
+    start: int = 0
+    end: int | None = None
+    edition: str | None = None
+
+
 def crawl_catalog(spark: SparkSession, address: str) -> DataFrame:
     """One crawl as rows of `catalog_pages`: page 1, 2, ... of `address` until one is empty.
 
@@ -34,42 +50,95 @@ def crawl_catalog(spark: SparkSession, address: str) -> DataFrame:
             return spark.createDataFrame(pages, schemas.CATALOG_PAGES)
 
 
+def read_documents(
+    spark: SparkSession, source: str, schemes: Collection[str] = WEB_SCHEMES
+) -> DataFrame:
+    """`path` and binary `content` of files that can only be read whole, such as a workbook.
+
+    `source` is a web address, or a file, folder or pattern on one of Spark's file systems.
+    """
+    if urlsplit(source).scheme not in schemes:
+        return spark.read.format("binaryFile").load(source).select("path", "content")
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            with urlopen(source, timeout=TIMEOUT_SECONDS) as answer:
+                yield pa.record_batch({"path": [urlsplit(source).path], "content": [answer.read()]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(fetch, "path string, content binary")
+
+
 def fetch_lines(
     spark: SparkSession, urls: Mapping[str, str | None], schemes: Collection[str] = WEB_SCHEMES
 ) -> DataFrame:
     """`file_name`, `line_id` and `value` of each line of the files that `urls` names.
 
-    Every file is streamed by a task of its own, and a task that fails starts its file again. The
-    addresses come from a remote catalogue, so only `schemes` are followed.
+    Every portion is streamed by a task of its own, and a task that fails starts its portion again.
+    The addresses come from a remote catalogue, so only `schemes` are followed.
     """
     refused = [name for name, url in urls.items() if urlsplit(url or "").scheme not in schemes]
     if refused:
         raise ValueError(f"no {' or '.join(schemes)} address for {', '.join(sorted(refused))}")
-    files = sorted(urls.items())
+    portions = [portion for file in sorted(urls.items()) for portion in split_file(*file)]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield from download(*files[number])
+                yield from _batches(portions[number])
 
-    tasks = spark.range(len(files), numPartitions=max(len(files), 1))
+    tasks = spark.range(len(portions), numPartitions=max(len(portions), 1))
     return tasks.mapInArrow(fetch, "file_name string, line_id long, value string")
 
 
-def download(name: str, url: str) -> Iterator[pa.RecordBatch]:
-    """One file's numbered lines, a batch at a time.
+def split_file(name: str, url: str, bytes_per_task: int = BYTES_PER_TASK) -> list[Portion]:
+    """A long file in portions, if its server offers byte ranges and tells its editions apart."""
+    try:
+        with urlopen(Request(url, method="HEAD"), timeout=TIMEOUT_SECONDS) as answer:
+            headers = answer.headers
+    except URLError:
+        # Some servers refuse the question. If the file itself is gone, its download will say so.
+        return [Portion(name, url)]
+    size, edition = int(headers.get("Content-Length", 0)), _edition(headers)
+    if size <= bytes_per_task or headers.get("Accept-Ranges") != "bytes" or not edition:
+        return [Portion(name, url)]
+    starts = range(0, size, bytes_per_task)
+    return [Portion(name, url, start, start + bytes_per_task, edition) for start in starts]
+
+
+def download(portion: Portion) -> Iterator[tuple[int, str]]:
+    """Each line of a portion, after the offset at which it begins.
 
     A byte that isn't UTF-8 becomes one replacement character, so later fields keep their places.
     """
-    with urlopen(url, timeout=TIMEOUT_SECONDS) as answer:
-        text = io.TextIOWrapper(answer, encoding="utf-8-sig", errors="replace")
-        numbered = enumerate(line.removesuffix("\n") for line in text)
-        while chunk := list(islice(numbered, LINES_PER_BATCH)):
-            line_ids, values = zip(*chunk)
-            names = [name] * len(chunk)
-            yield pa.record_batch({"file_name": names, "line_id": line_ids, "value": values})
+    # The byte before the portion tells whether a line begins right at its start.
+    offset = max(portion.start - 1, 0)
+    headers = {"Range": f"bytes={offset}-"} if offset else {}
+    with urlopen(Request(portion.url, headers=headers), timeout=TIMEOUT_SECONDS) as answer:
+        if portion.edition and _edition(answer.headers) != portion.edition:
+            raise OSError(f"{portion.url} was published anew during its download")
+        if offset and not answer.headers.get("Content-Range", "").startswith(f"bytes {offset}-"):
+            raise OSError(f"{portion.url} was not served from byte {offset}")
+        for raw in answer:
+            if portion.end is not None and offset >= portion.end:
+                return
+            if offset >= portion.start:
+                line = raw.decode("utf-8" if offset else "utf-8-sig", errors="replace")
+                yield offset, line.removesuffix("\n").removesuffix("\r")
+            offset += len(raw)
         if outstanding := getattr(answer, "length", 0):
-            raise OSError(f"{url} ended {outstanding} bytes early")
+            raise OSError(f"{portion.url} ended {outstanding} bytes early")
+
+
+def _batches(portion: Portion) -> Iterator[pa.RecordBatch]:
+    lines = download(portion)
+    while chunk := list(islice(lines, LINES_PER_BATCH)):
+        offsets, values = zip(*chunk)
+        names = [portion.name] * len(chunk)
+        yield pa.record_batch({"file_name": names, "line_id": offsets, "value": values})
+
+
+def _edition(headers: Message) -> str | None:
+    return headers.get("ETag") or headers.get("Last-Modified")
 
 
 def _now() -> datetime:

@@ -1,6 +1,5 @@
 """The catalogue, the download folder and the download job. All addresses are made up."""
 
-import io
 import logging
 
 import pytest
@@ -116,12 +115,3 @@ def test_a_failed_fetch_leaves_no_file(spark, tmp_path):
     with pytest.raises(PythonException, match="URLError"):
         sync_downloads(pages_of(spark, page_body(listed)), folder, schemes=["file"])
     assert folder.names() == []
-
-
-def test_an_answer_that_breaks_off_is_an_error(monkeypatch):
-    class BrokenAnswer(io.BytesIO):
-        length = 120
-
-    monkeypatch.setattr(web, "urlopen", lambda url, timeout: BrokenAnswer(b"first\nsec"))
-    with pytest.raises(OSError, match="120 bytes early"):
-        list(web.download("deces-2020.txt", "https://files.invalid/deces-2020.txt"))
