@@ -8,25 +8,13 @@ from pyspark.sql import functions as F
 from lifeledger.functions.ages import has_dates, mean_age
 from lifeledger.functions.identity import death_year
 from lifeledger.functions.places import departement
+from lifeledger.operators.maps import neighbours
 from lifeledger.operators.mean_ages import age_totals
 from lifeledger.workspace import materialize
 
 _SCHEMA = "code string, annee int, dated_records long, age_moyen_deces double, smoothed_age double"
 
 
-def neighbours(outlines: DataFrame) -> DataFrame:
-    """Each outline's `code` and the array of `neighbours` with which it shares a point."""
-    touching = (
-        outlines.select("code", F.inline("contour"))
-        .groupBy("lon", "lat")
-        .agg(F.collect_set("code").alias("codes"))
-        .select(F.explode("codes").alias("code"), "codes")
-        .union(outlines.select("code", F.array("code")))
-    )
-    around = F.array_except(F.flatten(F.collect_set("codes")), F.array("code"))
-    return touching.groupBy("code").agg(around.alias("neighbours"))
-
-
 def smoothed_mean_ages(deaths: DataFrame, outlines: DataFrame, strength: float = 10) -> DataFrame:
     """Per outline and year, the mean age and a `smoothed_age`.
 

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from lifeledger.functions.ages import completed_age, days_lived
 from lifeledger.functions.survival import clamp, expected_years, survival_chance
-from lifeledger.operators.exposure import AREA_YEAR, deaths_by_band, exposure_by_age, mainland
+from lifeledger.operators.exposure import (
+    AREA_YEAR,
+    deaths_by_band,
+    exposure_by_age,
+    mainland,
+    spread_evenly,
+)
 
 PER_INHABITANTS = 1000
+PREMATURE_BEFORE = 65
 
 
 def national_survival(counts: DataFrame, bands: DataFrame) -> DataFrame:
@@ -79,6 +86,34 @@ def standardized_rates(counts: DataFrame, bands: DataFrame) -> DataFrame:
     return rates.withColumn("mortality_ratio", F.try_divide("nombre_deces", "expected_deaths"))
 
 
+def premature_mortality(
+    counts: DataFrame, bands: DataFrame, age_limit: int = PREMATURE_BEFORE
+) -> DataFrame:
+    """Deaths before `age_limit` and the `years_lost` up to it, per département and year.
+
+    A mean age at death is dominated by the old; these figures show where people die young. Both
+    rates are per 1,000 inhabitants below the limit, and null without any. Deaths at ages that no
+    band covers are left out.
+    """
+    spread = spread_evenly(mainland(bands))
+    ages_below = F.least("last_age", F.lit(age_limit - 1)) - F.col("first_age") + 1
+    inhabitants = (
+        spread.where(ages_below > 0)
+        .groupBy(*AREA_YEAR)
+        .agg(F.sum(F.col("population").cast("long") * ages_below).alias("population"))
+    )
+    early = with_population(counts.where(F.col("age") < age_limit), spread)
+    losses = early.groupBy(*AREA_YEAR).agg(
+        F.sum("nombre_deces").alias("nombre_deces"),
+        F.sum(F.col("nombre_deces") * (age_limit - F.col("age"))).alias("years_lost"),
+    )
+    rates = {
+        "death_rate": PER_INHABITANTS * F.try_divide("nombre_deces", "population"),
+        "years_lost_rate": PER_INHABITANTS * F.try_divide("years_lost", "population"),
+    }
+    return inhabitants.join(losses, list(AREA_YEAR), "left").fillna(0).withColumns(rates)
+
+
 def cohort_survival(deaths: DataFrame) -> DataFrame:
     """Survival per year of birth, sex and completed age by the method of extinct generations.
 

@@ -1,14 +1,21 @@
 """Audits of what the register holds and of what the jobs leave out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeledger.functions.ages import has_dates
 from lifeledger.functions.fixed_width import DATE_FIELDS, date_status, field_text
 from lifeledger.functions.identity import CERTIFICATE, death_year, has_certificate
 from lifeledger.functions.names import full_name
+from lifeledger.functions.places import ABROAD_PREFIX
 from lifeledger.operators.exposure import AREA_YEAR, CELL, cell_columns, spread_evenly
 
+LEAP_YEAR_SHARE = 0.25
+MEAN_MONTH_LENGTHS = (31, 28 + LEAP_YEAR_SHARE, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
+# A heap exceeds this multiple of the expected records by this many standard deviations.
+HEAP_RATIO, HEAP_DEVIATIONS = 1.25, 4
+
 
 def missing_dates(deaths: DataFrame) -> DataFrame:
     """One row: the `total` of records and those with `missing_dates`."""
@@ -25,6 +32,28 @@ def audit_dates(lines: DataFrame) -> DataFrame:
     )
 
 
+def heaped_dates(deaths: DataFrame) -> DataFrame:
+    """The `records` on each day of the calendar that occurs, per date `field` and `born_abroad`.
+
+    Clerks enter an unknown day as, say, 31 December. That parses well but biases ages. A day is
+    `heaped` if it is far above the `expected` level of its month's other days, beyond chance.
+    """
+    abroad = F.col("code_lieu_naissance").startswith(ABROAD_PREFIX).eqNullSafe(True)
+    days = (
+        deaths.unpivot([abroad.alias("born_abroad")], list(DATE_FIELDS), "field", "date")
+        .where(F.col("date").isNotNull())
+        .groupBy("field", "born_abroad", F.month("date").alias("month"), F.day("date").alias("day"))
+        .agg(F.count("*").alias("records"))
+    )
+    records, expected, february = F.col("records"), F.col("expected"), F.col("month") == 2
+    weight = F.when(february & (F.col("day") == 29), LEAP_YEAR_SHARE).otherwise(1.0)
+    month_length = F.element_at(F.lit(list(MEAN_MONTH_LENGTHS)), F.col("month"))
+    others = F.sum(records).over(Window.partitionBy("field", "born_abroad", "month")) - records
+    limit = HEAP_RATIO * expected + HEAP_DEVIATIONS * F.sqrt(expected + 1)
+    levels = days.withColumn("expected", others * weight / (month_length - weight))
+    return levels.withColumn("heaped", records > limit)
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values, range and commonest value of each column, taken as text.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lifeledger.functions.places import departement, has_place
 
 REGISTER_START = 1970
+BASELINE_YEARS = 5
 LAST_REGULAR_WEEK = 52
 
 
@@ -16,7 +17,7 @@ def area_week() -> list[Column]:
 
 
 def weekly_excess(
-    deaths: DataFrame, baseline_years: int = 5, register_start: int = REGISTER_START
+    deaths: DataFrame, baseline_years: int = BASELINE_YEARS, register_start: int = REGISTER_START
 ) -> DataFrame:
     """Deaths per département and ISO week, less the mean of that week over the years before.
 
@@ -28,6 +29,7 @@ def weekly_excess(
         .agg(F.count("*").alias("nombre_deces"))
         .select(
             "code_departement",
+            "week_start",
             F.extract(F.lit("YEAROFWEEK"), "week_start").alias("iso_year"),
             F.weekofyear("week_start").alias("iso_week"),
             "nombre_deces",

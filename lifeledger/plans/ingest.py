@@ -64,8 +64,7 @@ class IncrementalDeaths:
     def load(self, folder: DownloadFolder) -> list[str]:
         """Append the records of the folder's new `*.txt` files and return those files' names."""
         run_no = self._ledger.last_run() + 1
-        new_files = self._ledger.begin(folder.files().where(is_record_file()))
-        names = sorted(row.file_name for row in new_files.collect())
+        names = self._ledger.begin(folder.files().where(is_record_file()))
         records = parse_records(folder.read(names))
         partition = f"{self._records}/run_no={run_no}"
         write_table(records, partition, schemas.DEATHS_WITH_FILE, replace=True)

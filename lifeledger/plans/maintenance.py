@@ -89,10 +89,12 @@ class RunningCounts:
 
     def merge(self, lines: DataFrame) -> None:
         """Add the records of those files among `lines` that are not merged yet."""
-        new_lines = lines.join(self._ledger.begin(lines), "file_name", "semi")
-        next_run = self._counts_path(self._ledger.last_run() + 1)
-        write_table(add_lines(self.read(), new_lines), next_run, replace=True)
-        self._ledger.commit()
+        if names := self._ledger.begin(lines):
+            # Unlike a join, a filter reaches the scan and never shuffles lines by their file.
+            new_lines = lines.where(F.col("file_name").isin(names))
+            next_run = self._counts_path(self._ledger.last_run() + 1)
+            write_table(add_lines(self.read(), new_lines), next_run, replace=True)
+            self._ledger.commit()
 
     def read(self) -> DataFrame:
         """The counts as of the last finished merge."""

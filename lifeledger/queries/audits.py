@@ -19,6 +19,11 @@ def date_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_dates(Register(spark, data_dir).lines)
 
 
+def heaped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the calendar that hold too many births or deaths, as stand-ins for unknown ones."""
+    return quality.heaped_dates(Register(spark, data_dir).deaths)
+
+
 def deaths_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, range and commonest value of each column of the deaths."""
     return quality.profile_columns(Register(spark, data_dir).deaths)

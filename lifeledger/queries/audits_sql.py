@@ -37,6 +37,31 @@ SELECT file_name, field,
        count(*) AS line_count
 FROM dates GROUP BY ALL"""
 
+HEAPED_DATES = """
+WITH dates AS (
+    SELECT unnest(['date_naissance', 'date_deces']) AS field,
+           coalesce(starts_with(code_lieu_naissance, '99'), false) AS born_abroad,
+           unnest([date_naissance, date_deces]) AS stated
+    FROM deaths
+),
+days AS (
+    SELECT field, born_abroad, month(stated)::INTEGER AS "month", day(stated)::INTEGER AS "day",
+           count(*) AS records
+    FROM dates WHERE stated IS NOT NULL GROUP BY ALL
+),
+four_years AS (
+    SELECT month(d) AS "month", day(d) AS "day", count(*) AS own_days,
+           sum(count(*)) OVER (PARTITION BY month(d)) - count(*) AS other_days
+    FROM range(DATE '2001-01-01', DATE '2005-01-01', INTERVAL 1 DAY) calendar(d)
+    GROUP BY month(d), day(d)
+),
+levels AS (
+    SELECT days.*, (sum(records) OVER (PARTITION BY field, born_abroad, "month") - records)
+                   * own_days / other_days AS expected
+    FROM days JOIN four_years USING ("month", "day")
+)
+SELECT *, records > 1.25 * expected + 4 * sqrt(expected + 1) AS heaped FROM levels"""
+
 DEATHS_PROFILE = " UNION ALL ".join(
     f"""(
 WITH texts AS (SELECT {name}::VARCHAR AS v FROM deaths),

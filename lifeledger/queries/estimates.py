@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lifeledger.models import (
     age_profiles,
+    episodes,
     gompertz,
     graduation,
     imputation,
@@ -78,6 +79,12 @@ def seasonal_deaths_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.seasonal_alerts(seasonality.monthly_deaths(register.deaths, register.bands))
 
 
+def mortality_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves and epidemics, each with its weeks, its départements and its excess deaths."""
+    register = Register(spark, data_dir)
+    return episodes.mortality_episodes(register.deaths, register.outlines)
+
+
 def late_deaths_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final death counts to expect once late registrations are in."""
     return nowcast.nowcast(Register(spark, data_dir).lines)

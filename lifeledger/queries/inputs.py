@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lifeledger.operators.exposure import count_deaths
 from lifeledger.sources.download_folder import DownloadFolder
-from lifeledger.sources.tables import Register
+from lifeledger.sources.tables import Register, names_in
 from lifeledger.workspace import new_folder
 
 
@@ -18,7 +18,7 @@ def counts_and_bands(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def landed_folder(register: Register) -> DownloadFolder:
     """A new download folder that holds the files which have already landed."""
     folder = DownloadFolder(register.spark, new_folder(register.spark, "downloads"))
-    folder.add(register.lines, [row.file_name for row in register.landed.collect()])
+    folder.add(register.lines, names_in(register.landed))
     return folder
 
 

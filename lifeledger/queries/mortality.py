@@ -92,6 +92,11 @@ def standardized_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return demography.standardized_rates(*counts_and_bands(spark, data_dir))
 
 
+def premature_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths before 65 and the years of life lost by them, per département and year."""
+    return demography.premature_mortality(*counts_and_bands(spark, data_dir))
+
+
 def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each birth cohort's survival by sex, from the death records alone."""
     return demography.cohort_survival(Register(spark, data_dir).deaths)
@@ -99,7 +104,7 @@ def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_excess_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly deaths per département against the same week of the five years before."""
-    return weekly.weekly_excess(Register(spark, data_dir).deaths)
+    return weekly.weekly_excess(Register(spark, data_dir).deaths).drop("week_start")
 
 
 def _survival(spark: SparkSession, data_dir: str) -> DataFrame:

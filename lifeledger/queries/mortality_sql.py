@@ -151,6 +151,18 @@ SELECT departement AS code_departement, annee, sum(d)::BIGINT AS nombre_deces,
        sum(d) / nullif(expected_deaths, 0) AS mortality_ratio
 FROM band_deaths JOIN standard USING (annee, age_de) GROUP BY departement, annee"""
 
+PREMATURE_MORTALITY = f"""
+WITH {NATIONAL},
+sums AS (
+    SELECT code_departement, annee, sum(population)::BIGINT AS population,
+           sum(nombre_deces)::BIGINT AS nombre_deces,
+           sum(nombre_deces * (65 - age))::BIGINT AS years_lost
+    FROM cells WHERE age < 65 GROUP BY ALL
+)
+SELECT *, 1000 * nombre_deces / nullif(population, 0) AS death_rate,
+       1000 * years_lost / nullif(population, 0) AS years_lost_rate
+FROM sums"""
+
 COHORT_SURVIVAL = """
 WITH lives AS (
     SELECT year(date_naissance)::INTEGER AS annee_naissance, sexe,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lifeledger.concurrency import side_by_side
-from lifeledger.operators import life_tables, maps, mean_ages
+from lifeledger.operators import disclosure, gazetteer, life_tables, maps, mean_ages
 from lifeledger.operators.exposure import count_deaths
 from lifeledger.plans.full_run import run_all
 from lifeledger.plans.maps import LIFE_EXPECTANCY_MAP, MEAN_AGE_MAP, MapOutput
@@ -38,6 +38,16 @@ def departement_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_ages.rank_extremes(mean_age_departement(spark, data_dir), "code_departement")
 
 
+def commune_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A name for each commune code, voted by those born there, to label means and rankings."""
+    return gazetteer.commune_names(Register(spark, data_dir).deaths)
+
+
+def publishable_mean_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean ages per commune, with groups pooled until none gives a person away."""
+    return disclosure.publishable_mean_ages(Register(spark, data_dir).deaths)
+
+
 def mean_age_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age and headcount by département, year and sex, with all subtotals."""
     return mean_ages.mean_age_cube(Register(spark, data_dir).deaths)

@@ -84,6 +84,38 @@ downloaded AS (
 )
 {_report("downloaded", "workbook_bands")}"""
 
+COMMUNE_NAMES = """
+WITH votes AS (
+    SELECT code_lieu_naissance AS code, upper(trim(commune_naissance, ' ')) AS nom, count(*) AS n
+    FROM deaths WHERE code <> '' AND NOT starts_with(code, '99') AND nom <> '' GROUP BY ALL
+)
+SELECT code, nom, (sum(n) OVER place)::BIGINT AS records, count(*) OVER place AS spellings,
+       n / records AS agreement
+FROM votes WINDOW place AS (PARTITION BY code)
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, nom) = 1"""
+
+PUBLISHABLE_MEAN_AGES = f"""
+WITH communes AS (
+    SELECT *, CASE WHEN count(*) OVER (PARTITION BY year(date_deces), code_lieu_deces) >= 5
+                   THEN code_lieu_deces END AS commune
+    FROM deaths WHERE code_lieu_deces <> '' AND date_deces - date_naissance IS NOT NULL
+),
+departements AS (
+    SELECT *, CASE WHEN count(*) OVER (
+                       PARTITION BY year(date_deces), left(code_lieu_deces, 2), commune) >= 5
+                   THEN left(code_lieu_deces, 2) END AS code_departement
+    FROM communes
+),
+years AS (
+    SELECT *, CASE WHEN count(*) OVER (
+                       PARTITION BY year(date_deces), code_departement, commune) >= 5
+                   THEN year(date_deces)::INTEGER END AS annee_deces
+    FROM departements
+)
+SELECT annee_deces, code_departement, commune AS code_lieu_deces, count(*) AS nombre_individus,
+       {MEAN_AGE} AS age_moyen_deces
+FROM years GROUP BY annee_deces, code_departement, commune"""
+
 MEAN_AGE_CUBE = f"""
 SELECT grouping(code_departement, annee_deces, sexe)::INTEGER AS level,
        code_departement, annee_deces, sexe, count(*) AS nombre_individus,

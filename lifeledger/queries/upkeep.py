@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeledger.operators import history
 from lifeledger.operators.exposure import count_deaths
-from lifeledger.operators.records import record_lines
+from lifeledger.operators.records import parse_records, record_lines
 from lifeledger.operators.workbook import population_bands
 from lifeledger.plans import maintenance
 from lifeledger.plans.population import refresh_population
 from lifeledger.queries.inputs import published_counts
-from lifeledger.sources.tables import Register
+from lifeledger.sources.tables import Register, names_in
 from lifeledger.sources.versions import VersionedTable
 from lifeledger.workspace import new_folder
 
@@ -22,6 +23,11 @@ def deaths_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.upsert_deaths(record_lines(register.lines), target, f"{output}/quarantine")
 
 
+def certificate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each certificate, with when it held and what it corrected."""
+    return history.certificate_history(parse_records(record_lines(Register(spark, data_dir).lines)))
+
+
 def deaths_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one record per death, and tell how many copies each had."""
     deaths = Register(spark, data_dir).deaths
@@ -53,7 +59,7 @@ def death_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = record_lines(register.lines)
     counts = maintenance.RunningCounts(spark, new_folder(spark, "counts"))
     counts.start(register.deaths)
-    counts.merge(lines.join(register.landed, "file_name", "semi"))
+    counts.merge(lines.where(F.col("file_name").isin(names_in(register.landed))))
     counts.merge(lines)
     return published_counts(counts.read())
 

@@ -8,6 +8,7 @@ from lifeledger.queries.shared_sql import (
     WORKBOOK,
     life_expectancy_of,
 )
+from lifeledger.schemas import DEATHS
 
 _SAME_CERTIFICATE = """d.code_lieu_deces = w.code_lieu_deces
     AND year(d.date_deces) = year(w.date_deces) AND d.num_acte_deces = w.num_acte_deces"""
@@ -33,6 +34,32 @@ SELECT *, CASE WHEN EXISTS (SELECT 1 FROM deaths d WHERE {_SAME_CERTIFICATE})
                THEN 'replaced' ELSE 'inserted' END
 FROM winners w"""
 
+_CHANGES = ", ".join(
+    f"CASE WHEN {name} IS DISTINCT FROM lag({name}, 1, {name}) OVER by_day THEN '{name}' END"
+    for name in DEATHS.names
+)
+
+CERTIFICATE_HISTORY = f"""
+WITH {RECORDS},
+days AS (
+    SELECT *, year(date_deces)::INTEGER AS annee_deces, published_at::DATE AS valid_from
+    FROM records WHERE {HAS_CERTIFICATE}
+    QUALIFY row_number() OVER (PARTITION BY code_lieu_deces, annee_deces, num_acte_deces, valid_from
+                               ORDER BY published_at DESC, line_id DESC) = 1
+),
+compared AS (
+    SELECT *, row_number() OVER by_day = 1 AS is_first, [{_CHANGES}] AS changes
+    FROM days
+    WINDOW by_day AS (PARTITION BY code_lieu_deces, annee_deces, num_acte_deces ORDER BY valid_from)
+)
+SELECT code_lieu_deces, annee_deces, num_acte_deces,
+       (row_number() OVER by_day)::INTEGER AS version_no, valid_from,
+       lead(valid_from) OVER by_day AS valid_to, line_id, nom_prenom, sexe, date_naissance,
+       code_lieu_naissance, commune_naissance, pays_ou_lieu_naissance, date_deces,
+       list_filter(changes, lambda name: name IS NOT NULL) AS changed_fields
+FROM compared WHERE is_first OR list_count(changes) > 0
+WINDOW by_day AS (PARTITION BY code_lieu_deces, annee_deces, num_acte_deces ORDER BY valid_from)"""
+
 DEATHS_DEDUP = f"""
 WITH keyed AS (
     SELECT *,

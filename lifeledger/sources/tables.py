@@ -73,6 +73,11 @@ def file_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
+def names_in(files: DataFrame) -> list[str]:
+    """The sorted `file_name`s of a table that has one row per file."""
+    return sorted(row.file_name for row in files.select("file_name").collect())
+
+
 def _is_replaceable(location: Location) -> bool:
     if location.is_file():
         return location.path.endswith(".parquet")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lifeledger import schemas
 from lifeledger.sources.filesystem import Location
-from lifeledger.sources.tables import is_stored, read_table, write_table
+from lifeledger.sources.tables import is_stored, names_in, read_table, write_table
 
 _PREFIX = "version-"
 
@@ -68,10 +68,11 @@ class FileLedger:
         entries = read_table(self._spark, f"{self._path}/files", schemas.LEDGER)
         return entries.where(F.col("run_no") <= self.last_run())
 
-    def begin(self, offered: DataFrame) -> DataFrame:
-        """Begin the next run with the names in `offered` that are new, and return them."""
+    def begin(self, offered: DataFrame) -> list[str]:
+        """Begin the next run with each `file_name` in `offered` that is new, and return those."""
         new = offered.select("file_name").distinct().join(self.files(), "file_name", "anti")
-        return write_table(new, f"{self._path}/files/run_no={self.last_run() + 1}", replace=True)
+        entries = write_table(new, f"{self._path}/files/run_no={self.last_run() + 1}", replace=True)
+        return names_in(entries)
 
     def commit(self) -> None:
         """Finish the run that was begun."""
