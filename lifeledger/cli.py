@@ -1,161 +1,101 @@
 """Mortality statistics from a national death register: download, ingest, analyse and map."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
-from pyspark.sql import DataFrame
-
-from lifeledger import queries, schemas
-from lifeledger.operators.mean_ages import PUBLISHED_THRESHOLD
-from lifeledger.plans.download import sync_downloads
-from lifeledger.plans.full_run import run_all
-from lifeledger.plans.ingest import ingest_deaths
-from lifeledger.plans.population import load_population
-from lifeledger.plans.preview import preview
-from lifeledger.plans.report import ReportOptions, write_report
+from lifeledger import queries
+from lifeledger.commands import COMMANDS
+from lifeledger.plans.report import ReportOptions
 from lifeledger.session import build_session
-from lifeledger.sources.download_folder import DownloadFolder
-from lifeledger.sources.geojson import read_outlines
-from lifeledger.sources.spreadsheets import read_sheets
-from lifeledger.sources.tables import Register, write_table
-from lifeledger.sources.web import crawl_catalog
-
-Arguments = argparse.Namespace
+from lifeledger.sources.tables import Register
+
+# How the commands' parameters are read. A switch is off unless it is given.
+SWITCHES = {
+    "offline": "take the files from the table death_lines instead of the web",
+    "json": "also write the table as JSON lines",
+    "refresh": "rebuild the table even if it is there",
+    "pictures": "also draw the maps as SVG files",
+    "corrected_dates": "keep the dates of January to September 2000",
+    "islands": "keep the populations of 2A and 2B",
+    "include_age_zero": "count infant deaths in life expectancy",
+    "clamped": "take a negative chance of survival as 0",
+}
+VALUES = {
+    "data": {"help": "the folder of the stored tables"},
+    "downloads": {"help": "the folder of the published text files"},
+    "output": {"help": "the folder for the results"},
+    "address": {"help": "of the catalogue, with {page} for the page number"},
+    "source": {"help": "a web address, file, folder or pattern"},
+    "values": {"help": "the table to draw, such as the stored result of a query"},
+    "metric": {"help": "the column to colour by"},
+    "layer": {"help": "draw one picture for each value of this column, such as annee"},
+    "table": {"help": "any table; by default the deaths"},
+    "name": {"help": "see `queries`", "choices": queries.by_name(), "metavar": "name"},
+    "interval": {"help": "such as '10 minutes'; by default, take what has arrived and stop"},
+    "year": {"help": "map life expectancy for this year only", "type": int},
+    "thresholds": {
+        "help": "the numbers of records that a place must exceed to get a mean age",
+        "type": int,
+        "nargs": "+",
+        "default": ReportOptions.thresholds,
+    },
+}
+REPORT_OPTIONS = [field.name for field in fields(ReportOptions)]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("lifeledger").setLevel(logging.INFO)
-    if arguments.command == "queries":
+    arguments = vars(_parser().parse_args(argv))
+    command, master, conf = (arguments.pop(name) for name in ("command", "master", "conf"))
+    if command is None:
         for name, query in queries.by_name().items():
-            print(f"{name:33}{query.__doc__}")
-    else:
-        arguments.handler(Register(build_session(arguments.master), arguments.data), arguments)
-
-
-def _crawl(register: Register, arguments: Arguments) -> None:
-    """Add one crawl of the online catalogue to the saved pages."""
-    pages = crawl_catalog(register.spark, arguments.address)
-    pages.write.mode("append").parquet(register.path("catalog_pages"))
-
-
-def _workbook(register: Register, arguments: Arguments) -> None:
-    """Store the population workbook, given as an Excel file or as one CSV file per sheet."""
-    sheets = read_sheets(register.spark, arguments.source)
-    write_table(sheets, register.path("population_sheets"), replace=True)
-
-
-def _outlines(register: Register, arguments: Arguments) -> None:
-    """Store the outlines of the départements from a GeoJSON file."""
-    outlines = read_outlines(register.spark, arguments.source)
-    path = register.path("departement_outlines")
-    write_table(outlines, path, schemas.DEPARTEMENT_OUTLINES, replace=True)
-
-
-def _download(register: Register, arguments: Arguments) -> None:
-    """Fetch the listed death files that the download folder lacks."""
-    folder = DownloadFolder(register.spark, arguments.downloads)
-    fetched = sync_downloads(register.pages, folder, register.lines if arguments.offline else None)
-    fetched.show(fetched.count(), truncate=False)
-
-
-def _ingest(register: Register, arguments: Arguments) -> None:
-    """Rebuild the deaths table from the text files of the download folder."""
-    ingest_deaths(
-        DownloadFolder(register.spark, arguments.downloads),
-        register.path("deaths"),
-        json=arguments.json,
-        corrected_dates=arguments.corrected_dates,
-    )
-
+            print(f"{name:33}{query.__doc__.splitlines()[0]}")
+        return
 
-def _population(register: Register, arguments: Arguments) -> None:
-    """Build the age-band table from the stored workbook, unless it is there."""
-    tables = register.path("population_sheets"), register.path("population_bands")
-    load_population(register.spark, *tables, refresh=arguments.refresh, json=arguments.json)
-
-
-def _report(register: Register, arguments: Arguments) -> None:
-    """Write counts, rankings and maps from the stored tables, and print the first two."""
-    tables = map(register.path, ("deaths", "population_bands", "departement_outlines"))
-    _print_report(write_report(register.spark, *tables, arguments.output, _options(arguments)))
-
-
-def _run(register: Register, arguments: Arguments) -> None:
-    """Download, ingest and report in one go, below the output folder. Safe to start again."""
-    folder = DownloadFolder(register.spark, arguments.downloads)
-    archive = register.lines if arguments.offline else None
-    _print_report(run_all(register, folder, arguments.output, _options(arguments), archive))
-
-
-def _preview(register: Register, arguments: Arguments) -> None:
-    """Show ten rows and the schema of a stored table."""
-    preview(register.spark, arguments.table or register.path("deaths")).show(truncate=False)
-
-
-def _query(register: Register, arguments: Arguments) -> None:
-    """Run a ready-made query, and show its first rows or store them all."""
-    result = queries.by_name()[arguments.name](register.spark, register.folder)
-    if arguments.output:
-        write_table(result, arguments.output)
-    else:
-        result.show(truncate=60)
-
-
-def _options(arguments: Arguments) -> ReportOptions:
-    return ReportOptions(arguments.thresholds, arguments.year, arguments.pictures)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lifeledger").setLevel(logging.INFO)
+    arguments["data"] = Register(build_session(master, dict(conf)), arguments["data"])
+    if options := {name: arguments.pop(name) for name in REPORT_OPTIONS if name in arguments}:
+        arguments["options"] = ReportOptions(**options)
+    command(**arguments)
 
 
-def _print_report(report: DataFrame) -> None:
-    lists = report.where(~report.section.startswith("map_")).drop("annee")
-    lists.orderBy("threshold", "section", "position").show(lists.count(), truncate=False)
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lifeledger", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("queries", help="List the ready-made queries.")
+    parser.add_argument(
+        "--conf", type=setting, action="append", default=[], help="a Spark setting, as key=value"
+    )
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command in COMMANDS:
+        purpose = command.__doc__
+        _describe(command, commands.add_parser(command.__name__, help=purpose, description=purpose))
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
+    return parser
 
-    def command(name: str, handler: Callable[[Register, Arguments], None]):
-        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        sub.add_argument("data", help="the folder of the stored tables")
-        sub.set_defaults(handler=handler)
-        return sub
 
-    def switch(sub: argparse.ArgumentParser, name: str, purpose: str) -> None:
-        sub.add_argument(name, action="store_true", help=purpose)
+def _describe(command: Callable[..., None], parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=command)
+    for name, parameter in inspect.signature(command).parameters.items():
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            parser.add_argument(name, **VALUES[name])
+        elif parameter.annotation is ReportOptions:
+            for option in REPORT_OPTIONS:
+                _add_option(parser, option)
+        else:
+            _add_option(parser, name)
 
-    command("crawl", _crawl).add_argument("address", help="with {page} for the page number")
-    command("workbook", _workbook).add_argument("source", help="a file, folder or pattern")
-    command("outlines", _outlines).add_argument("source", help="features with code and nom")
-    download, ingest = command("download", _download), command("ingest", _ingest)
-    population = command("population", _population)
-    report, run = command("report", _report), command("run", _run)
-    command("preview", _preview).add_argument("--table", help="any table; by default the deaths")
-    query = command("query", _query)
 
-    for sub in download, ingest, run:
-        sub.add_argument("downloads", help="the folder of the published text files")
-    for sub in download, run:
-        switch(sub, "--offline", "take the files from the table death_lines instead of the web")
-    for sub in ingest, population:
-        switch(sub, "--json", "also write the table as JSON lines")
-    switch(ingest, "--corrected-dates", "keep the dates of January to September 2000")
-    switch(population, "--refresh", "rebuild the table even if it is there")
-    for sub in report, run:
-        sub.add_argument("output", help="the folder for the results")
-        sub.add_argument(
-            "--thresholds",
-            type=int,
-            nargs="+",
-            default=[PUBLISHED_THRESHOLD],
-            help="the numbers of records that a place must exceed to get a mean age",
-        )
-        sub.add_argument("--year", type=int, help="map life expectancy for this year only")
-        switch(sub, "--pictures", "also draw the maps as SVG files")
-    query.add_argument("name", choices=queries.by_name(), metavar="name", help="see `queries`")
-    query.add_argument("--output", help="a new folder to store the result in, as Parquet")
-    return parser
+def _add_option(parser: argparse.ArgumentParser, name: str) -> None:
+    flag = f"--{name.replace('_', '-')}"
+    if name in SWITCHES:
+        parser.add_argument(flag, action="store_true", help=SWITCHES[name])
+    else:
+        parser.add_argument(flag, **VALUES[name])

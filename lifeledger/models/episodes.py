@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lifeledger.functions.identity import DEATH
 from lifeledger.operators.components import connected_components
 from lifeledger.operators.maps import neighbours
 from lifeledger.operators.weekly import BASELINE_YEARS, weekly_excess
@@ -19,9 +20,9 @@ def mortality_episodes(
 
     A département's week raises an alert if its `excess_score` reaches `alert_score`. Alerts belong
     together if they follow each other in one département, or fall in the same week in neighbouring
-    ones, through chains of any length.
+    ones, through chains of any length. A death counts once, so that a resent file is no crisis.
     """
-    weeks = weekly_excess(deaths).withColumn("score", excess_score())
+    weeks = weekly_excess(deaths.select(*DEATH).distinct()).withColumn("score", excess_score())
     raised = weeks.where(F.col("score") >= alert_score)
     alerts = materialize(raised.withColumn("node", _node("code_departement")), "alerts")
     episodes = connected_components(_links(alerts, outlines))

@@ -68,5 +68,6 @@ def smoothest_split(age: np.ndarray, band: np.ndarray, totals: np.ndarray) -> np
         split = optimum
         slope = np.where(~free & (totals[band] > 0), system[: len(age)] @ solution, 0)
         if slope.min() >= -1e-9 * totals.max():
-            return split
+            # A tiny band beside a huge one inherits its rounding errors, so totals are restored.
+            return split * (totals / np.maximum(np.bincount(band, split), 0.5))[band]
         free[slope.argmin()] = True

@@ -11,6 +11,7 @@ from lifeledger.operators.exposure import (
     exposure_by_age,
     mainland,
     spread_evenly,
+    with_population,
 )
 
 PER_INHABITANTS = 1000

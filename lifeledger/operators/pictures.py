@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from html import escape
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,32 +16,34 @@ NO_VALUE, SURFACE, INK = "#e1e0d9", "#fcfcfb", "#0b0b0b"
 MAP_SIZE, MARGIN, HEADING, LEGEND_WIDTH, LEGEND_STEP = 640, 24, 56, 150, 22
 
 
-def draw_maps(table: DataFrame, metric: str, layer: str, title: str) -> DataFrame:
-    """One `svg` for each `layer` of a stored map table, such as each year.
+def draw_maps(table: DataFrame, metric: str, layer: str | None, title: str) -> DataFrame:
+    """One `svg` for each `layer` of a stored map table, such as each year; else for `all` of it.
 
     The shades are classes with equally many values. All layers share them, so that pictures can be
     compared and a wild value doesn't wash out the others. Pointing at an area shows its value.
     """
+    values = table.select(
+        F.col("code").alias("code_departement"),
+        (F.col(layer) if layer else F.lit("all")).cast("string").alias("layer"),
+        F.col(metric).cast("double").alias("value"),
+    )
     shares = [step / len(SHADES) for step in range(1, len(SHADES))]
-    layers, limits = table.agg(F.collect_set(layer), F.percentile(metric, shares)).first()
+    layers, limits = values.agg(F.collect_set("layer"), F.percentile("value", shares)).first()
     limits = limits or []
     outlines = table.dropDuplicates(["code"])
-    shapes = outlines.select(
-        "code",
-        "nom",
-        _points(outlines).alias("points"),
-        F.explode(F.lit(layers).cast("array<int>")).alias(layer),
+    shapes = outlines.select("code", "nom", _points(outlines).alias("points")).withColumn(
+        "layer", F.explode(F.lit(layers).cast("array<string>"))
     )
-    values = table.withColumnRenamed("code", "code_departement")
-    area = F.struct("code", _polygon(F.col(metric), limits).alias("svg"))
+    area = F.struct("code", _polygon(F.col("value"), limits).alias("svg"))
     polygons = F.sort_array(F.collect_list(area))
     heading = F.format_string(
-        f'<text x="{MARGIN}" y="{MARGIN + 12}" font-size="18">{escape(title)}</text>', layer
+        f'<text x="{MARGIN}" y="{MARGIN + 12}" font-size="18">%s</text>',
+        _escape(F.replace(F.lit(title), F.lit("{}"), "layer")),
     )
     svg = F.concat_ws(
         "\n", F.lit(_opening()), heading, polygons["svg"], F.lit(_legend(limits)), F.lit("</svg>")
     )
-    return map_table(shapes, values, metric, [layer]).groupBy(layer).agg(svg.alias("svg"))
+    return map_table(shapes, values, "value", ["layer"]).groupBy("layer").agg(svg.alias("svg"))
 
 
 def _points(outlines: DataFrame) -> Column:
@@ -62,16 +63,20 @@ def _points(outlines: DataFrame) -> Column:
 
 def _polygon(value: Column, limits: Sequence[float]) -> Column:
     shade = F.lit(list(SHADES))[sum(((value > limit).cast("int") for limit in limits), F.lit(0))]
-    stated = F.when(value.isNull(), "no value").otherwise(F.format_string("%.1f", value))
+    stated = F.when(value.isNull(), "no value").otherwise(F.format_string("%.4g", value))
     label = F.concat(F.col("code"), F.lit(" "), F.col("nom"), F.lit(": "), stated)
     return F.format_string(
         f'<polygon points="%s" fill="%s" stroke="{SURFACE}"><title>%s</title></polygon>',
         "points",
         F.when(value.isNull(), NO_VALUE).otherwise(shade),
-        F.regexp_replace(F.regexp_replace(label, "&", "&amp;"), "<", "&lt;"),
+        _escape(label),
     )
 
 
+def _escape(text: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(text, "&", "&amp;"), "<", "&lt;")
+
+
 def _opening() -> str:
     width, height = MAP_SIZE + LEGEND_WIDTH + 3 * MARGIN, MAP_SIZE + HEADING + MARGIN
     return (
@@ -82,8 +87,8 @@ def _opening() -> str:
 
 
 def _legend(limits: Sequence[float]) -> str:
-    labels = [f"up to {limit:.1f}" for limit in limits]
-    labels += [f"above {highest:.1f}" for highest in limits[-1:]]
+    labels = [f"up to {limit:.4g}" for limit in limits]
+    labels += [f"above {highest:.4g}" for highest in limits[-1:]]
     entries = [*reversed(list(zip(SHADES, labels))), (NO_VALUE, "no value")]
     left = MAP_SIZE + 2 * MARGIN
     return "\n".join(

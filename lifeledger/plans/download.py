@@ -1,13 +1,14 @@
-"""The download job: bring the download folder up to date with the saved catalogue."""
+"""Bringing the download folder up to date with the saved catalogue, and archiving its lines."""
 
 import logging
 from collections.abc import Collection
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lifeledger import schemas
 from lifeledger.operators.catalog import pending_downloads, read_listings
 from lifeledger.sources.download_folder import DownloadFolder
+from lifeledger.sources.tables import small_table, write_table
 from lifeledger.sources.web import WEB_SCHEMES, fetch_lines
 from lifeledger.workspace import materialize
 
@@ -37,9 +38,16 @@ def sync_downloads(
         archive = materialize(fetch_lines(folder.spark, urls, schemes), "fetched-lines")
     fetched = folder.add(archive, urls)
     log.info("fetched %d files into %s", len(fetched), folder.path)
-    manifest = {
-        "title": pa.array(list(fetched), pa.string()),
-        "url": pa.array([urls[title] for title in fetched], pa.string()),
-        "line_count": pa.array(list(fetched.values()), pa.int64()),
-    }
-    return folder.spark.createDataFrame(pa.table(manifest))
+    manifest = [(title, urls[title], line_count) for title, line_count in fetched.items()]
+    return small_table(folder.spark, manifest, schemas.FETCHED_FILES)
+
+
+def archive_downloads(folder: DownloadFolder, lines_table: str, landed_table: str) -> DataFrame:
+    """Replace the table of published lines by those of the folder's files, and return it.
+
+    `landed_table` lists the files. A file counts as published when it landed.
+    """
+    landed = write_table(folder.files(), landed_table, replace=True)
+    published = landed.withColumnRenamed("landed_at", "published_at")
+    lines = folder.read_numbered().join(published, "file_name")
+    return write_table(lines, lines_table, schemas.DEATH_LINES, replace=True)

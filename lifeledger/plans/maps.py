@@ -1,10 +1,11 @@
-"""Storing the two maps: their tables and, on request, their pictures."""
+"""Storing maps: their tables and, on request, their pictures."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lifeledger.operators.maps import map_table
 from lifeledger.operators.pictures import draw_maps
 from lifeledger.sources.tables import write_table
 from lifeledger.sources.text_folder import TextFolder
@@ -13,10 +14,13 @@ from lifeledger.workspace import materialize
 
 @dataclass(frozen=True)
 class MapOutput:
-    """A map of `metric` with one picture per value of `layer`, which fills in the `title`."""
+    """A map of `metric`, with one picture for each value of `layer` if there is one.
+
+    That value takes the place of `{}` in the `title`.
+    """
 
     metric: str
-    layer: str
+    layer: str | None
     title: str
 
     def write(self, table: DataFrame, output: str) -> DataFrame:
@@ -28,9 +32,9 @@ class MapOutput:
 
         They lie in the table's subfolder `_pictures`, so they go when the table is replaced.
         """
-        file_name = F.format_string(f"{self.metric}-%d.svg", self.layer).alias("file_name")
+        file_name = F.concat(F.concat_ws("-", F.lit(self.metric), "layer"), F.lit(".svg"))
         drawn = draw_maps(stored, self.metric, self.layer, self.title)
-        pictures = materialize(drawn.select(file_name, "svg"), "pictures")
+        pictures = materialize(drawn.select(file_name.alias("file_name"), "svg"), "pictures")
         folder = TextFolder(stored.sparkSession, f"{self._path(output)}/_pictures")
         folder.add(pictures.withColumns({"line_id": F.lit(1), "value": F.col("svg")}))
         return pictures
@@ -39,7 +43,18 @@ class MapOutput:
         return f"{output}/map_{self.metric}"
 
 
-LIFE_EXPECTANCY_MAP = MapOutput("esperance", "annee", "Life expectancy in years, %d")
+LIFE_EXPECTANCY_MAP = MapOutput("esperance", "annee", "Life expectancy in years, {}")
 MEAN_AGE_MAP = MapOutput(
-    "age_moyen_deces", "threshold", "Mean age at death, where there are more than %d records"
+    "age_moyen_deces", "threshold", "Mean age at death, where there are more than {} records"
 )
+
+
+def publish_map(
+    outlines: DataFrame, values: DataFrame, metric: str, output: str, layer: str | None = None
+) -> DataFrame:
+    """Store and draw any `metric` of `values`: one row per `code_departement` and `layer`."""
+    layers = [layer] if layer else []
+    if not values.groupBy("code_departement", *layers).count().where("count > 1").isEmpty():
+        raise ValueError(f"a département has several rows of {metric}; name their layer")
+    kind = MapOutput(metric, layer, f"{metric}, {layer} {{}}" if layer else metric)
+    return kind.draw(kind.write(map_table(outlines, values, metric, layers), output), output)

@@ -35,7 +35,13 @@ def ingest_population(
 
 
 def load_population(
-    spark: SparkSession, workbook: str, table: str, *, refresh: bool = False, json: bool = False
+    spark: SparkSession,
+    workbook: str,
+    table: str,
+    *,
+    refresh: bool = False,
+    json: bool = False,
+    codes: str = NUMERIC_CODES,
 ) -> LoadedBands:
     """Return the band table stored at `table`, however old, without opening the workbook.
 
@@ -44,7 +50,7 @@ def load_population(
     """
     if not refresh and is_stored(spark, table):
         return LoadedBands(read_table(spark, table, schemas.POPULATION_BANDS), built=False)
-    bands = population_bands(read_table(spark, workbook, schemas.POPULATION_SHEETS))
+    bands = population_bands(read_table(spark, workbook, schemas.POPULATION_SHEETS), codes)
     stored = write_table(bands, table, schemas.POPULATION_BANDS, replace=True)
     if json:
         write_json(stored, json_path(table), replace=True)

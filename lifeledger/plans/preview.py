@@ -9,7 +9,7 @@ from lifeledger.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def preview(spark: SparkSession, table: str, rows: int = 10) -> DataFrame:
+def preview_table(spark: SparkSession, table: str, rows: int = 10) -> DataFrame:
     """Some `rows` of the Parquet table at `table`, unchanged. Its schema goes to the log."""
     stored = read_table(spark, table)
     log.info("schema of %s:\n%s", table, stored.schema.treeString())

@@ -40,11 +40,16 @@ REPORT_COLUMNS = {
 
 @dataclass(frozen=True)
 class ReportOptions:
-    """Mean ages are given for each of `thresholds`; life expectancy for `map_year` or all years."""
+    """Mean ages are given for each of `thresholds`; life expectancy for `year` or all years.
+
+    `include_age_zero` and `clamped` are the corrections of `life_tables.life_expectancy`.
+    """
 
     thresholds: Sequence[int] = (PUBLISHED_THRESHOLD,)
-    map_year: int | None = None
+    year: int | None = None
     pictures: bool = False
+    include_age_zero: bool = False
+    clamped: bool = False
 
 
 class _Summary(NamedTuple):
@@ -83,8 +88,13 @@ def write_report(
         return materialize(_record_counts(summary.places).union(rankings), "report-lists")
 
     def expectancy_map() -> DataFrame:
-        expectancy = life_expectancy(summary.counts, bands)
-        table = life_expectancy_map(outlines, expectancy, options.map_year)
+        expectancy = life_expectancy(
+            summary.counts,
+            bands,
+            include_age_zero=options.include_age_zero,
+            clamped=options.clamped,
+        )
+        table = life_expectancy_map(outlines, expectancy, options.year)
         return map_section("map_life_expectancy", LIFE_EXPECTANCY_MAP, table)
 
     def age_map() -> DataFrame:

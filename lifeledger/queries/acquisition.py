@@ -12,7 +12,7 @@ from lifeledger.operators.records import record_lines
 from lifeledger.plans.download import sync_downloads
 from lifeledger.plans.ingest import IncrementalDeaths, ingest_deaths, ingest_validated
 from lifeledger.plans.population import LoadedBands, ingest_population, load_population
-from lifeledger.plans.preview import preview
+from lifeledger.plans.preview import preview_table
 from lifeledger.queries.inputs import landed_folder
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import Register, json_path, read_json, write_table
@@ -77,7 +77,7 @@ def deaths_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str, table: str = "deaths") -> DataFrame:
     """Ten rows of a stored table; its schema goes to the log."""
-    return preview(spark, Register(spark, data_dir).path(table))
+    return preview_table(spark, Register(spark, data_dir).path(table))
 
 
 def population_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

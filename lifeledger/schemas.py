@@ -50,6 +50,8 @@ CATALOG_PAGES = _schema(
     body=StringType(),
 )
 
+FETCHED_FILES = _schema(title=StringType(), url=StringType(), line_count=LongType())
+
 LEDGER = _schema(file_name=StringType(), run_no=IntegerType())
 
 LANDED_FILES = _schema(file_name=StringType(), landed_at=TimestampNTZType())

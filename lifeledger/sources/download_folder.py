@@ -3,11 +3,12 @@
 import re
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifeledger import schemas
 from lifeledger.functions.files import RECORD_SUFFIX, is_record_file
-from lifeledger.sources.tables import file_names
+from lifeledger.sources.tables import small_table
 from lifeledger.sources.text_folder import TextFolder
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -17,16 +18,15 @@ class DownloadFolder(TextFolder):
     """Readers see no difference between a file and one that is stored in parts."""
 
     def files(self) -> DataFrame:
-        """`names` as a table with the column `file_name`."""
-        return file_names(self.spark, self.names())
+        """The `file_name` of each file, and when it `landed_at`, in UTC."""
+        landed = [(name, self._location.modified(entry)) for name, entry in self._entries().items()]
+        return small_table(self.spark, landed, schemas.LANDED_FILES)
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """`file_name` and `value` of each line of the `*.txt` files, or of those in `names`."""
-        entries = self._entries()
         if names is None:
-            names = [name for name in entries if name.endswith(RECORD_SUFFIX)]
-        paths = [_literal(f"{self.path}/{entries[name]}") for name in names]
-        return self._with_file_name(self.spark.read.text(paths, recursiveFileLookup=True))
+            names = [name for name in self.names() if name.endswith(RECORD_SUFFIX)]
+        return self._with_file_name(self._scan(names, "text"))
 
     def read_stream(self) -> DataFrame:
         """The lines of `read` as a stream that picks up each arriving file once."""
@@ -34,6 +34,35 @@ class DownloadFolder(TextFolder):
         lines = self.spark.readStream.text(f"{_literal(self.path)}/*txt", recursiveFileLookup=True)
         return self._with_file_name(lines).where(is_record_file())
 
+    def read_numbered(self) -> DataFrame:
+        """`line_id`, `file_name` and `value` of each line of all files, numbered in their order.
+
+        Lines are counted within the block that one task reads, on from where that block lies among
+        the bytes of all files. So the numbers have gaps, and no task has to count a whole file.
+        """
+        names, path = self.names(), F.col("_metadata.file_path").alias("path")
+        files_so_far = F.sum("length").over(Window.orderBy("path"))
+        starts = (
+            self._scan(names, "binaryFile")
+            .select(path, "length")
+            .select("path", (files_so_far - F.col("length")).alias("file_start"))
+        )
+        lines = self._with_file_name(self._scan(names, "text")).select(
+            "*", path, "_metadata.file_block_start", F.monotonically_increasing_id().alias("order")
+        )
+        in_block = Window.partitionBy("path", "file_block_start").orderBy("order")
+        # A block of empty lines can hold one line more than it has bytes.
+        line_id = 2 * (F.col("file_start") + F.col("file_block_start")) + F.col("line_no")
+        numbered = lines.withColumn("line_no", F.row_number().over(in_block)).join(starts, "path")
+        return numbered.select(line_id.alias("line_id"), "file_name", "value")
+
+    def _scan(self, names: Collection[str], file_format: str) -> DataFrame:
+        if not self._location.exists():
+            raise FileNotFoundError(f"no download folder at {self.path}")
+        entries = self._entries()
+        paths = [_literal(f"{self.path}/{entries[name]}") for name in names]
+        return self.spark.read.load(paths, file_format, recursiveFileLookup=True)
+
     def _with_file_name(self, lines: DataFrame) -> DataFrame:
         """Name each line after the entry of this folder that it lies in, be it a file or parts."""
         depth = self._location.qualified_path().count("/") + 2

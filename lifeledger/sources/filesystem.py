@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,11 @@ class Location:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def modified(self, name: str) -> datetime:
+        """When an entry of this folder was last written, in UTC and without a zone."""
+        milliseconds = self._fs.getFileStatus(self._child(name)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, timezone.utc).replace(tzinfo=None)
+
     def names(self) -> list[str]:
         """Sorted names of the entries of this folder; none if it is absent."""
         if not self.exists():

@@ -1,11 +1,12 @@
 """Stored tables: Parquet and JSON folders, read and written with their schemas."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lifeledger import schemas
@@ -68,9 +69,10 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return location.is_file() or location.holds("_SUCCESS")
 
 
-def file_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """A list of files as a table with the column `file_name`."""
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A list, such as of files, as a table whose size Spark knows and that needs no Python task."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def names_in(files: DataFrame) -> list[str]:
@@ -81,7 +83,7 @@ def names_in(files: DataFrame) -> list[str]:
 def _is_replaceable(location: Location) -> bool:
     if location.is_file():
         return location.path.endswith(".parquet")
-    return all(_TABLE_ENTRY.match(name) for name in location.names())
+    return location.holds("_SUCCESS") or all(map(_TABLE_ENTRY.match, location.names()))
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lifeledger import schemas
+from lifeledger.sources.tables import small_table
 
 WEB_SCHEMES = ("https", "http")
 TIMEOUT_SECONDS = 60
@@ -47,7 +48,7 @@ def crawl_catalog(spark: SparkSession, address: str) -> DataFrame:
             body = answer.read().decode()
         pages.append((crawl_id, page, _now().replace(tzinfo=None), body))
         if not json.loads(body)["data"]:
-            return spark.createDataFrame(pages, schemas.CATALOG_PAGES)
+            return small_table(spark, pages, schemas.CATALOG_PAGES)
 
 
 def read_documents(

@@ -1,6 +1,8 @@
 """Builders for small inputs. All names, lines and pages here are made up for the tests."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -119,3 +121,19 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def file_stamps(folder: Path) -> dict[Path, int]:
     """When each file below `folder` was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

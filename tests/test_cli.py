@@ -6,12 +6,22 @@ import pytest
 
 from lifeledger import cli
 from lifeledger.sources.tables import read_table
-from tests.samples import frame, line, line_rows, page_body, rows_of, square
+from tests.samples import (
+    death,
+    file_stamps,
+    frame,
+    line,
+    line_rows,
+    page_body,
+    rows_of,
+    square,
+    write_register,
+)
 
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
     def run(*arguments) -> str:
         cli.main([str(argument) for argument in arguments])
@@ -47,5 +57,53 @@ def test_from_published_files_to_maps(spark, tmp_path, run):
     assert rows_of(read_table(spark, str(tmp_path / "counts"))) == [(2, 1)]
 
 
+def test_the_upkeep_commands_on_one_download_folder(spark, tmp_path, run):
+    data = write_register(tmp_path / "data", deaths=[death("OLD")] * 2)
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    (downloads / "deces-2020.txt").write_text(f"{line('FIRST')}\n{line('LAST')}\njunk\n")
+
+    def names(table: str) -> list[str]:
+        return [name for (name,) in rows_of(read_table(spark, str(tmp_path / table)), "nom_prenom")]
+
+    run("archive", data, downloads)
+    for command in "load", "watch", "validate":
+        run(command, data, downloads, tmp_path / command)
+    for command in "upsert", "dedup":
+        run(command, data, tmp_path / command)
+    assert names("load/records") == names("watch/table") == ["FIRST", "LAST", "junk"]
+    assert names("validate/deaths") == ["FIRST", "LAST"]
+    assert names("upsert/deaths/version-2") == ["LAST"]
+    assert names("dedup") == ["OLD"]
+
+
+def test_a_source_that_fails_leaves_the_stored_table(spark, tmp_path, run):
+    data = write_register(tmp_path, deaths=[death()], departement_outlines=[square("01", 0)])
+    (tmp_path / "map.geojson").write_text("<html>moved</html>")
+    stamps = file_stamps(tmp_path)
+    with pytest.raises(FileNotFoundError, match="no download folder"):
+        run("ingest", data, tmp_path / "mistyped")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        run("outlines", data, tmp_path / "map.geojson")
+    assert file_stamps(tmp_path) == stamps
+
+
+def test_any_stored_figure_can_be_drawn(spark, tmp_path, run):
+    records = [death(), death(), death(died="2019-04-06"), death(place="02001")]
+    outlines = [square("01", 0), square("02", 1)]
+    data = write_register(tmp_path / "data", deaths=records, departement_outlines=outlines)
+    counts, pictures = tmp_path / "counts", tmp_path / "map_nombre_deces" / "_pictures"
+    run("query", data, "death_counts", "--output", counts)
+
+    with pytest.raises(ValueError, match="several rows"):
+        run("draw", data, counts, "nombre_deces", tmp_path)
+    run("draw", data, counts, "nombre_deces", tmp_path, "--layer", "annee_deces")
+    assert "02 Area 02: no value" in (pictures / "nombre_deces-2019.svg").read_text()
+
+    read_table(spark, str(counts)).where("annee_deces = 2020").write.parquet(f"{counts}-2020")
+    run("draw", data, f"{counts}-2020", "nombre_deces", tmp_path)
+    assert "01 Area 01: 2.000" in (pictures / "nombre_deces-all.svg").read_text()
+
+
 def test_queries_are_listed_with_their_purpose(run):
     assert "Life expectancy per département and year." in run("queries")

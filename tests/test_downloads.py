@@ -1,16 +1,20 @@
 """The catalogue, the download folder and the download job. All addresses are made up."""
 
 import logging
+import os
+from datetime import datetime
 
 import pytest
 from pyspark.errors import PythonException
 
+from lifeledger import schemas
 from lifeledger.operators.catalog import read_listings
-from lifeledger.plans.download import sync_downloads
+from lifeledger.plans.download import archive_downloads, sync_downloads
 from lifeledger.sources import web
 from lifeledger.sources.download_folder import DownloadFolder
+from lifeledger.sources.tables import names_in, read_table
 from tests.awkward import BROKEN_BODIES, FILES
-from tests.samples import NOON, file_stamps, frame, line, line_rows, page_body, rows_of
+from tests.samples import NOON, file_stamps, frame, line, line_rows, page_body, rows_of, settings
 
 
 def pages_of(spark, *bodies):
@@ -77,11 +81,8 @@ def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):
 def test_a_long_file_is_written_in_parts_that_keep_its_order(spark, tmp_path):
     files = {"long.txt": [f"line {n}" for n in range(400)], "short.txt": ["z", "a"]}
     folder = DownloadFolder(spark, str(tmp_path), lines_per_task=50)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert folder.add(archive_of(spark, files)) == {"long.txt": 400, "short.txt": 2}
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     parts = sorted((tmp_path / "long.txt").glob("part-*"))
     assert len(parts) > 1
@@ -115,3 +116,18 @@ def test_a_failed_fetch_leaves_no_file(spark, tmp_path):
     with pytest.raises(PythonException, match="URLError"):
         sync_downloads(pages_of(spark, page_body(listed)), folder, schemes=["file"])
     assert folder.names() == []
+
+
+def test_the_archive_numbers_lines_in_order_across_blocks(spark, tmp_path):
+    files = {"a é.txt": [""] * 300, "b.tmp": [f"line {n % 7}" for n in range(300)], "c.txt": []}
+    folder = DownloadFolder(spark, str(tmp_path / "downloads"))
+    folder.add(archive_of(spark, files), files)
+    os.utime(tmp_path / "downloads" / "b.tmp", (0, 86_400))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128"}):
+        lines = archive_downloads(folder, str(tmp_path / "lines"), str(tmp_path / "landed"))
+
+    line_ids, names, times, values = zip(*rows_of(lines))
+    assert len(set(line_ids)) == 600 and times[-1] == datetime(1970, 1, 2)
+    assert list(zip(names, values)) == [(name, value) for name in files for value in files[name]]
+    landed = read_table(spark, str(tmp_path / "landed"))
+    assert landed.schema == schemas.LANDED_FILES and names_in(landed) == list(files)

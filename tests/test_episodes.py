@@ -15,8 +15,9 @@ WEEK = timedelta(7)
 
 
 def episodes_of(spark, counts: dict[tuple[str, date], int]):
-    records = [death(died=day, place=f"{code}001") for code, day in Counter(counts).elements()]
-    odd = [death(died=None), death(place=None), death(place="")] * 20
+    events = enumerate(Counter(counts).elements())
+    records = [death(f"N{n}", died=day, place=f"{code}001") for n, (code, day) in events]
+    odd = [death(died=None), death(place=None), death(place=""), records[-1]] * 20
     outlines = frame(spark, "departement_outlines", OUTLINES)
     return mortality_episodes(frame(spark, "deaths", records + odd), outlines)
 

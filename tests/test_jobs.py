@@ -9,7 +9,7 @@ import pytest
 from lifeledger import schemas
 from lifeledger.operators.exposure import count_deaths
 from lifeledger.plans import full_run, ingest, maintenance, population
-from lifeledger.plans.preview import preview
+from lifeledger.plans.preview import preview_table
 from lifeledger.plans.report import ReportOptions, write_report
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import Register, read_table
@@ -197,7 +197,7 @@ class TestReport:
     def test_maps_of_a_year_carry_each_contour_once(self, spark, tmp_path, awkward_register):
         register = Register(spark, str(awkward_register))
         tables = map(register.path, ["deaths", "population_bands", "departement_outlines"])
-        write_report(spark, *tables, str(tmp_path), ReportOptions([10], map_year=2020))
+        write_report(spark, *tables, str(tmp_path), ReportOptions([10], year=2020))
         for metric in "esperance", "age_moyen_deces":
             stored = read_table(spark, str(tmp_path / f"map_{metric}"))
             assert rows_of(stored, "code", "nom", "contour") == rows_of(register.outlines)
@@ -226,7 +226,7 @@ class TestReport:
 def test_a_preview_shows_whole_rows_and_the_schema(spark, awkward_register, caplog):
     register = Register(spark, str(awkward_register))
     with caplog.at_level(logging.INFO, "lifeledger"):
-        shown = preview(spark, register.path("deaths"))
+        shown = preview_table(spark, register.path("deaths"))
     assert shown.count() == 10 and shown.exceptAll(register.deaths).isEmpty()
     assert "date_deces: date" in caplog.text
-    assert preview(spark, register.path("landed_files")).count() == 3
+    assert preview_table(spark, register.path("landed_files")).count() == 3
