@@ -5,6 +5,8 @@ a band is one step of the table and the open band runs to the end of life, as st
 do it, which gives a life expectancy at birth that can be compared with theirs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,19 @@ def abridged_life_table(counts: DataFrame, bands: DataFrame) -> DataFrame:
     ).drop("step")
 
 
+def remaining_years_at(table: DataFrame, ages: Sequence[int]) -> DataFrame:
+    """Per département-year of an `abridged_life_table`, its deaths and `esperance_<age>`.
+
+    A figure is null unless a band starts at that age.
+    """
+
+    def at(age: int) -> Column:
+        return F.max(F.when(F.col("age_de") == age, F.col("remaining_years")))
+
+    figures = [at(age).alias(f"esperance_{age}") for age in ages]
+    return table.groupBy(*AREA_YEAR).agg(F.sum("nombre_deces").alias("nombre_deces"), *figures)
+
+
 def _remaining_years(steps: Column) -> Column:
     """The years lived in the first of `steps`, plus its survivors' years, from the last back."""
 

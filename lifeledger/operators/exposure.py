@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lifeledger.functions.ages import rounded_age
+from lifeledger.functions.ages import completed_age, rounded_age
 from lifeledger.functions.identity import death_year
 from lifeledger.functions.places import departement, has_place
 
@@ -18,20 +18,30 @@ AREA_YEAR = ("code_departement", "annee")
 CELL = (*AREA_YEAR, "age")
 
 
-def cell_columns(*, overseas: bool = False) -> list[Column]:
-    """The département, year and rounded age under which a record is counted."""
-    values = departement(overseas=overseas), death_year(), rounded_age()
+def cell_columns(*, overseas: bool = False, completed_years: bool = False) -> list[Column]:
+    """The département, year and age under which a record is counted.
+
+    The published age is rounded. Populations are counted by `completed_years`.
+    """
+    age = completed_age() if completed_years else rounded_age()
+    values = departement(overseas=overseas), death_year(), age
     return [value.alias(name) for value, name in zip(values, CELL)]
 
 
-def count_deaths(deaths: DataFrame, by: Sequence[str] = (), *, overseas: bool = False) -> DataFrame:
+def count_deaths(
+    deaths: DataFrame,
+    by: Sequence[str] = (),
+    *,
+    overseas: bool = False,
+    completed_years: bool = False,
+) -> DataFrame:
     """`nombre_deces` per cell and further columns `by`, over the records that have a place.
 
     Missing dates give cells with a null year or age, which match no population.
     """
     return (
         deaths.where(has_place())
-        .select(*cell_columns(overseas=overseas), *by)
+        .select(*cell_columns(overseas=overseas, completed_years=completed_years), *by)
         .groupBy(*CELL, *by)
         .agg(F.count("*").alias("nombre_deces"))
     )
@@ -96,8 +106,8 @@ def exposure_by_age(counts: DataFrame, bands: DataFrame, by: Sequence[str]) -> D
 
 
 def deaths_by_band(counts: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each inhabited mainland band with its `nombre_deces`. An open band takes all higher ages."""
-    inhabited = mainland(bands).where(F.col("population") > 0).alias("band")
+    """Each inhabited band with its `nombre_deces`. An open band takes all higher ages."""
+    inhabited = bands.where(F.col("population") > 0).alias("band")
     in_band = (
         (F.col("cell.code_departement") == F.col("departement"))
         & (F.col("cell.annee") == F.col("band.annee"))

@@ -4,7 +4,7 @@ A group's winner is always a `min` or `max` aggregate, never a ranking window: e
 candidate per group, so a death sent a billion times costs the shuffle one row per task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -110,19 +110,21 @@ def _with_certificate(records: DataFrame) -> DataFrame:
     return records.withColumn("annee_deces", death_year()).select("*", fingerprint(*CERTIFICATE))
 
 
+def latest_bands(edition: DataFrame) -> DataFrame:
+    """One row per band of an edition's `band_cells`. Of two, the later one in the sheet wins."""
+    last = F.max(F.struct("row_no", "column_no", "age_jusqua", "population")).alias("last")
+    bands = edition.groupBy(*BAND_KEY).agg(last)
+    return bands.select(*BAND_KEY, "last.age_jusqua", "last.population")
+
+
 def merge_bands(stored: DataFrame, edition: DataFrame) -> DataFrame:
     """All bands after an edition's `band_cells` update `stored`, with what happened to each.
 
-    Nothing is deleted. Of two cells for one band, the later one in the sheet wins.
+    Nothing is deleted.
     """
-
-    def figures(*leading: str) -> Column:
-        return F.struct(*leading, "age_jusqua", "population")
-
-    new = edition.groupBy(*BAND_KEY).agg(
-        F.max(figures("row_no", "column_no")).dropFields("row_no", "column_no").alias("new")
-    )
-    old = stored.select(*BAND_KEY, figures().alias("old"))
+    figures = F.struct("age_jusqua", "population")
+    new = latest_bands(edition).select(*BAND_KEY, figures.alias("new"))
+    old = stored.select(*BAND_KEY, figures.alias("old"))
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "kept")

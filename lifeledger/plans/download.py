@@ -30,7 +30,7 @@ def sync_downloads(
     second run returns nothing, and a run after a stop only the rest. Just that list, one row per
     file, is collected.
     """
-    present = folder.files()
+    present = folder.files().select("file_name")
     if landed is not None:
         present = present.union(landed.select("file_name"))
     urls = dict(pending_downloads(read_listings(pages), present).collect())

@@ -20,31 +20,50 @@ from lifeledger.workspace import materialize, new_folder
 
 
 def catalog_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing of the catalogue, with why it is fetched or not."""
+    """Every listing of the catalogue, with why it is fetched or not.
+
+    A crawl ends at its first empty page. The `verdict` is the first rule that turns a resource
+    down; one that passes them all is `present` or `pending`.
+    """
     register = Register(spark, data_dir)
     return catalog.with_verdict(catalog.read_listings(register.pages), register.landed)
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each catalogue title, flagging downloads that were since published anew."""
+    """The versions of each catalogue title, flagging downloads that were since published anew.
+
+    A new URL under a known title means that the publisher replaced the file. The download job goes
+    by name and would never notice, so `needs_refetch` points those files out.
+    """
     register = Register(spark, data_dir)
     return catalog.title_history(catalog.read_listings(register.pages), register.landed)
 
 
 def download_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the listed death files that have not landed yet, and list what was fetched."""
+    """Fetch the listed death files that have not landed yet, and list what was fetched.
+
+    Their content comes from the archive of lines, so no network is needed. A title is fetched once,
+    from the URL of its earliest listing.
+    """
     register = Register(spark, data_dir)
     folder = DownloadFolder(spark, new_folder(spark, "downloads"))
     return sync_downloads(register.pages, folder, register.lines, landed=register.landed)
 
 
 def deaths_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the published text files into a stored deaths table."""
+    """Parse the published text files into a stored deaths table.
+
+    The archive is first written out as the files it came from. Every line of a `*.txt` file gives a
+    record, however damaged, so that losses can be audited afterwards.
+    """
     return ingest_deaths(_published_files(spark, data_dir), new_folder(spark, "deaths"))
 
 
 def deaths_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest with a JSON copy, and read that copy back with its dates as text."""
+    """Ingest with a JSON copy, and read that copy back with its dates as text.
+
+    The copy is for tools that don't read Parquet. It holds the same records, with ISO dates.
+    """
     table = new_folder(spark, "deaths")
     stored = ingest_deaths(_published_files(spark, data_dir), table, json=True)
     as_text = stored.withColumns({date: F.col(date).cast("string") for date in DATE_FIELDS})
@@ -52,7 +71,11 @@ def deaths_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deaths_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sound records, quarantine the other lines, and give each line's verdict."""
+    """Store sound records, quarantine the other lines, and give each line's verdict.
+
+    Unlike the plain ingest, this keeps the real dates of the year 2000. A null `reason` means
+    accepted; otherwise it is the line's first fault.
+    """
     output = new_folder(spark, "validated")
     lines = record_lines(Register(spark, data_dir).lines)
     verdicts = ingest_validated(lines, f"{output}/deaths", f"{output}/quarantine")
@@ -60,7 +83,11 @@ def deaths_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deaths_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files, then the others until none is new; tell what each file brought."""
+    """Load the landed files, then the others until none is new; tell what each file brought.
+
+    A ledger of file names spares parsing the whole history again for one new file. Together the
+    runs store what one full ingest would.
+    """
     register = Register(spark, data_dir)
     folder = landed_folder(register)
     table = IncrementalDeaths(spark, new_folder(spark, "deaths"))
@@ -81,17 +108,29 @@ def table_preview(spark: SparkSession, data_dir: str, table: str = "deaths") ->
 
 
 def population_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the workbook's yearly sheets into a stored age-band table."""
+    """Turn the workbook's yearly sheets into a stored age-band table.
+
+    Each sheet's own headers say which columns are bands. Only rows with an all-digit code are
+    loaded, and a cell that is no number counts as 0.
+    """
     return ingest_population(Register(spark, data_dir).sheets, new_folder(spark, "bands"))
 
 
 def population_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age bands of the workbook's male and female blocks."""
+    """The age bands of the workbook's male and female blocks.
+
+    The plain ingest reads only the block for both sexes. These two lie in other columns from sheet
+    to sheet, so each is found by its label.
+    """
     return workbook.population_bands_by_sex(Register(spark, data_dir).sheets)
 
 
 def population_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly totals of what the band loader gives on a new, a built and a stale destination."""
+    """Yearly totals of what the band loader gives on a new, a built and a stale destination.
+
+    The loader trusts any whole table that it finds, which makes restarts cheap but lets an old
+    edition live on. `built` shows that only an empty destination or a refresh reads the workbook.
+    """
     register = Register(spark, data_dir)
     sheets = register.path("population_sheets")
 

@@ -10,12 +10,18 @@ from lifeledger.sources.tables import Register
 
 
 def missing_dates_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of records, and of those that lack a birth or death date."""
+    """The number of records, and of those that lack a birth or death date.
+
+    Such records have no age, so means and life tables rest on the others.
+    """
     return quality.missing_dates(Register(spark, data_dir).deaths)
 
 
 def date_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, why dates get lost in parsing."""
+    """Per file, why dates get lost in parsing.
+
+    `real_but_dropped` counts the sound dates of 2000 that the published rule takes for unknown.
+    """
     return quality.audit_dates(Register(spark, data_dir).lines)
 
 
@@ -25,7 +31,10 @@ def heaped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deaths_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values, range and commonest value of each column of the deaths."""
+    """Nulls, blanks, distinct values, range and commonest value of each column of the deaths.
+
+    All figures are exact. A dominant value usually is a placeholder.
+    """
     return quality.profile_columns(Register(spark, data_dir).deaths)
 
 
@@ -35,51 +44,87 @@ def certificate_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def life_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records the life table uses, and why it leaves out the others."""
+    """How many records the life table uses, and why it leaves out the others.
+
+    Deaths that match no population vanish from life expectancy without a trace. Here every record
+    is counted under exactly one `outcome`.
+    """
     register = Register(spark, data_dir)
     return quality.life_table_coverage(register.deaths, register.bands)
 
 
 def sheet_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The band cells of each workbook row against the total that the sheet states."""
+    """The band cells of each workbook row against the total that the sheet states.
+
+    The ingest takes an unreadable cell for 0 and stops at a mistyped header. Either leaves a row
+    that isn't `balanced`.
+    """
     return workbook.check_totals(Register(spark, data_dir).sheets)
 
 
 def file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far monthly, quarterly and yearly files repeat each other."""
+    """How far monthly, quarterly and yearly files repeat each other.
+
+    Lines are compared without their filler. If `shared` equals one file's contents, the other file
+    makes it redundant.
+    """
     return publications.file_overlap(Register(spark, data_dir).lines)
 
 
 def registration_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many years late deaths first appear in the yearly files."""
+    """How many years late deaths first appear in the yearly files.
+
+    A death counts once, in the earliest yearly file that holds it. `cumulative_share` tells how
+    long a year takes to become complete.
+    """
     return publications.registration_delays(Register(spark, data_dir).lines)
 
 
 def near_duplicate_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of records that are probably one death with a mistyped name or another birth date."""
+    """Pairs of records that are probably one death with a mistyped name or another birth date.
+
+    Exact deduplication misses these. Both records have the same place and day of death, and either
+    names at most two edits apart or different birth dates.
+    """
     return near_duplicates(Register(spark, data_dir).deaths)
 
 
 def person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that describe one death, followed through all their corrections."""
+    """The lines that describe one death, followed through all their corrections.
+
+    Lines with the same certificate, or the same name and dates, belong together. So a death stays
+    one cluster even when successive corrections change both.
+    """
     return cluster_lines(record_lines(Register(spark, data_dir).lines))
 
 
 def age_quantiles_commune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and quartiles of the age at death per commune."""
+    """Exact median and quartiles of the age at death per commune.
+
+    A date in the wrong century moves a small commune's mean by years, but hardly its median.
+    """
     return distributions.commune_age_quartiles(Register(spark, data_dir).deaths)
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate deciles of the age at death, per département and nationally."""
+    """Approximate deciles of the age at death, per département and nationally.
+
+    Each is an age that occurs, at a rank within 0.1% of the group's size from the exact one.
+    """
     return distributions.approximate_age_deciles(Register(spark, data_dir).deaths)
 
 
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records against estimated different persons, which shows files that were loaded twice."""
+    """Records against estimated different persons, which shows files that were loaded twice.
+
+    A person is a name with both dates. A null département or year stands for all of them.
+    """
     return distributions.approximate_persons(Register(spark, data_dir).deaths)
 
 
 def approx_frequent_surnames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commonest surnames of each decade, among which placeholder names stand out."""
+    """The commonest surnames of each decade, among which placeholder names stand out.
+
+    Every surname with 0.2% of a decade's records is there, and none with less than 0.1%.
+    """
     return distributions.frequent_surnames(Register(spark, data_dir).deaths)

@@ -25,56 +25,94 @@ from lifeledger.sources.tables import Register
 
 
 def life_expectancy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each life expectancy with a 95% uncertainty interval."""
+    """Each life expectancy with a 95% uncertainty interval.
+
+    Small départements differ by chance alone. The interval comes from redrawing every death count,
+    with negative survival taken as 0.
+    """
     survival = survival_probabilities(*counts_and_bands(spark, data_dir))
     return intervals.life_expectancy_intervals(survival)
 
 
 def commune_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life expectancy per commune, from its ages at death and its département's death rates."""
+    """Life expectancy per commune, from its ages at death and its département's death rates.
+
+    Communes have no population figures, so this is an estimate over all years. `weight` tells how
+    much of it rests on the commune's own deaths.
+    """
     register = Register(spark, data_dir)
     return small_areas.commune_life_expectancy(register.deaths, register.bands)
 
 
 def commune_mean_age_shrunk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mean age for every commune, with small ones pulled toward their département."""
+    """A mean age for every commune, with small ones pulled toward their département.
+
+    The headcount threshold hides most communes. Here each gets a figure, with a `weight` for its
+    own mean that is learned from how much communes really differ.
+    """
     return small_areas.shrunk_mean_ages(Register(spark, data_dir).deaths)
 
 
 def commune_age_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communes in four groups by age profile, which tells hospital and care-home towns apart."""
+    """Communes in four groups by age profile, which tells hospital and care-home towns apart.
+
+    People are counted where they die, so mean ages are best compared within such a group. Only
+    communes with more than ten dated records take part.
+    """
     profiles = age_profiles.age_profiles(Register(spark, data_dir).deaths)
     return age_profiles.cluster_profiles(profiles)
 
 
 def map_smoothed_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly mean-age maps in which départements with few deaths borrow from their neighbours."""
+    """Yearly mean-age maps in which départements with few deaths borrow from their neighbours.
+
+    The neighbours' mean counts as ten further records, which also fills in years without a death.
+    """
     register = Register(spark, data_dir)
     return smoothing.smoothed_mean_ages(register.deaths, register.outlines)
 
 
 def departement_relative_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One mortality level per département, adjusted for age and calendar year."""
+    """One mortality level per département, adjusted for age and calendar year.
+
+    A `relative_risk` of 1.1 means a tenth more deaths than in the whole country at the same ages
+    and in the same years. Ages from 90 on are left out.
+    """
     return relative_risk.relative_risks(*counts_and_bands(spark, data_dir))
 
 
 def population_graduation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population bands split smoothly into single ages."""
+    """The population bands split smoothly into single ages.
+
+    The even split makes death rates jump at every band's border. This one has the smallest steps
+    that keep each band's total.
+    """
     return graduation.graduate(Register(spark, data_dir).bands)
 
 
 def gompertz_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each département's rise of mortality with age, extended to 100."""
+    """Each département's rise of mortality with age, extended to 100.
+
+    Between 40 and 89 the death rate grows by a nearly constant factor a year. The fit carries that
+    on to ages for which there are no population figures.
+    """
     return gompertz.fit_gompertz(*counts_and_bands(spark, data_dir))
 
 
 def mortality_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National death rates and life expectancy ten years ahead."""
+    """National death rates and life expectancy ten years ahead.
+
+    One index of mortality over time is fitted to all ages below 90, and continued at its mean pace.
+    """
     return lee_carter.forecast_mortality(national_survival(*counts_and_bands(spark, data_dir)))
 
 
 def seasonal_deaths_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly deaths against each département's trend and season, with alerts."""
+    """Monthly deaths against each département's trend and season, with alerts.
+
+    Every winter has more deaths than summer. An `alert` marks a month more than two standard
+    deviations above what its season and year explain.
+    """
     register = Register(spark, data_dir)
     return seasonality.seasonal_alerts(seasonality.monthly_deaths(register.deaths, register.bands))
 
@@ -86,21 +124,36 @@ def mortality_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_deaths_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final death counts to expect once late registrations are in."""
+    """The final death counts to expect once late registrations are in.
+
+    Recent years always look too healthy. Each is scaled up by how much earlier years still grew
+    after the same time.
+    """
     return nowcast.nowcast(Register(spark, data_dir).lines)
 
 
 def age_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated ages of the records without a birth date, and of held-out ones."""
+    """Estimated ages of the records without a birth date, and of held-out ones.
+
+    Given names come and go, and so hint at the time of birth. The error on the held-out records
+    goes to the log, beside that of always guessing the median.
+    """
     return imputation.impute_ages(Register(spark, data_dir).deaths)
 
 
 def sex_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inferred sex of the records without a valid one, and of held-out ones."""
+    """The inferred sex of the records without a valid one, and of held-out ones.
+
+    It follows from the first given name. The accuracy on the held-out records goes to the log.
+    """
     return imputation.impute_sexes(Register(spark, data_dir).deaths)
 
 
 def probabilistic_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each published line, the probability that its death is stored already."""
+    """For each published line, the probability that its death is stored already.
+
+    Records have no identifier and any field can be mistyped. Seven fields are weighed by how rarely
+    they agree by chance, and the closest stored record comes with each line.
+    """
     register = Register(spark, data_dir)
     return linkage.link_records(parse_records(record_lines(register.lines)), register.deaths)

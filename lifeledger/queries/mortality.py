@@ -5,90 +5,161 @@ from pyspark.sql import functions as F
 
 from lifeledger.operators import abridged, demography, life_tables, weekly, workbook
 from lifeledger.operators.exposure import count_deaths, single_ages
+from lifeledger.operators.merging import deduplicate, latest_bands
 from lifeledger.operators.records import PLACE_AND_DATES, with_ages
 from lifeledger.queries.inputs import counts_and_bands, published_counts
 from lifeledger.sources.tables import Register
 
 
 def death_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record's département, year of death, and rounded and fractional age."""
+    """Every record's département, year of death, and rounded and fractional age.
+
+    Life tables use the rounded age and means the fractional one. Nothing is filtered, so this shows
+    what any single record contributes to them.
+    """
     return with_ages(Register(spark, data_dir).deaths.select(*PLACE_AND_DATES))
 
 
 def death_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deaths by département, year and rounded age."""
+    """Deaths by département, year and rounded age.
+
+    These counts are all that a life table needs of the records. They add up to the records that
+    have a place: missing dates form cells with a null year or age.
+    """
     return published_counts(count_deaths(Register(spark, data_dir).deaths))
 
 
 def population_single_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each population band spread evenly over its years of age."""
+    """Each population band spread evenly over its years of age.
+
+    Shares are rounded down, and an open band lies wholly on its first age.
+    """
     return single_ages(Register(spark, data_dir).bands)
 
 
 def survival_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of surviving each age, per département and year."""
+    """The chance of surviving each age, per département and year.
+
+    Only ages with both deaths and a population have a row. `pi` is 0 where nobody lives, and
+    negative where deaths outnumber inhabitants.
+    """
     narrowed = {name: F.col(name).cast("int") for name in ("nombre_deces", "population")}
     return _survival(spark, data_dir).withColumns(narrowed)
 
 
 def survival_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each département-year's survival chances as one gap-free list."""
+    """Each département-year's survival chances as one gap-free list.
+
+    The list runs from age 1 to the highest age with a row, and holds 1 wherever nobody died.
+    """
     return life_tables.survival_lists(_survival(spark, data_dir))
 
 
 def life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life expectancy per département and year."""
+    """Life expectancy per département and year.
+
+    It is the sum of the chances of still being alive at each age, from 1 to the highest at which
+    someone died, under that year's death rates.
+    """
     return life_tables.life_expectancy(*counts_and_bands(spark, data_dir))
 
 
 def life_expectancy_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life expectancy with and without infant deaths, and with and without negative survival."""
+    """Life expectancy with and without infant deaths, and with and without negative survival.
+
+    The published figure has neither correction. The four rows per département and year show how
+    much each of them matters.
+    """
     return life_tables.life_expectancy_variants(_survival(spark, data_dir))
 
 
 def life_expectancy_all_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life expectancy from the current workbook, island and overseas départements included."""
+    """Life expectancy from the current workbook, island and overseas départements included.
+
+    The published rules lose 2A and 2B, whose codes aren't digits, and the overseas départements,
+    whose codes have three. No other département's figure changes.
+    """
     register = Register(spark, data_dir)
     bands = workbook.population_bands(register.sheets, workbook.ALL_CODES)
     return life_tables.life_expectancy(count_deaths(register.deaths, overseas=True), bands)
 
 
 def life_expectancy_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life expectancy of men and of women side by side."""
+    """Life expectancy of men and of women side by side.
+
+    Each sex is set against its own block of the workbook. Records of unknown sex are left out.
+    """
     register = Register(spark, data_dir)
     bands = workbook.population_bands_by_sex(register.sheets)
     return life_tables.life_expectancy_by_sex(count_deaths(register.deaths, ["sexe"]), bands)
 
 
 def life_expectancy_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Life expectancy over a moving five years, which is steadier for small départements."""
+    """Life expectancy over a moving five years, which is steadier for small départements.
+
+    Deaths and inhabitants are summed over those of the five years that have bands, before any rate
+    is taken.
+    """
     return life_tables.pooled_life_expectancy(*counts_and_bands(spark, data_dir))
 
 
 def life_expectancy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The départements' places by life expectancy in each year, and how they move."""
+    """The départements' places by life expectancy in each year, and how they move.
+
+    Equal values share a place. A move is measured against the calendar year before, never across a
+    gap.
+    """
     return life_tables.rank_departements(life_expectancy(spark, data_dir))
 
 
 def national_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A full national life table for each year."""
+    """A full national life table for each year.
+
+    Départements without a death at some age still add their inhabitants. Unlike the published life
+    expectancy, it starts at age 0 and keeps survival from going negative.
+    """
     national = demography.national_survival(*counts_and_bands(spark, data_dir))
     return demography.complete_life_table(national)
 
 
 def abridged_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A life table on the population's own bands, from birth to the end of the open band."""
-    return abridged.abridged_life_table(*counts_and_bands(spark, data_dir))
+    """A life table on the population's own bands, from birth to the end of the open band.
+
+    Deaths are counted by completed years, as the inhabitants are.
+    """
+    register = Register(spark, data_dir)
+    counts = count_deaths(register.deaths, overseas=True, completed_years=True)
+    return abridged.abridged_life_table(counts, register.bands)
+
+
+def life_expectancy_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Life expectancy at birth and at 60, free of the known flaws of the published figure.
+
+    Each death counts once, at its completed age and in its own département, islands and overseas
+    included. The population is the current workbook's, and its open band runs to the end of life.
+    """
+    register = Register(spark, data_dir)
+    counts = count_deaths(deduplicate(register.deaths), overseas=True, completed_years=True)
+    bands = latest_bands(workbook.band_cells(register.sheets, workbook.ALL_CODES))
+    return abridged.remaining_years_at(abridged.abridged_life_table(counts, bands), ages=(0, 60))
 
 
 def life_expectancy_change_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each age contributes to the yearly change in national life expectancy."""
+    """What each age contributes to the yearly change in national life expectancy.
+
+    A year's contributions add up to its whole change, which shows whether it came from the young or
+    the old.
+    """
     national = demography.national_survival(*counts_and_bands(spark, data_dir))
     return demography.change_by_age(national)
 
 
 def standardized_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Death rates per département and year, crude and freed of the age structure."""
+    """Death rates per département and year, crude and freed of the age structure.
+
+    An old population has many deaths without being unhealthy. A `mortality_ratio` above 1 means
+    more deaths than the national rates would give with the same ages.
+    """
     return demography.standardized_rates(*counts_and_bands(spark, data_dir))
 
 
@@ -98,12 +169,19 @@ def premature_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each birth cohort's survival by sex, from the death records alone."""
+    """Each birth cohort's survival by sex, from the death records alone.
+
+    It needs no population figures and so reaches beyond their open band. Those still alive are
+    unknown, so it is right only for cohorts that have died out.
+    """
     return demography.cohort_survival(Register(spark, data_dir).deaths)
 
 
 def weekly_excess_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly deaths per département against the same week of the five years before."""
+    """Weekly deaths per département against the same week of the five years before.
+
+    Only weeks with a death have a row. The `baseline` is null in the register's first five years.
+    """
     return weekly.weekly_excess(Register(spark, data_dir).deaths).drop("week_start")
 
 

@@ -17,19 +17,29 @@ THRESHOLDS = (mean_ages.PUBLISHED_THRESHOLD, 10)
 
 
 def mean_age_commune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean age at death and headcount of each commune with enough records."""
+    """Mean age at death and headcount of each commune with enough records.
+
+    A commune appears once for each `threshold` that its records exceed. Undated records count as
+    heads but have no age; repeats and negative ages are taken as they are.
+    """
     totals = mean_ages.commune_totals(Register(spark, data_dir).deaths)
     return mean_ages.mean_ages(totals, THRESHOLDS)
 
 
 def mean_age_departement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean age at death and headcount of each département with enough records."""
+    """Mean age at death and headcount of each département with enough records.
+
+    The mean is over records, so large communes weigh more. All overseas places fall under 97 or 98.
+    """
     totals = mean_ages.departement_totals(Register(spark, data_dir).deaths)
     return mean_ages.mean_ages(totals, THRESHOLDS)
 
 
 def commune_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten communes with the highest and the ten with the lowest mean age at death."""
+    """The ten communes with the highest and the ten with the lowest mean age at death.
+
+    There are two lists per threshold. A commune without a mean ranks lowest, and ties go by code.
+    """
     return mean_ages.rank_extremes(mean_age_commune(spark, data_dir), "code_lieu_deces")
 
 
@@ -49,23 +59,37 @@ def publishable_mean_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_age_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean age and headcount by département, year and sex, with all subtotals."""
+    """Mean age and headcount by département, year and sex, with all subtotals.
+
+    `level` tells a subtotal from a group whose year or sex is unknown, since both show a null.
+    """
     return mean_ages.mean_age_cube(Register(spark, data_dir).deaths)
 
 
 def birth_death_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcounts and mean ages from each area of birth to each département of death."""
+    """Headcounts and mean ages from each area of birth to each département of death.
+
+    People who move for retirement raise the mean age where they arrive. The two shares show how
+    much of an origin or destination each flow makes up.
+    """
     return mean_ages.birth_death_flows(Register(spark, data_dir).deaths)
 
 
 def map_life_expectancy(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Write the life expectancy map table, for all years or one, and give its values."""
+    """Write the life expectancy map table, for all years or one, and give its values.
+
+    Every outline is there, with nulls if it has no value, so that the map has no holes. The stored
+    table also holds the contours.
+    """
     table = _life_expectancy_map(Register(spark, data_dir), year)
     return LIFE_EXPECTANCY_MAP.write(table, new_folder(spark, "maps")).drop("contour")
 
 
 def map_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the mean-age map table and give its values."""
+    """Write the mean-age map table and give its values.
+
+    Every outline is there once per threshold, with a null where it has too few records.
+    """
     table = _mean_age_map(Register(spark, data_dir))
     return MEAN_AGE_MAP.write(table, new_folder(spark, "maps")).drop("contour")
 
@@ -86,14 +110,21 @@ def map_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mortality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record counts, the four rankings and both maps from the stored tables, as one long table."""
+    """Record counts, the four rankings and both maps from the stored tables, as one long table.
+
+    The records are scanned once for all sections. Both map tables are written beside the report.
+    """
     tables = ("deaths", "population_bands", "departement_outlines")
     locations = map(Register(spark, data_dir).path, tables)
     return write_report(spark, *locations, new_folder(spark, "report"), ReportOptions(THRESHOLDS))
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report from raw inputs alone: download, both ingests and the analysis."""
+    """The report from raw inputs alone: download, both ingests and the analysis.
+
+    The download folder starts with the files that have landed. The stored `deaths` and
+    `population_bands` play no part: both are built anew.
+    """
     register, output = Register(spark, data_dir), new_folder(spark, "run")
     downloads = landed_folder(register)
     return run_all(register, downloads, output, ReportOptions(THRESHOLDS), register.lines)

@@ -24,7 +24,7 @@ def stream_latest_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each certificate, while corrections arrive out of order."""
     person = ("nom_prenom", "sexe", "date_naissance")
     job = jobs.LatestCertificates(spark, new_folder(spark, "certificate-stream"), fields=person)
-    return replay_lines(Register(spark, data_dir).lines, job)
+    return replay_lines(Register(spark, data_dir).lines, job).drop("published_at")
 
 
 def stream_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,11 @@ from lifeledger.workspace import new_folder
 
 
 def deaths_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the published lines into the deaths, so that corrections replace what they correct."""
+    """Merge the published lines into the deaths, so that corrections replace what they correct.
+
+    A record is known by its certificate: place, year and number. The last published line wins, and
+    lines without a usable certificate go to a quarantine. Gives the whole merged table.
+    """
     register, output = Register(spark, data_dir), new_folder(spark, "upsert")
     target = VersionedTable(spark, f"{output}/deaths")
     target.write(register.deaths)
@@ -29,13 +33,20 @@ def certificate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deaths_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one record per death, and tell how many copies each had."""
+    """Store one record per death, and tell how many copies each had.
+
+    Overlapping files inflate every count. Records with the same name, whatever its case, and the
+    same dates are one death, and the most complete of them stays.
+    """
     deaths = Register(spark, data_dir).deaths
     return maintenance.store_deduplicated(deaths, new_folder(spark, "deaths"))
 
 
 def deaths_store_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the deaths by year, rebuild the fullest year alone, and sum up each year's folder."""
+    """Store the deaths by year, rebuild the fullest year alone, and sum up each year's folder.
+
+    With a folder per year, reading or repairing one year costs only that year.
+    """
     deaths = Register(spark, data_dir).deaths
     store = maintenance.YearlyStore(spark, new_folder(spark, "deaths-by-year"))
     store.write(deaths)
@@ -54,7 +65,11 @@ def deaths_store_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def death_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge first the landed files and then all files into the stored counts, each only once."""
+    """Merge first the landed files and then all files into the stored counts, each only once.
+
+    Counts add up, so new files never call for another pass over the stored records. `added` is the
+    part of each count that came from files.
+    """
     register = Register(spark, data_dir)
     lines = record_lines(register.lines)
     counts = maintenance.RunningCounts(spark, new_folder(spark, "counts"))
@@ -65,7 +80,10 @@ def death_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the workbook's edition into the stored bands, and show what changed."""
+    """Merge the workbook's edition into the stored bands, and show what changed.
+
+    The workbook wins wherever it has a band, and bands that it lacks are kept.
+    """
     register = Register(spark, data_dir)
     target = VersionedTable(spark, new_folder(spark, "bands"), register.bands.schema)
     target.write(register.bands)
@@ -73,7 +91,11 @@ def population_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def life_expectancy_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate life expectancies with the published lines and the workbook, keeping the old ones."""
+    """Restate life expectancies with the published lines and the workbook, keeping the old ones.
+
+    The middle column has the new deaths but the old population, which tells the two causes of a
+    revision apart.
+    """
     register = Register(spark, data_dir)
     return maintenance.restate_life_expectancy(
         count_deaths(register.deaths),

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Room for all départements x years x ages in the fast table of a task's partial aggregate.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
     # Births before 1582 occur and must be stored as the proleptic Gregorian days they are.
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     # Recording a call site for every expression makes plans several times slower to build.

@@ -41,6 +41,7 @@ class DownloadFolder(TextFolder):
         the bytes of all files. So the numbers have gaps, and no task has to count a whole file.
         """
         names, path = self.names(), F.col("_metadata.file_path").alias("path")
+        # This window sees the listing, with one row per file. No content is read for it.
         files_so_far = F.sum("length").over(Window.orderBy("path"))
         starts = (
             self._scan(names, "binaryFile")

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from lifeledger import queries
 
@@ -28,9 +27,8 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ in their last digits."""
-    actual = frame.toArrow()
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows

@@ -1,14 +1,21 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
+from lifeledger import queries
 from lifeledger.session import build_session
 from tests.awkward import write_awkward_register
 from tests.samples import write_register
 
 pytest.register_assert_rewrite("tests.comparison")
 
+QUERIES_AT_ONCE = 4
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -53,3 +60,32 @@ def empty_register(tmp_path_factory) -> Path:
 def register(request) -> Path:
     """The register whose fixture an indirect parameter names."""
     return request.getfixturevalue(request.param)
+
+
+class Outcome(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: pa.Table
+
+
+@pytest.fixture(scope="module")
+def started_queries(spark, request) -> Iterator[dict[str, Future]]:
+    """The queries of a module's tests, a few at a time, as a small one leaves most cores idle."""
+
+    def run(name: str, data_dir: Path) -> Outcome:
+        result = queries.by_name()[name](spark, str(data_dir))
+        return Outcome(result.dtypes, result.toArrow())
+
+    pool, started = ThreadPoolExecutor(QUERIES_AT_ONCE), {}
+    for test in request.session.items:
+        if test.module is request.module and "outcome" in test.fixturenames:
+            case = test.callspec.params
+            data_dir = request.getfixturevalue(case["register"])
+            started[test.nodeid] = pool.submit(run, case["name"], data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(started_queries, request) -> Outcome:
+    """What the query that a test's parameter `name` names gives on its `register`."""
+    return started_queries.pop(request.node.nodeid).result()

@@ -9,6 +9,6 @@ DEFINED = defined_queries()
 
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("register", ["awkward_register", "sample_register"], indirect=True)
-def test_query_matches_its_definition(spark, register, name):
-    query, sql = DEFINED[name]
-    assert_same_rows(query(spark, str(register)), run_sql(sql, register))
+def test_query_matches_its_definition(register, name, outcome):
+    _, sql = DEFINED[name]
+    assert_same_rows(outcome.rows, run_sql(sql, register))

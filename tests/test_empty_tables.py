@@ -3,11 +3,13 @@
 import pytest
 
 from lifeledger import queries
+from tests.documented import documented_results
 
 FIXED_ROWS = {"missing_dates_report": 1, "mortality_report": 2, "full_run": 2, "deaths_profile": 9}
 
 
 @pytest.mark.parametrize("name", queries.by_name())
-def test_query_on_empty_tables(spark, empty_register, name):
-    rows = queries.by_name()[name](spark, str(empty_register)).collect()
-    assert len(rows) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("register", ["empty_register"], indirect=True)
+def test_query_on_empty_tables(register, name, outcome):
+    assert outcome.rows.num_rows == FIXED_ROWS.get(name, 0)
+    assert outcome.dtypes == documented_results()[name].columns
