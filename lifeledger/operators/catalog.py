@@ -84,15 +84,14 @@ def with_verdict(listings: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def pending_downloads(listings: DataFrame, landed: DataFrame) -> DataFrame:
-    """Each wanted `title` that has not landed, with the `url` of its earliest listing."""
+def wanted_files(listings: DataFrame) -> DataFrame:
+    """Each `title` of a death file to fetch, with the `url` of its earliest listing."""
     no_url = F.col("url").isNull()
     listing_order = F.struct("fetched_at", "crawl_id", "page", "position", no_url, "url")
     return (
         listings.where(exclusion().isNull())
         .groupBy("title")
         .agg(F.min(listing_order)["url"].alias("url"))
-        .join(landed, F.col("title") == F.col("file_name"), "anti")
     )
 
 

@@ -4,9 +4,10 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lifeledger import schemas
-from lifeledger.operators.catalog import pending_downloads, read_listings
+from lifeledger.operators.catalog import read_listings, wanted_files
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import small_table, write_table
 from lifeledger.sources.web import WEB_SCHEMES, fetch_lines
@@ -27,13 +28,14 @@ def sync_downloads(
 
     A file's content is its lines in `archive`, or without one, what its URL gives. Files named in
     `landed` count as present too. Returns `title`, `url` and `line_count` of what was fetched, so a
-    second run returns nothing, and a run after a stop only the rest. Just that list, one row per
-    file, is collected.
+    second run returns nothing, and a run after a stop only the rest. Just the list of titles is
+    collected.
     """
-    present = folder.files().select("file_name")
+    wanted = wanted_files(read_listings(pages))
     if landed is not None:
-        present = present.union(landed.select("file_name"))
-    urls = dict(pending_downloads(read_listings(pages), present).collect())
+        wanted = wanted.join(landed, F.col("title") == F.col("file_name"), "anti")
+    listed = dict(wanted.collect())
+    urls = {title: listed[title] for title in folder.lacking(listed)}
     if archive is None:
         archive = materialize(fetch_lines(folder.spark, urls, schemes), "fetched-lines")
     fetched = folder.add(archive, urls)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifeledger.concurrency import side_by_side
+from lifeledger.functions.identity import death_year
 from lifeledger.operators import history
 from lifeledger.operators.exposure import count_deaths
 from lifeledger.operators.records import parse_records, record_lines
@@ -49,9 +51,9 @@ def deaths_store_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     deaths = Register(spark, data_dir).deaths
     store = maintenance.YearlyStore(spark, new_folder(spark, "deaths-by-year"))
-    store.write(deaths)
-    sizes = store.read().where(F.col("annee_deces").isNotNull()).groupBy("annee_deces").count()
-    fullest = sizes.orderBy(F.desc("count"), "annee_deces").first()
+    sizes = deaths.groupBy(death_year().alias("annee_deces")).count().dropna()
+    by_size = sizes.orderBy(F.desc("count"), "annee_deces")
+    fullest, _ = side_by_side(spark, by_size.first, lambda: store.write(deaths))
     rebuilt = F.lit(False)
     if fullest:
         store.rebuild_year(deaths, fullest.annee_deces)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lifeledger import schemas
 from lifeledger.functions.files import RECORD_SUFFIX, is_record_file
-from lifeledger.sources.tables import small_table
+from lifeledger.sources.tables import small_table, stream_reader
 from lifeledger.sources.text_folder import TextFolder
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -31,7 +31,7 @@ class DownloadFolder(TextFolder):
     def read_stream(self) -> DataFrame:
         """The lines of `read` as a stream that picks up each arriving file once."""
         self._location.create_folder()
-        lines = self.spark.readStream.text(f"{_literal(self.path)}/*txt", recursiveFileLookup=True)
+        lines = stream_reader(self.spark).text(f"{_literal(self.path)}/*txt")
         return self._with_file_name(lines).where(is_record_file())
 
     def read_numbered(self) -> DataFrame:

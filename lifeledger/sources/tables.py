@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lifeledger import schemas
@@ -27,6 +28,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return (reader if schema is None else reader.schema(schema)).parquet(path)
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default, Spark skips those dated a week before the newest."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="100000d")
+
+
 def write_table(
     frame: DataFrame, path: str, schema: StructType | None = None, *, replace: bool = False
 ) -> DataFrame:

@@ -6,9 +6,10 @@ name, holding its parts in line order.
 
 import re
 from collections.abc import Collection
+from hashlib import sha256
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lifeledger.sources.filesystem import Location
@@ -19,7 +20,8 @@ LINES_PER_TASK = 250_000
 # Names may come from a remote catalogue. Whatever could leave the folder, hide a file from Spark or
 # be taken for a pattern is percent-encoded on disk.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[%/\\:*?\[\]{}\x00-\x1f]")
-_PARTITION = "file_name="
+# A name with more bytes than file systems take keeps only this many characters at either end.
+_LONGEST_NAME, _KEPT_AT_ENDS = 250, 20
 
 
 class TextFolder:
@@ -35,6 +37,11 @@ class TextFolder:
         """The names of the files present."""
         return list(self._entries())
 
+    def lacking(self, names: Collection[str]) -> list[str]:
+        """Those of `names` that have no file here, in order."""
+        present = self._entries()
+        return sorted({name for name in names if unquote(_entry_name(name)) not in present})
+
     def add(self, lines: DataFrame, names: Collection[str] | None = None) -> dict[str, int]:
         """Write the missing files and return the number of lines of each.
 
@@ -43,55 +50,59 @@ class TextFolder:
         rename. Executors write all content; only one name and count per file is collected.
         """
         self._location.create_folder()
-        present = self.names()
-        if names is None:
-            sizes = {}
-            missing = lines.where(~F.col("file_name").isin(present))
-        else:
-            sizes = dict.fromkeys(sorted(set(names).difference(present)), 0)
-            missing = lines.where(F.col("file_name").isin(list(sizes)))
-        sizes.update(missing.groupBy("file_name").count().collect())
-
-        if any(sizes.values()):
-            self._write(missing, [name for name, n in sizes.items() if n > self._lines_per_task])
-        for name, size in sizes.items():
-            if not size:
-                self._location.create_empty_file(_entry_name(name))
-        return sizes
+        keyed = lines.withColumn("file_key", F.xxhash64("file_name"))
+        if names is not None:
+            keyed = keyed.where(F.col("file_name").isin(self.lacking(names)))
+        sizes = keyed.groupBy("file_name", "file_key").agg(F.count("*").alias("size"))
+        found = {file.file_name: file for file in sizes.collect()}
+        missing = self.lacking(found if names is None else names)
+
+        if files := [found[name] for name in missing if name in found]:
+            self._write(keyed, files)
+        for empty in set(missing).difference(found):
+            self._location.create_empty_file(_entry_name(empty))
+        return dict.fromkeys(missing, 0) | {file.file_name: file.size for file in files}
 
     def take(self, source: "TextFolder", names: Collection[str]) -> None:
         """Move the named files here from another folder on the same file system."""
         self._location.create_folder()
-        entries = source._entries()
-        for name in names:
-            self._location.move_in(f"{source.path}/{entries[name]}", entries[name])
+        for entry in map(_entry_name, names):
+            self._location.move_in(f"{source.path}/{entry}", entry)
 
     def _entries(self) -> dict[str, str]:
         """Each file's name on disk, without hidden entries such as unfinished writes."""
         entries = self._location.names()
         return {unquote(entry): entry for entry in entries if not entry.startswith((".", "_"))}
 
-    def _write(self, lines: DataFrame, long_files: list[str]) -> None:
-        if long_files:
-            split_point = F.when(F.col("file_name").isin(long_files), F.col("line_id"))
-            spread = lines.repartitionByRange("file_name", split_point)
-        else:
-            spread = lines.repartition("file_name")
-        ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "value")
-        writer = ordered.write.partitionBy("file_name").option("maxRecordsPerFile", 0)
+    def _write(self, keyed: DataFrame, files: list[Row]) -> None:
+        lines = keyed.where(F.col("file_name").isin([file.file_name for file in files]))
+        long_files = {file.file_key for file in files if file.size > self._lines_per_task}
+        ordered = _in_order(lines.select("file_key", "line_id", "value"), long_files)
+        writer = ordered.write.partitionBy("file_key").option("maxRecordsPerFile", 0)
 
         with self._location.staging_folder() as staging:
             writer.mode("append").text(staging.path, compression="none")
-            for partition in staging.names():
-                if not partition.startswith(_PARTITION):
-                    continue
-                name = unquote(partition.removeprefix(_PARTITION))
-                source = f"{staging.path}/{partition}"
-                if name not in long_files:
+            for file in files:
+                source = f"{staging.path}/file_key={file.file_key}"
+                if file.file_key not in long_files:
                     (only_part,) = Location(self.spark, source).names()
                     source = f"{source}/{only_part}"
-                self._location.move_in(source, _entry_name(name))
+                self._location.move_in(source, _entry_name(file.file_name))
+
+
+def _in_order(lines: DataFrame, long_files: set[int]) -> DataFrame:
+    """Each file's lines sorted in one task, and those of `long_files` in consecutive tasks."""
+    if long_files:
+        split_point = F.when(F.col("file_key").isin(long_files), F.col("line_id"))
+        spread = lines.repartitionByRange("file_key", split_point)
+    else:
+        spread = lines.repartition("file_key")
+    return spread.sortWithinPartitions("file_key", "line_id").drop("line_id")
 
 
 def _entry_name(name: str) -> str:
-    return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
+    entry = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
+    if len(entry.encode()) <= _LONGEST_NAME:
+        return entry
+    digest = sha256(name.encode()).hexdigest()
+    return _entry_name(f"{name[:_KEPT_AT_ENDS]}-{digest}-{name[-_KEPT_AT_ENDS:]}")

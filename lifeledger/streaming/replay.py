@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lifeledger import schemas
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.filesystem import Location
+from lifeledger.sources.tables import stream_reader
 from lifeledger.streaming.jobs import StreamingJob
 from lifeledger.workspace import temporary_folder
 
@@ -18,7 +19,7 @@ DELIVERIES = 3
 
 def line_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The Parquet files of published lines that arrive anywhere below `inbox`, as a stream."""
-    return spark.readStream.schema(schemas.DEATH_LINES).parquet(inbox, recursiveFileLookup=True)
+    return stream_reader(spark).schema(schemas.DEATH_LINES).parquet(inbox)
 
 
 def replay_lines(archive: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> DataFrame:

@@ -78,6 +78,15 @@ def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):
     assert rows_of(folder.read()) == rows_of(folder.read(records)) == [(n, n) for n in records]
 
 
+def test_titles_too_long_for_a_file_name_are_still_fetched_once(spark, tmp_path):
+    titles = [f"deces-{'é' * 200}{year}{'é' * 200}.txt" for year in (2019, 2020)]
+    archive = archive_of(spark, {titles[0]: ["a"], titles[1]: ["b"]})
+    pages, folder = pages_of(spark, page_body(*titles)), DownloadFolder(spark, str(tmp_path))
+    assert rows_of(sync_downloads(pages, folder, archive), "title") == [(t,) for t in titles]
+    assert rows_of(folder.read(), "value") == [("a",), ("b",)]
+    assert sync_downloads(pages, folder).isEmpty()
+
+
 def test_a_long_file_is_written_in_parts_that_keep_its_order(spark, tmp_path):
     files = {"long.txt": [f"line {n}" for n in range(400)], "short.txt": ["z", "a"]}
     folder = DownloadFolder(spark, str(tmp_path), lines_per_task=50)

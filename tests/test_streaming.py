@@ -1,5 +1,6 @@
 """Streaming jobs under late lines, restarts and repeated batches."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -40,6 +41,16 @@ def test_a_restart_loads_no_file_twice_and_misses_none(spark, tmp_path):
     assert rows_of(job.read()) == [("a.txt", *death()), ("b.txt", *death())]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_loaded(spark, tmp_path):
+    downloads, job = tmp_path / "downloads", jobs.DeathsIngest(spark, str(tmp_path / "job"))
+    downloads.mkdir()
+    for name, written in ("new.txt", LATE), ("old.txt", SOON):
+        (downloads / name).write_text(f"{line()}\n")
+        os.utime(downloads / name, (written.timestamp(),) * 2)
+        job.run(DownloadFolder(spark, str(downloads)).read_stream())
+    assert rows_of(job.read(), "file_name") == [("new.txt",), ("old.txt",)]
+
+
 def test_a_batch_that_fails_after_its_write_counts_once(spark, tmp_path, deliver):
     class Failing(jobs.MeanAges):
         def _store(self, changed, batch_id):
