@@ -9,10 +9,12 @@ import logging
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lifeledger.concurrency import side_by_side
 from lifeledger.functions.ages import DAYS_PER_YEAR, days_lived, fractional_age
 from lifeledger.functions.identity import death_year
 from lifeledger.functions.names import first_given_name
 from lifeledger.models.credibility import estimate_variances, group_moments
+from lifeledger.operators.lookups import look_up
 from lifeledger.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -52,18 +54,16 @@ def impute_ages(deaths: DataFrame) -> DataFrame:
     estimate = (usual_precision * usual_age + name_precision * age_by_name) / (
         usual_precision + name_precision
     )
-    predictions = materialize(
-        records.where(F.col("role") != "training")
-        .join(materialize(_usual_ages(training, overall), "usual-ages"), "stratum", "left")
-        .join(_name_fashions(training, overall), "given_name", "left")
-        .select(
-            *("nom_prenom", "sexe", "date_deces", "code_lieu_deces", "role", "age_deces"),
-            F.round(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(MAX_AGE)), 2).alias(
-                "predicted_age"
-            ),
-        ),
-        "imputed-ages",
+    usual_ages, fashions = side_by_side(
+        deaths.sparkSession,
+        lambda: materialize(_usual_ages(training, overall), "usual-ages"),
+        lambda: _name_fashions(training, overall),
     )
+    asked = records.where(F.col("role") != "training")
+    informed = look_up(look_up(asked, usual_ages, "stratum"), fashions, "given_name", source=asked)
+    predicted = F.round(F.least(F.greatest(estimate, F.lit(0.0)), F.lit(MAX_AGE)), 2)
+    shown = ("nom_prenom", "sexe", "date_deces", "code_lieu_deces", "role", "age_deces")
+    predictions = materialize(informed.select(*shown, predicted.alias("predicted_age")), "ages")
     guesses = F.col("predicted_age"), F.lit(overall.median)
     errors = _test_means(predictions, *(F.abs(guess - F.col("age_deces")) for guess in guesses))
     log.info("mean absolute error on test records: %s years; of the training median: %s", *errors)
@@ -85,26 +85,21 @@ def impute_sexes(deaths: DataFrame) -> DataFrame:
         votes.agg(female_lead.alias("name_lead")).where(F.col("given_name") != ""), "name-votes"
     )
     ending = F.right("given_name", F.lit(ENDING_LENGTH)).alias("ending")
-    endings = names.groupBy(ending).agg(F.sum(F.signum("name_lead")).alias("ending_lead"))
+    ending_lead = F.sum(F.signum("name_lead")).alias("ending_lead")
+    endings = materialize(names.groupBy(ending).agg(ending_lead), "ending-votes")
 
     def sex_by(lead: Column) -> Column:
         return F.when(lead > 0, 2).otherwise(1)
 
-    predictions = materialize(
-        records.where(F.col("role") != "training")
-        .select("nom_prenom", "date_deces", "sexe", "role", "given_name", ending)
-        .join(names, "given_name", "left")
-        .join(materialize(endings, "ending-votes"), "ending", "left")
-        .withColumns(
-            {
-                "predicted_sexe": sex_by(F.coalesce(F.nullifzero("name_lead"), "ending_lead")),
-                "by_name_alone": sex_by(F.col("name_lead")),
-            }
-        )
-        .drop("given_name", "ending", "name_lead", "ending_lead"),
-        "imputed-sexes",
-    )
-    hits = ((F.col(guess) == F.col("sexe")).cast("int") for guess in predictions.columns[-2:])
+    shown = ("nom_prenom", "date_deces", "sexe", "role")
+    asked = records.where(F.col("role") != "training").select(*shown, "given_name", ending)
+    informed = look_up(look_up(asked, names, "given_name"), endings, "ending", source=asked)
+    guesses = {
+        "predicted_sexe": sex_by(F.coalesce(F.nullifzero("name_lead"), "ending_lead")),
+        "by_name_alone": sex_by(F.col("name_lead")),
+    }
+    predictions = materialize(informed.withColumns(guesses).select(*shown, *guesses), "sexes")
+    hits = ((F.col(guess) == F.col("sexe")).cast("int") for guess in guesses)
     accuracies = _test_means(predictions, *hits)
     log.info("accuracy on test records: %s; of the first given name alone: %s", *accuracies)
     return predictions.drop("by_name_alone")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeledger.concurrency import side_by_side
+from lifeledger.operators.lookups import look_up
 from lifeledger.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -56,10 +57,10 @@ def read_listings(pages: DataFrame) -> DataFrame:
         lambda: materialize(_crawl_ends(answers, bodies), "crawl-ends"),
         lambda: _report_unreadable(answers.join(bodies, "digest", "anti")),
     )
+    within_crawl = F.col("end").isNull() | (F.col("page") <= F.col("end"))
+    counted = look_up(answers, ends, "crawl_id").where(within_crawl)
     return (
-        answers.join(ends, "crawl_id", "left")
-        .where(F.col("end").isNull() | (F.col("page") <= F.col("end")))
-        .join(bodies, "digest")
+        look_up(counted, bodies, "digest", "inner", source=answers)
         .select(*_ANSWER, F.posexplode("resources"))
         .select(*_ANSWER, (F.col("pos") + 1).alias("position"), "col.*")
     )

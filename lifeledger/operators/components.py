@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lifeledger.operators.lookups import look_up
 from lifeledger.workspace import materialize
 
 EDGES_PER_TASK = 250_000
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         shortcuts = materialize(_unsettled_nodes(stars), "shortcuts")
         if shortcuts.isEmpty():
             return stars.distinct().withColumnRenamed("parent", "component")
-        skipped = stars.join(shortcuts, "parent", "left").select(
+        skipped = look_up(stars, shortcuts, "parent").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
         # Hubs are parents, so partitioning by the other end spreads their edges.

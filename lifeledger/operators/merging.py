@@ -19,6 +19,7 @@ from lifeledger.functions.identity import (
 )
 from lifeledger.functions.names import full_name
 from lifeledger.functions.places import is_filled
+from lifeledger.operators.lookups import look_up
 from lifeledger.workspace import materialize
 
 RECORD = tuple(schemas.DEATHS.names)
@@ -101,7 +102,7 @@ def merge_certificates(stored: DataFrame, latest: DataFrame) -> DataFrame:
     target, source = _with_certificate(stored), _with_certificate(latest)
     hits = target.where(has_certificate()).select(*keys).distinct().join(source, keys, "semi")
     replaced = materialize(hits.withColumn("action", F.lit("replaced")), "replaced-certificates")
-    kept = target.join(replaced, keys, "anti").withColumn("action", F.lit("kept"))
+    kept = look_up(target, replaced, keys, "anti").withColumn("action", F.lit("kept"))
     merged = source.join(replaced, keys, "left").fillna({"action": "inserted"})
     return kept.select(*RECORD, "action").union(merged.select(*RECORD, "action"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lifeledger.functions.identity import DEATH, death_year, has_certificate, is_identifiable
 from lifeledger.functions.names import full_name
 from lifeledger.operators.components import connected_components
+from lifeledger.operators.lookups import look_up
 from lifeledger.operators.records import parse_records
 from lifeledger.workspace import materialize
 
@@ -22,12 +23,12 @@ def cluster_lines(lines: DataFrame) -> DataFrame:
     pointers = materialize(_first_lines(materialize(_link_keys(lines), "line-keys")), "first-lines")
     edges = pointers.where(F.col("one") != F.col("other")).drop("line_id").distinct()
     components = materialize(connected_components(edges), "components")
-    members = pointers.join(components, F.col("one") == F.col("node"), "left").select(
+    members = look_up(pointers, components.withColumnRenamed("node", "one"), "one").select(
         "line_id", F.coalesce("component", "one").alias("cluster_id")
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     groups = materialize(sizes.where(F.col("cluster_size") > 1), "cluster-sizes")
-    return members.join(groups, "cluster_id", "left").select(
+    return look_up(members, groups, "cluster_id").select(
         "line_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
     )
 
@@ -56,9 +57,10 @@ def _first_lines(keyed: DataFrame) -> DataFrame:
         .drop("lines"),
         "shared-keys",
     )
+    found = keyed
     for key in _KEYS:
-        keyed = keyed.join(shared.toDF(key, f"by_{key}"), key, "left").drop(key)
-    return keyed.select(
+        found = look_up(found, shared.toDF(key, f"by_{key}"), key, source=keyed).drop(key)
+    return found.select(
         "line_id",
         F.coalesce("by_certificate", "by_person", "line_id").alias("one"),
         F.coalesce("by_person", "by_certificate", "line_id").alias("other"),

@@ -65,11 +65,11 @@ class StreamingJob(ABC):
         """The stored result as of the last finished batch."""
 
     def run(self, lines: DataFrame) -> None:
-        """`start`, and wait for the end."""
-        queries = self.start(lines)
+        """`start`, and wait for the end. The failure of any one query ends them all."""
+        queries = running = self.start(lines)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
