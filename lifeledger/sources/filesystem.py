@@ -28,6 +28,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
