@@ -37,7 +37,8 @@ def look_up(
     keys = [on] if isinstance(on, str) else list(on)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = min(2 * partitions, MOST_SALTS)
-    hot = [] if _fits_broadcast(table) else _hot_keys(source or rows, keys, spread)
+    searched = rows if source is None else source
+    hot = [] if _fits_broadcast(table) else _hot_keys(searched, keys, spread)
     if not hot:
         return rows.join(table, keys, how)
 

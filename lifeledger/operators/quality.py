@@ -24,9 +24,11 @@ def missing_dates(deaths: DataFrame) -> DataFrame:
 
 def audit_dates(lines: DataFrame) -> DataFrame:
     """The number of lines per file, date field and `date_status`."""
+    # Behind `unpivot`, the code that Spark generates for the date rules doesn't compile.
+    dates = [F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in DATE_FIELDS]
     return (
         lines.select("file_name", *(field_text(field).alias(field) for field in DATE_FIELDS))
-        .unpivot("file_name", list(DATE_FIELDS), "field", "text")
+        .select("file_name", F.inline(F.array(*dates)))
         .groupBy("file_name", "field", date_status(F.col("text")).alias("status"))
         .agg(F.count("*").alias("line_count"))
     )

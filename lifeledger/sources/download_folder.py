@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeledger import schemas
-from lifeledger.functions.files import RECORD_SUFFIX, is_record_file
+from lifeledger.functions.files import RECORD_SUFFIX
+from lifeledger.sources.filesystem import Location
 from lifeledger.sources.tables import small_table, stream_reader
 from lifeledger.sources.text_folder import TextFolder
 
+# A name that begins with its dot has that dot encoded on disk.
+_RECORD_FILES = "{*.txt,%2Etxt}"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -24,15 +27,14 @@ class DownloadFolder(TextFolder):
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """`file_name` and `value` of each line of the `*.txt` files, or of those in `names`."""
-        if names is None:
-            names = [name for name in self.names() if name.endswith(RECORD_SUFFIX)]
-        return self._with_file_name(self._scan(names, "text"))
+        lines = self._scan_records() if names is None else self._scan(names, "text")
+        return self._with_file_name(lines)
 
     def read_stream(self) -> DataFrame:
         """The lines of `read` as a stream that picks up each arriving file once."""
         self._location.create_folder()
-        lines = stream_reader(self.spark).text(f"{_literal(self.path)}/*txt")
-        return self._with_file_name(lines).where(is_record_file())
+        lines = stream_reader(self.spark).text(f"{_literal(self.path)}/{_RECORD_FILES}")
+        return self._with_file_name(lines)
 
     def read_numbered(self) -> DataFrame:
         """`line_id`, `file_name` and `value` of each line of all files, numbered in their order.
@@ -57,6 +59,16 @@ class DownloadFolder(TextFolder):
         numbered = lines.withColumn("line_no", F.row_number().over(in_block)).join(starts, "path")
         return numbered.select(line_id.alias("line_id"), "file_name", "value")
 
+    def _scan_records(self) -> DataFrame:
+        """The `*.txt` files: by one listing of the folder, unless that would enter a stray one."""
+        entries = self._entries()
+        records = {name for name in entries if name.endswith(RECORD_SUFFIX)}
+        others = (f"{self.path}/{entry}" for name, entry in entries.items() if name not in records)
+        if records and all(Location(self.spark, path).is_file() for path in others):
+            reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=_RECORD_FILES)
+            return reader.text(_literal(self.path))
+        return self._scan(records, "text")
+
     def _scan(self, names: Collection[str], file_format: str) -> DataFrame:
         if not self._location.exists():
             raise FileNotFoundError(f"no download folder at {self.path}")

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The queries are too short for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Generated code that doesn't compile must fail a test, not just slow a job down.
+        "spark.sql.codegen.fallback": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
