@@ -58,12 +58,15 @@ def _unsettled_nodes(links: DataFrame) -> DataFrame:
 
 def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one task's edges by an edge from each node to the smallest that they lead it to."""
-    held = list(batches)
-    if not held:
-        return
-    ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(held).columns])
-    nodes, ranks = np.unique(ends, return_inverse=True)
-    left, right = ranks.reshape(2, -1)
+    if held := list(batches):
+        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        yield pa.record_batch(list(union_find(*ends)), names=["node", "parent"])
+
+
+def union_find(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that the given edges lead to a smaller one, and the smallest that each reaches."""
+    nodes, ranks = np.unique(np.concatenate([one, other]), return_inverse=True)
+    left, right = ranks[: len(one)], ranks[len(one) :]
     root = np.arange(len(nodes))
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
@@ -71,4 +74,4 @@ def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = root[root]
         left, right = root[left], root[right]
     moved = nodes[root] != nodes
-    yield pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
+    return nodes[moved], nodes[root][moved]
