@@ -29,6 +29,8 @@ _SEQUENCES = pa.schema(
     }
 )
 _BATCH_TOKENS = 1 << 20
+_POOL_PIECES = 1 << 16
+_NEARLY_FULL = 0.97
 
 
 class _Piece(NamedTuple):
@@ -40,7 +42,7 @@ class _Piece(NamedTuple):
 
 
 def pack_sequences(
-    encoded: DataFrame, capacity: int, separator_id: int | None, *, pool_windows: int = 256
+    encoded: DataFrame, capacity: int, separator_id: int | None, *, pool_windows: int = 1024
 ) -> DataFrame:
     """Pack the `token_ids` of each `doc_id`, followed by `separator_id`, into sequences.
 
@@ -73,16 +75,26 @@ def pack_sequences(
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The indices of `lengths`, none above `capacity`, in near-equal windows within `capacity`.
 
-    It starts with the fewest windows that could hold them, and adds more while any is overfull.
+    Differencing starts with the fewest windows that could hold the items. Whenever a window is
+    overfull, the count rises and the items are divided again, but for those whose windows came out
+    nearly full: dividing them too would spread the new room over all windows as padding.
     """
-    large = sum(2 * length > capacity for length in lengths)
-    windows = max(math.ceil(sum(lengths) / capacity), large)
+    closed, items, spare = [], list(range(len(lengths))), 0
     while True:
-        partition = differencing(lengths, windows)
-        excess = sum(max(load - capacity, 0) for load, _ in partition)
+        own = [lengths[item] for item in items]
+        fewest = max(math.ceil(sum(own) / capacity), sum(2 * length > capacity for length in own))
+        windows = [
+            (load, [items[index] for index in members])
+            for load, members in differencing(own, fewest + spare)
+        ]
+        excess = sum(max(load - capacity, 0) for load, _ in windows)
         if not excess:
-            return [members for _, members in partition]
-        windows += math.ceil(excess / capacity)
+            return closed + [members for _, members in windows]
+        if full := [members for load, members in windows if _NEARLY_FULL <= load / capacity <= 1]:
+            closed += full
+            items, spare = sorted(set(items).difference(*full)), 0
+        else:
+            spare += math.ceil(excess / capacity)
 
 
 def differencing(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
@@ -129,7 +141,7 @@ def _sequences(pieces: Iterable[_Piece], capacity: int, pool_windows: int) -> It
             continue
         pool.append(piece)
         pooled_tokens += piece.length
-        if pooled_tokens >= pool_windows * capacity:
+        if pooled_tokens >= pool_windows * capacity or len(pool) == _POOL_PIECES:
             yield from packed(pool)
             pool, pooled_tokens = [], 0
     yield from packed(pool)
