@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY, _INPUT_NOISE = 1500, 256, 0.01, 1e-3, 0.3
+_STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 128, 0.01
 _CALIBRATION_FOLDS = 3
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
@@ -59,7 +59,7 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _train(features: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network:
-    """Adam on noisy mini-batches, from a fixed seed."""
+    """Adam on mini-batches, from a fixed seed. The prior on the weights fades as rows grow many."""
     random, width = np.random.default_rng(0), features.shape[1]
     centre, scale = features.mean(axis=0), features.std(axis=0).clip(min=1e-3)
     inputs = (features - centre) / scale
@@ -72,9 +72,8 @@ def _train(features: np.ndarray, labels: np.ndarray, hidden_units: int) -> Netwo
     moments = [np.zeros((2, *layer.shape)) for layer in layers]
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(inputs), size=_BATCH_ROWS)
-        batch = inputs[rows] + random.uniform(-_INPUT_NOISE, _INPUT_NOISE, (_BATCH_ROWS, width))
         rate = _LEARNING_RATE * (1 - step / (_STEPS + 1))
-        gradients = _gradients(layers, batch, labels[rows])
+        gradients = _gradients(layers, inputs[rows], labels[rows], decay=0.5 / len(inputs))
         for layer, gradient, (mean, square) in zip(layers, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
@@ -88,15 +87,17 @@ def _forward(layers: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray,
     return hidden, hidden @ output_weights + output_bias
 
 
-def _gradients(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+def _gradients(
+    layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, decay: float
+) -> list[np.ndarray]:
     weights, _, output_weights, _ = layers
     hidden, logits = _forward(layers, inputs)
     errors = (_logistic(logits) - labels) / len(labels)
     hidden_errors = np.outer(errors, output_weights) * (hidden > 0)
     return [
-        inputs.T @ hidden_errors + _WEIGHT_DECAY * weights,
+        inputs.T @ hidden_errors + decay * weights,
         hidden_errors.sum(axis=0),
-        hidden.T @ errors + _WEIGHT_DECAY * output_weights,
+        hidden.T @ errors + decay * output_weights,
         errors.sum(keepdims=True),
     ]
 
