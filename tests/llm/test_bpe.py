@@ -17,7 +17,7 @@ from tests.llm import corpus
 
 TRICKY = [
     *["'", "s", "t", "re", "ve", "m", "ll", "d", "S", "l", "aaaa", "1", "23", "!", "...", "the"],
-    *[" ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "　", "\x00", "́"],
+    *[" ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "\x00", "\u0301"],
     *["é", "İ", "ΟΔΟΣ", "ß", "½", "٣", "日本", "\U0001f600", "<|endoftext|>", "<|startoftext|>", "<|"],
 ]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25).map("".join)

@@ -19,7 +19,7 @@ PATTERNS = {
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
-KEY = "q8ZrT2vLx0WbN7kYd4HsPj9uEc3MgA6f"
+KEY = "".join(random.Random(0).choices("".join(ENCODINGS["base62"]), k=32))
 STRUCTURED = [
     "AbstractSingletonProxyFactoryBean",
     "abcdefghijklmnopqrstuvwxyz0123456789",
@@ -27,6 +27,8 @@ STRUCTURED = [
     "usr/lib/python3/site/packages/numpy",
     "the-quick-brown-fox-jumps-over-v2",
     "ZQWKRTPLMNBXVCHG3847562910384756",
+    # Typed by hand to look random, and so it changes case too regularly.
+    "q8ZrT2vLx0WbN7kYd4HsPj9uEc3MgA6f",
 ]
 
 
@@ -96,7 +98,7 @@ def test_each_class_of_lengths_gets_its_own_benjamini_hochberg_cutoff(spark):
 def test_redaction_masks_overlapping_spans_once_and_keeps_the_rest(spark):
     changed = {
         f'\U0001f600 token = "{"3fa9" * 8}.v2" é': '\U0001f600 token = "[SECRET]" é',
-        f"{KEY}﻿ and AKIA{'X7' * 8}": "[SECRET]﻿ and [SECRET]",
+        f"{KEY}\ufeff and AKIA{'X7' * 8}": "[SECRET]\ufeff and [SECRET]",
         "é secret: hunter22\n" * 5000: "é secret: [SECRET]\n" * 5000,
     }
     rows = [*enumerate(changed), *corpus.ODD_ROWS]
