@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 128, 0.01
+_STEPS, _BATCH_ROWS, _LEARNING_RATE = 2000, 128, 0.06
 _CALIBRATION_FOLDS = 3
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
