@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets are represented by one. The others meet in the buckets of their
 signatures' bands. Each member of a bucket is first compared with one pivot, which joins a large group
-of near copies in linear time. Wherever a bucket then still holds several groups, the members outside
-its largest one are compared with all members, so no candidate is left out.
+of near copies in linear time. Wherever a bucket then still holds several groups, members with too
+many shingles of their own are ruled out. Of the others, those outside the largest group are compared
+with all, so no candidate is left out.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifeledger.llm.arrays import binary_array, list_array, mix, sums
-from lifeledger.llm.set_links import confirmed_links
+from lifeledger.llm.set_links import confirmed_links, linkable_documents
 from lifeledger.llm.superminhash import band_keys, shingle_sets, signatures
 from lifeledger.llm.texts import Texts, batched_column
 from lifeledger.operators.components import connected_components
@@ -58,14 +59,15 @@ def near_duplicate_groups(
     members = _bucket_members(originals, block_shingles)
 
     wanted = members.select("doc_id").distinct()
-    confirm = partial(
-        confirmed_links,
-        texts=materialize(texts.join(wanted, "doc_id", "left_semi").distinct(), "candidates"),
-        shingle_words=shingle_words,
-        threshold=Fraction(threshold).limit_denominator(10**6),
-    )
+    candidates = materialize(texts.join(wanted, "doc_id", "left_semi").distinct(), "candidates")
+    rule = {"shingle_words": shingle_words, "threshold": Fraction(threshold).limit_denominator()}
+    confirm = partial(confirmed_links, texts=candidates, **rule)
     pivot_groups = materialize(_components(confirm(_pivot_seats(members))), "pivot-groups")
-    other_links = confirm(_remaining_seats(members, pivot_groups, block_shingles))
+
+    open_members = materialize(_open_members(members, pivot_groups), "open-members")
+    open_texts = candidates.join(open_members.select("doc_id", "node").distinct(), "doc_id")
+    hopeful = open_members.join(linkable_documents(open_texts, **rule), "doc_id", "left_semi")
+    other_links = confirm(_remaining_seats(materialize(hopeful, "hopeful"), block_shingles))
     groups = _components(copy_links, pivot_groups, other_links)
 
     component = F.coalesce("component", "doc_id")
@@ -151,13 +153,12 @@ def _pivot_seats(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_seats(members: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket which neither holds its pivot nor is in one group.
+def _remaining_seats(open_members: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles that cover every pair of different groups under a lead.
 
     Under each lead, blocks of outsiders are numbered first and meet all blocks. The blocks of the
     leading group itself follow, and meet only those of the outsiders.
     """
-    open_members = materialize(_open_members(members, groups), "open-members")
     outside = F.col("node") != F.col("lead")
     sizes = open_members.groupBy("lead").agg(
         F.ceil(F.sum(F.when(outside, F.col("weight"))) / block_shingles).alias("outer"),
@@ -166,7 +167,8 @@ def _remaining_seats(members: DataFrame, groups: DataFrame, block_shingles: int)
     outer, inner = F.col("outer"), F.col("inner")
     own = F.when(outside, _block(outer)).otherwise(outer + _block(inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    sized = look_up(open_members, materialize(sizes, "blocks"), "lead", "inner")
+    blocks = materialize(sizes.fillna(0).where(outer > 0), "blocks")
+    sized = look_up(open_members, blocks, "lead", "inner")
     return sized.select("*", own.alias("own"), F.explode(partners).alias("partner")).select(
         F.xxhash64("lead", F.least("own", "partner"), F.greatest("own", "partner")).alias("tile"),
         "doc_id",

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lifeledger.llm.arrays import changes, find, owners, runs, slices_by_weight
+from lifeledger.llm.arrays import changes, find, owners, runs, slices_by_weight, sums
+from lifeledger.llm.shards import Shards, Tally
 from lifeledger.llm.superminhash import Sets, shingle_sets
 from lifeledger.llm.texts import BATCH_BYTES, Texts
 from lifeledger.operators.components import union_find
@@ -36,6 +37,34 @@ def confirmed_links(
     return tiles.mapInArrow(confirm, "one long, other long")
 
 
+def linkable_documents(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """The `doc_id` of each of `texts` that could reach `threshold` with one of another `node`.
+
+    That takes at least this share of its shingles to occur under other nodes at all. The test is
+    exact and linear, and spares comparing the many documents that merely share a passage.
+    """
+
+    def shingles_of(shard: pa.Table) -> Sets:
+        return shingle_sets(Texts.from_arrow(shard["text"]), shingle_words)
+
+    def holders(shard: pa.Table) -> Tally:
+        """A shingle learns its smallest node, and its complement that of the largest."""
+        sets = shingles_of(shard)
+        node = np.repeat(pc.struct_field(shard["others"], "node").to_numpy(), sets.sizes)
+        keys, labels = (np.concatenate([values, ~values]) for values in (sets.elements, node))
+        return Tally(keys, np.ones(len(keys), np.int64), labels)
+
+    def linkable(shard: pa.Table, sent: pa.Table) -> pa.Table:
+        sets, common = shingles_of(shard), Tally.from_blocks(sent)
+        lowest, highest = common.look_up(sets.elements), common.look_up(~sets.elements)
+        shared = sums((lowest.counts > 0) & (lowest.labels != ~highest.labels), sets.offsets)
+        enough = shared * threshold.denominator >= sets.sizes * threshold.numerator
+        return shard.select(["doc_id"]).filter(enough)
+
+    shards = Shards(texts, BATCH_BYTES)
+    return shards.apply(linkable, "doc_id long", shards.tally(holders, 2))
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by tile into small tables which split no tile."""
     held = []

@@ -95,14 +95,29 @@ def test_groups_equal_brute_force_around_the_threshold_and_on_odd_rows(spark):
     assert corpus.counted(groups, *COLUMNS) == brute_force(rows, 3, Fraction(85, 100))
 
 
-def test_a_dominant_group_is_confirmed_in_small_tiles(spark, monkeypatch):
-    tile_sizes, confirm = [], near_dedup.confirmed_links
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The number of documents in each tile that a test has confirmed."""
+    sizes, confirm = [], near_dedup.confirmed_links
 
     def watched(seats, **options):
-        tile_sizes.extend(row["count"] for row in seats.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in seats.groupBy("tile").count().collect())
         return confirm(seats, **options)
 
     monkeypatch.setattr(near_dedup, "confirmed_links", watched)
+    return sizes
+
+
+def test_documents_that_merely_share_a_passage_meet_only_their_pivots(spark, tile_sizes):
+    chance = random.Random(3)
+    passage = corpus.prose(chance, 100)
+    rows = [(doc_id, f"{passage} {corpus.prose(chance, 30)}") for doc_id in range(1500)]
+    groups = near_duplicate_groups(corpus.documents(spark, rows), block_shingles=5000)
+    assert corpus.counted(groups, "kept") == {(True,): 1500}
+    assert sum(tile_sizes) < 12 * len(rows)
+
+
+def test_a_dominant_group_is_confirmed_in_small_tiles(spark, tile_sizes):
     chance = random.Random(2)
     base = corpus.prose(chance, 200)
     rows = [(doc_id, corpus.edited(chance, base, doc_id % 2)) for doc_id in range(3000)]
