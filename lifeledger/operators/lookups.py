@@ -43,8 +43,10 @@ def look_up(
         return rows.join(table, keys, how)
 
     salts = F.when(fingerprint(*keys).isin(hot), spread).otherwise(1)
-    # Unlike a random number, its partition sends a row the same way when a task is run again.
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    # Unlike a random number, this sends a row the same way when a task is run again. The content
+    # spreads the rows of one partition, and the partition spreads copies of one row.
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("salt", F.when(salts > 1, F.pmod(lot, salts).cast("int")).otherwise(0))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
