@@ -4,13 +4,17 @@ import logging
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 from statistics import mean, median
+from string import ascii_uppercase
 
 from lifeledger.models.imputation import impute_ages, impute_sexes
-from lifeledger.models.linkage import ANCHORS, RELAXATIONS, link_records
+from lifeledger.models.linkage import link_records
+from lifeledger.models.linkage_candidates import ANCHORS, FIELDS
 from lifeledger.operators.records import parse_records
 from lifeledger.sources.tables import Register
 from tests.comparison import run_sql
+from tests.hot_keys import largest_join_keys
 from tests.samples import death, frame, line_of, line_rows, rows_of
 
 HELD_OUT = "coalesce(day(date_deces) % 5 = 0, false)"
@@ -81,11 +85,63 @@ def test_sexes_of_odd_names(spark):
     assert [row.predicted_sexe for row in rows if row.role == "test"] == [2] * 5
 
 
-def test_every_candidate_shares_an_anchor():
-    for fields in RELAXATIONS:
+def linked(spark, sent: list[tuple], stored: list[tuple]) -> list:
+    lines = frame(spark, "death_lines", line_rows({"deces-2020.txt": list(map(line_of, sent))}))
+    return sorted(link_records(parse_records(lines), frame(spark, "deaths", stored)).collect())
+
+
+def test_any_four_agreeing_fields_make_a_candidate():
+    for fields in combinations(FIELDS, 4):
         assert any(set(anchor) <= set(fields) for anchor in ANCHORS)
 
 
+def test_linkage_sees_through_typos_and_blanks(spark):
+    draw = random.Random(9)
+    names = ["".join(draw.choices(ascii_uppercase, k=7)) for _ in range(400)]
+
+    def stranger() -> dict:
+        return {
+            "name": f"{draw.choice(names)}*{draw.choice(names[:50])}/",
+            "born": date(1920, 1, 1) + timedelta(draw.randrange(15_000)),
+            "died": date(2010, 1, 1) + timedelta(draw.randrange(700)),
+            "place": draw.choice(["75001", f"01{draw.randrange(60):03}"]),
+            "number": str(draw.randrange(1, 100)),
+            "birthplace": f"02{draw.randrange(60):03}",
+        }
+
+    def mistyped(name: str, *places: int) -> str:
+        return "".join("Ø" if at in places else letter for at, letter in enumerate(name))
+
+    def damaged(person: dict) -> dict:
+        blanks = {"born": None, "birthplace": "", "number": "0", "place": ""}
+        flaws = draw.sample([*blanks, 2, 11], draw.randint(0, 3))
+        return person | {"name": mistyped(person["name"], *flaws)} | {
+            field: blanks[field] for field in flaws if field in blanks
+        }
+
+    people = [stranger() for _ in range(3000)]
+    people[0] |= {"name": "UNIQUE*NAME/", "born": None, "birthplace": "", "number": "0"}
+    both_names = people[1] | {"name": mistyped(people[1]["name"], 2, 11), "number": ""}
+    sent = [people[0], both_names, *map(damaged, people[2:300]), *(stranger() for _ in range(2000))]
+    stored = [death(**person) for person in people]
+    rows = linked(spark, [death(**person) for person in sent], stored)
+
+    assert rows[0].match_probability > 0.9 and rows[1].match_probability > 0.9
+    claimed = [row for row in rows if row.match_probability > 0.5]
+    right = [r for r in claimed if r.line_id <= 300 and r.stored_record == stored[r.line_id - 1]]
+    assert len(right) >= 0.99 * len(claimed) and len(right) >= 0.99 * 300
+    assert any(0 < row.match_probability < 0.5 for row in rows[300:])
+
+
+def test_no_join_of_the_linkage_gets_a_hot_key_whole(spark, monkeypatch):
+    strangers = [death(f"S{n}*G{n}/", date(1930, 1, 1) + timedelta(n)) for n in range(100)]
+    sent = [death(number=str(n)) for n in range(1, 4001)]
+    with largest_join_keys(spark, monkeypatch) as sizes:
+        rows = linked(spark, sent, [death(), *strangers])
+    assert all(row.match_probability > 0.9 and row.stored_record == death() for row in rows)
+    assert max(sizes) < len(sent) / 2
+
+
 def test_linkage_finds_restated_records_and_only_those(spark):
     draw = random.Random(8)
 
