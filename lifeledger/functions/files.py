@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 RECORD_SUFFIX = ".txt"
 YEARLY_FILE = r"^deces-([0-9]{4})\.txt\z"
+_PERIOD = r"deces-([0-9]{4})(?:-t([1-4])|-m(0[1-9]|1[0-2]))?\."
 
 
 def is_record_file() -> Column:
@@ -15,3 +16,11 @@ def is_record_file() -> Column:
 def file_year() -> Column:
     """The year of a yearly file such as `deces-2019.txt`; null for any other `file_name`."""
     return F.regexp_extract("file_name", YEARLY_FILE, 1).try_cast("int")
+
+
+def period_end() -> Column:
+    """The day after the year, quarter or month that `file_name` states; null if it states none."""
+    name = F.lower("file_name")
+    year, quarter, month = (F.regexp_extract(name, _PERIOD, n).try_cast("int") for n in (1, 2, 3))
+    months = F.coalesce(3 * quarter, month, F.lit(12))
+    return F.add_months(F.make_date(year, F.lit(1), F.lit(1)), months)

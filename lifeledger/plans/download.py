@@ -1,55 +1,108 @@
 """Bringing the download folder up to date with the saved catalogue, and archiving its lines."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifeledger import schemas
+from lifeledger.concurrency import side_by_side
+from lifeledger.functions.files import period_end
 from lifeledger.operators.catalog import read_listings, wanted_files
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import small_table, write_table
-from lifeledger.sources.web import WEB_SCHEMES, fetch_lines
-from lifeledger.workspace import materialize
+from lifeledger.sources.text_folder import Receipt
+from lifeledger.sources.web import DownloadError, WebClient
 
 log = logging.getLogger(__name__)
 
+TRANSFERS_AT_ONCE = 8
+# Each job reads the archive again, so files are taken from it a few at a time.
+TITLES_PER_JOB = 16
+
+
+def wanted_urls(pages: DataFrame, landed: DataFrame | None = None) -> dict[str, str | None]:
+    """The URL of each death file that the catalogue `pages` list and `landed` doesn't name."""
+    wanted = wanted_files(read_listings(pages))
+    if landed is not None:
+        wanted = wanted.join(landed, F.col("title") == F.col("file_name"), "anti")
+    return dict(wanted.collect())
+
 
 def sync_downloads(
     pages: DataFrame,
     folder: DownloadFolder,
-    archive: DataFrame | None = None,
+    source: DataFrame | WebClient | None = None,
     *,
     landed: DataFrame | None = None,
-    schemes: Collection[str] = WEB_SCHEMES,
 ) -> DataFrame:
-    """Fetch the death files that the catalogue `pages` list and the folder lacks.
+    """`fetch_files` for the death files that the catalogue `pages` list and `landed` doesn't name."""
+    return fetch_files(wanted_urls(pages, landed), folder, source)
+
+
+def fetch_files(
+    urls: Mapping[str, str | None],
+    folder: DownloadFolder,
+    source: DataFrame | WebClient | None = None,
+    published: Mapping[str, datetime] | None = None,
+) -> DataFrame:
+    """Fetch the titles that the folder lacks.
 
-    A file's content is its lines in `archive`, or without one, what its URL gives. Files named in
-    `landed` count as present too. Returns `title`, `url` and `line_count` of what was fetched, so a
-    second run returns nothing, and a run after a stop only the rest. Just the list of titles is
-    collected.
+    A file's content is what its URL gives, byte for byte, unless `source` is an archive of lines.
+    Each file lands as soon as it is whole, with a receipt that holds its publication time from the
+    archive or from `published`. One that fails leaves nothing and stops no other, so the next run,
+    as after a stop, fetches only what is still missing.
+
+    Returns each `title` with its `url`, receipt and `status`: `fetched`, `present`, or `failed` with
+    a `cause`. Only titles and receipts pass through the application.
     """
-    wanted = wanted_files(read_listings(pages))
-    if landed is not None:
-        wanted = wanted.join(landed, F.col("title") == F.col("file_name"), "anti")
-    listed = dict(wanted.collect())
-    urls = {title: listed[title] for title in folder.lacking(listed)}
-    if archive is None:
-        archive = materialize(fetch_lines(folder.spark, urls, schemes), "fetched-lines")
-    fetched = folder.add(archive, urls)
-    log.info("fetched %d files into %s", len(fetched), folder.path)
-    manifest = [(title, urls[title], line_count) for title, line_count in fetched.items()]
-    return small_table(folder.spark, manifest, schemas.FETCHED_FILES)
+    present, missing = folder.receipts(), folder.lacking(urls)
+
+    def from_archive(titles: list[str]) -> list[tuple]:
+        receipts = folder.add_published(source, titles)
+        return [(title, "fetched", *receipt, None) for title, receipt in receipts.items()]
+
+    def from_web(title: str) -> list[tuple]:
+        client, published_at = source or WebClient(), (published or {}).get(title)
+        try:
+            return [(title, "fetched", *client.fetch(folder, title, urls[title], published_at), None)]
+        except DownloadError as failure:
+            log.warning("cannot fetch %s: %s", title, failure)
+            return [(title, "failed", *Receipt(), str(failure))]
+
+    if isinstance(source, DataFrame):
+        starts = range(0, len(missing), TITLES_PER_JOB)
+        jobs = [partial(from_archive, missing[at : at + TITLES_PER_JOB]) for at in starts]
+    else:
+        jobs = [partial(from_web, title) for title in missing]
+    folder.create()
+    outcomes = [(title, "present", *present[title], None) for title in urls if title in present]
+    for rows in side_by_side(folder.spark, *jobs, at_once=TRANSFERS_AT_ONCE):
+        outcomes += rows
+    report = [(title, urls[title], *outcome) for title, *outcome in outcomes]
+    return small_table(folder.spark, report, schemas.DOWNLOADS)
+
+
+def require_all_files(report: DataFrame) -> None:
+    """Raise a DownloadError that names each failure in a report of `sync_downloads`."""
+    failed = report.where(F.col("status") == "failed").select("title", "cause").collect()
+    if failed:
+        raise DownloadError("; ".join(f"{title}: {cause}" for title, cause in failed))
 
 
 def archive_downloads(folder: DownloadFolder, lines_table: str, landed_table: str) -> DataFrame:
     """Replace the table of published lines by those of the folder's files, and return it.
 
-    `landed_table` lists the files. A file counts as published when it landed.
+    `landed_table` lists the files. A file was published when its receipt says, or else at the end of
+    the period in its name. Only a file with neither counts as published when it landed, so the order
+    in which a history happened to be downloaded doesn't decide which correction wins.
     """
-    landed = write_table(folder.files(), landed_table, replace=True)
-    published = landed.withColumnRenamed("landed_at", "published_at")
+    files = folder.files()
+    write_table(files, landed_table, schemas.LANDED_FILES, replace=True)
+    published_at = F.coalesce("published_at", period_end().cast("timestamp_ntz"), "landed_at")
+    published = files.select("file_name", published_at.alias("published_at"))
     lines = folder.read_numbered().join(published, "file_name")
     return write_table(lines, lines_table, schemas.DEATH_LINES, replace=True)

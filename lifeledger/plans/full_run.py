@@ -21,7 +21,8 @@ def run_all(
 
     Files come from the lines in `archive`, or without one, from the web. The job can be started
     again after a stop anywhere: only missing files are fetched, the band table is built only if it
-    is not whole, and everything else is replaced.
+    is not whole, and everything else is replaced. A file that cannot be fetched is reported in the
+    log and left for the next run.
     """
     spark = register.spark
     deaths, bands = f"{output}/deaths", f"{output}/population_bands"

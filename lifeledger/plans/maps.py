@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lifeledger.operators.maps import map_table
 from lifeledger.operators.pictures import draw_maps
+from lifeledger.sources.filesystem import Location
 from lifeledger.sources.tables import write_table
-from lifeledger.sources.text_folder import TextFolder
+from lifeledger.sources.text_folder import TextFolder, entry_name
 from lifeledger.workspace import materialize
 
 
@@ -35,8 +36,7 @@ class MapOutput:
         file_name = F.concat(F.concat_ws("-", F.lit(self.metric), "layer"), F.lit(".svg"))
         drawn = draw_maps(stored, self.metric, self.layer, self.title)
         pictures = materialize(drawn.select(file_name.alias("file_name"), "svg"), "pictures")
-        folder = TextFolder(stored.sparkSession, f"{self._path(output)}/_pictures")
-        folder.add(pictures.withColumns({"line_id": F.lit(1), "value": F.col("svg")}))
+        _write_pictures(pictures, f"{self._path(output)}/_pictures")
         return pictures
 
     def _path(self, output: str) -> str:
@@ -58,3 +58,14 @@ def publish_map(
         raise ValueError(f"a département has several rows of {metric}; name their layer")
     kind = MapOutput(metric, layer, f"{metric}, {layer} {{}}" if layer else metric)
     return kind.draw(kind.write(map_table(outlines, values, metric, layers), output), output)
+
+
+def _write_pictures(pictures: DataFrame, path: str) -> None:
+    """Store each `svg` as a plain file, which a browser can open. It is one row, so one part."""
+    spark = pictures.sparkSession
+    folder = Location(spark, path)
+    lines = pictures.withColumns({"line_id": F.lit(1), "value": F.col("svg")})
+    with folder.staging_folder() as staging:
+        for entry in map(entry_name, TextFolder(spark, staging.path).add(lines)):
+            (part,) = Location(spark, f"{staging.path}/{entry}").names()
+            folder.move_in(f"{staging.path}/{entry}/{part}", entry)

@@ -47,7 +47,8 @@ def download_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     register = Register(spark, data_dir)
     folder = DownloadFolder(spark, new_folder(spark, "downloads"))
-    return sync_downloads(register.pages, folder, register.lines, landed=register.landed)
+    report = sync_downloads(register.pages, folder, register.lines, landed=register.landed)
+    return report.where(F.col("status") == "fetched").select("title", "url", "line_count")
 
 
 def deaths_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ DEATHS_WITH_FILE = StructType([StructField("file_name", StringType()), *DEATHS.f
 
 LOADED_DEATHS = StructType([*DEATHS_WITH_FILE.fields, StructField("run_no", IntegerType())])
 
+MERGED_DEATHS = StructType([*DEATHS.fields, StructField("action", StringType())])
+
 DEATHS_BY_YEAR = StructType([*DEATHS.fields, StructField("annee_deces", IntegerType())])
 
 DEATH_LINES = _schema(
@@ -50,7 +52,18 @@ CATALOG_PAGES = _schema(
     body=StringType(),
 )
 
-FETCHED_FILES = _schema(title=StringType(), url=StringType(), line_count=LongType())
+_RECEIPT = {
+    "line_count": LongType(),
+    "size_bytes": LongType(),
+    "sha256": StringType(),
+    "published_at": TimestampNTZType(),
+}
+
+DOWNLOADS = _schema(
+    title=StringType(), url=StringType(), status=StringType(), **_RECEIPT, cause=StringType()
+)
+
+MANIFEST = _schema(file_name=StringType(), landed_at=TimestampNTZType(), **_RECEIPT)
 
 LEDGER = _schema(file_name=StringType(), run_no=IntegerType())
 
@@ -78,8 +91,9 @@ POPULATION_BANDS = _schema(
     population=IntegerType(),
 )
 
-DEPARTEMENT_OUTLINES = _schema(
-    code=StringType(),
-    nom=StringType(),
-    contour=ArrayType(_schema(lon=DoubleType(), lat=DoubleType())),
-)
+_CONTOUR = ArrayType(_schema(lon=DoubleType(), lat=DoubleType()))
+_RINGS = ArrayType(_schema(part_no=IntegerType(), ring_no=IntegerType(), contour=_CONTOUR))
+
+DEPARTEMENT_OUTLINES = _schema(code=StringType(), nom=StringType(), contour=_CONTOUR)
+
+OUTLINES_WITH_RINGS = StructType([*DEPARTEMENT_OUTLINES.fields, StructField("rings", _RINGS)])

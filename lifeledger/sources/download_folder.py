@@ -7,50 +7,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeledger import schemas
-from lifeledger.functions.files import RECORD_SUFFIX
+from lifeledger.functions.files import RECORD_SUFFIX, is_record_file, period_end
 from lifeledger.sources.filesystem import Location
 from lifeledger.sources.tables import small_table, stream_reader
-from lifeledger.sources.text_folder import TextFolder
+from lifeledger.sources.text_folder import CONTINUED, TextFolder
 
-# A name that begins with its dot has that dot encoded on disk.
-_RECORD_FILES = "{*.txt,%2Etxt}"
+# A name that begins with its dot has that dot encoded on disk, and a very long one ends further down.
+_RECORD_FILES = f"{{*.txt,%2Etxt,*{CONTINUED}}}"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class DownloadFolder(TextFolder):
-    """Readers see no difference between a file and one that is stored in parts."""
+    """Readers see no difference between a plain file and one that is stored in parts.
+
+    Files keep the bytes that were published. A line that isn't UTF-8 is read as Latin-1, so that its
+    accents survive and its fields keep their places.
+    """
 
     def files(self) -> DataFrame:
-        """The `file_name` of each file, and when it `landed_at`, in UTC."""
-        landed = [(name, self._location.modified(entry)) for name, entry in self._entries().items()]
-        return small_table(self.spark, landed, schemas.LANDED_FILES)
+        """The manifest: each `file_name`, when it `landed_at` in UTC, and its receipt."""
+        landed = [
+            (name, self._location.modified(entry), *self._receipt(entry))
+            for name, entry in self._entries().items()
+        ]
+        return small_table(self.spark, landed, schemas.MANIFEST)
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
         """`file_name` and `value` of each line of the `*.txt` files, or of those in `names`."""
-        lines = self._scan_records() if names is None else self._scan(names, "text")
-        return self._with_file_name(lines)
+        if names is None:
+            names = [name for name in self.names() if name.endswith(RECORD_SUFFIX)]
+        return self._lines(self._scan(names, "text"))
 
     def read_stream(self) -> DataFrame:
         """The lines of `read` as a stream that picks up each arriving file once."""
-        self._location.create_folder()
+        self.create()
         lines = stream_reader(self.spark).text(f"{_literal(self.path)}/{_RECORD_FILES}")
-        return self._with_file_name(lines)
+        return self._lines(lines).where(is_record_file())
 
     def read_numbered(self) -> DataFrame:
         """`line_id`, `file_name` and `value` of each line of all files, numbered in their order.
 
-        Lines are counted within the block that one task reads, on from where that block lies among
-        the bytes of all files. So the numbers have gaps, and no task has to count a whole file.
+        Files are in the order in which their periods end. Lines are counted within the block that
+        one task reads, on from where that block lies among the bytes of all files. So the numbers
+        have gaps, and no task has to count a whole file.
         """
         names, path = self.names(), F.col("_metadata.file_path").alias("path")
         # This window sees the listing, with one row per file. No content is read for it.
-        files_so_far = F.sum("length").over(Window.orderBy("path"))
+        files_so_far = F.sum("length").over(Window.orderBy(period_end(), "file_name", "path"))
         starts = (
-            self._scan(names, "binaryFile")
-            .select(path, "length")
+            self._with_file_name(self._scan(names, "binaryFile"), "length")
+            .select("*", path)
             .select("path", (files_so_far - F.col("length")).alias("file_start"))
         )
-        lines = self._with_file_name(self._scan(names, "text")).select(
+        lines = self._lines(self._scan(names, "text")).select(
             "*", path, "_metadata.file_block_start", F.monotonically_increasing_id().alias("order")
         )
         in_block = Window.partitionBy("path", "file_block_start").orderBy("order")
@@ -59,16 +68,6 @@ class DownloadFolder(TextFolder):
         numbered = lines.withColumn("line_no", F.row_number().over(in_block)).join(starts, "path")
         return numbered.select(line_id.alias("line_id"), "file_name", "value")
 
-    def _scan_records(self) -> DataFrame:
-        """The `*.txt` files: by one listing of the folder, unless that would enter a stray one."""
-        entries = self._entries()
-        records = {name for name in entries if name.endswith(RECORD_SUFFIX)}
-        others = (f"{self.path}/{entry}" for name, entry in entries.items() if name not in records)
-        if records and all(Location(self.spark, path).is_file() for path in others):
-            reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=_RECORD_FILES)
-            return reader.text(_literal(self.path))
-        return self._scan(records, "text")
-
     def _scan(self, names: Collection[str], file_format: str) -> DataFrame:
         if not self._location.exists():
             raise FileNotFoundError(f"no download folder at {self.path}")
@@ -76,14 +75,23 @@ class DownloadFolder(TextFolder):
         paths = [_literal(f"{self.path}/{entries[name]}") for name in names]
         return self.spark.read.load(paths, file_format, recursiveFileLookup=True)
 
-    def _with_file_name(self, lines: DataFrame) -> DataFrame:
-        """Name each line after the entry of this folder that it lies in, be it a file or parts."""
-        depth = self._location.qualified_path().count("/") + 2
-        entry = F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+    def _lines(self, scan: DataFrame) -> DataFrame:
+        latin = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+        text = F.coalesce(F.try_validate_utf8("value"), latin)
+        return self._with_file_name(scan, text.alias("value"))
+
+    def _with_file_name(self, scan: DataFrame, content: Column | str) -> DataFrame:
+        """Name each row after the entry of this folder that it lies in, be it a file or parts."""
+        depth = self._location.qualified_path().count("/") + 1
+        path, below = F.col("_metadata.file_path"), F.col("below")
+        start = F.length(F.substring_index(path, "/", depth)) + 2
         # The name is encoded twice: once on disk and once more in the URI.
-        encoded = F.col("entry")
-        name = F.when(encoded.contains("%"), _unquote(_unquote(encoded))).otherwise(encoded)
-        return lines.withColumn("entry", entry).select(name.alias("file_name"), "value")
+        whole = F.replace(_unquote(below), F.lit(f"{CONTINUED}/"))
+        name = F.when(below.contains("%"), _unquote(F.substring_index(whole, "/", 1))).otherwise(
+            F.substring_index(below, "/", 1)
+        )
+        located = scan.withColumn("below", F.substr(path, start))
+        return located.select(name.alias("file_name"), content)
 
 
 def _literal(path: str) -> str:

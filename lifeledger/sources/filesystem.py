@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -71,11 +71,21 @@ class Location:
     def create_empty_file(self, name: str) -> None:
         self._fs.createNewFile(self._child(name))
 
+    def write_note(self, name: str, text: str) -> None:
+        """Store a few lines about other files, such as their checksum, as a new file."""
+        with closing(self._fs.create(self._child(name), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_note(self, name: str) -> str:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_in(self, source: str, name: str) -> None:
         """Rename `source` to `name` in this folder, never over an existing entry."""
         target = self._child(name)
         if self._fs.exists(target):
             raise FileExistsError(f"{self.path}/{name}")
+        self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._new_path(source), target):
             raise OSError(f"cannot move {source} to {self.path}/{name}")
 

@@ -16,16 +16,25 @@ from lifeledger.sources.filesystem import Location
 ISO_DATE = "yyyy-MM-dd"
 
 # `is_stored` relies on the `_SUCCESS` file, which some clusters switch off.
-_MARK_COMMIT = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_COMMIT = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # What a table's folder holds: parts, partitions, and entries that Spark's readers skip.
 _TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-|\..*\.crc$")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Scan a Parquet table; without `schema`, the stored one applies."""
+def read_table(
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None
+) -> DataFrame:
+    """Scan a Parquet table, or some of its folders; without `schema`, the stored one applies."""
     reader = spark.read.option("datetimeRebaseMode", "CORRECTED")
-    return (reader if schema is None else reader.schema(schema)).parquet(path)
+    return (reader if schema is None else reader.schema(schema)).load(path, "parquet")
+
+
+def read_outlines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a table of outlines, with their `rings` if it has them."""
+    has_rings = "rings" in read_table(spark, path).columns
+    schema = schemas.OUTLINES_WITH_RINGS if has_rings else schemas.DEPARTEMENT_OUTLINES
+    return read_table(spark, path, schema)
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
@@ -61,7 +70,7 @@ def table_writer(frame: DataFrame, path: str, *, replace: bool) -> DataFrameWrit
     if replace and not _is_replaceable(Location(frame.sparkSession, path)):
         raise FileExistsError(f"{path} holds something other than a table")
     mode = "overwrite" if replace else "errorifexists"
-    return frame.write.mode(mode).option(_MARK_COMMIT, "true")
+    return frame.write.mode(mode).option(MARK_COMMIT, "true")
 
 
 def json_path(table_path: str) -> str:
@@ -128,7 +137,7 @@ class Register:
 
     @property
     def outlines(self) -> DataFrame:
-        return self._read("departement_outlines", schemas.DEPARTEMENT_OUTLINES)
+        return read_outlines(self.spark, self.path("departement_outlines"))
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, self.path(table), schema)

@@ -1,37 +1,52 @@
 """A folder of named text files that tasks write.
 
-A file lies under its own name. One that is too long for a single task to write is a folder of that
-name, holding its parts in line order.
+Whatever its size, a file is stored as a folder under its name that holds its parts in order, so that
+many tasks can write it and one rename lands it. Plain files that others put here are read alike.
 """
 
+import json
 import re
-from collections.abc import Collection
-from hashlib import sha256
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import AbstractContextManager
+from datetime import datetime
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lifeledger.sources.filesystem import Location
-
-# About 50 MB of fixed-width records.
-LINES_PER_TASK = 250_000
+from lifeledger.sources.tables import MARK_COMMIT
 
 # Names may come from a remote catalogue. Whatever could leave the folder, hide a file from Spark or
 # be taken for a pattern is percent-encoded on disk.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[%/\\:*?\[\]{}\x00-\x1f]")
-# A name with more bytes than file systems take keeps only this many characters at either end.
-_LONGEST_NAME, _KEPT_AT_ENDS = 250, 20
+# A name with more bytes than file systems take goes on in a subfolder of an entry with this ending.
+CONTINUED = "%-"
+_LONGEST_ENTRY = 255
+_RECEIPT = "_receipt.json"
+
+
+class Receipt(NamedTuple):
+    """What was known of a file when it landed. It is stored within the file's folder."""
+
+    line_count: int | None = None
+    size_bytes: int | None = None
+    sha256: str | None = None
+    published_at: datetime | None = None
 
 
 class TextFolder:
     """Lists and adds the files of one folder. A file that is there is never changed."""
 
-    def __init__(self, spark: SparkSession, path: str, lines_per_task: int = LINES_PER_TASK):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._location = Location(spark, self.path)
-        self._lines_per_task = lines_per_task
+
+    def create(self) -> None:
+        """Create the folder, unless it is there."""
+        self._location.create_folder()
 
     def names(self) -> list[str]:
         """The names of the files present."""
@@ -39,70 +54,116 @@ class TextFolder:
 
     def lacking(self, names: Collection[str]) -> list[str]:
         """Those of `names` that have no file here, in order."""
-        present = self._entries()
-        return sorted({name for name in names if unquote(_entry_name(name)) not in present})
+        return sorted(set(names).difference(self._entries()))
 
-    def add(self, lines: DataFrame, names: Collection[str] | None = None) -> dict[str, int]:
-        """Write the missing files and return the number of lines of each.
+    def receipts(self) -> dict[str, Receipt]:
+        """The receipt of each file present; an empty one if it came without."""
+        return {name: self._receipt(entry) for name, entry in self._entries().items()}
+
+    def add(self, lines: DataFrame, names: Collection[str] | None = None) -> list[str]:
+        """Write the missing files in one job, and return their names.
 
         `lines` has `file_name`, `line_id` (the order within a file) and `value`. With `names`,
-        only those files are written, empty if they have no lines. Each file appears whole, by a
-        rename. Executors write all content; only one name and count per file is collected.
+        only those files are written, empty if they have no lines. Executors write all content.
         """
-        self._location.create_folder()
-        keyed = lines.withColumn("file_key", F.xxhash64("file_name"))
-        if names is not None:
-            keyed = keyed.where(F.col("file_name").isin(self.lacking(names)))
-        sizes = keyed.groupBy("file_name", "file_key").agg(F.count("*").alias("size"))
-        found = {file.file_name: file for file in sizes.collect()}
-        missing = self.lacking(found if names is None else names)
-
-        if files := [found[name] for name in missing if name in found]:
-            self._write(keyed, files)
-        for empty in set(missing).difference(found):
-            self._location.create_empty_file(_entry_name(empty))
-        return dict.fromkeys(missing, 0) | {file.file_name: file.size for file in files}
+        if names is None:
+            names = [row.file_name for row in lines.select("file_name").distinct().collect()]
+        missing = self.lacking(names)
+        with self.staging() as staging:
+            if missing:
+                _write_parts(_in_order(lines, missing), staging)
+            self._land_written(staging, dict.fromkeys(missing))
+        return missing
+
+    def add_published(self, lines: DataFrame, names: Collection[str]) -> dict[str, Receipt]:
+        """As `add`, for a few files whose lines have `published_at`. The write gives the receipts."""
+        missing, written = self.lacking(names), Observation()
+        if not missing:
+            return {}
+        figures = (
+            F.struct(
+                F.count_if(own).alias("line_count"),
+                F.zeroifnull(F.sum(F.when(own, F.octet_length("value") + 1))).alias("size_bytes"),
+                F.max(F.when(own, F.col("published_at"))).cast("string").alias("published_at"),
+            )
+            for own in (F.col("file_no") == number for number in range(len(missing)))
+        )
+        ordered = _in_order(lines, missing).observe(written, F.to_json(F.array(*figures)).alias("all"))
+        with self.staging() as staging:
+            _write_parts(ordered, staging)
+            # Spark skips a plan that turns out to have no rows, and its observation with it.
+            found = json.loads(written.get.get("all", "[]")) if staging.names() else []
+            receipts = dict.fromkeys(missing, Receipt(0, 0)) | dict(zip(missing, map(_parsed, found)))
+            self._land_written(staging, receipts)
+        return receipts
+
+    def staging(self) -> AbstractContextManager[Location]:
+        """A hidden subfolder in which to prepare files. It is removed after use."""
+        return self._location.staging_folder()
+
+    def land(self, parts: Location, name: str, receipt: Receipt | None = None) -> None:
+        """Make a staged folder of parts the file `name`, at once and together with its receipt."""
+        parts.create_folder()
+        if receipt:
+            parts.write_note(_RECEIPT, json.dumps(receipt._asdict(), default=str))
+        self._location.move_in(parts.path, entry_name(name))
 
     def take(self, source: "TextFolder", names: Collection[str]) -> None:
         """Move the named files here from another folder on the same file system."""
-        self._location.create_folder()
-        for entry in map(_entry_name, names):
+        self.create()
+        for entry in map(entry_name, names):
             self._location.move_in(f"{source.path}/{entry}", entry)
 
     def _entries(self) -> dict[str, str]:
-        """Each file's name on disk, without hidden entries such as unfinished writes."""
-        entries = self._location.names()
-        return {unquote(entry): entry for entry in entries if not entry.startswith((".", "_"))}
-
-    def _write(self, keyed: DataFrame, files: list[Row]) -> None:
-        lines = keyed.where(F.col("file_name").isin([file.file_name for file in files]))
-        long_files = {file.file_key for file in files if file.size > self._lines_per_task}
-        ordered = _in_order(lines.select("file_key", "line_id", "value"), long_files)
-        writer = ordered.write.partitionBy("file_key").option("maxRecordsPerFile", 0)
-
-        with self._location.staging_folder() as staging:
-            writer.mode("append").text(staging.path, compression="none")
-            for file in files:
-                source = f"{staging.path}/file_key={file.file_key}"
-                if file.file_key not in long_files:
-                    (only_part,) = Location(self.spark, source).names()
-                    source = f"{source}/{only_part}"
-                self._location.move_in(source, _entry_name(file.file_name))
-
-
-def _in_order(lines: DataFrame, long_files: set[int]) -> DataFrame:
-    """Each file's lines sorted in one task, and those of `long_files` in consecutive tasks."""
-    if long_files:
-        split_point = F.when(F.col("file_key").isin(long_files), F.col("line_id"))
-        spread = lines.repartitionByRange("file_key", split_point)
-    else:
-        spread = lines.repartition("file_key")
-    return spread.sortWithinPartitions("file_key", "line_id").drop("line_id")
-
-
-def _entry_name(name: str) -> str:
-    entry = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
-    if len(entry.encode()) <= _LONGEST_NAME:
-        return entry
-    digest = sha256(name.encode()).hexdigest()
-    return _entry_name(f"{name[:_KEPT_AT_ENDS]}-{digest}-{name[-_KEPT_AT_ENDS:]}")
+        """Each file's path within the folder, without hidden entries such as unfinished writes."""
+        return {unquote(entry.replace(f"{CONTINUED}/", "")): entry for entry in self._list("")}
+
+    def _list(self, prefix: str) -> Iterator[str]:
+        for entry in Location(self.spark, f"{self.path}/{prefix}").names():
+            if entry.endswith(CONTINUED):
+                yield from self._list(f"{prefix}{entry}/")
+            elif not entry.startswith((".", "_")):
+                yield prefix + entry
+
+    def _receipt(self, entry: str) -> Receipt:
+        parts = Location(self.spark, f"{self.path}/{entry}")
+        if parts.is_file() or not parts.holds(_RECEIPT):
+            return Receipt()
+        return _parsed(json.loads(parts.read_note(_RECEIPT)))
+
+    def _land_written(self, staging: Location, receipts: Mapping[str, Receipt | None]) -> None:
+        for number, (name, receipt) in enumerate(receipts.items()):
+            self.land(Location(self.spark, f"{staging.path}/file_no={number}"), name, receipt)
+
+
+def entry_name(name: str) -> str:
+    """The relative path under which a file of any name can be stored, and which gives it back."""
+
+    def encoded(text: str) -> str:
+        return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", text)
+
+    if len(encoded(name).encode()) <= _LONGEST_ENTRY:
+        return encoded(name)
+    # No character takes more than four bytes, be it encoded or not.
+    step = (_LONGEST_ENTRY - len(CONTINUED)) // 4
+    return f"{CONTINUED}/".join(encoded(name[at : at + step]) for at in range(0, len(name), step))
+
+
+def _in_order(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The lines of the named files, sorted across tasks, with their name's place as `file_no`."""
+    return (
+        lines.where(F.col("file_name").isin(names))
+        .withColumn("file_no", F.array_position(F.lit(names), F.col("file_name")) - 1)
+        .repartitionByRange("file_no", "line_id")
+        .sortWithinPartitions("file_no", "line_id")
+    )
+
+
+def _write_parts(ordered: DataFrame, staging: Location) -> None:
+    writer = ordered.select("file_no", "value").write.partitionBy("file_no").mode("append")
+    writer.options(maxRecordsPerFile=0, **{MARK_COMMIT: False}).text(staging.path, "none")
+
+
+def _parsed(fields: dict) -> Receipt:
+    published_at = fields.get("published_at")
+    return Receipt(**fields | {"published_at": published_at and datetime.fromisoformat(published_at)})

@@ -1,25 +1,42 @@
 """Fetching from the publisher: the pages of the catalogue and the files that they list."""
 
+import hashlib
 import json
-from collections.abc import Collection, Iterator, Mapping
+import math
+import re
+import uuid
+from collections.abc import Callable, Collection, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from email.message import Message
-from itertools import count, islice
+from http.client import HTTPException
+from itertools import count
 from typing import NamedTuple
-from urllib.error import URLError
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lifeledger import schemas
+from lifeledger.sources.filesystem import Location
 from lifeledger.sources.tables import small_table
+from lifeledger.sources.text_folder import Receipt, TextFolder
 
 WEB_SCHEMES = ("https", "http")
 TIMEOUT_SECONDS = 60
-BYTES_PER_TASK = 128 * 2**20
-LINES_PER_BATCH = 20_000
+CHUNK_BYTES = 2**20
+
+_TRANSFER_FAILURES = (OSError, HTTPException, ValueError)
+_OUTCOME = pa.schema(
+    {"line_count": pa.int64(), "size_bytes": pa.int64(), "sha256": pa.string(), "cause": pa.string()}
+)
+
+
+class DownloadError(OSError):
+    """A file could not be fetched whole."""
 
 
 class Portion(NamedTuple):
@@ -28,7 +45,6 @@ class Portion(NamedTuple):
     Without an `end`, it is the whole file.
     """
 
-    name: str
     url: str
     start: int = 0
     end: int | None = None
@@ -69,73 +85,121 @@ def read_documents(
     return spark.range(1, numPartitions=1).mapInArrow(fetch, "path string, content binary")
 
 
-def fetch_lines(
-    spark: SparkSession, urls: Mapping[str, str | None], schemes: Collection[str] = WEB_SCHEMES
-) -> DataFrame:
-    """`file_name`, `line_id` and `value` of each line of the files that `urls` names.
+@dataclass(frozen=True)
+class WebClient:
+    """Copies files from their addresses into a folder, byte for byte, in tasks.
 
-    Every portion is streamed by a task of its own, and a task that fails starts its portion again.
-    The addresses come from a remote catalogue, so only `schemes` are followed.
+    The addresses come from a remote catalogue, so only `schemes` are followed. `open_url` may be
+    replaced, say by one that signs in. Spark has no writer for raw bytes, so tasks write through
+    pyarrow, which reaches local and mounted folders, HDFS, S3, GCS and Azure.
     """
-    refused = [name for name, url in urls.items() if urlsplit(url or "").scheme not in schemes]
-    if refused:
-        raise ValueError(f"no {' or '.join(schemes)} address for {', '.join(sorted(refused))}")
-    portions = [portion for file in sorted(urls.items()) for portion in split_file(*file)]
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from _batches(portions[number])
 
-    tasks = spark.range(len(portions), numPartitions=max(len(portions), 1))
-    return tasks.mapInArrow(fetch, "file_name string, line_id long, value string")
-
-
-def split_file(name: str, url: str, bytes_per_task: int = BYTES_PER_TASK) -> list[Portion]:
-    """A long file in portions, if its server offers byte ranges and tells its editions apart."""
-    try:
-        with urlopen(Request(url, method="HEAD"), timeout=TIMEOUT_SECONDS) as answer:
-            headers = answer.headers
-    except URLError:
-        # Some servers refuse the question. If the file itself is gone, its download will say so.
-        return [Portion(name, url)]
-    size, edition = int(headers.get("Content-Length", 0)), _edition(headers)
-    if size <= bytes_per_task or headers.get("Accept-Ranges") != "bytes" or not edition:
-        return [Portion(name, url)]
-    starts = range(0, size, bytes_per_task)
-    return [Portion(name, url, start, start + bytes_per_task, edition) for start in starts]
-
-
-def download(portion: Portion) -> Iterator[tuple[int, str]]:
-    """Each line of a portion, after the offset at which it begins.
-
-    A byte that isn't UTF-8 becomes one replacement character, so later fields keep their places.
-    """
-    # The byte before the portion tells whether a line begins right at its start.
-    offset = max(portion.start - 1, 0)
-    headers = {"Range": f"bytes={offset}-"} if offset else {}
-    with urlopen(Request(portion.url, headers=headers), timeout=TIMEOUT_SECONDS) as answer:
-        if portion.edition and _edition(answer.headers) != portion.edition:
-            raise OSError(f"{portion.url} was published anew during its download")
-        if offset and not answer.headers.get("Content-Range", "").startswith(f"bytes {offset}-"):
-            raise OSError(f"{portion.url} was not served from byte {offset}")
-        for raw in answer:
-            if portion.end is not None and offset >= portion.end:
-                return
-            if offset >= portion.start:
-                line = raw.decode("utf-8" if offset else "utf-8-sig", errors="replace")
-                yield offset, line.removesuffix("\n").removesuffix("\r")
-            offset += len(raw)
-        if outstanding := getattr(answer, "length", 0):
-            raise OSError(f"{portion.url} ended {outstanding} bytes early")
-
-
-def _batches(portion: Portion) -> Iterator[pa.RecordBatch]:
-    lines = download(portion)
-    while chunk := list(islice(lines, LINES_PER_BATCH)):
-        offsets, values = zip(*chunk)
-        names = [portion.name] * len(chunk)
-        yield pa.record_batch({"file_name": names, "line_id": offsets, "value": values})
+    schemes: Collection[str] = WEB_SCHEMES
+    open_url: Callable = urlopen
+    bytes_per_task: int = 128 * 2**20
+
+    def fetch(
+        self, folder: TextFolder, name: str, url: str | None, published_at: datetime | None = None
+    ) -> Receipt:
+        """Land `url` as the file `name` with its receipt, or land nothing and raise DownloadError.
+
+        Each portion is copied by a task of its own. A checksum cannot be split, so one task then
+        streams the stored parts through it.
+        """
+        if (url or "").partition(":")[0].lower() not in self.schemes:
+            raise DownloadError(f"no {' or '.join(self.schemes)} address")
+        portions = self.split(url)
+        with folder.staging() as staging:
+            parts = Location(folder.spark, f"{staging.path}/parts")
+            parts.create_folder()
+            paths = [f"{parts.qualified_path()}/part-{n:05}.txt" for n in range(len(portions))]
+
+            def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    causes = [self._copy(portions[n], paths[n]) for n in batch["id"].to_pylist()]
+                    yield pa.record_batch({"cause": pa.array(causes, pa.string())})
+
+            def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                causes = {cause for batch in batches for cause in batch["cause"].to_pylist()}
+                failure = "; ".join(sorted(causes - {None}))
+                outcome = {"cause": failure} if failure else _measure(paths)
+                yield pa.RecordBatch.from_pylist([outcome], _OUTCOME)
+
+            tasks = folder.spark.range(len(portions), numPartitions=len(portions))
+            copied = tasks.mapInArrow(copy, "cause string").repartition(1)
+            ((*figures, cause),) = copied.mapInArrow(sum_up, from_arrow_schema(_OUTCOME)).collect()
+            if cause:
+                raise DownloadError(cause)
+            receipt = Receipt(*figures, published_at)
+            folder.land(parts, name, receipt)
+        return receipt
+
+    def split(self, url: str) -> list[Portion]:
+        """A long file in portions, if its server offers byte ranges and tells its editions apart."""
+        try:
+            with self.open_url(Request(url, method="HEAD"), timeout=TIMEOUT_SECONDS) as answer:
+                headers = answer.headers
+            size, edition = int(headers.get("Content-Length", 0)), _edition(headers)
+        except _TRANSFER_FAILURES:
+            # Some servers refuse the question. If the file itself is gone, its download will say so.
+            return [Portion(url)]
+        step = self.bytes_per_task
+        if size <= step or headers.get("Accept-Ranges") != "bytes" or not edition:
+            return [Portion(url)]
+        return [Portion(url, at, at + step, edition) for at in range(0, size, step)]
+
+    def download(self, portion: Portion) -> Iterator[bytes]:
+        """The bytes of a portion, in chunks. Raises OSError rather than give other or fewer."""
+        url, start, end, edition = portion
+        # The byte before the portion tells whether a line begins right at its start.
+        first, end = max(start - 1, 0), end or math.inf
+        headers = {"Range": f"bytes={first}-"} if first else {}
+        with self.open_url(Request(url, headers=headers), timeout=TIMEOUT_SECONDS) as answer:
+            if edition and _edition(answer.headers) != edition:
+                raise OSError(f"{url} was published anew during its download")
+            if first and not answer.headers.get("Content-Range", "").startswith(f"bytes {first}-"):
+                raise OSError(f"{url} was not served from byte {first}")
+            size = first + int(answer.headers.get("Content-Length", 0))
+            chunk = answer.readline() if start else b""
+            offset = first + len(chunk)
+            while offset < end or not chunk.endswith(b"\n"):
+                wanted = min(CHUNK_BYTES, end - offset)
+                chunk = answer.read(wanted) if wanted > 0 else answer.readline(CHUNK_BYTES)
+                if not chunk and offset < size:
+                    raise OSError(f"{url} ended {size - offset} bytes early")
+                if not chunk:
+                    return
+                offset += len(chunk)
+                yield chunk
+
+    def _copy(self, portion: Portion, uri: str) -> str | None:
+        """Store a portion, or give the cause of the failure. A second attempt does no harm."""
+        store, path = _in_store(uri)
+        attempt = f"{path.rpartition('/')[0]}/.attempt-{uuid.uuid4().hex}"
+        try:
+            with store.open_output_stream(attempt, compression=None) as output:
+                for chunk in self.download(portion):
+                    output.write(chunk)
+        except _TRANSFER_FAILURES as failure:
+            return f"{type(failure).__name__}: {failure}"
+        store.move(attempt, path)
+        return None
+
+
+def _measure(uris: Iterable[str]) -> dict:
+    """The lines, bytes and checksum of stored parts taken together."""
+    digest, lines, size, ending = hashlib.sha256(), 0, 0, b"\n"
+    for store, path in map(_in_store, uris):
+        with store.open_input_stream(path, compression=None) as part:
+            while chunk := part.read(CHUNK_BYTES):
+                digest.update(chunk)
+                lines, size, ending = lines + chunk.count(b"\n"), size + len(chunk), chunk[-1:]
+    return {"line_count": lines + (ending != b"\n"), "size_bytes": size, "sha256": digest.hexdigest()}
+
+
+def _in_store(uri: str) -> tuple[FileSystem, str]:
+    """pyarrow's file system and path for a path as Hadoop spells it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
 
 def _edition(headers: Message) -> str | None:

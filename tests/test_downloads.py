@@ -1,20 +1,36 @@
 """The catalogue, the download folder and the download job. All addresses are made up."""
 
+import hashlib
 import logging
 import os
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PythonException
 
 from lifeledger import schemas
 from lifeledger.operators.catalog import read_listings
-from lifeledger.plans.download import archive_downloads, sync_downloads
+from lifeledger.plans import download
+from lifeledger.plans.download import archive_downloads, require_all_files, sync_downloads
+from lifeledger.plans.maintenance import upsert_deaths
+from lifeledger.queries import acquisition, streams
 from lifeledger.sources import web
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import names_in, read_table
+from lifeledger.sources.versions import YearlyVersions
 from tests.awkward import BROKEN_BODIES, FILES
-from tests.samples import NOON, file_stamps, frame, line, line_rows, page_body, rows_of, settings
+from tests.samples import (
+    NOON,
+    file_stamps,
+    frame,
+    line,
+    line_rows,
+    page_body,
+    rows_of,
+    settings,
+    write_register,
+)
+
+LOCAL = web.WebClient(schemes=["file"])
 
 
 def pages_of(spark, *bodies):
@@ -25,6 +41,17 @@ def archive_of(spark, files: dict[str, list[str]]):
     return frame(spark, "death_lines", line_rows(files)[::-1])
 
 
+def listing(spark, sources: dict):
+    """A catalogue that gives each title the address of a local file, or none."""
+    urls = {title: path and path.as_uri() for title, path in sources.items()}
+    listed = ({"title": title, "format": "txt", "url": url} for title, url in urls.items())
+    return pages_of(spark, page_body(*listed))
+
+
+def content_of(stored) -> bytes:
+    return b"".join(part.read_bytes() for part in sorted(stored.glob("part-*")))
+
+
 def test_unreadable_pages_are_reported_and_end_nothing(spark, caplog):
     bodies = [*BROKEN_BODIES, page_body("before"), page_body(), page_body("after")]
     with caplog.at_level(logging.WARNING, "lifeledger"):
@@ -40,12 +67,16 @@ def test_only_missing_files_are_fetched(spark, tmp_path):
     pages, folder = pages_of(spark, page_body(*titles)), DownloadFolder(spark, str(tmp_path))
 
     fetched = sync_downloads(pages, folder, archive)
-    assert rows_of(fetched, "title", "line_count") == [("deces-2019.txt", 4), ("deces-2020.txt", 0)]
-    assert (tmp_path / "deces-2019.txt").read_text() == "b\n\né\nb\n"
+    assert rows_of(fetched, "title", "status", "line_count", "size_bytes", "published_at") == [
+        ("deces-2018.txt", "present", None, None, None),
+        ("deces-2019.txt", "fetched", 4, 8, NOON),
+        ("deces-2020.txt", "fetched", 0, 0, None),
+    ]
+    assert content_of(tmp_path / "deces-2019.txt").decode() == "b\n\né\nb\n"
     assert stamps.items() <= file_stamps(tmp_path).items()
 
     stamps = file_stamps(tmp_path)
-    assert sync_downloads(pages, folder, archive).isEmpty()
+    assert rows_of(sync_downloads(pages, folder, archive), "status") == [("present",)] * 3
     assert file_stamps(tmp_path) == stamps
 
 
@@ -79,31 +110,55 @@ def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):
 
 
 def test_titles_too_long_for_a_file_name_are_still_fetched_once(spark, tmp_path):
-    titles = [f"deces-{'é' * 200}{year}{'é' * 200}.txt" for year in (2019, 2020)]
+    titles = [f"deces-{'é' * 200}{year}{'_.' * 200}.txt" for year in (2019, 2020)]
     archive = archive_of(spark, {titles[0]: ["a"], titles[1]: ["b"]})
     pages, folder = pages_of(spark, page_body(*titles)), DownloadFolder(spark, str(tmp_path))
     assert rows_of(sync_downloads(pages, folder, archive), "title") == [(t,) for t in titles]
-    assert rows_of(folder.read(), "value") == [("a",), ("b",)]
-    assert sync_downloads(pages, folder).isEmpty()
+    assert rows_of(folder.read()) == list(zip(titles, "ab"))
+    assert rows_of(sync_downloads(pages, folder), "status") == [("present",)] * 2
+
 
+@pytest.mark.parametrize("query", [streams.stream_deaths_ingest, acquisition.deaths_incremental_load])
+def test_names_of_any_length_come_back_whole(spark, tmp_path, query):
+    names = sorted(f"{'x' * length}.txt" for length in (248, 251, 252, 600))
+    files = {name: [line()] for name in [*names, f"{'x' * 600}.tmp"]}
+    data = write_register(tmp_path, death_lines=line_rows(files))
+    assert rows_of(query(spark, str(data)), "file_name") == [(name,) for name in names]
 
-def test_a_long_file_is_written_in_parts_that_keep_its_order(spark, tmp_path):
+
+def test_long_and_short_files_alike_are_parts_that_keep_their_order(spark, tmp_path):
     files = {"long.txt": [f"line {n}" for n in range(400)], "short.txt": ["z", "a"]}
-    folder = DownloadFolder(spark, str(tmp_path), lines_per_task=50)
+    folder = DownloadFolder(spark, str(tmp_path))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert folder.add(archive_of(spark, files)) == {"long.txt": 400, "short.txt": 2}
+        assert folder.add(archive_of(spark, files)) == list(files)
 
-    parts = sorted((tmp_path / "long.txt").glob("part-*"))
-    assert len(parts) > 1
-    assert "".join(part.read_text() for part in parts).splitlines() == files["long.txt"]
-    assert (tmp_path / "short.txt").read_text() == "z\na\n"
+    assert len(list((tmp_path / "long.txt").glob("part-*"))) > 1
+    assert {name: content_of(tmp_path / name).decode().splitlines() for name in files} == files
     sizes = folder.read().groupBy("file_name").count()
     assert rows_of(sizes) == [("long.txt", 400), ("short.txt", 2)]
 
 
-def test_from_a_published_catalogue_to_the_download_folder(spark, tmp_path):
-    content = tmp_path / "content"
-    content.write_bytes(f"{line()}\r\n".encode() + line("ZOÉ").encode("latin-1"))
+def test_a_stop_keeps_the_files_already_taken_from_the_archive(spark, tmp_path, monkeypatch):
+    titles, folder = ["deces-2019.txt", "deces-2020.txt"], DownloadFolder(spark, str(tmp_path))
+    pages, archive = pages_of(spark, page_body(*titles)), archive_of(spark, dict.fromkeys(titles, "a"))
+    write = folder.add_published
+
+    def stopping(lines, names):
+        if titles[1] in names:
+            raise OSError("application lost")
+        return write(lines, names)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(download, "TITLES_PER_JOB", 1)
+        patch.setattr(folder, "add_published", stopping)
+        sync_downloads(pages, folder, archive)
+    again = sync_downloads(pages, folder, archive)
+    assert rows_of(again, "title", "status") == list(zip(titles, ["present", "fetched"]))
+
+
+def test_from_a_published_catalogue_to_the_download_folder_byte_for_byte(spark, tmp_path):
+    content, published = tmp_path / "content", f"{line()}\r\n{line('ZOÉ')}".encode("latin-1")
+    content.write_bytes(published)
     listed = {"title": "deces-2020.txt", "format": "txt", "url": content.as_uri()}
     bodies = [page_body("notice.txt"), page_body(listed), page_body(), "junk"]
     for page, body in enumerate(bodies, start=1):
@@ -111,20 +166,45 @@ def test_from_a_published_catalogue_to_the_download_folder(spark, tmp_path):
 
     pages = web.crawl_catalog(spark, f"{tmp_path.as_uri()}/page-{{page}}.json")
     assert rows_of(pages, "page") == [(1,), (2,), (3,)]
+    folder = DownloadFolder(spark, str(tmp_path / "down loads%"))
+    with pytest.raises(web.DownloadError, match="deces-2020.txt: no https or http address"):
+        require_all_files(sync_downloads(pages, folder))
+    require_all_files(sync_downloads(pages, folder, LOCAL))
+    assert content_of(tmp_path / "down loads%" / "deces-2020.txt") == published
+    receipt = 2, len(published), hashlib.sha256(published).hexdigest()
+    assert rows_of(folder.files(), "line_count", "size_bytes", "sha256") == [receipt]
+    assert rows_of(folder.read(), "value") == [(line(),), (line("ZOÉ"),)]
+
+
+def test_dead_links_stop_no_other_file_and_only_they_are_fetched_again(spark, tmp_path):
+    sources = {f"deces-{year}.txt": tmp_path / str(year) for year in (2018, 2019)}
+    pages = listing(spark, sources | {"deces-2020.txt": None})
     folder = DownloadFolder(spark, str(tmp_path / "downloads"))
-    with pytest.raises(ValueError, match="no https or http address for deces-2020.txt"):
-        sync_downloads(pages, folder)
-    assert rows_of(sync_downloads(pages, folder, schemes=["file"]), "line_count") == [(2,)]
-    assert rows_of(folder.read(), "value") == [(line(),), (line("ZO�"),)]
-    assert sync_downloads(pages, folder).isEmpty()
+    sources["deces-2019.txt"].write_text("good\n")
+    first = rows_of(sync_downloads(pages, folder, LOCAL), "title", "status", "cause")
+    assert [status for _, status, _ in first] == ["failed", "fetched", "failed"]
+    assert "No such file" in first[0][2] and os.listdir(folder.path) == ["deces-2019.txt"]
 
+    stamps = file_stamps(tmp_path / "downloads")
+    sources["deces-2018.txt"].write_text("mended\n")
+    second = rows_of(sync_downloads(pages, folder, LOCAL), "title", "status")
+    assert [status for _, status in second] == ["fetched", "present", "failed"]
+    assert stamps.items() <= file_stamps(tmp_path / "downloads").items()
 
-def test_a_failed_fetch_leaves_no_file(spark, tmp_path):
-    listed = {"title": "deces-2020.txt", "format": "txt", "url": (tmp_path / "gone").as_uri()}
-    folder = DownloadFolder(spark, str(tmp_path))
-    with pytest.raises(PythonException, match="URLError"):
-        sync_downloads(pages_of(spark, page_body(listed)), folder, schemes=["file"])
-    assert folder.names() == []
+
+@pytest.mark.parametrize("from_archive", [False, True])
+def test_the_later_files_correction_wins_whichever_landed_last(spark, tmp_path, from_archive):
+    folder = DownloadFolder(spark, str(tmp_path / "downloads"))
+    for title, name in ("deces-2020.txt", "CORRECTED"), ("the-deces-2020-t1.txt", "MISTYPED"):
+        (tmp_path / name).write_text(line(name))
+        # In the archive both files have the same publication time.
+        source = archive_of(spark, {title: [line(name)]}) if from_archive else LOCAL
+        sync_downloads(listing(spark, {title: tmp_path / name}), folder, source)
+    lines = archive_downloads(folder, str(tmp_path / "lines"), str(tmp_path / "landed"))
+    target = YearlyVersions(spark, str(tmp_path / "deaths"))
+    target.write(frame(spark, "deaths", []))
+    merged = upsert_deaths(lines, target, str(tmp_path / "quarantine"))
+    assert lines.count() == 2 and rows_of(merged, "nom_prenom") == [("CORRECTED",)]
 
 
 def test_the_archive_numbers_lines_in_order_across_blocks(spark, tmp_path):

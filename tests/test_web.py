@@ -1,14 +1,14 @@
 """Downloads in portions. The server is a stand-in, and its address and content are made up."""
 
 import io
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.request import Request
 
 import pytest
 
 from lifeledger.sources import web
 
-FILE = "deces-2020.txt", "https://files.invalid/deces-2020.txt"
+URL = "https://files.invalid/deces-2020.txt"
 LINES = ["first", "", "", "Zoé 𠮷", "x" * 30, "a", "last"]
 
 
@@ -27,32 +27,34 @@ class Publisher:
         answer.headers = {**self.headers, "Content-Length": size - start}
         if wanted:
             answer.headers["Content-Range"] = f"bytes {start}-{size - 1}/{size}"
-        answer.length = self.bytes_lost
         return answer
 
 
 @pytest.fixture
-def publisher(monkeypatch) -> Publisher:
-    publisher = Publisher()
-    monkeypatch.setattr(web, "urlopen", publisher.answer)
-    return publisher
+def publisher() -> Publisher:
+    return Publisher()
 
 
-def downloaded(portions: list[web.Portion]) -> list[str]:
-    return [line for _, line in sorted(row for part in portions for row in web.download(part))]
+@pytest.fixture
+def client(publisher) -> web.WebClient:
+    return web.WebClient(open_url=publisher.answer, bytes_per_task=10)
+
+
+def downloaded(client: web.WebClient, portions: list[web.Portion]) -> list[bytes]:
+    return [b"".join(client.download(portion)) for portion in portions]
 
 
-def test_portions_of_any_size_give_every_line_once(publisher):
+def test_portions_of_any_size_give_every_byte_once_and_cut_no_line(publisher, client):
     for size in range(1, len(publisher.content)):
-        portions = web.split_file(*FILE, bytes_per_task=size)
-        assert len(portions) > 1 and downloaded(portions) == LINES
+        parts = downloaded(client, replace(client, bytes_per_task=size).split(URL))
+        lines = [line for part in parts for line in part.splitlines(keepends=True)]
+        assert len(parts) > 1 and lines == publisher.content.splitlines(keepends=True)
 
 
 @pytest.mark.parametrize("lacking", ["Accept-Ranges", "ETag"])
-def test_a_file_that_cannot_be_split_safely_comes_whole(publisher, lacking):
+def test_a_file_that_cannot_be_split_safely_comes_whole(publisher, client, lacking):
     del publisher.headers[lacking]
-    portions = web.split_file(*FILE, bytes_per_task=10)
-    assert len(portions) == 1 and downloaded(portions) == LINES
+    assert downloaded(client, client.split(URL)) == [publisher.content]
 
 
 @pytest.mark.parametrize(
@@ -63,17 +65,17 @@ def test_a_file_that_cannot_be_split_safely_comes_whole(publisher, lacking):
         ({"bytes_lost": 2}, "2 bytes early"),
     ],
 )
-def test_a_download_that_would_be_wrong_fails(publisher, mishap, message):
-    portions = web.split_file(*FILE, bytes_per_task=10)
+def test_a_download_that_would_be_wrong_fails(publisher, client, mishap, message):
+    portions = client.split(URL)
     vars(publisher).update(mishap)
     with pytest.raises(OSError, match=message):
-        downloaded(portions)
+        downloaded(client, portions)
 
 
-def test_an_answer_that_breaks_off_is_an_error(publisher):
+def test_an_answer_that_breaks_off_is_an_error(publisher, client):
     publisher.bytes_lost = 12
     with pytest.raises(OSError, match="12 bytes early"):
-        downloaded(web.split_file(*FILE))
+        downloaded(client, [web.Portion(URL)])
 
 
 def test_a_document_reads_the_same_by_address_as_by_path(spark, tmp_path):
