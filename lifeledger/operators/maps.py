@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifeledger.operators.mean_ages import each_threshold, mean_ages
@@ -35,10 +35,15 @@ def mean_age_map(outlines: DataFrame, totals: DataFrame, thresholds: Sequence[in
     return map_table(layered, mean_ages(totals, thresholds), "age_moyen_deces", ["threshold"])
 
 
+def all_rings(outlines: DataFrame) -> Column:
+    """The points of each ring of an outline. A table without `rings` has just the `contour`."""
+    return F.col("rings.contour") if "rings" in outlines.columns else F.array("contour")
+
+
 def neighbours(outlines: DataFrame) -> DataFrame:
     """Each outline's `code` and the array of `neighbours` with which it shares a point."""
     touching = (
-        outlines.select("code", F.inline("contour"))
+        outlines.select("code", F.inline(F.flatten(all_rings(outlines))))
         .groupBy("lon", "lat")
         .agg(F.collect_set("code").alias("codes"))
         .select(F.explode("codes").alias("code"), "codes")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lifeledger.operators.maps import map_table
+from lifeledger.operators.maps import all_rings, map_table
 
 # One hue from light to dark, and a neutral for départements without a value.
 SHADES = ("#86b6ef", "#5598e7", "#2a78d6", "#1c5cab", "#104281")
@@ -47,8 +47,8 @@ def draw_maps(table: DataFrame, metric: str, layer: str | None, title: str) -> D
 
 
 def _points(outlines: DataFrame) -> Column:
-    """A contour in pixels, with degrees of longitude narrowed as they are at the map's latitude."""
-    corners = outlines.select(F.inline("contour"))
+    """An SVG path of all rings, with degrees of longitude narrowed as at the map's latitude."""
+    corners = outlines.select(F.inline(F.flatten(all_rings(outlines))))
     bounds = corners.agg(F.min("lon"), F.max("lon"), F.min("lat"), F.max("lat")).first()
     west, east, south, north = (bound or 0.0 for bound in bounds)
     narrowing = math.cos(math.radians((south + north) / 2))
@@ -58,7 +58,10 @@ def _points(outlines: DataFrame) -> Column:
         x = MARGIN + (point["lon"] - west) * narrowing * scale
         return F.format_string("%.1f,%.1f", x, HEADING + (north - point["lat"]) * scale)
 
-    return F.array_join(F.transform("contour", pixel), " ")
+    def closed(ring: Column) -> Column:
+        return F.format_string("M%sZ", F.array_join(F.transform(ring, pixel), " "))
+
+    return F.array_join(F.transform(all_rings(outlines), closed), " ")
 
 
 def _polygon(value: Column, limits: Sequence[float]) -> Column:
@@ -66,7 +69,7 @@ def _polygon(value: Column, limits: Sequence[float]) -> Column:
     stated = F.when(value.isNull(), "no value").otherwise(F.format_string("%.4g", value))
     label = F.concat(F.col("code"), F.lit(" "), F.col("nom"), F.lit(": "), stated)
     return F.format_string(
-        f'<polygon points="%s" fill="%s" stroke="{SURFACE}"><title>%s</title></polygon>',
+        f'<path d="%s" fill="%s" fill-rule="evenodd" stroke="{SURFACE}"><title>%s</title></path>',
         "points",
         F.when(value.isNull(), NO_VALUE).otherwise(shade),
         _escape(label),

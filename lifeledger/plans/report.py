@@ -24,7 +24,7 @@ from lifeledger.operators.mean_ages import (
     total_ages,
 )
 from lifeledger.plans.maps import LIFE_EXPECTANCY_MAP, MEAN_AGE_MAP, MapOutput
-from lifeledger.sources.tables import read_table, write_table
+from lifeledger.sources.tables import read_outlines, read_table, write_table
 from lifeledger.workspace import materialize
 
 REPORT_COLUMNS = {
@@ -72,7 +72,7 @@ def write_report(
     """
     summary = _summarize(read_table(spark, deaths_table, schemas.DEATHS))
     bands = read_table(spark, bands_table, schemas.POPULATION_BANDS)
-    outlines = read_table(spark, outlines_table, schemas.DEPARTEMENT_OUTLINES)
+    outlines = read_outlines(spark, outlines_table)
 
     def map_section(name: str, kind: MapOutput, table: DataFrame) -> DataFrame:
         stored = kind.write(table, output)

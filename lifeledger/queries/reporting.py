@@ -82,7 +82,7 @@ def map_life_expectancy(spark: SparkSession, data_dir: str, year: int | None = N
     table also holds the contours.
     """
     table = _life_expectancy_map(Register(spark, data_dir), year)
-    return LIFE_EXPECTANCY_MAP.write(table, new_folder(spark, "maps")).drop("contour")
+    return LIFE_EXPECTANCY_MAP.write(table, new_folder(spark, "maps")).drop("contour", "rings")
 
 
 def map_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def map_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
     Every outline is there once per threshold, with a null where it has too few records.
     """
     table = _mean_age_map(Register(spark, data_dir))
-    return MEAN_AGE_MAP.write(table, new_folder(spark, "maps")).drop("contour")
+    return MEAN_AGE_MAP.write(table, new_folder(spark, "maps")).drop("contour", "rings")
 
 
 def map_pictures(spark: SparkSession, data_dir: str) -> DataFrame:

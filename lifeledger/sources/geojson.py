@@ -1,4 +1,4 @@
-"""Reading the map's shapes from GeoJSON into `departement_outlines`."""
+"""Reading the map's shapes from GeoJSON, with every island, exclave and hole."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ _COLLECTION = """features array<struct<
 _POLYGON = "array<array<array<double>>>"
 
 
-def read_outlines(spark: SparkSession, source: str) -> DataFrame:
-    """One outline per feature with the properties `code` and `nom`, from a web address or file.
+def read_features(spark: SparkSession, source: str) -> DataFrame:
+    """One row per feature of a web address or file: `code`, `nom`, `contour`, `rings` and `reason`.
 
-    An outline is a single ring. Of a département in several parts, it is the most detailed part.
+    `rings` holds all of a shape in file order: `part_no` from 1, and within a part `ring_no` 0 for the
+    outer ring and then its holes. `contour` repeats the most detailed outer ring. A feature that is
+    of no use has the `reason` `no_geometry`, `not_polygon`, `bad_coordinates` or `no_code`.
     """
     text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
     collection = F.from_json(text, _COLLECTION, {"mode": "FAILFAST"})
@@ -23,11 +25,32 @@ def read_outlines(spark: SparkSession, source: str) -> DataFrame:
     polygons = F.when(kind == "Polygon", F.array(F.from_json(coordinates, _POLYGON))).when(
         kind == "MultiPolygon", F.from_json(coordinates, f"array<{_POLYGON}>")
     )
-    ring = F.array_max(F.transform(polygons, _outer_ring))["points"]
-    contour = F.transform(ring, lambda xy: F.struct(xy[0].alias("lon"), xy[1].alias("lat")))
     features = read_documents(spark, source).select(F.inline(collection["features"]))
-    return features.select("properties.*", contour.alias("contour")).dropna()
+    shaped = features.withColumn("rings", F.flatten(F.transform(polygons, _rings)))
+
+    outer = F.filter("rings", lambda ring: ring["ring_no"] == 0)["contour"]
+    by_size = F.transform(outer, lambda points: F.struct(F.array_size(points), points.alias("points")))
+    points = F.flatten(F.col("rings.contour"))
+    whole = F.forall(points, lambda point: (point["lon"] + point["lat"]).isNotNull())
+    reason = (
+        F.when(F.col("geometry").isNull(), "no_geometry")
+        .when(~kind.isin("Polygon", "MultiPolygon").eqNullSafe(True), "not_polygon")
+        .when(~(whole & (F.array_size(points) > 0)).eqNullSafe(True), "bad_coordinates")
+        .when(F.col("properties.code").isNull(), "no_code")
+    )
+    contour = F.array_max(by_size)["points"].alias("contour")
+    return shaped.select("properties.*", contour, "rings", reason.alias("reason"))
+
 
+def _rings(polygon: Column, part: Column) -> Column:
+    def point(position: Column) -> Column:
+        return F.struct(F.get(position, 0).alias("lon"), F.get(position, 1).alias("lat"))
 
-def _outer_ring(polygon: Column) -> Column:
-    return F.struct(F.array_size(polygon[0]).alias("size"), polygon[0].alias("points"))
+    return F.transform(
+        polygon,
+        lambda ring, number: F.struct(
+            (part + 1).alias("part_no"),
+            number.alias("ring_no"),
+            F.transform(ring, point).alias("contour"),
+        ),
+    )

@@ -1,32 +1,55 @@
 """Outlines in, pictures out."""
 
 import json
+import re
 from xml.etree import ElementTree
 
-from lifeledger.operators.maps import life_expectancy_map
+from lifeledger.operators.maps import life_expectancy_map, neighbours
 from lifeledger.operators.pictures import NO_VALUE, SHADES
-from lifeledger.plans.maps import LIFE_EXPECTANCY_MAP
-from lifeledger.sources.geojson import read_outlines
+from lifeledger.plans.maps import LIFE_EXPECTANCY_MAP, publish_map
+from lifeledger.plans.outlines import ingest_outlines
+from lifeledger.sources.tables import Register
 from tests.samples import frame, rows_of, square
 
 SVG = {"": "http://www.w3.org/2000/svg"}
 
 
-def test_outlines_are_the_main_outer_rings(spark, tmp_path):
-    mainland, hole = square("01", 0)[2], [[0.2, 0.2], [0.3, 0.2], [0.2, 0.3], [0.2, 0.2]]
+def test_every_ring_reaches_the_map_and_unusable_features_are_reported(spark, tmp_path, caplog):
+    mainland, hole = square("01", 0)[2], [(0.2, 0.2), (0.3, 0.2), (0.2, 0.3), (0.2, 0.2)]
+    island = [(lon + 5, lat) for lon, lat in hole]
     geometries = {
-        "01": {"type": "Polygon", "coordinates": [mainland, hole]},
-        "2A": {"type": "MultiPolygon", "coordinates": [[hole], [mainland]]},
+        "01": {"type": "MultiPolygon", "coordinates": [[island], [mainland, hole]]},
+        "02": {"type": "Polygon", "coordinates": [hole]},
         "03": None,
+        "04": {"type": "Point", "coordinates": [1, 2]},
+        "05": {"type": "Polygon", "coordinates": [[[1]]]},
+        None: {"type": "Polygon", "coordinates": [hole]},
     }
     features = [
         {"type": "Feature", "geometry": geometry, "properties": {"code": code, "nom": "Côte"}}
         for code, geometry in geometries.items()
     ]
-    path = tmp_path / "outlines.geojson"
+    path, register = tmp_path / "outlines.geojson", Register(spark, str(tmp_path))
     path.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=1))
-    outlines = read_outlines(spark, str(path))
-    assert rows_of(outlines) == [("01", "Côte", mainland), ("2A", "Côte", mainland)]
+    ingested = ingest_outlines(spark, str(path), register.path("departement_outlines"))
+
+    assert rows_of(ingested.by_ring().drop("nom")) == [
+        ("01", 1, 0, island, None),
+        ("01", 2, 0, mainland, None),
+        ("01", 2, 1, hole, None),
+        ("02", 1, 0, hole, None),
+        ("03", None, None, None, "no_geometry"),
+        ("04", None, None, None, "not_polygon"),
+        ("05", None, None, None, "bad_coordinates"),
+        (None, None, None, None, "no_code"),
+    ]
+    assert "rejected as not_polygon" in caplog.text
+    assert rows_of(register.outlines.drop("rings")) == [("01", "Côte", mainland), ("02", "Côte", hole)]
+    assert rows_of(neighbours(register.outlines)) == [("01", ["02"]), ("02", ["01"])]
+    values = spark.createDataFrame([("01", 1.0)], ["code_departement", "rate"])
+    ((_, svg),) = publish_map(register.outlines, values, "rate", str(tmp_path)).collect()
+    areas = ElementTree.fromstring(svg).findall("path", SVG)
+    assert [area.get("d").count("M") for area in areas] == [3, 1]
 
 
 def test_every_picture_shows_every_outline_on_one_scale(spark, tmp_path):
@@ -45,8 +68,9 @@ def test_every_picture_shows_every_outline_on_one_scale(spark, tmp_path):
         picture = ElementTree.fromstring(text)
         assert picture.find("text", SVG).text == f"Life expectancy in years, {year}"
         *_, width, height = map(float, picture.get("viewBox").split())
-        areas = picture.findall("polygon", SVG)
-        points = [tuple(map(float, xy.split(","))) for a in areas for xy in a.get("points").split()]
+        areas = picture.findall("path", SVG)
+        corners = re.findall(r"([-\d.]+),([-\d.]+)", " ".join(area.get("d") for area in areas))
+        points = [(float(x), float(y)) for x, y in corners]
         assert all(0 < x < width and 0 < y < height for x, y in points)
         assert points[-1][1] < points[0][1], "north is up"
         assert areas[-1].find("title", SVG).text == "2A <Île> & co: no value"
