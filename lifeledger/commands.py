@@ -10,18 +10,18 @@ from lifeledger import queries
 from lifeledger.operators.records import record_lines
 from lifeledger.operators.workbook import ALL_CODES, NUMERIC_CODES
 from lifeledger.plans import maintenance
-from lifeledger.plans.download import archive_downloads, sync_downloads
+from lifeledger.plans.download import archive_downloads, require_all_files, sync_downloads
 from lifeledger.plans.full_run import run_all
 from lifeledger.plans.ingest import IncrementalDeaths, ingest_deaths, ingest_validated
 from lifeledger.plans.maps import publish_map
+from lifeledger.plans.outlines import ingest_outlines
 from lifeledger.plans.population import load_population
 from lifeledger.plans.preview import preview_table
 from lifeledger.plans.report import ReportOptions, write_report
 from lifeledger.sources.download_folder import DownloadFolder
-from lifeledger.sources.geojson import read_outlines
 from lifeledger.sources.spreadsheets import read_sheets
 from lifeledger.sources.tables import Register, read_table, write_table
-from lifeledger.sources.versions import VersionedTable
+from lifeledger.sources.versions import YearlyVersions
 from lifeledger.sources.web import crawl_catalog
 from lifeledger.streaming.jobs import DeathsIngest
 from lifeledger.workspace import materialize
@@ -34,18 +34,22 @@ def crawl(data: Register, address: str) -> None:
 
 def workbook(data: Register, source: str) -> None:
     """Store the population workbook, given as an Excel file or as one CSV file per sheet."""
-    _store_source(read_sheets(data.spark, source), data.path("population_sheets"))
+    # Read to its end first, so that a source which fails leaves the stored table alone.
+    sheets = materialize(read_sheets(data.spark, source), "sheets")
+    write_table(sheets, data.path("population_sheets"), replace=True)
 
 
 def outlines(data: Register, source: str) -> None:
-    """Store the outlines of the départements, from GeoJSON features with a code and a nom."""
-    _store_source(read_outlines(data.spark, source), data.path("departement_outlines"))
+    """Store the outlines from GeoJSON features with a code and a nom, and list those rejected."""
+    _show_all(ingest_outlines(data.spark, source, data.path("departement_outlines")).rejected)
 
 
 def download(data: Register, downloads: str, *, offline: bool) -> None:
-    """Fetch the listed death files that the download folder lacks."""
+    """Fetch the listed death files that the download folder lacks; fail at the end if any did."""
     folder = DownloadFolder(data.spark, downloads)
-    _show_all(sync_downloads(data.pages, folder, data.lines if offline else None))
+    outcomes = sync_downloads(data.pages, folder, data.lines if offline else None)
+    _show_all(outcomes.where(outcomes.status != "present").drop("sha256"))
+    require_all_files(outcomes)
 
 
 def ingest(data: Register, downloads: str, *, json: bool, corrected_dates: bool) -> None:
@@ -100,7 +104,7 @@ def validate(data: Register, downloads: str, output: str) -> None:
 
 def upsert(data: Register, output: str) -> None:
     """Merge the archived lines into the deaths, as a new version below the output folder."""
-    target = VersionedTable(data.spark, f"{output}/deaths")
+    target = YearlyVersions(data.spark, f"{output}/deaths")
     if not target.latest():
         target.write(data.deaths)
     maintenance.upsert_deaths(record_lines(data.lines), target, f"{output}/quarantine")
@@ -136,11 +140,6 @@ LOOKING_AROUND = (draw, preview, query)
 COMMANDS = (*MAIN_CHAIN, *UPKEEP, *LOOKING_AROUND)
 
 
-def _store_source(rows: DataFrame, table: str) -> None:
-    """Read a source to its end first, so that one which fails leaves the stored table alone."""
-    write_table(materialize(rows, "source"), table, replace=True)
-
-
 def _show_lists(sections: DataFrame) -> None:
     lists = sections.where(~sections.section.startswith("map_")).drop("annee")
     _show_all(lists.orderBy("threshold", "section", "position"))

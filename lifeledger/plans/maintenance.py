@@ -11,21 +11,24 @@ from lifeledger.operators.life_tables import life_expectancy
 from lifeledger.operators.merging import deduplicate, latest_certificates, merge_certificates
 from lifeledger.operators.records import PLACE_AND_DATES, parse_records, without_certificate
 from lifeledger.sources.tables import is_stored, read_table, table_writer, write_table
-from lifeledger.sources.versions import FileLedger, VersionedTable
+from lifeledger.sources.versions import FileLedger, VersionedTable, YearlyVersions
 from lifeledger.workspace import materialize
 
 
-def upsert_deaths(lines: DataFrame, target: VersionedTable, quarantine: str) -> DataFrame:
+def upsert_deaths(lines: DataFrame, target: YearlyVersions, quarantine: str) -> DataFrame:
     """Merge `lines` into `target` by certificate, as its next version, and return that.
 
-    The version records each row's `action`. Lines without a usable certificate go to `quarantine`.
+    A certificate includes its year, so only the years that the lines name are read and written. The
+    version records each row's `action`. Lines without a usable certificate go to `quarantine`.
     """
     latest, _ = side_by_side(
         lines.sparkSession,
         lambda: materialize(latest_certificates(parse_records(lines)), "latest-certificates"),
         lambda: write_table(without_certificate(lines), quarantine, replace=True),
     )
-    return target.write(merge_certificates(target.read(), latest))
+    (years,) = latest.agg(F.collect_set("annee_deces")).first()
+    target.write(merge_certificates(target.read(years=years), latest))
+    return target.read()
 
 
 def store_deduplicated(deaths: DataFrame, table: str) -> DataFrame:

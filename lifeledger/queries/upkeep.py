@@ -13,7 +13,7 @@ from lifeledger.plans import maintenance
 from lifeledger.plans.population import refresh_population
 from lifeledger.queries.inputs import published_counts
 from lifeledger.sources.tables import Register, names_in
-from lifeledger.sources.versions import VersionedTable
+from lifeledger.sources.versions import VersionedTable, YearlyVersions
 from lifeledger.workspace import new_folder
 
 
@@ -24,7 +24,7 @@ def deaths_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lines without a usable certificate go to a quarantine. Gives the whole merged table.
     """
     register, output = Register(spark, data_dir), new_folder(spark, "upsert")
-    target = VersionedTable(spark, f"{output}/deaths")
+    target = YearlyVersions(spark, f"{output}/deaths")
     target.write(register.deaths)
     return maintenance.upsert_deaths(record_lines(register.lines), target, f"{output}/quarantine")
 

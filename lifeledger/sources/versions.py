@@ -1,5 +1,6 @@
 """Tables that change by gaining a version, so that a stopped job never damages what was there."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lifeledger import schemas
+from lifeledger.functions.identity import death_year
 from lifeledger.sources.filesystem import Location
-from lifeledger.sources.tables import is_stored, names_in, read_table, write_table
+from lifeledger.sources.tables import is_stored, names_in, read_table, table_writer, write_table
 
-_PREFIX = "version-"
+_PREFIX, _YEAR = "version-", "annee_deces="
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,54 @@ class VersionedTable:
         return write_table(frame, self.version_path(self.latest() + 1), self.schema, replace=True)
 
 
+class YearlyVersions:
+    """Versions of the deaths table, each of which stores only the years of death that it changes.
+
+    A version is a folder with one subfolder per year, and counts once its write is committed. Any
+    other year is read from the last version that stored it. There is one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._versions = VersionedTable(spark, path)
+
+    def latest(self) -> int:
+        """The highest committed version; 0 before the first write."""
+        return self._versions.latest()
+
+    def read(self, version: int | None = None, years: Collection[int] | None = None) -> DataFrame:
+        """The records of a version, by default the latest, and of all years or the given ones.
+
+        `action` is what that version did with each: `kept`, unless it stored something else.
+        """
+        version = self.latest() if version is None else version
+        if not 0 < version <= self.latest():
+            raise FileNotFoundError(f"no committed table at {self._versions.version_path(version)}")
+        holders = {
+            folder: number
+            for number in range(1, version + 1)
+            for folder in Location(self._spark, self._versions.version_path(number)).names()
+            if folder.startswith(_YEAR)
+        }
+        wanted = holders if years is None else holders.keys() & {f"{_YEAR}{y}" for y in years}
+
+        def scan(own: bool) -> DataFrame:
+            folders = (folder for folder in wanted if (holders[folder] == version) == own)
+            paths = [f"{self._versions.version_path(holders[folder])}/{folder}" for folder in folders]
+            return read_table(self._spark, paths, schemas.MERGED_DEATHS)
+
+        rows = scan(own=True).union(scan(own=False).withColumn("action", F.lit(None)))
+        return rows.fillna({"action": "kept"})
+
+    def write(self, deaths: DataFrame) -> None:
+        """Store the next version, in which `deaths` replace all records of the years they have."""
+        # Rebalancing gathers small years into few files and splits large ones over many tasks.
+        rows = deaths.withColumn("annee_deces", death_year()).hint("rebalance", "annee_deces")
+        path = self._versions.version_path(self.latest() + 1)
+        writer = table_writer(rows, path, replace=True).partitionBy("annee_deces")
+        writer.option("partitionOverwriteMode", "static").parquet(path)
+
+
 class FileLedger:
     """The names of the files that a job has taken in, with one table for each run.
 

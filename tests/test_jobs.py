@@ -13,7 +13,7 @@ from lifeledger.plans.preview import preview_table
 from lifeledger.plans.report import ReportOptions, write_report
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import Register, read_table
-from lifeledger.sources.versions import FileLedger, VersionedTable
+from lifeledger.sources.versions import FileLedger, VersionedTable, YearlyVersions
 from tests.samples import death, file_stamps, frame, line, line_rows, rows_of
 
 SHEET = [
@@ -134,12 +134,13 @@ class TestPopulation:
 
 class TestMaintenance:
     def test_a_stopped_upsert_can_be_run_again(self, spark, tmp_path):
-        target = VersionedTable(spark, str(tmp_path / "deaths"))
+        target = YearlyVersions(spark, str(tmp_path / "deaths"))
         stored = [death("A"), death("A"), death("B", number="0")]
         target.write(frame(spark, "deaths", stored))
-        (tmp_path / "deaths" / "version-2").mkdir()
-        (tmp_path / "deaths" / "version-2" / "part-0.parquet").write_text("cut off")
-        assert rows_of(target.read()) == stored
+        remains = tmp_path / "deaths" / "version-2" / "annee_deces=2020"
+        remains.mkdir(parents=True)
+        (remains / "part-0.parquet").write_text("cut off")
+        assert rows_of(target.read().drop("action")) == stored
 
         late = line_rows({"a.txt": [line("LATEST")]}, datetime(2024, 1, 1))
         early = line_rows({"b.txt": ["", line("OLDER"), line("NEW", number="2")]})[1:]
@@ -151,6 +152,22 @@ class TestMaintenance:
             assert records == [stored[2], death("LATEST"), death("NEW", number="2")]
         assert rows_of(read_table(spark, str(tmp_path / "quarantine"))) == [unusable]
 
+    def test_an_upsert_stores_only_the_years_that_it_changes(self, spark, tmp_path):
+        table, quarantine = tmp_path / "deaths", str(tmp_path / "quarantine")
+        target = YearlyVersions(spark, str(table))
+        stored = [death("A", died="2019-04-06"), death("B"), death("C", died=None)]
+        target.write(frame(spark, "deaths", stored))
+        stamps = file_stamps(table / "version-1")
+        for correction in line("B2"), line("D", died="20210406"):
+            merged = maintenance.upsert_deaths(lines_of(spark, {"a": [correction]}), target, quarantine)
+
+        actions = [("A", "kept"), ("B2", "kept"), ("C", "kept"), ("D", "inserted")]
+        assert rows_of(merged, "nom_prenom", "action") == actions
+        written = sorted(str(path.relative_to(table)) for path in table.glob("version-[23]/annee*"))
+        assert written == ["version-2/annee_deces=2020", "version-3/annee_deces=2021"]
+        assert file_stamps(table / "version-1") == stamps
+        assert rows_of(target.read(1).drop("action")) == stored
+
     def test_the_deduplicated_table_has_the_nine_columns(self, spark, tmp_path):
         maintenance.store_deduplicated(frame(spark, "deaths", [death()] * 3), str(tmp_path))
         assert rows_of(read_table(spark, str(tmp_path))) == [death()]

@@ -8,7 +8,7 @@ from lifeledger.operators.person_clusters import cluster_lines
 from lifeledger.plans import ingest, maintenance
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import Register, read_table
-from lifeledger.sources.versions import VersionedTable
+from lifeledger.sources.versions import YearlyVersions
 from tests.samples import rows_of
 
 
@@ -24,7 +24,7 @@ def losing_tasks(rows: DataFrame) -> DataFrame:
 
 
 def write_files(lines: DataFrame, register: Register, path: str) -> DataFrame:
-    folder = DownloadFolder(register.spark, path, lines_per_task=55)
+    folder = DownloadFolder(register.spark, path)
     folder.add(lines)
     return folder.read()
 
@@ -35,7 +35,7 @@ def validate(lines: DataFrame, register: Register, path: str) -> DataFrame:
 
 
 def upsert(lines: DataFrame, register: Register, path: str) -> DataFrame:
-    target = VersionedTable(register.spark, f"{path}/deaths")
+    target = YearlyVersions(register.spark, f"{path}/deaths")
     target.write(register.deaths)
     return maintenance.upsert_deaths(lines, target, f"{path}/quarantine")
 
