@@ -1,12 +1,13 @@
 """Figures for release, from which nobody can read a single person's age at death."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lifeledger.functions.ages import has_dates, mean_age
+from lifeledger.functions.ages import days_lived, has_dates, mean_age
 from lifeledger.functions.identity import death_year
-from lifeledger.functions.places import departement
-from lifeledger.operators.mean_ages import add_totals, age_totals
+from lifeledger.functions.places import departement, has_place
+from lifeledger.operators.mean_ages import add_totals, total_ages
+from lifeledger.workspace import materialize
 
 SMALLEST_GROUP = 5
 
@@ -17,18 +18,34 @@ _DETAILS = ("code_lieu_deces", "code_departement", "annee_deces")
 def publishable_mean_ages(deaths: DataFrame, smallest_group: int = SMALLEST_GROUP) -> DataFrame:
     """Headcount and mean age of the dated deaths per year and commune, with small groups pooled.
 
-    A group below `smallest_group` joins the rest of its département under a null commune. A rest
-    that is still too small joins that of the country, and then that of all years. No death is left
-    out, so totals stay true, and only the row that names neither place nor year can be small.
+    A death may be sent many times, under other spellings, numbers and birth dates. So a group counts
+    as `smallest_group` persons only if it has as many different days of death.
+
+    A smaller group joins the rest of its département under a null commune, then that of the country,
+    then that of all years. If this last rest is still too small, the smallest published group joins
+    it. No record is left out, so totals stay true. A register of too few persons shows no mean.
     """
-    communes = age_totals(
-        deaths.where(has_dates()), "code_lieu_deces", death_year().alias("annee_deces")
+    groups = (
+        deaths.where(has_place() & has_dates())
+        .groupBy("code_lieu_deces", death_year().alias("annee_deces"))
+        .agg(*total_ages(days_lived()), F.collect_set("date_deces").alias("days"))
+        .withColumn("code_departement", departement())
     )
-    groups = communes.withColumn("code_departement", departement())
-    large_enough = F.col("nombre_individus") >= smallest_group
+    large_enough = F.array_size("days") >= smallest_group
+
+    def pooled(rows: DataFrame, keeps_details: Column, *details: str) -> DataFrame:
+        # Enough days to prove a group's size are all that it has to carry along.
+        days = F.slice(F.array_distinct(F.flatten(F.collect_set("days"))), 1, smallest_group)
+        vaguer = rows.withColumns({name: F.when(keeps_details, F.col(name)) for name in details})
+        return vaguer.groupBy(*_DETAILS).agg(*add_totals(), days.alias("days"))
+
     for detail in _DETAILS:
-        pooled = groups.withColumn(detail, F.when(large_enough, F.col(detail)))
-        groups = pooled.groupBy(*_DETAILS).agg(*add_totals())
-    return groups.select(
-        *reversed(_DETAILS), "nombre_individus", mean_age().alias("age_moyen_deces")
-    )
+        groups = pooled(groups, large_enough, detail)
+    groups = materialize(groups, "release-groups")
+    if not groups.where(~large_enough).isEmpty():
+        by_size = groups.where(large_enough).orderBy("nombre_individus", *reversed(_DETAILS))
+        for smallest in by_size.take(1):
+            same = [F.col(name).eqNullSafe(smallest[name]) for name in _DETAILS]
+            groups = pooled(groups, ~F.least(*same), *_DETAILS)
+    mean = F.when(large_enough, mean_age()).alias("age_moyen_deces")
+    return groups.select(*reversed(_DETAILS), "nombre_individus", mean)

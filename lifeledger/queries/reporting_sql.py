@@ -96,25 +96,39 @@ QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, nom) = 1"""
 
 PUBLISHABLE_MEAN_AGES = f"""
 WITH communes AS (
-    SELECT *, CASE WHEN count(*) OVER (PARTITION BY year(date_deces), code_lieu_deces) >= 5
+    SELECT *, CASE WHEN count(DISTINCT date_deces) OVER (
+                       PARTITION BY year(date_deces), code_lieu_deces) >= 5
                    THEN code_lieu_deces END AS commune
     FROM deaths WHERE code_lieu_deces <> '' AND date_deces - date_naissance IS NOT NULL
 ),
 departements AS (
-    SELECT *, CASE WHEN count(*) OVER (
+    SELECT *, CASE WHEN count(DISTINCT date_deces) OVER (
                        PARTITION BY year(date_deces), left(code_lieu_deces, 2), commune) >= 5
-                   THEN left(code_lieu_deces, 2) END AS code_departement
+                   THEN left(code_lieu_deces, 2) END AS area
     FROM communes
 ),
 years AS (
-    SELECT *, CASE WHEN count(*) OVER (
-                       PARTITION BY year(date_deces), code_departement, commune) >= 5
-                   THEN year(date_deces)::INTEGER END AS annee_deces
+    SELECT *, CASE WHEN count(DISTINCT date_deces) OVER (
+                       PARTITION BY year(date_deces), area, commune) >= 5
+                   THEN year(date_deces)::INTEGER END AS period
     FROM departements
+),
+sized AS (
+    SELECT *, count(*) OVER own AS records, count(DISTINCT date_deces) OVER own < 5 AS small
+    FROM years WINDOW own AS (PARTITION BY period, area, commune)
+),
+joined AS (
+    SELECT *, bool_or(small) OVER () AND dense_rank() OVER (
+        ORDER BY small, records, period NULLS FIRST, area NULLS FIRST, commune NULLS FIRST
+    ) = 1 AS joins_rest
+    FROM sized
 )
-SELECT annee_deces, code_departement, commune AS code_lieu_deces, count(*) AS nombre_individus,
-       {MEAN_AGE} AS age_moyen_deces
-FROM years GROUP BY annee_deces, code_departement, commune"""
+SELECT CASE WHEN NOT joins_rest THEN period END AS annee_deces,
+       CASE WHEN NOT joins_rest THEN area END AS code_departement,
+       CASE WHEN NOT joins_rest THEN commune END AS code_lieu_deces,
+       count(*) AS nombre_individus,
+       CASE WHEN count(DISTINCT date_deces) >= 5 THEN {MEAN_AGE} END AS age_moyen_deces
+FROM joined GROUP BY 1, 2, 3"""
 
 MEAN_AGE_CUBE = f"""
 SELECT grouping(code_departement, annee_deces, sexe)::INTEGER AS level,

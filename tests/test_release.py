@@ -15,19 +15,36 @@ from lifeledger.sources.tables import Register
 from tests.samples import death, frame, line, rows_of
 
 
+def persons(sizes: dict[str, int], year: int = 2020) -> list[tuple]:
+    places = [place for place, size in sizes.items() for _ in range(size)]
+    return [death(f"N{n}", died=date(year, 1, n), place=place) for n, place in enumerate(places, 1)]
+
+
+def released(spark, records: list[tuple]) -> list[tuple]:
+    """Each group of three persons or more, its headcount, and whether it shows a mean."""
+    groups = rows_of(publishable_mean_ages(frame(spark, "deaths", records), smallest_group=3))
+    return [(*group, mean is not None) for *group, mean in groups]
+
+
 def test_small_groups_are_pooled_step_by_step_and_no_death_is_lost(spark):
-    sizes = {"01001": 3, "01002": 2, "01003": 1, "02001": 2, "03001": 1}
-    records = [death(place=place) for place, size in sizes.items() for _ in range(size)]
-    records += [death(died="2019-04-06"), death(born=None, place="01002")]
-    groups = publishable_mean_ages(frame(spark, "deaths", records), smallest_group=3)
-    assert rows_of(groups.drop("age_moyen_deces")) == [
-        (2020, "01", "01001", 3),
-        (2020, "01", None, 3),
-        (2020, None, None, 3),
-        (None, None, None, 1),
+    records = persons({"01001": 3, "01002": 2, "01003": 1, "02001": 2, "03001": 1})
+    assert released(spark, [*records, death(born=None, place="01002")]) == [
+        (2020, "01", "01001", 3, True),
+        (2020, "01", None, 3, True),
+        (2020, None, None, 3, True),
     ]
 
 
+def test_a_lone_remainder_is_hidden_in_the_smallest_published_group(spark):
+    records = persons({"01001": 4, "01002": 3}) + persons({"01001": 1}, 2019) * 9
+    assert released(spark, records) == [(2020, "01", "01001", 4, True), (None, None, None, 12, True)]
+
+
+def test_copies_and_variants_of_one_death_show_no_mean(spark):
+    variants = [death("DUVAL*ANNA/"), death(born="1940-05-03"), death(number="2")]
+    assert released(spark, [death()] * 5 + variants) == [(None, None, None, 8, False)]
+
+
 def test_only_a_change_makes_a_version_even_one_that_is_undone(spark):
     sent = [line(), line(), line("DUVAL*ANNA/", born=""), line()]
     rows = [(n, "a.txt", datetime(2021, n, 1), value) for n, value in enumerate(sent, start=1)]
