@@ -1,68 +1,169 @@
-"""Heat waves and epidemics as events: weeks of excess deaths that touch in time or on the map."""
+"""Heat waves and epidemics as events: weeks of excess deaths that touch in time or on the map.
 
-from pyspark.sql import Column, DataFrame
+Each week is scanned over zones of three sizes: a département, a département with its neighbours, and
+the country (after Kulldorff 1997). So a crisis shows even where no single département has enough
+deaths to prove it. All tables here are bounded by the map and the calendar.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifeledger.functions.identity import DEATH
+from lifeledger.functions.places import has_place
 from lifeledger.operators.components import connected_components
 from lifeledger.operators.maps import neighbours
-from lifeledger.operators.weekly import BASELINE_YEARS, weekly_excess
+from lifeledger.operators.weekly import LAST_REGULAR_WEEK, area_week
 from lifeledger.workspace import materialize
 
-# About one week in 700 reaches this many standard deviations by chance.
-ALERT_SCORE = 3.0
+# A week is compared with so many before or after it, beyond a gap that a crisis may fill.
+REFERENCE_WEEKS, GAP_WEEKS = 26, 4
+# The season is averaged over so many weeks on either side.
+SEASON_REACH = 2
+# On a large register every ripple is significant, so an alert also needs this ratio to the usual.
+LEAST_RATIO = 1.2
+
+_COUNTRY = "country"
 
 
 def mortality_episodes(
-    deaths: DataFrame, outlines: DataFrame, alert_score: float = ALERT_SCORE
+    deaths: DataFrame, outlines: DataFrame, false_discovery_rate: float = 0.05
 ) -> DataFrame:
-    """One row per episode: its weeks, `departements`, deaths, `excess` and `peak_score`.
+    """One row per episode: its weeks, `departements`, `alerts`, deaths, `excess` and `peak_score`.
 
-    A département's week raises an alert if its `excess_score` reaches `alert_score`. Alerts belong
-    together if they follow each other in one département, or fall in the same week in neighbouring
-    ones, through chains of any length. A death counts once, so that a resent file is no crisis.
+    A zone's usual deaths are its level in the half year before or after, whichever is higher, times
+    the country's season. A lasting change in the register's coverage is therefore no crisis. Alerts
+    are chosen so that at most `false_discovery_rate` of them are chance, and of overlapping zones only
+    the strongest stays. They belong together if they share a département in consecutive weeks or touch
+    in the same week. A death counts once, so a resent file is no crisis either. `peak_score` is in
+    standard deviations.
     """
-    weeks = weekly_excess(deaths.select(*DEATH).distinct()).withColumn("score", excess_score())
-    raised = weeks.where(F.col("score") >= alert_score)
-    alerts = materialize(raised.withColumn("node", _node("code_departement")), "alerts")
-    episodes = connected_components(_links(alerts, outlines))
+    dated = deaths.where(has_place() & F.col("date_deces").isNotNull()).select(*DEATH).distinct()
+    weeks = materialize(dated.groupBy(*area_week()).count(), "weekly-deaths")
+    borders = neighbours(outlines).withColumnRenamed("code", "code_departement")
+    cells = _in_zones(weeks, borders)
+    tests = materialize(_tests(cells, _seasons(weeks)), "zone-tests")
+    alerts = materialize(_strongest(_discoveries(tests, false_discovery_rate), cells), "alerts")
     return (
-        alerts.join(episodes, "node", "left")
+        alerts.join(connected_components(_links(alerts, borders)), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("episode"))
         .agg(
             F.min("week_start").alias("first_week"),
             F.max("week_start").alias("last_week"),
-            F.sort_array(F.collect_set("code_departement")).alias("departements"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("codes")))).alias("departements"),
             F.count("*").alias("alerts"),
             F.sum("nombre_deces").alias("nombre_deces"),
-            F.sum("excess").alias("excess"),
-            F.max("score").alias("peak_score"),
+            F.sum(F.col("nombre_deces") - F.col("usual")).alias("excess"),
+            F.sqrt(2 * F.max("evidence")).alias("peak_score"),
         )
         .drop("episode")
     )
 
 
-def excess_score() -> Column:
-    """By how many standard deviations `nombre_deces` exceeds `baseline`; null without one.
+def _in_zones(weeks: DataFrame, borders: DataFrame) -> DataFrame:
+    """Each département's week once for every `zone` that it lies in."""
+    own = F.array("code_departement")
+    centres = F.when(F.array_size("neighbours") > 0, F.concat(own, "neighbours"))
+    around = F.transform(centres, lambda centre: F.concat(F.lit("around "), centre))
+    zones = F.concat(own, F.coalesce(around, F.array()), F.lit([_COUNTRY]))
+    return weeks.join(borders, "code_departement", "left").select(
+        *weeks.columns, F.explode(zones).alias("zone")
+    )
+
+
+def _seasons(weeks: DataFrame) -> DataFrame:
+    """For each `week_of_year`, the `season`: its deaths over those of an average week."""
+    nearby = F.sequence(F.lit(-SEASON_REACH), F.lit(SEASON_REACH))
+    return (
+        weeks.where(F.weekofyear("week_start") <= LAST_REGULAR_WEEK)
+        .withColumn("step", F.explode(nearby))
+        .groupBy(F.pmod(_week_of_year() + F.col("step"), LAST_REGULAR_WEEK).alias("week_of_year"))
+        .agg(F.sum("count").alias("deaths"))
+        .select("week_of_year", (F.col("deaths") / F.avg("deaths").over(Window.partitionBy())))
+        .toDF("week_of_year", "season")
+    )
+
+
+def _week_of_year() -> Column:
+    return F.least(F.weekofyear("week_start"), F.lit(LAST_REGULAR_WEEK)) - 1
+
 
-    Counts are compared by their powers of 2/3, under which even small Poisson counts are nearly
-    normal (Farrington et al. 1996). A baseline without any death is taken to have had one.
+def _tests(cells: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Each zone's week with its `usual` deaths, and the `evidence` that it has more.
+
+    That is the log likelihood ratio of how deaths divide between the week and its reference weeks,
+    which allows for the chance in both. By Chernoff's bound, `exp(-evidence)` is a valid p-value.
     """
-    baseline = F.when(F.col("baseline") == 0, 1 / BASELINE_YEARS).otherwise(F.col("baseline"))
-    spread = 2 / 3 * baseline ** (1 / 6) * (1 + 1 / BASELINE_YEARS) ** 0.5
-    return (F.col("nombre_deces") ** (2 / 3) - baseline ** (2 / 3)) / spread
+    deaths, season, reference = F.col("nombre_deces"), F.col("season"), F.col("reference")
+    in_time = Window.partitionBy("zone").orderBy(F.unix_date("week_start"))
+    near, far = 7 * (GAP_WEEKS + 1), 7 * (GAP_WEEKS + REFERENCE_WEEKS)
+    sides = (in_time.rangeBetween(-far, -near), in_time.rangeBetween(near, far))
+    level = (deaths + reference) / (season + REFERENCE_WEEKS)
+    evidence = deaths * F.log(deaths / season / level) + reference * F.log(
+        reference / REFERENCE_WEEKS / level
+    )
+    usual = season * reference / REFERENCE_WEEKS
+    return (
+        cells.groupBy("zone", "week_start")
+        .agg(F.sum("count").alias("nombre_deces"))
+        .join(seasons, _week_of_year() == F.col("week_of_year"))
+        .withColumn(
+            "reference", F.greatest(*(F.sum(deaths / season).over(s) for s in sides), F.lit(1.0))
+        )
+        .select(
+            "zone",
+            "week_start",
+            deaths,
+            usual.alias("usual"),
+            F.when(deaths >= LEAST_RATIO * usual, evidence).otherwise(0.0).alias("evidence"),
+        )
+    )
+
 
+def _discoveries(tests: DataFrame, false_discovery_rate: float) -> DataFrame:
+    """The tests that the Benjamini-Hochberg procedure accepts, from a histogram of their evidence."""
+    step = F.least(F.floor(10 * F.col("evidence")), F.lit(1000))
+    histogram = sorted(tests.groupBy(step).count().collect())
+    rank = tested = sum(count for _, count in histogram)
+    for tenths, count in histogram:
+        if math.exp(-tenths / 10) <= false_discovery_rate * rank / tested:
+            return tests.where(step >= tenths)
+        rank -= count
+    return tests.where(F.lit(False))
 
-def _node(code: str, days_later: int = 0) -> Column:
-    return F.xxhash64(code, F.date_add("week_start", days_later))
 
+def _strongest(alerts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each week's alerts from the strongest down, less those that overlap one already taken.
+
+    With each come the `codes` of its départements that had deaths.
+    """
+
+    def take(taken: Column, alert: Column) -> Column:
+        overlaps = F.arrays_overlap(F.flatten(taken["codes"]), alert["codes"])
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, alert))
 
-def _links(alerts: DataFrame, outlines: DataFrame) -> DataFrame:
-    """An edge from each alert to that of the next week and to those of its neighbours."""
-    borders = neighbours(outlines).select("code", F.explode("neighbours").alias("neighbour"))
-    beside = alerts.join(borders, F.col("code_departement") == F.col("code"))
-    reached = alerts.select("node", _node("code_departement", 7), "iso_year").union(
-        beside.select("node", _node("neighbour"), "iso_year")
+    alert = F.struct("evidence", "zone", "codes", "nombre_deces", "usual")
+    return (
+        alerts.join(cells, ["zone", "week_start"])
+        .groupBy(*alerts.columns)
+        .agg(F.collect_set("code_departement").alias("codes"))
+        .groupBy("week_start")
+        .agg(F.sort_array(F.collect_list(alert), asc=False).alias("ranked"))
+        .select("week_start", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), take)))
+        .withColumn("node", F.xxhash64("zone", "week_start"))
+    )
+
+
+def _links(alerts: DataFrame, borders: DataFrame) -> DataFrame:
+    """An edge from each alert to those that follow it in a département, and to those beside it."""
+    held = alerts.select("node", F.explode("codes").alias("code_departement"), "week_start")
+    beside = held.join(borders, "code_departement").select(
+        "node", F.explode("neighbours"), "week_start"
+    )
+    reached = held.withColumn("week_start", F.date_add("week_start", 7)).union(beside)
+    return (
+        reached.withColumnRenamed("node", "one")
+        .join(held.withColumnRenamed("node", "other"), ["code_departement", "week_start"])
+        .select("one", "other", F.year("week_start").alias("locality"))
     )
-    edges = reached.toDF("one", "other", "locality")
-    return edges.join(alerts.select(F.col("node").alias("other")), "other", "semi")

@@ -1,67 +1,66 @@
-"""Episodes of excess deaths, on a register with crises that the test plants."""
+"""Episodes of excess deaths, on registers of Poisson noise with crises that the tests plant."""
 
-import random
-from collections import Counter
+import math
+from collections.abc import Callable
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lifeledger.models.episodes import mortality_episodes
+from lifeledger.queries import estimates
 from tests.samples import death, frame, rows_of, square
 
-ROW = ["01", "02", "03", "04"]
-OUTLINES = [square(code, x) for x, code in enumerate(ROW)] + [square("2A", 9)]
+ROW = [f"{n:02}" for n in range(1, 31)]
+OUTLINES = [square(code, x) for x, code in enumerate(ROW)] + [square("2A", 99)]
 WEEK = timedelta(7)
+WEEKS = [date(2010, 1, 4) + n * WEEK for n in range(520)]
 
 
-def episodes_of(spark, counts: dict[tuple[str, date], int]):
-    events = enumerate(Counter(counts).elements())
-    records = [death(f"N{n}", died=day, place=f"{code}001") for n, (code, day) in events]
-    odd = [death(died=None), death(place=None), death(place=""), records[-1]] * 20
-    outlines = frame(spark, "departement_outlines", OUTLINES)
-    return mortality_episodes(frame(spark, "deaths", records + odd), outlines)
+def episodes_of(spark, usual: float, factor: Callable[[str, date], float]):
+    """Every département has `usual` deaths a week times its `factor`, and more of them in winter."""
+    draw, counts = np.random.default_rng(5), []
+    for week in WEEKS:
+        season = 1 + 0.25 * math.cos(2 * math.pi * week.timetuple().tm_yday / 365)
+        for code in (*ROW, "2A"):
+            counts.append((f"{code}001", week, int(draw.poisson(usual * season * factor(code, week)))))
+    cells = spark.createDataFrame(counts, "code_lieu_deces string, date_deces date, n int")
+    numbered = cells.where("n > 0").withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    records = numbered.withColumn("nom_prenom", F.col("n").cast("string")).drop("n")
+    odd = [death(died=None), death(place=None), death(died="2015-06-01"), death(died="1890-01-01")]
+    deaths = frame(spark, "deaths", odd * 200).unionByName(records, allowMissingColumns=True)
+    return mortality_episodes(deaths, frame(spark, "departement_outlines", OUTLINES))
+
+
+def test_chance_seasons_and_resent_records_are_no_crisis(spark):
+    assert episodes_of(spark, 1.5, lambda *_: 1).isEmpty()
+
+
+def test_a_tripling_of_the_coverage_is_no_crisis(spark):
+    assert episodes_of(spark, 4, lambda _, week: 3 if week >= WEEKS[230] else 1).isEmpty()
+
+
+def test_a_national_crisis_that_no_departement_shows_alone_is_one_episode(spark):
+    crisis = WEEKS[175:177]
+    (episode,) = episodes_of(spark, 2.5, lambda _, week: 2 if week in crisis else 1).collect()
+    assert [episode.first_week, episode.last_week] == crisis and len(episode.departements) > 28
+    assert episode.excess == pytest.approx(episode.nombre_deces / 2, rel=0.25)
 
 
 def test_a_wave_that_travels_over_the_new_year_is_one_episode(spark):
-    start = date(2018, 12, 24)
-    weeks = [start + n * WEEK for n in range(-3, 5)]
-    history = [week - 52 * years * WEEK for week in weeks for years in range(6)]
-    counts = {(code, week): 1 for code in (*ROW, "2A") for week in history}
-    wave = [("01", 0), ("02", 0), ("02", 1), ("03", 1), ("03", 2), ("2A", 1)]
-    counts |= {(code, start + n * WEEK): 9 for code, n in wave}
-
-    found = rows_of(episodes_of(spark, counts), "first_week", "last_week", "departements", "excess")
-    assert found == [
-        (start, start + 2 * WEEK, ["01", "02", "03"], 40.0),
-        (start + WEEK, start + WEEK, ["2A"], 8.0),
+    start = date(2014, 12, 22)
+    wave = [("01", 0), ("02", 0), ("02", 1), ("03", 1), ("04", 1), ("04", 2), ("2A", 1)]
+    struck = {(code, start + n * WEEK) for code, n in wave}
+    episodes = episodes_of(spark, 2, lambda *cell: 20 if cell in struck else 1)
+    assert rows_of(episodes, "first_week", "last_week", "departements") == [
+        (start, start + 2 * WEEK, ["01", "02", "03", "04"]),
+        (start + WEEK, start + WEEK, ["2A"]),
     ]
 
 
-def test_episodes_equal_a_flood_fill_of_the_alerts(spark):
-    draw = random.Random(3)
-    cells = [(c, y, w) for c in (*ROW, "2A", "99") for y in range(1973, 1981) for w in range(1, 9)]
-    bad_weeks = {(1974, 1), (1975, 3), (1975, 4), (1977, 6), (1977, 7), (1977, 8), (1980, 2)}
-    deaths = {c: draw.choice([1, 4, 12, 12] if c[1:] in bad_weeks else [0, 0, 1, 3]) for c in cells}
-
-    def score(code: str, year: int, week: int) -> float:
-        usual = max(sum(deaths.get((code, year - n, week), 0) for n in range(1, 6)), 1) / 5
-        gap = deaths[code, year, week] ** (2 / 3) - usual ** (2 / 3)
-        return gap / (4 / 9 * usual ** (1 / 3) * 1.2) ** 0.5
-
-    def touch(a: tuple, b: tuple) -> bool:
-        beside = {a[0], b[0]} in [set(pair) for pair in zip(ROW, ROW[1:])] and a[1:] == b[1:]
-        return beside or a[:2] == b[:2] and abs(a[2] - b[2]) == 1
-
-    alerts, expected = {cell for cell in cells if cell[1] >= 1975 and score(*cell) >= 3}, []
-    while alerts:
-        group = {alerts.pop()}
-        while more := {a for a in alerts if any(touch(a, member) for member in group)}:
-            group, alerts = group | more, alerts - more
-        first = min(date.fromisocalendar(year, week, 1) for _, year, week in group)
-        codes, peak = sorted({cell[0] for cell in group}), max(score(*cell) for cell in group)
-        expected.append((first, codes, sum(map(deaths.get, group)), pytest.approx(peak)))
-
-    counts = {(code, date.fromisocalendar(y, w, 7)): n for (code, y, w), n in deaths.items()}
-    columns = "first_week", "departements", "nombre_deces", "peak_score"
-    assert max(len(codes) for _, codes, *_ in expected) > 1
-    assert rows_of(episodes_of(spark, counts), *columns) == sorted(expected)
+def test_the_sample_registers_crisis_of_may_1978_is_one_leading_episode(spark, data_root):
+    episodes = estimates.mortality_episodes(spark, str(data_root / "sf0.1"))
+    weeks = [row.first_week for row in episodes.orderBy(F.desc("excess")).collect()]
+    (may,) = [week for week in weeks if date(1978, 4, 20) < week < date(1978, 6, 10)]
+    assert may in weeks[:5] and len(weeks) < 30
