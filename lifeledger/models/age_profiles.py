@@ -4,7 +4,6 @@ The result depends on the rows alone, not on their order or partitioning: starti
 a fixed-size grid summary of all profiles, and all sums are taken in fixed point.
 """
 
-import logging
 import math
 from itertools import pairwise
 
@@ -16,13 +15,11 @@ from lifeledger.functions.ages import fractional_age
 from lifeledger.functions.places import has_place
 from lifeledger.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 AGE_GROUPS = tuple(pairwise((0, 45, 70, 85, math.inf)))
 
 GRID_STEPS = 16
 RESTARTS = 20
-MAX_PASSES = 100
+MAX_PASSES = 1000
 SETTLED_SHARE = 0.995
 
 _FIXED_POINT = 2**32
@@ -129,5 +126,4 @@ def _refine(profiles: DataFrame, centres: list[list[float]], clusters: int) -> l
             return previous
         else:
             previous, centres = centres, means
-    log.warning("age profiles have not settled after %d passes", MAX_PASSES)
-    return centres
+    raise RuntimeError(f"age profiles have not settled after {MAX_PASSES} passes")

@@ -65,6 +65,12 @@ def test_clusters_are_as_tight_as_restarted_k_means(spark, sample_register):
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
 
 
+def test_clusters_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr("lifeledger.models.age_profiles.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_profiles(age_profiles(frame(spark, "deaths", [aged(50, "01001")] * 11)))
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 4])
 def test_equal_profiles_share_a_cluster(spark, kinds):
     ages = [44.9, 45, 70, 85][:kinds]
