@@ -1,6 +1,7 @@
 """Repeats, near repeats and chains of corrections, against brute force."""
 
 import random
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
@@ -11,6 +12,7 @@ from lifeledger.operators.merging import deduplicate
 from lifeledger.operators.near_duplicates import near_duplicates
 from lifeledger.operators.person_clusters import cluster_lines
 from lifeledger.sources.tables import Register
+from tests.hot_keys import largest_join_keys
 from tests.samples import death, frame, line, line_rows, rows_of
 
 
@@ -56,6 +58,23 @@ def test_a_pair_differs_in_name_or_in_birth_date_only(spark):
     assert (name, first.year, second.year, edits) == ("DUVAL*ANNE/", 1940, 1941, 0)
 
 
+def test_a_segment_that_only_longer_names_crowd_is_split_too(spark, monkeypatch):
+    # Each long name has the short one's middle segment, but none of its own segments is common.
+    letters = [chr(0x4E00 + n) for n in range(400)]
+    names = ["ABCDEF", "ABCDEG", *(f"{x}{x}CD{x}{x}{x}{x}" for x in letters)]
+    with largest_join_keys(spark, monkeypatch) as sizes:
+        pairs = near_duplicates(frame(spark, "deaths", list(map(death, names))))
+        assert rows_of(pairs, "name_a", "name_b") == [("ABCDEF", "ABCDEG")]
+    assert max(sizes) < len(names) / 2
+
+
+def test_namesakes_with_very_many_birth_dates_are_paired_year_by_year(spark, monkeypatch):
+    records = [death("X*X/", date(1900, 1, 1) + timedelta(20 * n)) for n in range(1500)]
+    with largest_join_keys(spark, monkeypatch) as sizes:
+        assert near_duplicates(frame(spark, "deaths", records)).count() == 1500 * 1499 // 2
+    assert max(left * right for left, right in zip(sizes[::2], sizes[1::2])) < 30_000
+
+
 def test_components_that_span_many_tasks(spark):
     draw = random.Random(3)
     nodes = draw.sample(range(-500, 500), 400)
