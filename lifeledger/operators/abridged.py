@@ -12,49 +12,83 @@ from pyspark.sql import functions as F
 
 from lifeledger.operators.exposure import AREA_YEAR, deaths_by_band
 
+# Those who die before their first birthday do so early: after this much of a year, on average.
+INFANT_YEARS = 0.1
+
+_BAND = ("age_de", "age_jusqua")
+
 
 def abridged_life_table(counts: DataFrame, bands: DataFrame) -> DataFrame:
     """Per département, year and band: `death_rate`, `dying`, `survivors` and `remaining_years`.
 
-    `dying` is the chance of dying within the band, with deaths spread evenly over it; `survivors`
-    the share of the newborn who reach it. `remaining_years` is null where the bands from that one
-    on don't join up to an open band with deaths, and `survivors` where those before it don't.
+    `dying` is the chance of dying within the band, and `survivors` the share of the newborn who reach
+    it. Deaths are spread evenly over a band, but in the first they lie at the ages observed.
+
+    A band without inhabitants has no rate of its own, nor has an open band without deaths. It is
+    `borrowed` from that band of the whole country in that year, or else over all years. A figure is
+    null only if the bands that it needs don't join up, or nobody in the country gives them a rate.
     """
     width, rate = F.col("age_jusqua") - F.col("age_de") + 1, F.col("death_rate")
     closed = F.col("age_jusqua").isNotNull()
-    risk = width * rate
-    dying = F.when(closed, F.least(risk / (1 + risk / 2), F.lit(1.0))).otherwise(1.0)
-    lived = F.when(closed, width * (1 - F.col("dying") / 2)).otherwise(F.try_divide(F.lit(1), rate))
+    # The years of a band that someone who dies in it doesn't live.
+    lost = width - F.coalesce(F.when(F.col("age_de") == 0, F.col("mean_age")), width / 2)
+    risk = width * rate / (1 + lost * rate)
+    dying = F.when(~closed | (risk > 1), 1.0).otherwise(risk)
+    lived = F.when(closed, width - lost * F.col("dying")).otherwise(1 / rate)
     steps = (
-        deaths_by_band(counts, bands)
-        .withColumn("death_rate", F.col("nombre_deces") / F.col("population"))
+        _with_rates(_band_deaths(counts, bands))
         .withColumn("dying", dying)
-        .withColumn("step", F.struct("age_de", "age_jusqua", "dying", lived.alias("lived")))
+        .withColumn("step", F.struct(*_BAND, "dying", lived.alias("lived")))
     )
     by_age = Window.partitionBy(*AREA_YEAR).orderBy("age_de")
     younger = by_age.rowsBetween(Window.unboundedPreceding, -1)
     onwards = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    unbroken = F.zeroifnull(F.sum(F.coalesce(width, F.lit(-1))).over(younger)) == F.col("age_de")
+    known_width = F.coalesce(F.when(rate.isNotNull(), width), F.lit(-1))
+    unbroken = F.zeroifnull(F.sum(known_width).over(younger)) == F.col("age_de")
     survivors = F.coalesce(F.product(1 - F.col("dying")).over(younger), F.lit(1.0))
     return steps.withColumns(
         {
             "survivors": F.when(unbroken, survivors),
             "remaining_years": _remaining_years(F.collect_list("step").over(onwards)),
         }
-    ).drop("step")
+    ).drop("step", "mean_age")
 
 
 def remaining_years_at(table: DataFrame, ages: Sequence[int]) -> DataFrame:
     """Per département-year of an `abridged_life_table`, its deaths and `esperance_<age>`.
 
-    A figure is null unless a band starts at that age.
+    A figure is null unless a band starts at that age. `borrowed_bands` tells how many of the bands
+    have the country's rate for lack of their own.
     """
 
     def at(age: int) -> Column:
         return F.max(F.when(F.col("age_de") == age, F.col("remaining_years")))
 
     figures = [at(age).alias(f"esperance_{age}") for age in ages]
-    return table.groupBy(*AREA_YEAR).agg(F.sum("nombre_deces").alias("nombre_deces"), *figures)
+    return table.groupBy(*AREA_YEAR).agg(
+        F.sum("nombre_deces").alias("nombre_deces"),
+        *figures,
+        F.count_if("borrowed").alias("borrowed_bands"),
+    )
+
+
+def _band_deaths(counts: DataFrame, bands: DataFrame) -> DataFrame:
+    age = F.when(F.col("age") == 0, INFANT_YEARS).otherwise(F.col("age") + 0.5)
+    mean_age = F.try_divide(F.sum(age * F.col("nombre_deces")), F.sum("nombre_deces"))
+    return deaths_by_band(counts, bands, mean_age.alias("mean_age"))
+
+
+def _with_rates(bands: DataFrame) -> DataFrame:
+    """Add each band's `death_rate`, and whether that is `borrowed` from the country."""
+    deaths = F.when(F.col("population") > 0, F.col("nombre_deces"))
+
+    def rate(dead: Column, living: Column) -> Column:
+        return F.when(F.col("age_jusqua").isNotNull() | (dead > 0), F.try_divide(dead, living))
+
+    own = rate(deaths, F.col("population"))
+    wider = Window.partitionBy(*_BAND, "annee"), Window.partitionBy(*_BAND)
+    national = (rate(F.sum(deaths).over(w), F.sum("population").over(w)) for w in wider)
+    return bands.withColumns({"death_rate": F.coalesce(own, *national), "borrowed": own.isNull()})
 
 
 def _remaining_years(steps: Column) -> Column:

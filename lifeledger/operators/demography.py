@@ -61,7 +61,8 @@ def standardized_rates(counts: DataFrame, bands: DataFrame) -> DataFrame:
 
     The standard is the whole country in the same year. Here an open band takes all higher ages.
     """
-    band_deaths = deaths_by_band(counts, mainland(bands)).withColumnsRenamed(
+    inhabited = mainland(bands).where(F.col("population") > 0)
+    band_deaths = deaths_by_band(counts, inhabited).withColumnsRenamed(
         {"nombre_deces": "deaths", "population": "inhabitants"}
     )
     country = Window.partitionBy("annee", "age_de")

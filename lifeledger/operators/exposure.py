@@ -105,18 +105,21 @@ def exposure_by_age(counts: DataFrame, bands: DataFrame, by: Sequence[str]) -> D
     )
 
 
-def deaths_by_band(counts: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each inhabited band with its `nombre_deces`. An open band takes all higher ages."""
-    inhabited = bands.where(F.col("population") > 0).alias("band")
+def deaths_by_band(counts: DataFrame, bands: DataFrame, *figures: Column) -> DataFrame:
+    """Each band with the `nombre_deces` and further `figures` of its cells.
+
+    An open band takes all higher ages.
+    """
     in_band = (
         (F.col("cell.code_departement") == F.col("departement"))
         & (F.col("cell.annee") == F.col("band.annee"))
         & F.col("age").between(F.col("age_de"), F.coalesce("age_jusqua", "age"))
     )
     return (
-        inhabited.join(counts.alias("cell"), in_band, "left")
+        bands.alias("band")
+        .join(counts.alias("cell"), in_band, "left")
         .groupBy("departement", "band.annee", "age_de", "age_jusqua", "population")
-        .agg(F.zeroifnull(F.sum("nombre_deces")).alias("nombre_deces"))
+        .agg(F.zeroifnull(F.sum("nombre_deces")).alias("nombre_deces"), *figures)
         .withColumnRenamed("departement", "code_departement")
     )
 
