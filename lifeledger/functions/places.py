@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 OVERSEAS_PREFIXES = ("97", "98")
 ABROAD_PREFIX = "99"
+UNKNOWN_PLACE = "00000"
 WELL_FORMED_PLACE = r"^(?:[0-9]{2}|2[AB])[0-9]{3}\z"
 
 

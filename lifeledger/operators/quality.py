@@ -7,8 +7,9 @@ from lifeledger.functions.ages import has_dates
 from lifeledger.functions.fixed_width import DATE_FIELDS, date_status, field_text
 from lifeledger.functions.identity import CERTIFICATE, death_year, has_certificate
 from lifeledger.functions.names import full_name
-from lifeledger.functions.places import ABROAD_PREFIX
+from lifeledger.functions.places import ABROAD_PREFIX, UNKNOWN_PLACE, WELL_FORMED_PLACE
 from lifeledger.operators.exposure import AREA_YEAR, CELL, cell_columns, spread_evenly
+from lifeledger.operators.weekly import REGISTER_START
 
 LEAP_YEAR_SHARE = 0.25
 MEAN_MONTH_LENGTHS = (31, 28 + LEAP_YEAR_SHARE, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
@@ -96,9 +97,12 @@ def _value_counts(table: DataFrame) -> DataFrame:
 def certificate_numbering(deaths: DataFrame) -> DataFrame:
     """How complete each place's numbering of certificates is in each year.
 
-    Town halls count from 1, so `missing_numbers` below the `highest_number` are deaths that never
-    reached the register. `contested_numbers` stand on records of different people. Only numbers
-    made of digits take part, whatever their leading zeros.
+    Town halls count from 1, so a gap in a sequence is a death that never reached the register. The
+    sequence runs as far as most of its numbers are present, up to `highest_number`, and its gaps are
+    the `missing_numbers`. Isolated numbers beyond it are `stray_numbers` and prove no loss. Nor does
+    a group that isn't `checkable`: a malformed or unknown place, one abroad, or a year before the
+    register. `contested_numbers` stand on records of different people. Only numbers made of digits
+    take part, whatever their leading zeros.
     """
     text = F.col("num_acte_deces")
     number = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
@@ -109,11 +113,31 @@ def certificate_numbering(deaths: DataFrame) -> DataFrame:
         .groupBy(*CERTIFICATE)
         .agg(F.count("*").alias("records"), (F.min("person") < F.max("person")).alias("contested"))
     )
-    return certificates.groupBy("code_lieu_deces", "annee_deces").agg(
+    # Numbers are summed in stretches of two leading digits, so a window never sees many rows.
+    group, digits = ("code_lieu_deces", "annee_deces"), text.cast("string")
+    stretches = certificates.groupBy(*group, F.length(digits), F.left(digits, F.lit(2))).agg(
         F.sum("records").alias("records"),
-        F.max("num_acte_deces").alias("highest_number"),
-        (F.max("num_acte_deces") - F.count("*")).alias("missing_numbers"),
-        F.count_if("contested").alias("contested_numbers"),
+        F.count("*").alias("numbers"),
+        F.max("num_acte_deces").alias("last"),
+        F.count_if("contested").alias("contested"),
+    )
+    so_far = F.sum("numbers").over(Window.partitionBy(*group).orderBy("last"))
+    dense = 2 * F.col("so_far") > F.col("last")
+    highest, present = (F.max(F.when(dense, F.col(n)).otherwise(0)) for n in ("last", "so_far"))
+    place = F.col("code_lieu_deces")
+    at_home = place.rlike(WELL_FORMED_PLACE) & ~place.startswith(ABROAD_PREFIX)
+    checkable = at_home & (place != UNKNOWN_PLACE) & (F.col("annee_deces") >= REGISTER_START)
+    return (
+        stretches.withColumn("so_far", so_far)
+        .groupBy(*group)
+        .agg(
+            checkable.alias("checkable"),
+            F.sum("records").alias("records"),
+            highest.alias("highest_number"),
+            F.when(checkable, highest - present).otherwise(0).alias("missing_numbers"),
+            (F.sum("numbers") - present).alias("stray_numbers"),
+            F.sum("contested").alias("contested_numbers"),
+        )
     )
 
 

@@ -83,11 +83,27 @@ WITH numbered AS (
     WHERE code_lieu_deces <> '' AND date_deces IS NOT NULL
       AND regexp_full_match(num_acte_deces, '[0-9]+')
     GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER sequence AS so_far,
+           lead(number) OVER sequence // power(10, greatest(length(number::VARCHAR) - 2, 0))::BIGINT
+               IS DISTINCT FROM left(number::VARCHAR, 2)::BIGINT AS ends_stretch,
+           regexp_full_match(code_lieu_deces, '([0-9]{2}|2[AB])[0-9]{3}') AND annee_deces >= 1970
+               AND code_lieu_deces <> '00000' AND code_lieu_deces NOT LIKE '99%' AS checkable
+    FROM numbered WHERE number > 0
+    WINDOW sequence AS (PARTITION BY code_lieu_deces, annee_deces ORDER BY number)
+),
+ended AS (
+    SELECT *, max(CASE WHEN ends_stretch AND 2 * so_far > number THEN number ELSE 0 END)
+                  OVER (PARTITION BY code_lieu_deces, annee_deces) AS highest_number
+    FROM ranked
 )
-SELECT code_lieu_deces, annee_deces, sum(records)::BIGINT AS records,
-       max(number) AS highest_number, max(number) - count(*) AS missing_numbers,
+SELECT code_lieu_deces, annee_deces, checkable, sum(records)::BIGINT AS records, highest_number,
+       checkable::INTEGER * (highest_number - count(*) FILTER (number <= highest_number))
+           AS missing_numbers,
+       count(*) FILTER (number > highest_number) AS stray_numbers,
        count(*) FILTER (persons > 1) AS contested_numbers
-FROM numbered WHERE number > 0 GROUP BY ALL"""
+FROM ended GROUP BY code_lieu_deces, annee_deces, checkable, highest_number"""
 
 LIFE_TABLE_COVERAGE = f"""
 WITH {SURVIVAL},
