@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifeledger.operators import abridged, demography, life_tables, weekly, workbook
+from lifeledger.operators import abridged, demography, life_tables, migration, weekly, workbook
 from lifeledger.operators.exposure import count_deaths, single_ages
 from lifeledger.operators.merging import deduplicate, latest_bands
 from lifeledger.operators.records import PLACE_AND_DATES, with_ages
@@ -177,6 +177,16 @@ def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return demography.cohort_survival(Register(spark, data_dir).deaths)
 
 
+def net_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in each département's birth cohorts over five years that deaths don't explain.
+
+    It is made of people who moved in or out, and of errors in the population figures. Where it is
+    large, the death rates that rest on those figures deserve a second look.
+    """
+    register = Register(spark, data_dir)
+    return migration.net_migration(register.deaths, register.bands)
+
+
 def weekly_excess_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly deaths per département against the same week of the five years before.
 

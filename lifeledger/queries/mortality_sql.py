@@ -191,3 +191,25 @@ compared AS (
     FROM weeks w
 )
 SELECT *, nombre_deces - baseline AS excess FROM compared"""
+
+NET_MIGRATION = """
+WITH cohorts AS (
+    SELECT a.departement AS code_departement, a.annee, a.age_de,
+           a.population AS population_start, b.population AS population_end,
+           count(date_deces) AS nombre_deces
+    FROM population_bands a
+    JOIN population_bands b
+      ON b.departement = a.departement AND b.annee = a.annee + 5
+     AND b.age_de = a.age_de + 5 AND b.age_jusqua = a.age_jusqua + 5
+    LEFT JOIN (
+        SELECT * FROM deaths JOIN (SELECT DISTINCT departement AS area FROM population_bands)
+                   ON starts_with(code_lieu_deces, area)
+    ) ON area = a.departement AND year(date_deces) BETWEEN a.annee AND a.annee + 4
+     AND year(date_naissance) BETWEEN a.annee - a.age_jusqua - 1 AND a.annee - a.age_de - 1
+    WHERE a.population > 0 AND b.population > 0
+    GROUP BY ALL
+)
+SELECT *, nombre_deces + population_end - population_start AS net_migration,
+       1000 * net_migration / (2.5::DOUBLE * (population_start::BIGINT + population_end))
+           AS yearly_rate
+FROM cohorts"""
