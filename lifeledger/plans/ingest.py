@@ -12,6 +12,7 @@ from lifeledger.operators.records import parse_records, validate_records
 from lifeledger.sources.download_folder import DownloadFolder
 from lifeledger.sources.tables import json_path, read_table, write_json, write_table
 from lifeledger.sources.versions import FileLedger
+from lifeledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,9 @@ def ingest_validated(lines: DataFrame, table: str, quarantine: str) -> DataFrame
     Returns every line's fields and its `reason`, which is null if the line was accepted.
     """
     rejected = F.col("reason").isNotNull()
-    verdicts = validate_records(lines)
+    # Lines are parsed once, and only the text of the rejected ones is carried along.
+    parsed = validate_records(lines).withColumn("value", F.when(rejected, F.col("value")))
+    verdicts = materialize(parsed, "verdicts")
     sound, refused = verdicts.where(~rejected), verdicts.where(rejected)
     accepted, set_aside, total = side_by_side(
         lines.sparkSession,
