@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of a corpus, by merge rounds over many words at once.
 
-Token ids are stored as one binary value per text, of little-endian unsigned 32-bit integers, which a
-training job reads with `numpy.frombuffer(value, TOKEN_TYPE)`. Nothing is shuffled, and only the
+Token ids are stored as one binary value per text, of little-endian unsigned 32-bit integers, which
+a training job reads with `numpy.frombuffer(value, TOKEN_TYPE)`. Nothing is shuffled, and only the
 vocabulary is broadcast, so executors don't need its file.
 """
 

@@ -1,8 +1,8 @@
 """Exact copies, with the most copied texts kept out of the shuffle. DataFrame functions only.
 
-A Misra-Gries summary proposes the frequent digests, and an exact count verifies them and picks their
-winners. That table has at most one row per counter, so it is broadcast and settles its rows where
-they are read. Any other digest has less than a partition's share of the rows and is shuffled.
+A Misra-Gries summary proposes the frequent digests, and an exact count verifies them and picks
+their winners. That table has at most one row per counter, so it is broadcast and settles its rows
+where they are read. Any other digest has less than a partition's share of the rows and is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,12 +59,14 @@ def drop_exact_copies(documents: DataFrame, counters: int = MOST_COUNTERS) -> Da
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
-    """The exact `group_size` and largest `entry` of the digests with over one in `counters` rows."""
+    """The exact `group_size` and largest `entry` of digests with over one in `counters` rows."""
     if not 1 <= counters <= MOST_COUNTERS:
         raise ValueError(f"counters must lie between 1 and {MOST_COUNTERS}")
     # The summary tells binary values apart by identity, so it is given a number for each digest.
     keyed = digests.withColumn("key", F.xxhash64("digest"))
-    proposed = keyed.freqItems(["key"], 1 / counters).select(F.explode("key_freqItems").alias("key"))
+    proposed = keyed.freqItems(["key"], 1 / counters).select(
+        F.explode("key_freqItems").alias("key")
+    )
     verified = (
         keyed.join(F.broadcast(proposed), "key", "left_semi")
         .groupBy("digest")

@@ -47,7 +47,7 @@ def running_totals(values: Column) -> Column:
 
 
 def regex_matches(text: Column, pattern: str) -> Column:
-    """The leftmost matches that don't overlap, as `match` and its exclusive `end` in code points."""
+    """The leftmost matches without overlap, as `match` and its exclusive `end` in code points."""
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine, in a hash-prefix forest (Bawa et al. 2005).
 
-A tree is the sorted array of the vectors' 64-bit strings of hyperplane signs, in which each prefix is
-a range. A query descends every tree to its longest matching prefix, and all trees then ascend in step
-until they hold enough candidates. Those are ranked by their exact cosine.
+A tree is the sorted array of the vectors' 64-bit strings of hyperplane signs, in which each prefix
+is a range. A query descends every tree to its longest matching prefix, and all trees then ascend in
+step until they hold enough candidates. Those are ranked by their exact cosine.
 
 Vectors are dealt into shards by their id, so copies of one vector spread evenly. Each shard has a
 forest of its own and meets the queries block by block.
@@ -37,13 +37,15 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` nearest `vectors` found for each query: `query_id`, `rank`, `vec_id` and `score`.
 
-    Both frames have `vec_id` and `embedding`; other columns are ignored. `score` is the exact cosine
-    in double precision, and ties go to the smaller id. A query never finds its own id, nor a vector
-    of another length. Rows without an id take no part, nor do vectors that are null, zero, or hold a
-    null or non-finite component. Rows that share an id count as one, with their best score.
+    Both frames have `vec_id` and `embedding`; other columns are ignored. `score` is the exact
+    cosine in double precision, and ties go to the smaller id. A query never finds its own id, nor a
+    vector of another length. Rows without an id take no part, nor do vectors that are null, zero,
+    or hold a null or non-finite component. Rows that share an id count as one, with their best
+    score.
 
-    In every shard, a query ascends until it has `candidates_per_tree` on average. The defaults reach
-    a recall above 0.9 even on vectors without any cluster structure; clustered ones need far less.
+    In every shard, a query ascends until it has `candidates_per_tree` on average. The defaults
+    reach a recall above 0.9 even on vectors without any cluster structure; clustered ones need far
+    less.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -86,8 +88,9 @@ class HashForest:
             strings = self._hash(queries[begin : begin + _QUERIES_AT_ONCE])
             starts, ends = self._ascend(strings, self._descend(strings), per_tree * trees)
             for start, end in zip(starts.T, ends.T):
+                leaves = ranges(start + size * np.arange(trees), end - start)
                 reached = np.zeros(size, bool)
-                reached[self._rows.take(ranges(start + size * np.arange(trees), end - start))] = True
+                reached[self._rows.take(leaves)] = True
                 yield np.flatnonzero(reached)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Language identification by string kernels and kernel ridge regression.
 
-The blended-spectrum presence kernel of two texts counts the character n-grams, of every length up to
-a limit, that both contain, scaled so that a text has 1 with itself. N-grams are hashed into a fixed
-number of columns, which turns the kernel into a matrix product. One ridge regression per language,
-against all others, is solved in the span of a few landmark texts (the Nystrom method).
+The blended-spectrum presence kernel of two texts counts the character n-grams, of every length up
+to a limit, that both contain, scaled so that a text has 1 with itself. N-grams are hashed into a
+fixed number of columns, which turns the kernel into a matrix product. One ridge regression per
+language, against all others, is solved in the span of a few landmark texts (the Nystrom method).
 """
 
 from collections.abc import Iterator
@@ -156,7 +156,9 @@ def _landmarks(examples: DataFrame, count: int, longest_gram: int) -> np.ndarray
         return pa.array([np.packbits(row > 0).tobytes() for rows in blocks for row in rows])
 
     first = examples.orderBy("turn", "lang").limit(count)
-    marks = sorted(row[0] for row in first.select(batched_column(packed, "text", "binary")).collect())
+    marks = sorted(
+        row[0] for row in first.select(batched_column(packed, "text", "binary")).collect()
+    )
     return np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
 
 

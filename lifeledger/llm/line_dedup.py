@@ -2,8 +2,8 @@
 
 The tree branches on a line's number of tokens and then on its leading tokens. Within a leaf, the
 token at each position is either part of the template or a variable field. That is decided by how
-many documents agree on it there, not by the order in which lines arrive, so a crowded leaf never has
-to meet in one task. Leaves, tokens and templates are each counted over the whole corpus.
+many documents agree on it there, not by the order in which lines arrive, so a crowded leaf never
+has to meet in one task. Leaves, tokens and templates are each counted over the whole corpus.
 """
 
 from dataclasses import dataclass
@@ -32,8 +32,8 @@ class TemplateRules:
 
     Tokens are separated by white space, and the first `depth` choose the leaf. A token with a digit
     is a field. The best supported `fixed_share` of a line's tokens, four at least, are fixed if
-    `min_documents` documents have each. Another token is then a field if it has fewer, or under half
-    their support. A line that would be mostly fields is its own template, which keeps rows of
+    `min_documents` documents have each. Another token is then a field if it has fewer, or under
+    half their support. A line that would be mostly fields is its own template, which keeps rows of
     figures apart.
 
     Lines go if their template occurs in `min_documents` documents or more. With `keep_first`, the

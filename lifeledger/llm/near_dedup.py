@@ -1,10 +1,10 @@
 """Near-duplicate groups: SuperMinHash signatures, banding, verification and union-find.
 
 Documents with equal shingle sets are represented by one. The others meet in the buckets of their
-signatures' bands. Each member of a bucket is first compared with one pivot, which joins a large group
-of near copies in linear time. Wherever a bucket then still holds several groups, members with too
-many shingles of their own are ruled out. Of the others, those outside the largest group are compared
-with all, so no candidate is left out.
+signatures' bands. Each member of a bucket is first compared with one pivot, which joins a large
+group of near copies in linear time. Wherever a bucket then still holds several groups, members with
+too many shingles of their own are ruled out. Of the others, those outside the largest group are
+compared with all, so no candidate is left out.
 """
 
 import math
@@ -39,16 +39,16 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per row: `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
-    Documents are linked if the Jaccard similarity of their sets of `shingle_words` consecutive words
-    reaches `threshold`. Words are separated by ASCII white space, and A to Z count as lower case.
-    `component_id` is the smallest id that links lead to, and that document is kept. There are enough
-    bands of `band_slots` slots that a pair right at the threshold is missed with a probability below
-    `miss_rate`. Every link is confirmed on the full sets, held as 64-bit hashes. `block_shingles`
-    sizes the tasks that do so and never changes the result.
+    Documents are linked if the Jaccard similarity of their sets of `shingle_words` consecutive
+    words reaches `threshold`. Words are separated by ASCII white space, and A to Z count as lower
+    case. `component_id` is the smallest id that links lead to, and that document is kept. There are
+    enough bands of `band_slots` slots that a pair right at the threshold is missed with a
+    probability below `miss_rate`. Every link is confirmed on the full sets, held as 64-bit hashes.
+    `block_shingles` sizes the tasks that do so and never changes the result.
 
     A text with too few words is a single shingle. Null and blank texts have none and link with
-    nothing. Rows that share an id are one document with the links of all its texts. A row without an
-    id links with nothing, has no component and is kept.
+    nothing. Rows that share an id are one document with the links of all its texts. A row without
+    an id links with nothing, has no component and is kept.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("need shingle_words >= 1 and a threshold in (0, 1]")

@@ -48,12 +48,12 @@ def pack_sequences(
 
     Returns a unique `sequence_id`, at most `capacity` unpadded `token_ids`, and the `pieces` that
     they consist of: `doc_id`, `start` in the document, `length`, `doc_tokens` and `offset` in the
-    sequence. A document is cut only where it fills a whole sequence. What remains of it is packed in
-    one piece, in a pool with about `pool_windows` sequences' worth of others.
+    sequence. A document is cut only where it fills a whole sequence. What remains of it is packed
+    in one piece, in a pool with about `pool_windows` sequences' worth of others.
 
-    Null ids are empty, so such a document is its separator alone. Every row is packed, be it repeated
-    or without a `doc_id`, and other columns are ignored. Which documents share a sequence depends on
-    how the input is partitioned, but not on the order within a partition.
+    Null ids are empty, so such a document is its separator alone. Every row is packed, be it
+    repeated or without a `doc_id`, and other columns are ignored. Which documents share a sequence
+    depends on how the input is partitioned, but not on the order within a partition.
     """
     if capacity < 1 or pool_windows < 1:
         raise ValueError("capacity and pool_windows must be positive")
@@ -100,9 +100,9 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
 def differencing(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
     """The load and the indices of each window that Karmarkar-Karp differencing fills.
 
-    Each item starts as a partial partition of its own. The two with the largest spread between their
-    fullest and emptiest windows are merged so that the imbalances cancel, the fullest window of one
-    joining the emptiest of the other, until one is left. Empty windows aren't stored.
+    Each item starts as a partial partition of its own. The two with the largest spread between
+    their fullest and emptiest windows are merged so that the imbalances cancel, the fullest window
+    of one joining the emptiest of the other, until one is left. Empty windows aren't stored.
     """
     heap = [(-length, index, [(length, [index])]) for index, length in enumerate(lengths)]
     heapq.heapify(heap)
@@ -129,7 +129,9 @@ def _pieces(batches: Iterable[pa.RecordBatch], separator: bytes, capacity: int)
                 yield _Piece(doc_id, start, len(own) // width, tokens, own)
 
 
-def _sequences(pieces: Iterable[_Piece], capacity: int, pool_windows: int) -> Iterator[list[_Piece]]:
+def _sequences(
+    pieces: Iterable[_Piece], capacity: int, pool_windows: int
+) -> Iterator[list[_Piece]]:
     def packed(pool: list[_Piece]) -> Iterator[list[_Piece]]:
         for members in fill_windows([piece.length for piece in pool], capacity):
             yield [pool[index] for index in sorted(members)]

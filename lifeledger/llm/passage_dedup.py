@@ -2,10 +2,10 @@
 
 Merging the suffix array of every shard with that of every other would take quadratic time, so text
 is first sent to where its equals are. Each window has an anchor, the smallest hash of the shorter
-strings inside it (winnowing, Schleimer et al. 2003). Equal windows have equal anchors, so nothing is
-lost by leaving out windows whose anchor is unique, and by sending the others to their anchor's home.
-The anchors of a copied passage agree on their home, so the passage travels in one piece. Anchors
-only route: every match is found in the suffix arrays of a home, on the bytes themselves.
+strings inside it (winnowing, Schleimer et al. 2003). Equal windows have equal anchors, so nothing
+is lost by leaving out windows whose anchor is unique, and by sending the others to their anchor's
+home. The anchors of a copied passage agree on their home, so the passage travels in one piece.
+Anchors only route: every match is found in the suffix arrays of a home, on the bytes themselves.
 """
 
 from collections.abc import Iterator
@@ -206,7 +206,9 @@ def _cut_spans(shard: pa.Table, spans: pa.Table) -> pa.Table:
 
     opens = changes(rows)
     opens[1:] |= starts[1:] > np.maximum.accumulate(ends)[:-1]
-    rows, starts, ends = rows[opens], starts[opens], np.maximum.reduceat(ends, np.flatnonzero(opens))
+    rows, starts, ends = rows[opens], starts[opens], np.maximum.reduceat(
+        ends, np.flatnonzero(opens)
+    )
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(texts.data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     span_offsets = np.searchsorted(rows, np.arange(len(shard) + 1))

@@ -32,7 +32,7 @@ class Splitter:
             return text
         if text.isascii() or not _BEYOND_LATIN.search(text):
             return text.lower()
-        return normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(text)
+        return normalizers.Lowercase().normalize_str(normalizers.NFC().normalize_str(text))
 
     def words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """The words of normalized texts, and the offsets of each text's words among them."""
@@ -72,7 +72,9 @@ class Splitter:
         if point not in self._classes:
             split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
             samples = {"a": _LETTER, "1": _NUMBER, "!": _OTHER}
-            joined = (kind for first, kind in samples.items() if len(split(first + chr(point))) == 1)
+            joined = (
+                kind for first, kind in samples.items() if len(split(first + chr(point))) == 1
+            )
             self._classes[point] = next(joined, _SPACE)
         return self._classes[point]
 

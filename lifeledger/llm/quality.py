@@ -1,4 +1,4 @@
-"""A quality classifier: random-indexing word vectors, pooled per document, under a small network."""
+"""A quality classifier: random-indexing word vectors, pooled per document, under a network."""
 
 from dataclasses import dataclass
 
@@ -46,9 +46,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all `documents`, and the network from `labels` (`doc_id`, `quality`).
 
-    The network is fitted on at most `max_examples` labelled documents, chosen by a hash of their id.
-    Labels other than 0 and 1, without an id or without a document are ignored. Repeated rows count
-    once, and a document with both labels counts for both. Without any label, every score is 0.5.
+    The network is fitted on at most `max_examples` labelled documents, chosen by a hash of their
+    id. Labels other than 0 and 1, without an id or without a document are ignored. Repeated rows
+    count once, and a document with both labels counts for both. Without any label, every score is
+    0.5.
     """
     word_vectors = learn_word_vectors(documents)
     vectors = documents.sparkSession.sparkContext.broadcast(word_vectors)
@@ -67,7 +68,9 @@ def fit_quality_model(
     examples = (
         documents.select("doc_id", F.col("text").cast("string"))
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", batched_column(features, "text", "array<float>").alias("pooled"))
+        .select(
+            "doc_id", "quality", batched_column(features, "text", "array<float>").alias("pooled")
+        )
         .distinct()
         # Ids may repeat, so the bound is applied again.
         .orderBy(*chance, "pooled")

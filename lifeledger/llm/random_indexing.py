@@ -1,8 +1,8 @@
 """Word vectors by random indexing (Kanerva et al. 2000), and documents pooled from them.
 
-Every word has a sparse index vector of one +1 and one -1 for each position relative to another word.
-A word's vector is the sum of the index vectors around all its occurrences in the corpus. Words are
-hashed into a fixed number of rows, which bounds the table whatever the corpus holds.
+Every word has a sparse index vector of one +1 and one -1 for each position relative to another
+word. A word's vector is the sum of the index vectors around all its occurrences in the corpus.
+Words are hashed into a fixed number of rows, which bounds the table whatever the corpus holds.
 """
 
 from collections.abc import Iterator
@@ -32,9 +32,9 @@ def learn_word_vectors(
 ) -> np.ndarray:
     """A `rows` by `dimensions` table of unit vectors, from every word of every `text`.
 
-    Tasks sum the contexts of their own texts, and Spark adds up their tables. The sums are integers,
-    so they don't depend on the partitioning. What all contexts have in common is taken out, and each
-    word's own index vector is added, which keeps words apart that are used alike.
+    Tasks sum the contexts of their own texts, and Spark adds up their tables. The sums are
+    integers, so they don't depend on the partitioning. What all contexts have in common is taken
+    out, and each word's own index vector is added, which keeps words apart that are used alike.
     """
     names = [f"d{dimension}" for dimension in range(dimensions)]
 
@@ -65,8 +65,8 @@ def learn_word_vectors(
 def pooled(texts: Texts, vectors: np.ndarray) -> np.ndarray:
     """One row of `pooled_width` features per text, all zero for a text without words.
 
-    They are the mean of its words' vectors, how far the vectors scatter about it, and the logarithms
-    of the numbers of words and of distinct words pooled, with their ratio.
+    They are the mean of its words' vectors, how far the vectors scatter about it, and the
+    logarithms of the numbers of words and of distinct words pooled, with their ratio.
     """
     words, offsets = _words(texts, len(vectors))
     features = np.zeros((len(offsets) - 1, pooled_width(vectors)), np.float32)
@@ -84,7 +84,9 @@ def pooled_width(vectors: np.ndarray) -> int:
     return vectors.shape[1] + 4
 
 
-def _context_sums(columns: Iterator[pa.Array], rows: int, dimensions: int, window: int) -> np.ndarray:
+def _context_sums(
+    columns: Iterator[pa.Array], rows: int, dimensions: int, window: int
+) -> np.ndarray:
     # An extra word, whose index vectors cancel out, keeps neighbouring texts apart.
     index = {
         step: [np.append(places, 0) for places in _index_vectors(rows, dimensions, step)]

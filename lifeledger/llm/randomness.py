@@ -1,7 +1,7 @@
 """A battery of tests of whether a token is a random string in its encoding, as Column expressions.
 
-The hypothesis of every test is that the symbols are independent and uniform over the alphabet of the
-narrowest encoding that fits the token. Keys pass; words, paths and identifiers fail.
+The hypothesis of every test is that the symbols are independent and uniform over the alphabet of
+the narrowest encoding that fits the token. Keys pass; words, paths and identifiers fail.
 """
 
 import math

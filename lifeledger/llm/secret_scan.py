@@ -1,4 +1,4 @@
-"""Finding and redacting credentials, by patterns and by tests of randomness. No Python runs in tasks.
+"""Finding and redacting credentials, by patterns and tests of randomness, in Column expressions.
 
 Three patterns catch credentials of known form. Beyond them, every long token in a known encoding is
 a secret unless the battery of `randomness` shows that it has structure. Those dismissals are the
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lifeledger.llm.expressions import let, regex_matches
 from lifeledger.llm.randomness import log_p_random
 
-# Credentials of known form: a value assigned to a telling name, an access key id, a long hex string.
+# Credentials of known form: a value assigned to a telling name, an access key id, a long hex
+# string.
 ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -54,7 +55,8 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     gaps = F.filter(between, lambda gap, i: (gap["size"] > 0) | (i == 0) | (i == F.size(spans)))
 
     def pieces(units: Column) -> Column:
-        # Fixed-width units can be cut without a scan from the start. The decoder eats one order mark.
+        # Fixed-width units can be cut without a scan from the start. The decoder eats one order
+        # mark.
         mark = F.lit("\ufeff".encode("utf-32-be"))
         return F.transform(
             gaps,
@@ -75,7 +77,7 @@ def redact_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) ->
 
 
 def dismissal_levels(documents: DataFrame, false_discovery_rate: float) -> dict[int, int]:
-    """For each class of lengths, the level of evidence from which its tokens count as structured."""
+    """Per class of lengths, the level of evidence from which its tokens count as structured."""
     tokens = documents.select(
         F.explode_outer(F.regexp_extract_all("text", F.lit(_LONG_TOKEN), 0)).alias("token")
     )

@@ -23,8 +23,8 @@ def confirmed_links(
     """Edges (`one`, `other`) between the nodes whose documents reach `threshold` in some tile.
 
     A row of `seats` puts a `doc_id`, which stands for a `node`, on the `left` or `right` side of a
-    `tile`, or on both. Each tile's sides are compared by a matrix product, and its links are reduced
-    by union-find to fewer edges than it has documents, so pairs never leave the task.
+    `tile`, or on both. Each tile's sides are compared by a matrix product, and its links are
+    reduced by union-find to fewer edges than it has documents, so pairs never leave the task.
     """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,7 +40,7 @@ class Vocabulary:
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
-        """Raises ValueError for a tokenizer whose settings would give other ids than these rules."""
+        """Raises ValueError for a tokenizer whose settings call for other rules."""
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_supported(settings)
         model = settings["model"]
@@ -55,7 +55,8 @@ class Vocabulary:
         as_bytes = {ord(character): byte for byte, character in enumerate(spelling)}
         token_bytes = [b""] * size
         for token, number in ids.items():
-            spelled = token.removesuffix(suffix) + " " if suffix and token.endswith(suffix) else token
+            stem = token.removesuffix(suffix)
+            spelled = token if stem == token else f"{stem} "
             token_bytes[number] = spelled.translate(as_bytes).encode("latin-1")
         for token, number in special_ids.items():
             token_bytes[number] = token.encode()

@@ -18,7 +18,8 @@ from tests.llm import corpus
 TRICKY = [
     *["'", "s", "t", "re", "ve", "m", "ll", "d", "S", "l", "aaaa", "1", "23", "!", "...", "the"],
     *[" ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "\x00", "\u0301"],
-    *["é", "İ", "ΟΔΟΣ", "ß", "½", "٣", "日本", "\U0001f600", "<|endoftext|>", "<|startoftext|>", "<|"],
+    *["é", "İ", "ΟΔΟΣ", "ß", "½", "٣", "日本", "\U0001f600"],
+    *["<|endoftext|>", "<|startoftext|>", "<|"],
 ]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25).map("".join)
 
@@ -83,7 +84,9 @@ def test_a_tokenizer_with_other_rules_is_refused(tmp_path):
 def test_the_report_shows_the_librarys_ids_and_an_exact_round_trip(spark, corpus_dir, corpus_texts):
     library = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
     expected = set()
-    for (doc_id, text), ids in zip(corpus_texts.items(), library_ids(library, corpus_texts.values())):
+    for (doc_id, text), ids in zip(
+        corpus_texts.items(), library_ids(library, corpus_texts.values())
+    ):
         contents = np.array(ids, TOKEN_TYPE).tobytes(), text.encode()
         expected.add((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
     report = queries.token_round_trip(spark, corpus_dir)

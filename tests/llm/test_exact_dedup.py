@@ -37,12 +37,16 @@ def test_groups_are_the_same_however_many_digests_count_as_frequent(spark, count
         for group in groups_of(ROWS)
         for place, (doc_id, _) in enumerate(group, 1)
     )
-    report = exact_copy_groups(corpus.with_clashing_columns(corpus.documents(spark, ROWS)), counters)
+    report = exact_copy_groups(
+        corpus.with_clashing_columns(corpus.documents(spark, ROWS)), counters
+    )
     assert corpus.counted(report, "doc_id", "keep_id", "group_size", "kept") == expected
 
 
 def test_only_verified_frequent_digests_are_broadcast(spark):
-    digests = corpus.documents(spark, ROWS).select(text_digest("text"), F.col("doc_id").alias("entry"))
+    digests = corpus.documents(spark, ROWS).select(
+        text_digest("text"), F.col("doc_id").alias("entry")
+    )
     assert corpus.counted(heavy_hitters(digests, 10), "winner", "group_size") == {(299, 200): 1}
 
 

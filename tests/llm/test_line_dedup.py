@@ -29,7 +29,9 @@ def brute_force(rows: list[tuple], rules: TemplateRules) -> Counter:
     def template(line: bytes) -> tuple:
         counts = [len(holders[cell]) for cell in cells(line)]
         support = [count * (count >= rules.min_documents) for count in counts]
-        weakest = sorted(support, reverse=True)[: max(4, math.ceil(rules.fixed_share * len(counts)))]
+        weakest = sorted(support, reverse=True)[
+            : max(4, math.ceil(rules.fixed_share * len(counts)))
+        ]
         tokens = [c[-1] if 2 * s >= weakest[-1] else WILDCARD for c, s in zip(cells(line), support)]
         mostly_fields = 2 * sum(isinstance(token, str) for token in tokens) > len(tokens)
         return tuple(line.split() if mostly_fields else tokens)
@@ -107,7 +109,8 @@ def test_emptied_documents_go_and_the_others_keep_their_columns(spark):
     frame = corpus.with_clashing_columns(corpus.documents(spark, rows))
     result = without_template_lines(frame, TemplateRules(2))
     assert result.columns == frame.columns and corpus.passed_through(result)
-    assert dict(result.select("doc_id", "text").collect()) == {1: "menu", 3: "story", 4: None, 5: ""}
+    remaining = dict(result.select("doc_id", "text").collect())
+    assert remaining == {1: "menu", 3: "story", 4: None, 5: ""}
 
 
 def test_no_documents_give_no_rows(spark):

@@ -20,7 +20,8 @@ from tests.test_lost_tasks import losing_tasks
 def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
     documents = corpus.documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     corpus.with_clashing_columns(documents).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -46,7 +46,9 @@ def test_odd_rows_and_labels_get_scores_from_whole_texts(spark):
     # Deliberately corrupted text, made up for the test, under every odd id.
     rows = [(n, (" ### " if n % 2 else " ").join(corpus.words(chance, 60))) for n in range(80)]
     rows += [(500, corpus.prose(chance, 60) + " ### x" * 200_000), *corpus.ODD_ROWS]
-    labels = [*((n, 1 - n % 2) for n in range(60)), (0, 1), (61, None), (None, 0), (62, 7), (777, 1)]
+    labels = [
+        *((n, 1 - n % 2) for n in range(60)), (0, 1), (61, None), (None, 0), (62, 7), (777, 1)
+    ]
     frame = corpus.with_clashing_columns(corpus.documents(spark, rows))
     model = fit_quality_model(frame, labels_of(spark, labels), max_examples=50)
 
@@ -77,4 +79,5 @@ def test_the_report_predicts_held_out_labels(spark, data_root):
     rows = queries.quality_scores(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     for label in (0, 1):
-        assert np.mean([r.predicted == label for r in rows if r.held_out and r.quality == label]) > 0.95
+        unseen = [row for row in rows if row.held_out and row.quality == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.95
