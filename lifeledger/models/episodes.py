@@ -1,8 +1,8 @@
 """Heat waves and epidemics as events: weeks of excess deaths that touch in time or on the map.
 
-Each week is scanned over zones of three sizes: a département, a département with its neighbours, and
-the country (after Kulldorff 1997). So a crisis shows even where no single département has enough
-deaths to prove it. All tables here are bounded by the map and the calendar.
+Each week is scanned over zones of three sizes: a département, a département with its neighbours,
+and the country (after Kulldorff 1997). So a crisis shows even where no single département has
+enough deaths to prove it. All tables here are bounded by the map and the calendar.
 """
 
 import math
@@ -34,10 +34,10 @@ def mortality_episodes(
 
     A zone's usual deaths are its level in the half year before or after, whichever is higher, times
     the country's season. A lasting change in the register's coverage is therefore no crisis. Alerts
-    are chosen so that at most `false_discovery_rate` of them are chance, and of overlapping zones only
-    the strongest stays. They belong together if they share a département in consecutive weeks or touch
-    in the same week. A death counts once, so a resent file is no crisis either. `peak_score` is in
-    standard deviations.
+    are chosen so that at most `false_discovery_rate` of them are chance, and of overlapping zones
+    only the strongest stays. They belong together if they share a département in consecutive weeks
+    or touch in the same week. A death counts once, so a resent file is no crisis either.
+    `peak_score` is in standard deviations.
     """
     dated = deaths.where(has_place() & F.col("date_deces").isNotNull()).select(*DEATH).distinct()
     weeks = materialize(dated.groupBy(*area_week()).count(), "weekly-deaths")
@@ -122,7 +122,7 @@ def _tests(cells: DataFrame, seasons: DataFrame) -> DataFrame:
 
 
 def _discoveries(tests: DataFrame, false_discovery_rate: float) -> DataFrame:
-    """The tests that the Benjamini-Hochberg procedure accepts, from a histogram of their evidence."""
+    """The tests that the Benjamini-Hochberg procedure accepts, by a histogram of evidence."""
     step = F.least(F.floor(10 * F.col("evidence")), F.lit(1000))
     histogram = sorted(tests.groupBy(step).count().collect())
     rank = tested = sum(count for _, count in histogram)

@@ -21,8 +21,8 @@ _BAND = ("age_de", "age_jusqua")
 def abridged_life_table(counts: DataFrame, bands: DataFrame) -> DataFrame:
     """Per département, year and band: `death_rate`, `dying`, `survivors` and `remaining_years`.
 
-    `dying` is the chance of dying within the band, and `survivors` the share of the newborn who reach
-    it. Deaths are spread evenly over a band, but in the first they lie at the ages observed.
+    `dying` is the chance of dying within the band, and `survivors` the share of the newborn who
+    reach it. Deaths are spread evenly over a band, but in the first they lie at the ages observed.
 
     A band without inhabitants has no rate of its own, nor has an open band without deaths. It is
     `borrowed` from that band of the whole country in that year, or else over all years. A figure is

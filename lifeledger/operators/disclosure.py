@@ -18,12 +18,13 @@ _DETAILS = ("code_lieu_deces", "code_departement", "annee_deces")
 def publishable_mean_ages(deaths: DataFrame, smallest_group: int = SMALLEST_GROUP) -> DataFrame:
     """Headcount and mean age of the dated deaths per year and commune, with small groups pooled.
 
-    A death may be sent many times, under other spellings, numbers and birth dates. So a group counts
-    as `smallest_group` persons only if it has as many different days of death.
+    A death may be sent many times, under other spellings, numbers and birth dates. So a group
+    counts as `smallest_group` persons only if it has as many different days of death.
 
-    A smaller group joins the rest of its département under a null commune, then that of the country,
-    then that of all years. If this last rest is still too small, the smallest published group joins
-    it. No record is left out, so totals stay true. A register of too few persons shows no mean.
+    A smaller group joins the rest of its département under a null commune, then that of the
+    country, then that of all years. If this last rest is still too small, the smallest published
+    group joins it. No record is left out, so totals stay true. A register of too few persons shows
+    no mean.
     """
     groups = (
         deaths.where(has_place() & has_dates())

@@ -1,4 +1,4 @@
-"""Net migration by the residual method: the change in a cohort's size that its deaths don't explain."""
+"""Net migration by the residual method: the change in a cohort that its deaths don't explain."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from lifeledger.operators.demography import PER_INHABITANTS
 def net_migration(deaths: DataFrame, bands: DataFrame, years: int = 5) -> DataFrame:
     """Follow each inhabited closed band of a département to the band that it fills `years` later.
 
-    Populations are those of 1 January. `net_migration` is the change in population plus the cohort's
-    deaths at places whose code starts with the département's, and `yearly_rate` is per 1,000 of the
-    mean population. A large residual means that people moved, or that a population figure is wrong.
+    Populations are those of 1 January. `net_migration` is the change in population plus the
+    cohort's deaths at places whose code starts with the département's, and `yearly_rate` is per
+    1,000 of the mean population. A large residual means that people moved, or that a population
+    figure is wrong.
     """
     closed = bands.where(F.col("age_jusqua").isNotNull() & (F.col("population") > 0))
     band = ["departement", "annee", "age_de", "age_jusqua"]
@@ -42,7 +43,7 @@ def net_migration(deaths: DataFrame, bands: DataFrame, years: int = 5) -> DataFr
 
 
 def _cohort_deaths(deaths: DataFrame, bands: DataFrame, years: int) -> DataFrame:
-    """The `count` of deaths per place `prefix` and year `born`, in the `years` from each `start`."""
+    """The `count` per place `prefix` and year `born` in the `years` from each `start`."""
     (code_lengths,) = bands.agg(F.collect_set(F.length("departement"))).first()
     place = F.left("code_lieu_deces", F.lit(max(code_lengths, default=0))).alias("place")
     prefixes = [F.left("place", F.lit(length)) for length in code_lengths]

@@ -98,11 +98,11 @@ def certificate_numbering(deaths: DataFrame) -> DataFrame:
     """How complete each place's numbering of certificates is in each year.
 
     Town halls count from 1, so a gap in a sequence is a death that never reached the register. The
-    sequence runs as far as most of its numbers are present, up to `highest_number`, and its gaps are
-    the `missing_numbers`. Isolated numbers beyond it are `stray_numbers` and prove no loss. Nor does
-    a group that isn't `checkable`: a malformed or unknown place, one abroad, or a year before the
-    register. `contested_numbers` stand on records of different people. Only numbers made of digits
-    take part, whatever their leading zeros.
+    sequence runs as far as most of its numbers are present, up to `highest_number`, and its gaps
+    are the `missing_numbers`. Isolated numbers beyond it are `stray_numbers` and prove no loss. Nor
+    does a group that isn't `checkable`: a malformed or unknown place, one abroad, or a year before
+    the register. `contested_numbers` stand on records of different people. Only numbers made of
+    digits take part, whatever their leading zeros.
     """
     text = F.col("num_acte_deces")
     number = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))

@@ -39,7 +39,7 @@ def sync_downloads(
     *,
     landed: DataFrame | None = None,
 ) -> DataFrame:
-    """`fetch_files` for the death files that the catalogue `pages` list and `landed` doesn't name."""
+    """`fetch_files` for the `wanted_urls` of the catalogue `pages`."""
     return fetch_files(wanted_urls(pages, landed), folder, source)
 
 
@@ -56,8 +56,8 @@ def fetch_files(
     archive or from `published`. One that fails leaves nothing and stops no other, so the next run,
     as after a stop, fetches only what is still missing.
 
-    Returns each `title` with its `url`, receipt and `status`: `fetched`, `present`, or `failed` with
-    a `cause`. Only titles and receipts pass through the application.
+    Returns each `title` with its `url`, receipt and `status`: `fetched`, `present`, or `failed`
+    with a `cause`. Only titles and receipts pass through the application.
     """
     present, missing = folder.receipts(), folder.lacking(urls)
 
@@ -68,7 +68,9 @@ def fetch_files(
     def from_web(title: str) -> list[tuple]:
         client, published_at = source or WebClient(), (published or {}).get(title)
         try:
-            return [(title, "fetched", *client.fetch(folder, title, urls[title], published_at), None)]
+            return [
+                (title, "fetched", *client.fetch(folder, title, urls[title], published_at), None)
+            ]
         except DownloadError as failure:
             log.warning("cannot fetch %s: %s", title, failure)
             return [(title, "failed", *Receipt(), str(failure))]
@@ -96,9 +98,9 @@ def require_all_files(report: DataFrame) -> None:
 def archive_downloads(folder: DownloadFolder, lines_table: str, landed_table: str) -> DataFrame:
     """Replace the table of published lines by those of the folder's files, and return it.
 
-    `landed_table` lists the files. A file was published when its receipt says, or else at the end of
-    the period in its name. Only a file with neither counts as published when it landed, so the order
-    in which a history happened to be downloaded doesn't decide which correction wins.
+    `landed_table` lists the files. A file was published when its receipt says, or else at the end
+    of the period in its name. Only a file with neither counts as published when it landed, so the
+    order in which a history happened to be downloaded doesn't decide which correction wins.
     """
     files = folder.files()
     write_table(files, landed_table, schemas.LANDED_FILES, replace=True)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from lifeledger import schemas
 from lifeledger.functions.files import RECORD_SUFFIX, is_record_file, period_end
-from lifeledger.sources.filesystem import Location
 from lifeledger.sources.tables import small_table, stream_reader
 from lifeledger.sources.text_folder import CONTINUED, TextFolder
 
-# A name that begins with its dot has that dot encoded on disk, and a very long one ends further down.
+# A name that begins with its dot has that dot encoded on disk, and a very long one ends further
+# down.
 _RECORD_FILES = f"{{*.txt,%2Etxt,*{CONTINUED}}}"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -20,8 +20,8 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 class DownloadFolder(TextFolder):
     """Readers see no difference between a plain file and one that is stored in parts.
 
-    Files keep the bytes that were published. A line that isn't UTF-8 is read as Latin-1, so that its
-    accents survive and its fields keep their places.
+    Files keep the bytes that were published. A line that isn't UTF-8 is read as Latin-1, so that
+    its accents survive and its fields keep their places.
     """
 
     def files(self) -> DataFrame:

@@ -15,9 +15,9 @@ _POLYGON = "array<array<array<double>>>"
 def read_features(spark: SparkSession, source: str) -> DataFrame:
     """One row per feature of a web address or file: `code`, `nom`, `contour`, `rings` and `reason`.
 
-    `rings` holds all of a shape in file order: `part_no` from 1, and within a part `ring_no` 0 for the
-    outer ring and then its holes. `contour` repeats the most detailed outer ring. A feature that is
-    of no use has the `reason` `no_geometry`, `not_polygon`, `bad_coordinates` or `no_code`.
+    `rings` holds all of a shape in file order: `part_no` from 1, and within a part `ring_no` 0 for
+    the outer ring and then its holes. `contour` repeats the most detailed outer ring. A feature
+    that is of no use has the `reason` `no_geometry`, `not_polygon`, `bad_coordinates` or `no_code`.
     """
     text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
     collection = F.from_json(text, _COLLECTION, {"mode": "FAILFAST"})
@@ -29,7 +29,9 @@ def read_features(spark: SparkSession, source: str) -> DataFrame:
     shaped = features.withColumn("rings", F.flatten(F.transform(polygons, _rings)))
 
     outer = F.filter("rings", lambda ring: ring["ring_no"] == 0)["contour"]
-    by_size = F.transform(outer, lambda points: F.struct(F.array_size(points), points.alias("points")))
+    by_size = F.transform(
+        outer, lambda points: F.struct(F.array_size(points), points.alias("points"))
+    )
     points = F.flatten(F.col("rings.contour"))
     whole = F.forall(points, lambda point: (point["lon"] + point["lat"]).isNotNull())
     reason = (

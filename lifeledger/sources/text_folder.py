@@ -1,7 +1,8 @@
 """A folder of named text files that tasks write.
 
-Whatever its size, a file is stored as a folder under its name that holds its parts in order, so that
-many tasks can write it and one rename lands it. Plain files that others put here are read alike.
+Whatever its size, a file is stored as a folder under its name that holds its parts in order, so
+that many tasks can write it and one rename lands it. Plain files that others put here are read
+alike.
 """
 
 import json
@@ -76,7 +77,7 @@ class TextFolder:
         return missing
 
     def add_published(self, lines: DataFrame, names: Collection[str]) -> dict[str, Receipt]:
-        """As `add`, for a few files whose lines have `published_at`. The write gives the receipts."""
+        """As `add`, for a few files whose lines have `published_at`. The write gives receipts."""
         missing, written = self.lacking(names), Observation()
         if not missing:
             return {}
@@ -88,12 +89,16 @@ class TextFolder:
             )
             for own in (F.col("file_no") == number for number in range(len(missing)))
         )
-        ordered = _in_order(lines, missing).observe(written, F.to_json(F.array(*figures)).alias("all"))
+        ordered = _in_order(lines, missing).observe(
+            written, F.to_json(F.array(*figures)).alias("all")
+        )
         with self.staging() as staging:
             _write_parts(ordered, staging)
             # Spark skips a plan that turns out to have no rows, and its observation with it.
             found = json.loads(written.get.get("all", "[]")) if staging.names() else []
-            receipts = dict.fromkeys(missing, Receipt(0, 0)) | dict(zip(missing, map(_parsed, found)))
+            receipts = dict.fromkeys(missing, Receipt(0, 0)) | dict(
+                zip(missing, map(_parsed, found))
+            )
             self._land_written(staging, receipts)
         return receipts
 
@@ -166,4 +171,6 @@ def _write_parts(ordered: DataFrame, staging: Location) -> None:
 
 def _parsed(fields: dict) -> Receipt:
     published_at = fields.get("published_at")
-    return Receipt(**fields | {"published_at": published_at and datetime.fromisoformat(published_at)})
+    return Receipt(
+        **fields | {"published_at": published_at and datetime.fromisoformat(published_at)}
+    )

@@ -81,7 +81,9 @@ class YearlyVersions:
 
         def scan(own: bool) -> DataFrame:
             folders = (folder for folder in wanted if (holders[folder] == version) == own)
-            paths = [f"{self._versions.version_path(holders[folder])}/{folder}" for folder in folders]
+            paths = [
+                f"{self._versions.version_path(holders[folder])}/{folder}" for folder in folders
+            ]
             return read_table(self._spark, paths, schemas.MERGED_DEATHS)
 
         rows = scan(own=True).union(scan(own=False).withColumn("action", F.lit(None)))

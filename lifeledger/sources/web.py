@@ -31,7 +31,7 @@ CHUNK_BYTES = 2**20
 
 _TRANSFER_FAILURES = (OSError, HTTPException, ValueError)
 _OUTCOME = pa.schema(
-    {"line_count": pa.int64(), "size_bytes": pa.int64(), "sha256": pa.string(), "cause": pa.string()}
+    dict(line_count=pa.int64(), size_bytes=pa.int64(), sha256=pa.string(), cause=pa.string())
 )
 
 
@@ -135,13 +135,14 @@ class WebClient:
         return receipt
 
     def split(self, url: str) -> list[Portion]:
-        """A long file in portions, if its server offers byte ranges and tells its editions apart."""
+        """A long file in portions, if its server offers byte ranges and tells editions apart."""
         try:
             with self.open_url(Request(url, method="HEAD"), timeout=TIMEOUT_SECONDS) as answer:
                 headers = answer.headers
             size, edition = int(headers.get("Content-Length", 0)), _edition(headers)
         except _TRANSFER_FAILURES:
-            # Some servers refuse the question. If the file itself is gone, its download will say so.
+            # Some servers refuse the question. If the file itself is gone, its download will say
+            # so.
             return [Portion(url)]
         step = self.bytes_per_task
         if size <= step or headers.get("Accept-Ranges") != "bytes" or not edition:
@@ -194,7 +195,9 @@ def _measure(uris: Iterable[str]) -> dict:
             while chunk := part.read(CHUNK_BYTES):
                 digest.update(chunk)
                 lines, size, ending = lines + chunk.count(b"\n"), size + len(chunk), chunk[-1:]
-    return {"line_count": lines + (ending != b"\n"), "size_bytes": size, "sha256": digest.hexdigest()}
+    return {
+        "line_count": lines + (ending != b"\n"), "size_bytes": size, "sha256": digest.hexdigest()
+    }
 
 
 def _in_store(uri: str) -> tuple[FileSystem, str]:

@@ -118,7 +118,9 @@ def test_titles_too_long_for_a_file_name_are_still_fetched_once(spark, tmp_path)
     assert rows_of(sync_downloads(pages, folder), "status") == [("present",)] * 2
 
 
-@pytest.mark.parametrize("query", [streams.stream_deaths_ingest, acquisition.deaths_incremental_load])
+@pytest.mark.parametrize(
+    "query", [streams.stream_deaths_ingest, acquisition.deaths_incremental_load]
+)
 def test_names_of_any_length_come_back_whole(spark, tmp_path, query):
     names = sorted(f"{'x' * length}.txt" for length in (248, 251, 252, 600))
     files = {name: [line()] for name in [*names, f"{'x' * 600}.tmp"]}
@@ -140,7 +142,9 @@ def test_long_and_short_files_alike_are_parts_that_keep_their_order(spark, tmp_p
 
 def test_a_stop_keeps_the_files_already_taken_from_the_archive(spark, tmp_path, monkeypatch):
     titles, folder = ["deces-2019.txt", "deces-2020.txt"], DownloadFolder(spark, str(tmp_path))
-    pages, archive = pages_of(spark, page_body(*titles)), archive_of(spark, dict.fromkeys(titles, "a"))
+    pages, archive = pages_of(spark, page_body(*titles)), archive_of(
+        spark, dict.fromkeys(titles, "a")
+    )
     write = folder.add_published
 
     def stopping(lines, names):

@@ -19,12 +19,14 @@ WEEKS = [date(2010, 1, 4) + n * WEEK for n in range(520)]
 
 
 def episodes_of(spark, usual: float, factor: Callable[[str, date], float]):
-    """Every département has `usual` deaths a week times its `factor`, and more of them in winter."""
+    """Every département has `usual` deaths a week times its `factor`, and more in winter."""
     draw, counts = np.random.default_rng(5), []
     for week in WEEKS:
         season = 1 + 0.25 * math.cos(2 * math.pi * week.timetuple().tm_yday / 365)
         for code in (*ROW, "2A"):
-            counts.append((f"{code}001", week, int(draw.poisson(usual * season * factor(code, week)))))
+            counts.append(
+                (f"{code}001", week, int(draw.poisson(usual * season * factor(code, week))))
+            )
     cells = spark.createDataFrame(counts, "code_lieu_deces string, date_deces date, n int")
     numbered = cells.where("n > 0").withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
     records = numbered.withColumn("nom_prenom", F.col("n").cast("string")).drop("n")

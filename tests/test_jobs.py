@@ -159,7 +159,9 @@ class TestMaintenance:
         target.write(frame(spark, "deaths", stored))
         stamps = file_stamps(table / "version-1")
         for correction in line("B2"), line("D", died="20210406"):
-            merged = maintenance.upsert_deaths(lines_of(spark, {"a": [correction]}), target, quarantine)
+            merged = maintenance.upsert_deaths(
+                lines_of(spark, {"a": [correction]}), target, quarantine
+            )
 
         actions = [("A", "kept"), ("B2", "kept"), ("C", "kept"), ("D", "inserted")]
         assert rows_of(merged, "nom_prenom", "action") == actions

@@ -44,7 +44,9 @@ def test_every_ring_reaches_the_map_and_unusable_features_are_reported(spark, tm
         (None, None, None, None, "no_code"),
     ]
     assert "rejected as not_polygon" in caplog.text
-    assert rows_of(register.outlines.drop("rings")) == [("01", "Côte", mainland), ("02", "Côte", hole)]
+    assert rows_of(register.outlines.drop("rings")) == [
+        ("01", "Côte", mainland), ("02", "Côte", hole)
+    ]
     assert rows_of(neighbours(register.outlines)) == [("01", ["02"]), ("02", ["01"])]
     values = spark.createDataFrame([("01", 1.0)], ["code_departement", "rate"])
     ((_, svg),) = publish_map(register.outlines, values, "rate", str(tmp_path)).collect()

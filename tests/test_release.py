@@ -37,7 +37,9 @@ def test_small_groups_are_pooled_step_by_step_and_no_death_is_lost(spark):
 
 def test_a_lone_remainder_is_hidden_in_the_smallest_published_group(spark):
     records = persons({"01001": 4, "01002": 3}) + persons({"01001": 1}, 2019) * 9
-    assert released(spark, records) == [(2020, "01", "01001", 4, True), (None, None, None, 12, True)]
+    assert released(spark, records) == [
+        (2020, "01", "01001", 4, True), (None, None, None, 12, True)
+    ]
 
 
 def test_copies_and_variants_of_one_death_show_no_mean(spark):

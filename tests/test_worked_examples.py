@@ -62,8 +62,12 @@ def test_flows_are_shares_of_both_their_ends(spark):
 
 
 def test_a_weekly_baseline_counts_empty_years_and_sets_week_53_against_week_52(spark):
-    weeks = {(1974, 1): 1, (2014, 52): 9, (2015, 52): 4, (2015, 53): 7, (2019, 52): 6, (2020, 53): 3}
-    deaths = [death(died=date.fromisocalendar(*week, 7)) for week in weeks for _ in range(weeks[week])]
+    weeks = {
+        (1974, 1): 1, (2014, 52): 9, (2015, 52): 4, (2015, 53): 7, (2019, 52): 6, (2020, 53): 3
+    }
+    deaths = [
+        death(died=date.fromisocalendar(*week, 7)) for week in weeks for _ in range(weeks[week])
+    ]
     result = weekly_excess(frame(spark, "deaths", deaths)).where("iso_year IN (1974, 2019, 2020)")
     assert rows_of(result, "iso_year", "iso_week", "baseline", "excess") == close_to(
         [(1974, 1, None, None), (2019, 52, 2.6, 3.4), (2020, 53, 2.0, 1.0)]
@@ -109,7 +113,8 @@ def test_equal_expectancies_share_a_place_and_no_move_is_measured_across_a_gap(s
     ranked = life_tables.rank_departements(
         spark.createDataFrame(rows, "code_departement string, annee int, esperance float")
     )
-    assert rows_of(ranked, "annee", "code_departement", "position", "year_median", "places_gained") == [
+    columns = "annee", "code_departement", "position", "year_median", "places_gained"
+    assert rows_of(ranked, *columns) == [
         *[(2017, "A", 1, 80.0, None), (2017, "B", 1, 80.0, None), (2017, "C", 3, 80.0, None)],
         *[(2018, "A", 3, 75.0, -2), (2018, "B", 2, 75.0, -1), (2018, "C", 1, 75.0, 2)],
         (2020, "A", 1, 1.0, None),
@@ -132,7 +137,8 @@ def test_recent_years_are_scaled_up_by_the_growth_of_earlier_ones(spark):
         own = [line(f"N{registered}-{n}", died=f"{died}0406") for n in range(count)]
         files.setdefault(f"deces-{registered}.txt", []).extend(own)
     result = nowcast.nowcast(frame(spark, "death_lines", line_rows(files)))
-    # From the first year to the second, 8 deaths became 12; from the second to the third, 5 became 6.
+    # From the first year to the second, 8 deaths became 12; from the second to the third, 5 became
+    # 6.
     assert rows_of(result, "annee_deces", "reported", "expected_final") == close_to(
         [(2018, 6, 6.0), (2019, 7, 7 * 1.2), (2020, 5, 5 * 1.5 * 1.2)]
     )
@@ -163,6 +169,12 @@ def test_years_are_lost_only_up_to_the_age_limit(spark):
     assert rows_of(result) == [("01", 2020, 500, 3, 11, 6.0, 22.0)]
 
 
+def test_a_commune_takes_the_name_most_voted_and_of_a_tie_the_first(spark):
+    deaths = [death(town=town) for town in ("Laon ", "LAON", "LAN", "LAN", "LYON", "", None)]
+    deaths.append(death(town="ROME", birthplace="99127"))
+    assert rows_of(commune_names(frame(spark, "deaths", deaths))) == [("02002", "LAN", 5, 3, 0.4)]
+
+
 def test_only_gaps_in_a_sequence_of_certificates_are_lost_deaths(spark):
     numbers = {"01001": ["1", "02", "2", "4", "5", "1219"], "01002": ["1219"], "00000": ["1", "3"]}
     deaths = [death(text, place=place, number=text) for place in numbers for text in numbers[place]]
