@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lifeledger.llm.arrays import changes, find, runs
-from lifeledger.llm.texts import ROW_BYTES
+from lifeledger.llm.arrays import binary_array, changes, find, offsets_of, ranges, runs
+from lifeledger.llm.texts import ROW_BYTES, Texts
 
 SHARD_BYTES = 4 << 20
 _ENTRY_BYTES = 24
@@ -148,18 +148,30 @@ def _in_order(rows: pa.Table) -> pa.Table:
 def _pack(entries: Tally, addresses: np.ndarray, name: str) -> pa.Table:
     """One block per address. Bytes of like significance lie together, so unused ones compress."""
     order = np.argsort(addresses, kind="stable")
-    matrix = np.stack([column.astype(np.int64) for column in entries.take(order)], axis=1)
     starts, sizes = runs(changes(addresses[order]))
-    blocks = [matrix[at : at + size].view(np.uint8).T.tobytes() for at, size in zip(starts, sizes)]
-    return pa.table({name: addresses[order[starts]], "block": pa.array(blocks, pa.binary())})
+    origin, stride = _layout(sizes)
+    data = np.zeros(len(order) * _ENTRY_BYTES, np.uint8)
+    for first_plane, column in zip(range(0, _ENTRY_BYTES, 8), entries.take(order)):
+        values = column.astype("<u8")
+        for byte in range(-(-int(values.max(initial=0)).bit_length() // 8)):
+            data[origin + (first_plane + byte) * stride] = values.view(np.uint8)[byte::8]
+    blocks = binary_array(data, _ENTRY_BYTES * offsets_of(sizes))
+    return pa.table({name: addresses[order[starts]], "block": blocks})
 
 
-def _unpack(blocks: pa.Table) -> tuple[Tally, list[int]]:
+def _unpack(blocks: pa.Table) -> tuple[Tally, np.ndarray]:
     """The entries of all blocks, and how many each block has."""
-    planes = [
-        np.frombuffer(block.as_buffer(), np.uint8).reshape(_ENTRY_BYTES, -1)
-        for block in blocks["block"]
-    ]
-    matrix = np.frombuffer(b"".join(block.T.tobytes() for block in planes), np.int64)
-    keys, counts, labels = matrix.reshape(-1, 3).T
-    return Tally(keys.astype(np.uint64), counts, labels), [block.shape[1] for block in planes]
+    data, offsets = Texts.from_arrow(blocks["block"])
+    data, sizes = np.frombuffer(data, np.uint8), np.diff(offsets) // _ENTRY_BYTES
+    places, stride = _layout(sizes)
+    matrix = np.empty((len(places), _ENTRY_BYTES), np.uint8)
+    for plane in matrix.T:
+        plane[:] = data[places]
+        places += stride
+    keys, counts, labels = matrix.view("<i8").T
+    return Tally(keys.astype(np.uint64), counts, labels), sizes
+
+
+def _layout(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry of blocks laid end to end, where its first byte lies and how far the next."""
+    return ranges(_ENTRY_BYTES * offsets_of(sizes)[:-1], sizes), np.repeat(sizes, sizes)
