@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lifeledger.operators.lookups import look_up
-from lifeledger.workspace import materialize
+from lifeledger.workspace import RollingTable
 
 EDGES_PER_TASK = 250_000
 
@@ -27,9 +27,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")
     links = edges.hint("rebalance", "locality").select(*(end.cast("long") for end in ends))
+    star_table, shortcut_table = RollingTable("stars"), RollingTable("shortcuts")
     while True:
-        stars = materialize(links.mapInArrow(_merge_edges, "node long, parent long"), "stars")
-        shortcuts = materialize(_unsettled_nodes(stars), "shortcuts")
+        stars = star_table.replace(links.mapInArrow(_merge_edges, "node long, parent long"))
+        shortcuts = shortcut_table.replace(_unsettled_nodes(stars))
         if shortcuts.isEmpty():
             return stars.distinct().withColumnRenamed("parent", "component")
         skipped = look_up(stars, shortcuts, "parent").select(

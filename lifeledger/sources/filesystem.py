@@ -57,6 +57,11 @@ class Location:
         self.create_folder()
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove this folder now, if `create_temporary_folder` has made it in this application."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     @contextmanager
     def staging_folder(self) -> Iterator["Location"]:
         """A new subfolder that Spark's readers don't see, and that is removed after use."""

@@ -38,7 +38,26 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     The table outlives any executor, and its size is known: Spark broadcasts it only while it is
     small, and can split the skewed partitions of a join with it once it is not.
     """
-    spark = frame.sparkSession
-    folder = temporary_folder(spark, label)
+    return _stored(frame, temporary_folder(frame.sparkSession, label))
+
+
+class RollingTable:
+    """The interim table of a loop. Only its latest version takes up space."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest: Location | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """As `materialize`. The version before, which `frame` may read, is removed afterwards."""
+        folder = temporary_folder(frame.sparkSession, self._label)
+        stored = _stored(frame, folder)
+        if self._latest:
+            self._latest.remove_temporary_folder()
+        self._latest = Location(frame.sparkSession, folder)
+        return stored
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

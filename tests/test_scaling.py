@@ -9,6 +9,7 @@ from lifeledger import queries, workspace
 from lifeledger.concurrency import side_by_side
 from lifeledger.operators.merging import deduplicate
 from lifeledger.plans import report
+from lifeledger.sources.filesystem import Location
 from lifeledger.sources.tables import Register
 from tests.samples import rows_of
 
@@ -66,6 +67,16 @@ def test_interim_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_loop_keeps_only_its_latest_table_and_removes_nothing_else(spark, tmp_path):
+    table = workspace.RollingTable("numbers")
+    first = table.replace(spark.range(3))
+    files = first.inputFiles()
+    assert table.replace(first.union(first)).count() == 6
+    assert files and not any(Location(spark, path).exists() for path in files)
+    Location(spark, str(tmp_path)).remove_temporary_folder()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
