@@ -18,7 +18,7 @@ from lifeledger.operators.weekly import LAST_REGULAR_WEEK, area_week
 from lifeledger.workspace import materialize
 
 # A week is compared with so many before or after it, beyond a gap that a crisis may fill.
-REFERENCE_WEEKS, GAP_WEEKS = 26, 4
+CONTROL_WEEKS, GAP_WEEKS = 26, 4
 # The season is averaged over so many weeks on either side.
 SEASON_REACH = 2
 # On a large register every ripple is significant, so an alert also needs this ratio to the usual.
@@ -35,9 +35,9 @@ def mortality_episodes(
     A zone's usual deaths are its level in the half year before or after, whichever is higher, times
     the country's season. A lasting change in the register's coverage is therefore no crisis. Alerts
     are chosen so that at most `false_discovery_rate` of them are chance, and of overlapping zones
-    only the strongest stays. They belong together if they share a département in consecutive weeks
-    or touch in the same week. A death counts once, so a resent file is no crisis either.
-    `peak_score` is in standard deviations.
+    only the strongest stays. They belong together if they share a département with at most a week
+    between them, or touch in the same week. A death counts once, so a resent file is no crisis
+    either. `peak_score` is in standard deviations.
     """
     dated = deaths.where(has_place() & F.col("date_deces").isNotNull()).select(*DEATH).distinct()
     weeks = materialize(dated.groupBy(*area_week()).count(), "weekly-deaths")
@@ -92,24 +92,23 @@ def _week_of_year() -> Column:
 def _tests(cells: DataFrame, seasons: DataFrame) -> DataFrame:
     """Each zone's week with its `usual` deaths, and the `evidence` that it has more.
 
-    That is the log likelihood ratio of how deaths divide between the week and its reference weeks,
+    That is the log likelihood ratio of how deaths divide between the week and its control weeks,
     which allows for the chance in both. By Chernoff's bound, `exp(-evidence)` is a valid p-value.
     """
-    deaths, season, reference = F.col("nombre_deces"), F.col("season"), F.col("reference")
+    deaths, season, control = F.col("nombre_deces"), F.col("season"), F.col("control")
     in_time = Window.partitionBy("zone").orderBy(F.unix_date("week_start"))
-    near, far = 7 * (GAP_WEEKS + 1), 7 * (GAP_WEEKS + REFERENCE_WEEKS)
+    near, far = 7 * (GAP_WEEKS + 1), 7 * (GAP_WEEKS + CONTROL_WEEKS)
     sides = (in_time.rangeBetween(-far, -near), in_time.rangeBetween(near, far))
-    level = (deaths + reference) / (season + REFERENCE_WEEKS)
-    evidence = deaths * F.log(deaths / season / level) + reference * F.log(
-        reference / REFERENCE_WEEKS / level
-    )
-    usual = season * reference / REFERENCE_WEEKS
+    level = (deaths + control) / (season + CONTROL_WEEKS)
+    evidence = deaths * F.log(deaths / season / level)
+    evidence += control * F.log(control / CONTROL_WEEKS / level)
+    usual = season * control / CONTROL_WEEKS
     return (
         cells.groupBy("zone", "week_start")
         .agg(F.sum("count").alias("nombre_deces"))
         .join(seasons, _week_of_year() == F.col("week_of_year"))
         .withColumn(
-            "reference", F.greatest(*(F.sum(deaths / season).over(s) for s in sides), F.lit(1.0))
+            "control", F.greatest(*(F.sum(deaths / season).over(s) for s in sides), F.lit(1.0))
         )
         .select(
             "zone",
@@ -161,7 +160,8 @@ def _links(alerts: DataFrame, borders: DataFrame) -> DataFrame:
     beside = held.join(borders, "code_departement").select(
         "node", F.explode("neighbours"), "week_start"
     )
-    reached = held.withColumn("week_start", F.date_add("week_start", 7)).union(beside)
+    soon_after = F.explode(F.array(*(F.date_add("week_start", days) for days in (7, 14))))
+    reached = held.withColumn("week_start", soon_after).union(beside)
     return (
         reached.withColumnRenamed("node", "one")
         .join(held.withColumnRenamed("node", "other"), ["code_departement", "week_start"])
