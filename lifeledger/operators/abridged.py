@@ -24,9 +24,10 @@ def abridged_life_table(counts: DataFrame, bands: DataFrame) -> DataFrame:
     `dying` is the chance of dying within the band, and `survivors` the share of the newborn who
     reach it. Deaths are spread evenly over a band, but in the first they lie at the ages observed.
 
-    A band without inhabitants has no rate of its own, nor has an open band without deaths. It is
-    `borrowed` from that band of the whole country in that year, or else over all years. A figure is
-    null only if the bands that it needs don't join up, or nobody in the country gives them a rate.
+    A band without a known population has no rate of its own, nor has an open band without deaths.
+    It is `borrowed` from that band of the whole country in that year, or else over all years. A
+    figure is null only if the bands that it needs don't join up, or nobody in the country gives
+    them a rate.
     """
     width, rate = F.col("age_jusqua") - F.col("age_de") + 1, F.col("death_rate")
     closed = F.col("age_jusqua").isNotNull()
@@ -36,7 +37,7 @@ def abridged_life_table(counts: DataFrame, bands: DataFrame) -> DataFrame:
     dying = F.when(~closed | (risk > 1), 1.0).otherwise(risk)
     lived = F.when(closed, width - lost * F.col("dying")).otherwise(1 / rate)
     steps = (
-        _with_rates(_band_deaths(counts, bands))
+        _with_rates(_band_deaths(counts, _completed(bands)))
         .withColumn("dying", dying)
         .withColumn("step", F.struct(*_BAND, "dying", lived.alias("lived")))
     )
@@ -72,6 +73,19 @@ def remaining_years_at(table: DataFrame, ages: Sequence[int]) -> DataFrame:
     )
 
 
+def _completed(bands: DataFrame) -> DataFrame:
+    """Where a year's bands break off before an open one, add those of the year before, empty."""
+    area_year = ["departement", "annee"]
+    broken_off = (
+        bands.groupBy(*area_year)
+        .agg(F.max("age_jusqua").alias("reach"), F.bool_or(F.isnull("age_jusqua")).alias("open"))
+        .where(~F.col("open"))
+    )
+    earlier = bands.withColumns({"annee": F.col("annee") + 1, "population": F.lit(0)})
+    lacking = earlier.join(broken_off, area_year).where(F.col("age_de") > F.col("reach"))
+    return bands.union(lacking.select(*bands.columns))
+
+
 def _band_deaths(counts: DataFrame, bands: DataFrame) -> DataFrame:
     age = F.when(F.col("age") == 0, INFANT_YEARS).otherwise(F.col("age") + 0.5)
     mean_age = F.try_divide(F.sum(age * F.col("nombre_deces")), F.sum("nombre_deces"))
