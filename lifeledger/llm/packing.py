@@ -7,13 +7,12 @@ shuffled and neither a dominant source nor a group of copies matters.
 import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, count, islice
+from itertools import accumulate, count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -60,16 +59,19 @@ def pack_sequences(
     separator = b"" if separator_id is None else np.array(separator_id, TOKEN_TYPE).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = _sequences(_pieces(batches, separator, capacity), capacity, pool_windows)
-        rows = map(_sequence_row, count(TaskContext.get().partitionId() << 32), sequences)
-        while batch := list(islice(rows, math.ceil(_BATCH_TOKENS / capacity))):
-            yield pa.RecordBatch.from_pylist(batch, _SEQUENCES)
-
-    # A fixed order makes a task that is run again build the same sequences.
-    ordered = encoded.select(F.col("doc_id").cast("long"), "token_ids").sortWithinPartitions(
-        "doc_id", "token_ids"
+        for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py()):
+            sequences = _sequences(_pieces(own, separator, capacity), capacity, pool_windows)
+            rows = map(_sequence_row, count(partition << 32), sequences)
+            while batch := list(islice(rows, math.ceil(_BATCH_TOKENS / capacity))):
+                yield pa.RecordBatch.from_pylist(batch, _SEQUENCES)
+
+    return (
+        encoded.select(F.col("doc_id").cast("long"), "token_ids")
+        # A fixed order makes a task that is run again build the same sequences.
+        .sortWithinPartitions("doc_id", "token_ids")
+        .withColumn("partition", F.spark_partition_id())
+        .mapInArrow(pack, from_arrow_schema(_SEQUENCES))
     )
-    return ordered.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:

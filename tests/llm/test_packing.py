@@ -64,6 +64,12 @@ def test_the_order_within_a_partition_does_not_matter(spark):
     assert pack_sequences(one, 16, None).collect() == pack_sequences(other, 16, None).collect()
 
 
+def test_sequence_ids_stay_unique_when_one_task_takes_several_partitions(spark):
+    frame = encoded(spark, [(doc_id, [2] * 9) for doc_id in range(20)]).repartition(4)
+    sequences = pack_sequences(frame, 16, 1).coalesce(1).collect()
+    assert len({row.sequence_id for row in sequences}) == 20
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_sequences(encoded(spark, []), 16, 1).collect() == []
 

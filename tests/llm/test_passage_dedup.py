@@ -13,6 +13,7 @@ from lifeledger.llm.passage_dedup import remove_repeated_passages
 from lifeledger.llm.suffix_arrays import common_prefixes, first_occurrences, suffix_array
 from lifeledger.llm.texts import Texts
 from tests.llm import corpus
+from tests.test_lost_tasks import losing_tasks
 
 PARTS = st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11, b"abcdefghijk"])
 REPETITIVE = st.lists(PARTS, max_size=20).map(b"".join)
@@ -92,6 +93,12 @@ def test_other_columns_pass_through_and_texts_are_shuffled_once(spark, corpus_di
     assert corpus.plan_of(result).count("FileScan") == 1
 
 
+def test_tasks_that_are_lost_once_change_nothing(spark):
+    rows = [*enumerate(corpus.SENTENCE[at:] for at in range(30)), *corpus.ODD_ROWS]
+    result = remove_repeated_passages(losing_tasks(corpus.documents(spark, rows)))
+    assert outcome(result) == Counter(brute_force(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, ""), (2, "")]])
 def test_corpora_without_text(spark, rows):
     result = remove_repeated_passages(corpus.documents(spark, rows))
