@@ -68,12 +68,11 @@ def fetch_files(
     def from_web(title: str) -> list[tuple]:
         client, published_at = source or WebClient(), (published or {}).get(title)
         try:
-            return [
-                (title, "fetched", *client.fetch(folder, title, urls[title], published_at), None)
-            ]
+            receipt = client.fetch(folder, title, urls[title], published_at)
         except DownloadError as failure:
             log.warning("cannot fetch %s: %s", title, failure)
             return [(title, "failed", *Receipt(), str(failure))]
+        return [(title, "fetched", *receipt, None)]
 
     if isinstance(source, DataFrame):
         starts = range(0, len(missing), TITLES_PER_JOB)

@@ -10,6 +10,7 @@ import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import AbstractContextManager
 from datetime import datetime
+from itertools import zip_longest
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -89,16 +90,12 @@ class TextFolder:
             )
             for own in (F.col("file_no") == number for number in range(len(missing)))
         )
-        ordered = _in_order(lines, missing).observe(
-            written, F.to_json(F.array(*figures)).alias("all")
-        )
+        of_all_files = F.to_json(F.array(*figures)).alias("all")
         with self.staging() as staging:
-            _write_parts(ordered, staging)
+            _write_parts(_in_order(lines, missing).observe(written, of_all_files), staging)
             # Spark skips a plan that turns out to have no rows, and its observation with it.
             found = json.loads(written.get.get("all", "[]")) if staging.names() else []
-            receipts = dict.fromkeys(missing, Receipt(0, 0)) | dict(
-                zip(missing, map(_parsed, found))
-            )
+            receipts = dict(zip_longest(missing, map(_parsed, found), fillvalue=Receipt(0, 0)))
             self._land_written(staging, receipts)
         return receipts
 
@@ -170,7 +167,5 @@ def _write_parts(ordered: DataFrame, staging: Location) -> None:
 
 
 def _parsed(fields: dict) -> Receipt:
-    published_at = fields.get("published_at")
-    return Receipt(
-        **fields | {"published_at": published_at and datetime.fromisoformat(published_at)}
-    )
+    *figures, published_at = Receipt(**fields)
+    return Receipt(*figures, published_at and datetime.fromisoformat(published_at))

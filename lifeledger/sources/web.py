@@ -195,9 +195,8 @@ def _measure(uris: Iterable[str]) -> dict:
             while chunk := part.read(CHUNK_BYTES):
                 digest.update(chunk)
                 lines, size, ending = lines + chunk.count(b"\n"), size + len(chunk), chunk[-1:]
-    return {
-        "line_count": lines + (ending != b"\n"), "size_bytes": size, "sha256": digest.hexdigest()
-    }
+    lines += ending != b"\n"
+    return {"line_count": lines, "size_bytes": size, "sha256": digest.hexdigest()}
 
 
 def _in_store(uri: str) -> tuple[FileSystem, str]:
