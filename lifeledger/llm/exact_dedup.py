@@ -64,9 +64,8 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
         raise ValueError(f"counters must lie between 1 and {MOST_COUNTERS}")
     # The summary tells binary values apart by identity, so it is given a number for each digest.
     keyed = digests.withColumn("key", F.xxhash64("digest"))
-    proposed = keyed.freqItems(["key"], 1 / counters).select(
-        F.explode("key_freqItems").alias("key")
-    )
+    summary = keyed.freqItems(["key"], 1 / counters)
+    proposed = summary.select(F.explode("key_freqItems").alias("key"))
     verified = (
         keyed.join(F.broadcast(proposed), "key", "left_semi")
         .groupBy("digest")

@@ -156,9 +156,8 @@ def _landmarks(examples: DataFrame, count: int, longest_gram: int) -> np.ndarray
         return pa.array([np.packbits(row > 0).tobytes() for rows in blocks for row in rows])
 
     first = examples.orderBy("turn", "lang").limit(count)
-    marks = sorted(
-        row[0] for row in first.select(batched_column(packed, "text", "binary")).collect()
-    )
+    rows = first.select(batched_column(packed, "text", "binary")).collect()
+    marks = sorted(bits for (bits,) in rows)
     return np.frombuffer(b"".join(marks), np.uint8).reshape(len(marks), -1)
 
 

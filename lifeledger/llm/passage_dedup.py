@@ -206,9 +206,8 @@ def _cut_spans(shard: pa.Table, spans: pa.Table) -> pa.Table:
 
     opens = changes(rows)
     opens[1:] |= starts[1:] > np.maximum.accumulate(ends)[:-1]
-    rows, starts, ends = rows[opens], starts[opens], np.maximum.reduceat(
-        ends, np.flatnonzero(opens)
-    )
+    first = np.flatnonzero(opens)
+    rows, starts, ends = rows[first], starts[first], np.maximum.reduceat(ends, first)
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(texts.data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     span_offsets = np.searchsorted(rows, np.arange(len(shard) + 1))

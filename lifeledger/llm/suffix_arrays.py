@@ -83,9 +83,8 @@ def first_occurrences(passages: Texts, width: int, shard_bytes: int) -> np.ndarr
     windows = windows_of(data, width)
     merged = np.zeros(0, np.int64)
     for shard in slices_by_weight(np.diff(offsets), shard_bytes):
-        positions, starts, sizes = _equal_windows(
-            data, offsets[shard.start : shard.stop + 1], width
-        )
+        bounds = offsets[shard.start : shard.stop + 1]
+        positions, starts, sizes = _equal_windows(data, bounds, width)
         distinct = np.minimum.reduceat(positions, starts)
         places, known = _search(windows, merged, windows[distinct])
         distinct[known] = merged[places[known]]
