@@ -13,6 +13,8 @@ from lifeledger.llm.shards import Shards, Tally
 from lifeledger.llm.superminhash import Sets, shingle_sets
 from lifeledger.llm.texts import BATCH_BYTES, Texts
 from lifeledger.operators.components import union_find
+from lifeledger.operators.lookups import look_up
+from lifeledger.workspace import materialize
 
 _MATRIX_CELLS = 1 << 22
 
@@ -32,7 +34,8 @@ def confirmed_links(
             edges = union_find(*np.hstack(list(_links(tiles, shingle_words, threshold))))
             yield pa.record_batch(list(edges), names=["one", "other"])
 
-    seated = seats.join(texts, "doc_id").drop("doc_id")
+    # The pivot of a dominant group has a seat in very many tiles.
+    seated = look_up(materialize(seats, "seats"), texts, "doc_id", "inner").drop("doc_id")
     tiles = seated.repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(confirm, "one long, other long")
 
