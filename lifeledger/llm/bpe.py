@@ -26,8 +26,7 @@ from lifeledger.llm.texts import Texts, batched_column, strings_of
 from lifeledger.llm.vocabulary import NO_MERGE, Vocabulary
 
 TOKEN_TYPE = np.dtype("<u4")
-# Each distinct word of a batch is merged once, so larger batches than elsewhere pay off.
-_BATCH_BYTES = 6 << 20
+# Each distinct word of a batch is merged once, so many bytes of them in one array.
 _MERGE_BYTES = 1 << 17
 
 
@@ -43,7 +42,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_batch(column: pa.Array) -> pa.Array:
         return binary_array(*encode_texts(strings_of(column), Vocabulary(**shared.value), splitter))
 
-    ids = batched_column(encode_batch, F.col("text").cast("string"), "binary", _BATCH_BYTES)
+    ids = batched_column(encode_batch, F.col("text").cast("string"), "binary")
     return documents.withColumn("token_ids", ids)
 
 

@@ -84,24 +84,21 @@ def eight_bytes(data: bytes, dtype: str = "<u8", beyond: int = 0) -> np.ndarray:
     return np.ndarray(len(data) + beyond, dtype, data + bytes(beyond + 8), strides=(1,))
 
 
-def in_batches(columns: Iterable[pa.Array], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
-    """The same strings or binary values, about `batch_bytes` at a time."""
+def in_batches(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The same strings or binary values, about `BATCH_BYTES` at a time."""
     for column in columns:
         weights = pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-        for rows in slices_by_weight(weights, batch_bytes):
+        for rows in slices_by_weight(weights, BATCH_BYTES):
             yield column[rows]
 
 
 def batched_column(
-    function: Callable[[pa.Array], pa.Array],
-    values: Column | str,
-    result_type: str,
-    batch_bytes: int = BATCH_BYTES,
+    function: Callable[[pa.Array], pa.Array], values: Column | str, result_type: str
 ) -> Column:
-    """`function` of a string or binary column, called with about `batch_bytes` at a time."""
+    """`function` of a string or binary column, called with about `BATCH_BYTES` at a time."""
 
     def batched(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(function, in_batches(columns, batch_bytes))
+        yield from map(function, in_batches(columns))
 
     # Spark would otherwise repeat the call in every filter and projection that uses its result.
     return F.arrow_udf(batched, result_type).asNondeterministic()(values)
