@@ -26,6 +26,7 @@ from lifeledger.workspace import materialize
 
 # What a document weighs in a block beside its shingles, which bounds a block of short texts.
 _ROW_SHINGLES = 128
+_PIVOT_SHINGLES = 20_000
 
 
 def near_duplicate_groups(
@@ -56,7 +57,8 @@ def near_duplicate_groups(
     bands = bands_needed(threshold, band_slots, miss_rate)
     sketches = materialize(_sketches(texts, shingle_words, bands, band_slots), "sketches")
     originals, copy_links = _collapse_copies(sketches)
-    members = _bucket_members(originals, block_shingles)
+    # Small blocks cost a pivot little, since only it is repeated for each, and they spread evenly.
+    members = _bucket_members(originals, min(block_shingles, _PIVOT_SHINGLES))
 
     wanted = members.select("doc_id").distinct()
     candidates = materialize(texts.join(wanted, "doc_id", "left_semi").distinct(), "candidates")
