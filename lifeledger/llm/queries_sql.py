@@ -19,11 +19,15 @@ WITH RECURSIVE
 split AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+),
 shingles AS (
-    SELECT doc_id, unnest(list_distinct(list_transform(
-        range(1, greatest(len(words) - 2, 1) + 1), lambda i: array_to_string(words[i:i + 2], ' ')
-    ))) AS shingle
-    FROM split WHERE len(words) > 0
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER reading, lead(word, 2) OVER reading) AS shingle
+    FROM placed
+    WINDOW reading AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 1 OR lead(word, 2) OVER reading IS NOT NULL
 ),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 pairs AS (
