@@ -11,10 +11,13 @@ _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
 @dataclass(frozen=True)
 class Network:
-    """Standardized inputs, one layer of rectified units, and a logistic output."""
+    """Centred inputs, one layer of rectified units, and a logistic output.
+
+    All inputs share one `scale`. Scaling each apart would blow up those that hold only noise.
+    """
 
     centre: np.ndarray
-    scale: np.ndarray
+    scale: float
     layers: list[np.ndarray]
     temperature: float = 1.0
 
@@ -35,7 +38,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int) ->
         width = features.shape[1]
         constant = np.log([(ones + 1) / (zeros + 1)])
         layers = [np.zeros((width, 1)), np.zeros(1), np.zeros(1), constant]
-        return Network(np.zeros(width), np.ones(width), layers)
+        return Network(np.zeros(width), 1.0, layers)
 
     fold = np.empty(len(labels), np.int64)
     fold[np.argsort(labels, kind="stable")] = np.arange(len(labels)) % _CALIBRATION_FOLDS
@@ -61,7 +64,7 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 def _train(features: np.ndarray, labels: np.ndarray, hidden_units: int) -> Network:
     """Adam on mini-batches, from a fixed seed. The prior on the weights fades as rows grow many."""
     random, width = np.random.default_rng(0), features.shape[1]
-    centre, scale = features.mean(axis=0), features.std(axis=0).clip(min=1e-3)
+    centre, scale = features.mean(axis=0), max(features.std(axis=0).mean(), 1e-3)
     inputs = (features - centre) / scale
     layers = [
         random.normal(0, width**-0.5, (width, hidden_units)),

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from lifeledger.llm.texts import Texts, batched_column
 class QualityModel:
     """Scores whole texts, and nothing but texts. Its size doesn't depend on the corpus.
 
-    A null text is scored as an empty one. Each row stands alone, whatever its id.
+    Null, empty and blank texts score 0. Each row stands alone, whatever its id.
     """
 
     word_vectors: np.ndarray
@@ -36,7 +37,9 @@ class QualityModel:
         network = self.network
 
         def probabilities(column: pa.Array) -> pa.Array:
-            return pa.array(network.probabilities(pooled(Texts.from_arrow(column), vectors.value)))
+            scores = network.probabilities(pooled(Texts.from_arrow(column), vectors.value))
+            has_words = pc.match_substring_regex(column, "[^[:space:]]").fill_null(False)
+            return pc.if_else(has_words, scores, 0.0)
 
         return batched_column(probabilities, F.col("text").cast("string"), "double")
 
@@ -48,8 +51,8 @@ def fit_quality_model(
 
     The network is fitted on at most `max_examples` labelled documents, chosen by a hash of their
     id. Labels other than 0 and 1, without an id or without a document are ignored. Repeated rows
-    count once, and a document with both labels counts for both. Without any label, every score is
-    0.5.
+    count once, and a document with both labels counts for both. Without any label, texts with words
+    score 0.5.
     """
     word_vectors = learn_word_vectors(documents)
     vectors = documents.sparkSession.sparkContext.broadcast(word_vectors)

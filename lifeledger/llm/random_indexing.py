@@ -65,8 +65,9 @@ def learn_word_vectors(
 def pooled(texts: Texts, vectors: np.ndarray) -> np.ndarray:
     """One row of `pooled_width` features per text, all zero for a text without words.
 
-    They are the mean of its words' vectors, how far the vectors scatter about it, and the
-    logarithms of the numbers of words and of distinct words pooled, with their ratio.
+    They are the mean of its words' vectors, how far the vectors scatter about it, and three
+    measures of how many words and distinct words were pooled. Those level off, so that a text
+    longer than any seen in training is no outlier.
     """
     words, offsets = _words(texts, len(vectors))
     features = np.zeros((len(offsets) - 1, pooled_width(vectors)), np.float32)
@@ -74,9 +75,9 @@ def pooled(texts: Texts, vectors: np.ndarray) -> np.ndarray:
         own = words[offsets[row] : offsets[row + 1]]
         distinct, counts = np.unique(own, return_counts=True)
         mean = (counts / len(own)).astype(np.float32) @ vectors[distinct]
-        length, variety = np.log1p([len(own), len(distinct)])
+        variety = np.log1p(len(distinct)) / np.log1p(len(own))
         features[row, :-4] = mean
-        features[row, -4:] = 1 - mean @ mean, length, variety, variety / length
+        features[row, -4:] = 1 - mean @ mean, len(own) ** -0.5, len(distinct) ** -0.5, variety
     return features
 
 

@@ -14,6 +14,7 @@ from lifeledger.llm.queries import PACKING_TOKENIZER, corpus_table
 from lifeledger.llm.vocabulary import tokenizer_file
 from lifeledger.workspace import materialize
 from tests.llm import corpus
+from tests.samples import rows_of
 from tests.test_lost_tasks import losing_tasks
 
 
@@ -56,7 +57,14 @@ def test_each_stage_takes_effect_although_its_tasks_are_lost_once(spark, tmp_pat
     assert ids == {n: [*library.encode(text).ids, 1] for n, text in expected[-1].items()}
 
 
-@pytest.mark.parametrize("rows, documents", [([], 0), (corpus.ODD_ROWS, len(corpus.ODD_ROWS) - 2)])
-def test_odd_and_empty_corpora_without_labels_run_through(spark, tmp_path, rows, documents):
+@pytest.mark.parametrize("rows, ids", [([], []), (corpus.ODD_ROWS, [-7, 903, 904, 906, 906, None])])
+def test_odd_and_empty_corpora_without_labels_run_through(spark, tmp_path, rows, ids):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
-    assert pieces.where("start = 0").count() == documents
+    assert rows_of(pieces, "doc_id") == [(doc_id,) for doc_id in ids]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_later_stages_take_odd_rows_that_the_first_would_drop(spark, name, stage):
+    docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.ODD_ROWS))
+    copies = 2 if stage is corpus_pipeline.drop_near_copies else 0
+    assert len(stage(spark, docs, "unused").collect()) == len(corpus.ODD_ROWS) - copies

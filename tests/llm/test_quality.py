@@ -44,8 +44,11 @@ def test_the_temperature_undoes_overconfidence():
 def test_odd_rows_and_labels_get_scores_from_whole_texts(spark):
     chance = random.Random(4)
     # Deliberately corrupted text, made up for the test, under every odd id.
-    rows = [(n, (" ### " if n % 2 else " ").join(corpus.words(chance, 60))) for n in range(80)]
+    # Lengths vary, so that they say nothing about the label.
+    texts = (corpus.words(chance, 20 * 2 ** chance.randrange(8)) for _ in range(80))
+    rows = [(n, (" ### " if n % 2 else " ").join(words)) for n, words in enumerate(texts)]
     rows += [(500, corpus.prose(chance, 60) + " ### x" * 200_000), *corpus.ODD_ROWS]
+    rows += [(501, corpus.prose(chance, 200_000))]
     labels = [
         *((n, 1 - n % 2) for n in range(60)), (0, 1), (61, None), (None, 0), (62, 7), (777, 1)
     ]
@@ -54,8 +57,10 @@ def test_odd_rows_and_labels_get_scores_from_whole_texts(spark):
 
     scored = model.score(frame)
     scores = dict(scored.select("doc_id", "score").collect())
-    assert all((scores[n] > 0.5) == (n % 2 == 0) for n in range(80)) and scores[500] < 0.5
-    assert scores[900] == scores[901] and all(0 <= score <= 1 for score in scores.values())
+    assert all((scores[n] > 0.5) == (n % 2 == 0) for n in range(80))
+    assert scores[500] < 0.5 < scores[501]
+    assert scores[900] == scores[901] == scores[902] == 0
+    assert all(0 <= score <= 1 for score in scores.values())
     assert scored.count() == len(rows) and corpus.passed_through(scored, "score")
     kept = model.keep(frame, 0.5)
     assert kept.columns == frame.columns and kept.where("doc_id between 0 and 79").count() == 40
@@ -65,7 +70,8 @@ def test_odd_rows_and_labels_get_scores_from_whole_texts(spark):
 def test_without_both_labels_all_scores_are_the_smoothed_share(spark, labels, score):
     frame = corpus.documents(spark, corpus.ODD_ROWS)
     scored = fit_quality_model(frame, labels_of(spark, labels)).score(frame)
-    assert [row.score for row in scored.collect()] == pytest.approx([score] * len(corpus.ODD_ROWS))
+    expected = [score if text and text.strip() else 0 for _, text in corpus.ODD_ROWS]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected)
 
 
 def test_no_documents_give_no_scores(spark):
