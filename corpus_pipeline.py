@@ -16,7 +16,7 @@ from lifeledger.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the corpus's `labels`, rejects. Without labels all stay."""
+    """Drop what a classifier, fitted on the corpus's `labels`, rejects, and all blank texts."""
     model = fit_quality_model(docs, corpus_table(spark, sf_dir, "labels"))
     return model.keep(docs, LEAST_QUALITY)
 
