@@ -5,7 +5,7 @@ is first sent to where its equals are. Each window has an anchor, the smallest h
 strings inside it (winnowing, Schleimer et al. 2003). Equal windows have equal anchors, so nothing
 is lost by leaving out windows whose anchor is unique, and by sending the others to their anchor's
 home. The anchors of a copied passage agree on their home, so the passage travels in one piece.
-Anchors only route: every match is found in the suffix arrays of a home, on the bytes themselves.
+Anchors only route: matches are found on the bytes themselves, in the suffix arrays of a home.
 """
 
 from collections.abc import Iterator
