@@ -2,7 +2,8 @@
 
 Each week is scanned over zones of three sizes: a département, a département with its neighbours,
 and the country (after Kulldorff 1997). So a crisis shows even where no single département has
-enough deaths to prove it. All tables here are bounded by the map and the calendar.
+enough deaths to prove it. From the weekly counts on, all tables are bounded by the map and the
+calendar.
 """
 
 import math
