@@ -95,3 +95,9 @@ def list_array(matrix: np.ndarray) -> pa.Array:
 def matrix_of(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     """Arrow lists of one length as the rows of a matrix."""
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), width)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and idle ones add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lifeledger.llm.arrays import release_memory
 from lifeledger.llm.bpe import TOKEN_TYPE
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -64,6 +65,7 @@ def pack_sequences(
             rows = map(_sequence_row, count(partition << 32), sequences)
             while batch := list(islice(rows, math.ceil(_BATCH_TOKENS / capacity))):
                 yield pa.RecordBatch.from_pylist(batch, _SEQUENCES)
+        release_memory()
 
     return (
         encoded.select(F.col("doc_id").cast("long"), "token_ids")

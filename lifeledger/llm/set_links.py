@@ -8,7 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lifeledger.llm.arrays import changes, find, owners, runs, slices_by_weight, sums
+from lifeledger.llm.arrays import (
+    changes,
+    find,
+    owners,
+    release_memory,
+    runs,
+    slices_by_weight,
+    sums,
+)
 from lifeledger.llm.shards import Shards, Tally
 from lifeledger.llm.superminhash import Sets, shingle_sets
 from lifeledger.llm.texts import BATCH_BYTES, Texts
@@ -78,6 +86,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for tiles in slices_by_weight(np.add.reduceat(lengths, starts)[:-1], BATCH_BYTES):
             yield rows[starts[tiles.start] : starts[tiles.stop]]
         held = rows[starts[-1] :].to_batches()
+        release_memory()
     if held:
         yield pa.Table.from_batches(held)
 

@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lifeledger.llm.arrays import binary_array, changes, find, offsets_of, ranges, runs
+from lifeledger.llm.arrays import (
+    binary_array,
+    changes,
+    find,
+    offsets_of,
+    ranges,
+    release_memory,
+    runs,
+)
 from lifeledger.llm.texts import ROW_BYTES, Texts
 
 SHARD_BYTES = 4 << 20
@@ -118,7 +126,9 @@ class Shards:
         """As `apply`, for a function that returns one row per document. See `as_documents`."""
 
         def with_others(rows: pa.Table, sent: pa.Table) -> pa.Table:
-            return function(rows, sent).append_column("others", rows["others"])
+            annotations = function(rows, sent)
+            release_memory()
+            return annotations.append_column("others", rows["others"])
 
         fields = [*StructType.fromDDL(schema), self._rows.schema["others"]]
         return self.apply(with_others, StructType(fields), given)

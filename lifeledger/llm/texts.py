@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lifeledger.llm.arrays import mix, offsets_of, ranges, slices_by_weight, sums
+from lifeledger.llm.arrays import mix, offsets_of, ranges, release_memory, slices_by_weight, sums
 
 BATCH_BYTES = 2 << 20
 # What a row counts for beside its text, so that a batch of empty texts is bounded too.
@@ -90,6 +90,7 @@ def in_batches(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
         weights = pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
         for rows in slices_by_weight(weights, BATCH_BYTES):
             yield column[rows]
+        release_memory()
 
 
 def batched_column(
