@@ -6,6 +6,7 @@ shuffled and neither a dominant source nor a group of copies matters.
 
 import heapq
 import math
+from bisect import insort
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, count, groupby, islice
 from operator import itemgetter
@@ -31,6 +32,7 @@ _SEQUENCES = pa.schema(
 _BATCH_TOKENS = 1 << 20
 _POOL_PIECES = 1 << 16
 _NEARLY_FULL = 0.97
+_LEAST_CLOSED_SHARE = 0.05
 
 
 class _Piece(NamedTuple):
@@ -81,7 +83,8 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
 
     Differencing starts with the fewest windows that could hold the items. Whenever a window is
     overfull, the count rises and the items are divided again, but for those whose windows came out
-    nearly full: dividing them too would spread the new room over all windows as padding.
+    nearly full: dividing them too would spread the new room over all windows as padding. A round
+    closes a fixed share of the windows or adds at least half to the spare ones, so rounds are few.
     """
     closed, items, spare = [], list(range(len(lengths))), 0
     while True:
@@ -94,11 +97,12 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
         excess = sum(max(load - capacity, 0) for load, _ in windows)
         if not excess:
             return closed + [members for _, members in windows]
-        if full := [members for load, members in windows if _NEARLY_FULL <= load / capacity <= 1]:
+        full = [members for load, members in windows if _NEARLY_FULL <= load / capacity <= 1]
+        if len(full) >= _LEAST_CLOSED_SHARE * len(windows):
             closed += full
             items, spare = sorted(set(items).difference(*full)), 0
         else:
-            spare += math.ceil(excess / capacity)
+            spare += math.ceil(max(excess / capacity, spare / 2))
 
 
 def differencing(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
@@ -112,11 +116,14 @@ def differencing(lengths: Sequence[int], windows: int) -> list[tuple[int, list[i
     heapq.heapify(heap)
     while len(heap) > 1:
         (_, name, one), (_, _, other) = heapq.heappop(heap), heapq.heappop(heap)
+        if len(one) < len(other):
+            one, other = other, one
         overlap = max(len(one) + len(other) - windows, 0)
         opposed = zip(one[:overlap], reversed(other[:overlap]))
-        one[:overlap] = [(a + b, ours + theirs) for (a, ours), (b, theirs) in opposed]
-        one += other[overlap:]
-        one.sort(key=itemgetter(0))
+        other[:overlap] = [(a + b, ours + theirs) for (a, ours), (b, theirs) in opposed]
+        del one[:overlap]
+        for window in other:
+            insort(one, window, key=itemgetter(0))
         emptiest = one[0][0] if len(one) == windows else 0
         heapq.heappush(heap, (emptiest - one[-1][0], name, one))
     return heap[0][2] if heap else []

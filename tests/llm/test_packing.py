@@ -2,13 +2,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lifeledger.llm import queries
+from lifeledger.llm import packing, queries
 from lifeledger.llm.bpe import TOKEN_TYPE
 from lifeledger.llm.packing import differencing, fill_windows, pack_sequences
 from lifeledger.llm.vocabulary import tokenizer_file
@@ -37,6 +38,14 @@ def test_every_item_lies_in_one_window_within_the_capacity(lengths):
     assert all(0 < sum(lengths[index] for index in window) <= 64 for window in windows)
 
 
+def test_lengths_that_fit_together_badly_take_few_rounds():
+    chance = random.Random(3)
+    lengths = [chance.randint(500, 1200) for _ in range(2500)]
+    with mock.patch.object(packing, "differencing", wraps=differencing) as rounds:
+        fill_windows(lengths, 2048)
+    assert rounds.call_count < 30
+
+
 def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark):
     chance = random.Random(8)
     sizes = [15, 16, 31, 50_000, *(chance.randint(1, 40) for _ in range(200))]
