@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences by Karmarkar-Karp multiway differencing.
 
 Every task packs the documents that it holds, in pools of a bounded number of tokens, so no token is
-shuffled and neither a dominant source nor a group of copies matters.
+shuffled and neither a dominant source nor a group of copies matters. Differencing decides which
+documents share a window. The gaps that it leaves are then filled from the emptiest windows.
 """
 
 import heapq
@@ -42,28 +43,47 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def cut(self, tokens: int) -> tuple["_Piece", "_Piece"]:
+        """The first `tokens` of this piece, and the rest."""
+        at = tokens * TOKEN_TYPE.itemsize
+        doc_id, start, length, doc_tokens, ids = self
+        return (
+            _Piece(doc_id, start, tokens, doc_tokens, ids[:at]),
+            _Piece(doc_id, start + tokens, length - tokens, doc_tokens, ids[at:]),
+        )
+
 
 def pack_sequences(
-    encoded: DataFrame, capacity: int, separator_id: int | None, *, pool_windows: int = 1024
+    encoded: DataFrame,
+    capacity: int,
+    separator_id: int | None,
+    *,
+    least_gap: int | None = 16,
+    pool_windows: int = 1024,
 ) -> DataFrame:
     """Pack the `token_ids` of each `doc_id`, followed by `separator_id`, into sequences.
 
     Returns a unique `sequence_id`, at most `capacity` unpadded `token_ids`, and the `pieces` that
     they consist of: `doc_id`, `start` in the document, `length`, `doc_tokens` and `offset` in the
-    sequence. A document is cut only where it fills a whole sequence. What remains of it is packed
-    in one piece, in a pool with about `pool_windows` sequences' worth of others.
+    sequence. A document is cut where it fills a whole sequence. What remains of it is packed in one
+    piece, in a pool with about `pool_windows` sequences' worth of others.
+
+    Whole pieces can leave nearly half of every sequence empty. So for each sequence's worth of gaps
+    of `least_gap` tokens or more, the emptiest sequence is cut up to fill them. With None, nothing
+    is cut for that purpose.
 
     Null ids are empty, so such a document is its separator alone. Every row is packed, be it
     repeated or without a `doc_id`, and other columns are ignored. Which documents share a sequence
     depends on how the input is partitioned, but not on the order within a partition.
     """
-    if capacity < 1 or pool_windows < 1:
-        raise ValueError("capacity and pool_windows must be positive")
+    if capacity < 1 or pool_windows < 1 or (least_gap is not None and least_gap < 1):
+        raise ValueError("capacity, least_gap and pool_windows must be positive")
     separator = b"" if separator_id is None else np.array(separator_id, TOKEN_TYPE).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py()):
-            sequences = _sequences(_pieces(own, separator, capacity), capacity, pool_windows)
+            pieces = _pieces(own, separator, capacity)
+            sequences = _sequences(pieces, capacity, least_gap, pool_windows)
             rows = map(_sequence_row, count(partition << 32), sequences)
             while batch := list(islice(rows, math.ceil(_BATCH_TOKENS / capacity))):
                 yield pa.RecordBatch.from_pylist(batch, _SEQUENCES)
@@ -141,11 +161,12 @@ def _pieces(batches: Iterable[pa.RecordBatch], separator: bytes, capacity: int)
 
 
 def _sequences(
-    pieces: Iterable[_Piece], capacity: int, pool_windows: int
+    pieces: Iterable[_Piece], capacity: int, least_gap: int | None, pool_windows: int
 ) -> Iterator[list[_Piece]]:
-    def packed(pool: list[_Piece]) -> Iterator[list[_Piece]]:
-        for members in fill_windows([piece.length for piece in pool], capacity):
-            yield [pool[index] for index in sorted(members)]
+    def packed(pool: list[_Piece]) -> Iterable[list[_Piece]]:
+        filled = fill_windows([piece.length for piece in pool], capacity)
+        windows = [[pool[index] for index in sorted(members)] for members in filled]
+        return windows if least_gap is None else _topped_up(windows, capacity, least_gap)
 
     pool, pooled_tokens = [], 0
     for piece in pieces:
@@ -160,6 +181,29 @@ def _sequences(
     yield from packed(pool)
 
 
+def _topped_up(
+    windows: list[list[_Piece]], capacity: int, least_gap: int
+) -> Iterator[list[_Piece]]:
+    """The windows, less as many of the emptiest as the gaps of the others can take in."""
+
+    def gap(window: list[_Piece]) -> int:
+        return capacity - sum(piece.length for piece in window)
+
+    emptiest_first = sorted(windows, key=gap, reverse=True)
+    surplus = sum(room for room in map(gap, windows) if room >= least_gap) // capacity
+    loose = [piece for window in emptiest_first[:surplus] for piece in window]
+    for window in emptiest_first[surplus:]:
+        room = gap(window)
+        while room and loose:
+            piece = loose.pop()
+            if piece.length > room:
+                piece, rest = piece.cut(room)
+                loose.append(rest)
+            window.append(piece)
+            room -= piece.length
+        yield window
+
+
 def _sequence_row(sequence_id: int, pieces: list[_Piece]) -> dict:
     offsets = accumulate((piece.length for piece in pieces), initial=0)
     return {

@@ -5,6 +5,7 @@ from itertools import accumulate
 from unittest import mock
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -46,13 +47,14 @@ def test_lengths_that_fit_together_badly_take_few_rounds():
     assert rounds.call_count < 30
 
 
-def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark):
+@pytest.mark.parametrize("least_gap", [None, 1, 3])
+def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark, least_gap):
     chance = random.Random(8)
     sizes = [15, 16, 31, 50_000, *(chance.randint(1, 40) for _ in range(200))]
     rows = [(doc_id, chance.choices(range(2, 99), k=size)) for doc_id, size in enumerate(sizes)]
     rows += [(900, None), (901, b""), (902, [5, 6]), (902, [5, 6]), (None, [7])]
     frame = corpus.with_clashing_columns(encoded(spark, rows))
-    sequences = pack_sequences(frame, 16, 1, pool_windows=8).collect()
+    sequences = pack_sequences(frame, 16, 1, least_gap=least_gap, pool_windows=8).collect()
 
     assert len({row.sequence_id for row in sequences}) == len(sequences)
     placed = Counter()
@@ -67,6 +69,24 @@ def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark):
     assert placed == Counter((n, len(ids), *token) for n, ids in whole for token in enumerate(ids))
 
 
+@pytest.mark.parametrize(("least_gap", "expected"), [(None, 100), (46, 100), (45, 55), (1, 55)])
+def test_wide_gaps_are_filled_by_cutting_up_other_sequences(spark, least_gap, expected):
+    frame = encoded(spark, [(doc_id, range(55)) for doc_id in range(100)]).coalesce(1)
+    sequences = pack_sequences(frame, 100, None, least_gap=least_gap).collect()
+    pieces = [piece for row in sequences for piece in row.pieces]
+    assert len(sequences) == sum(piece.length == 55 for piece in pieces) == expected
+    assert sum(piece.length for piece in pieces) == 5500
+    for row in sequences:
+        spelled = [piece.start + step for piece in row.pieces for step in range(piece.length)]
+        assert np.frombuffer(row.token_ids, TOKEN_TYPE).tolist() == spelled
+
+
+def test_nothing_is_cut_unless_that_saves_a_sequence(spark):
+    frame = encoded(spark, [(doc_id, range(70)) for doc_id in range(3)]).coalesce(1)
+    sequences = pack_sequences(frame, 100, None, least_gap=1).collect()
+    assert [[piece.length for piece in row.pieces] for row in sequences] == [[70]] * 3
+
+
 def test_the_order_within_a_partition_does_not_matter(spark):
     rows = [(doc_id, [doc_id] * (doc_id % 7 + 1)) for doc_id in range(100)]
     one, other = (encoded(spark, order).coalesce(1) for order in (rows, rows[::-1]))
@@ -96,4 +116,4 @@ def test_the_report_covers_the_librarys_ids_with_little_padding(spark, corpus_di
         for piece in pieces[doc_id]:
             assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
             assert piece.doc_tokens == len(ids)
-    assert max(loads.values()) <= 2048 and loads.total() > 0.98 * 2048 * len(loads)
+    assert max(loads.values()) <= 2048 and loads.total() > 0.995 * 2048 * len(loads)
