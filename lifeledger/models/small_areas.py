@@ -37,7 +37,7 @@ def shrunk_mean_ages(deaths: DataFrame) -> DataFrame:
 def commune_life_expectancy(deaths: DataFrame, bands: DataFrame) -> DataFrame:
     """Life expectancy per commune over all years, with a 95% interval.
 
-    Communes have no population figures, so their death rates are taken to be the département's
+    No census of the communes is needed: their death rates are taken to be the département's
     times one factor, `relative_mortality`. The ages at death reveal it: whoever dies has run
     through the département's cumulative hazard up to that age, and where mortality is twice as
     high, people get only half as far. That mean distance is shrunk toward the département's.

@@ -37,7 +37,7 @@ def life_expectancy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def commune_life_expectancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Life expectancy per commune, from its ages at death and its département's death rates.
 
-    Communes have no population figures, so this is an estimate over all years. `weight` tells how
+    It needs no census of the communes, and is an estimate over all years. `weight` tells how
     much of it rests on the commune's own deaths.
     """
     register = Register(spark, data_dir)
