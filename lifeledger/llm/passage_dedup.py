@@ -55,14 +55,15 @@ def remove_repeated_passages(
     shared_anchors = shards.tally(partial(_anchor_tally, **layout), 2)
     passages = shards.apply(
         partial(_shared_passages, **layout, copies_per_home=copies_per_home),
-        f"home long, {_PLACE}, crowded boolean, passage binary",
+        f"home int, {_PLACE}, crowded boolean, passage binary",
         shared_anchors,
     )
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _match_passages(pa.Table.from_batches(batches), min_bytes, suffix_array_bytes)
 
-    matches = passages.groupBy("home").applyInArrow(match, f"{_PLACE}, end long, leftover binary")
+    homes = shards.dealt(passages, "home")
+    matches = homes.applyInArrow(match, f"{_PLACE}, end long, leftover binary")
     spans = _settle_leftovers(matches).withColumn("shard", shards.shard_of("row_key"))
     result = "kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
     return shards.as_documents(shards.annotate(_cut_spans, result, spans))
@@ -149,7 +150,7 @@ def _shared_passages(
     passages = [texts.data[at:end] for at, end in zip(starts.tolist(), (starts + lengths).tolist())]
     return pa.table(
         {
-            "home": home[first].astype(np.int64),
+            "home": home[first].astype(np.int32),
             "doc_id": shard["doc_id"].take(rows),
             "row_key": shard["row_key"].take(rows),
             "start": starts - texts.offsets[rows],

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ from lifeledger.llm.arrays import (
 from lifeledger.llm.texts import ROW_BYTES, Texts
 
 SHARD_BYTES = 4 << 20
+_TASK_BYTES = 128 << 20
 _ENTRY_BYTES = 24
 
 
@@ -69,35 +70,44 @@ class Shards:
 
     A shard is an Arrow table of `doc_id`, `text` and `row_key`, a hash of both. It is sorted by
     that key, so a task that is run again sees the same table, and repeated rows are neighbours.
+    Shards are dealt to the tasks in turn. There are as many tasks as the session has shuffle
+    partitions, and more where those would each hold over 128 MB.
     """
 
     def __init__(self, documents: DataFrame, shard_bytes: int = SHARD_BYTES):
         weight = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + ROW_BYTES
         total = documents.agg(F.sum(weight)).first()[0] or 0
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil(total / shard_bytes), cores)
+        spark = documents.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.count = max(math.ceil(total / shard_bytes), spark.sparkContext.defaultParallelism)
+        self._tasks = min(max(math.ceil(total / _TASK_BYTES), partitions), self.count)
         self._columns = documents.columns
         row_key = F.xxhash64("doc_id", "text")
-        self._rows = documents.select(
+        rows = documents.select(
             self.shard_of(row_key),
             row_key.alias("row_key"),
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("text").cast("string").alias("text"),
             F.struct("*").dropFields("text").alias("others"),
-        ).repartition("shard")
+        )
+        self._others = rows.schema["others"]
+        self._shards = self.dealt(rows, "shard")
 
     def shard_of(self, row_key: Column | str) -> Column:
-        return F.pmod(row_key, F.lit(self.count)).alias("shard")
+        return F.pmod(row_key, F.lit(self.count)).cast("int").alias("shard")
+
+    def dealt(self, rows: DataFrame, number: str) -> GroupedData:
+        """`rows` grouped by an int column below `count`. Hashing it would load tasks unevenly."""
+        return rows.repartitionById(self._tasks, number).groupBy(number)
 
     def apply(
         self, function: Callable[..., pa.Table], schema: StructType | str, *given: DataFrame
     ) -> DataFrame:
         """`function` of each shard and, if one is `given`, of its rows of a frame with `shard`."""
-        shards = self._rows.groupBy("shard")
         if not given:
-            return shards.applyInArrow(lambda rows: function(_in_order(rows)), schema)
+            return self._shards.applyInArrow(lambda rows: function(_in_order(rows)), schema)
         (beside,) = given
-        return shards.cogroup(beside.groupBy("shard")).applyInArrow(
+        return self._shards.cogroup(self.dealt(beside, "shard")).applyInArrow(
             lambda rows, sent: function(_in_order(rows), sent), schema
         )
 
@@ -107,7 +117,7 @@ class Shards:
 
         def ask(rows: pa.Table, *sent: pa.Table) -> pa.Table:
             own, _ = entries(rows, *sent).summed()
-            blocks = _pack(own, _bucket_of(own.keys, buckets).astype(np.int64), "bucket")
+            blocks = _pack(own, _bucket_of(own.keys, buckets), "bucket")
             return blocks.append_column("sender", pa.repeat(rows["shard"][0], len(blocks)))
 
         def answer(blocks: pa.Table) -> pa.Table:
@@ -117,8 +127,8 @@ class Shards:
             senders = np.repeat(blocks["sender"].to_numpy(), sizes)
             return _pack(totals.take(into[common]), senders[common], "shard")
 
-        questions = self.apply(ask, "bucket long, block binary, sender long", *given)
-        return questions.groupBy("bucket").applyInArrow(answer, "shard long, block binary")
+        questions = self.apply(ask, "bucket int, block binary, sender int", *given)
+        return self.dealt(questions, "bucket").applyInArrow(answer, "shard int, block binary")
 
     def annotate(
         self, function: Callable[..., pa.Table], schema: str, given: DataFrame
@@ -130,7 +140,7 @@ class Shards:
             release_memory()
             return annotations.append_column("others", rows["others"])
 
-        fields = [*StructType.fromDDL(schema), self._rows.schema["others"]]
+        fields = [*StructType.fromDDL(schema), self._others]
         return self.apply(with_others, StructType(fields), given)
 
     def as_documents(self, annotated: DataFrame) -> DataFrame:
@@ -166,7 +176,7 @@ def _pack(entries: Tally, addresses: np.ndarray, name: str) -> pa.Table:
         for byte in range(-(-int(values.max(initial=0)).bit_length() // 8)):
             data[origin + (first_plane + byte) * stride] = values.view(np.uint8)[byte::8]
     blocks = binary_array(data, _ENTRY_BYTES * offsets_of(sizes))
-    return pa.table({name: addresses[order[starts]], "block": blocks})
+    return pa.table({name: addresses[order[starts]].astype(np.int32), "block": blocks})
 
 
 def _unpack(blocks: pa.Table) -> tuple[Tally, np.ndarray]:
