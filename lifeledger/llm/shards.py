@@ -1,8 +1,9 @@
 """Documents dealt into shards of bounded size, which learn corpus-wide counts of their own keys.
 
 The texts are shuffled once, and every pass over the shards reads that one exchange again. Keys
-travel in packed blocks and are summed per shard first, so a key that a third of all documents hold
-costs one entry per shard.
+travel in packed blocks to their keepers, which sum them over ever wider spans of shards, and the
+totals come back the same way (a butterfly network). So even a key that every document holds brings
+a keeper only a bounded number of entries.
 """
 
 import math
@@ -28,7 +29,11 @@ from lifeledger.llm.texts import ROW_BYTES, Texts
 
 SHARD_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
+# The most blocks that one shard or keeper sends or receives at a step of a tally.
+_MOST_PARTNERS = 8192
 _ENTRY_BYTES = 24
+_QUESTIONS = "keeper int, block binary, sender int"
+_ANSWERS = "shard int, block binary"
 
 
 class Tally(NamedTuple):
@@ -97,7 +102,7 @@ class Shards:
         return F.pmod(row_key, F.lit(self.count)).cast("int").alias("shard")
 
     def dealt(self, rows: DataFrame, number: str) -> GroupedData:
-        """`rows` grouped by an int column below `count`. Hashing it would load tasks unevenly."""
+        """`rows` grouped by a dense int column. Hashing that would load tasks unevenly."""
         return rows.repartitionById(self._tasks, number).groupBy(number)
 
     def apply(
@@ -113,22 +118,13 @@ class Shards:
 
     def tally(self, entries: Callable[..., Tally], least: int, *given: DataFrame) -> DataFrame:
         """Sum the `entries` of all shards, and send each its own keys that reach `least`."""
-        buckets = self.count
+        steps = max(1, math.ceil(math.log(self.count, _MOST_PARTNERS)))
+        partners = math.ceil(self.count ** (1 / steps))
 
         def ask(rows: pa.Table, *sent: pa.Table) -> pa.Table:
-            own, _ = entries(rows, *sent).summed()
-            blocks = _pack(own, _bucket_of(own.keys, buckets), "bucket")
-            return blocks.append_column("sender", pa.repeat(rows["shard"][0], len(blocks)))
+            return _questions(entries(rows, *sent), rows["shard"][0], partners)
 
-        def answer(blocks: pa.Table) -> pa.Table:
-            asked, sizes = _unpack(blocks)
-            totals, into = asked.summed()
-            common = (totals.counts >= least)[into]
-            senders = np.repeat(blocks["sender"].to_numpy(), sizes)
-            return _pack(totals.take(into[common]), senders[common], "shard")
-
-        questions = self.apply(ask, "bucket int, block binary, sender int", *given)
-        return self.dealt(questions, "bucket").applyInArrow(answer, "shard int, block binary")
+        return self._answers(self.apply(ask, _QUESTIONS, *given), least, partners, partners)
 
     def annotate(
         self, function: Callable[..., pa.Table], schema: str, given: DataFrame
@@ -151,6 +147,30 @@ class Shards:
             del columns["text"]
         return annotated.select(*columns.values())
 
+    def _answers(self, questions: DataFrame, least: int, span: int, partners: int) -> DataFrame:
+        """The totals for the senders of `questions`, whose keepers each hear from `span` shards."""
+
+        def answer(blocks: pa.Table) -> pa.Table:
+            asked, sizes = _unpack(blocks)
+            totals, into = asked.summed()
+            return _replies(totals.take(into), np.repeat(blocks["sender"].to_numpy(), sizes), least)
+
+        def pass_on(blocks: pa.Table) -> pa.Table:
+            asked, _ = _unpack(blocks)
+            return _questions(asked, blocks["keeper"][0], span * partners)
+
+        def pass_back(blocks: pa.Table, sent: pa.Table) -> pa.Table:
+            asked, sizes = _unpack(blocks)
+            totals = Tally.from_blocks(sent).look_up(asked.keys)
+            return _replies(totals, np.repeat(blocks["sender"].to_numpy(), sizes), least)
+
+        keepers = self.dealt(questions, "keeper")
+        if span >= self.count:
+            return keepers.applyInArrow(answer, _ANSWERS)
+        passed_on = keepers.applyInArrow(pass_on, _QUESTIONS)
+        totals = self._answers(passed_on, least, span * partners, partners)
+        return keepers.cogroup(self.dealt(totals, "shard")).applyInArrow(pass_back, _ANSWERS)
+
 
 def narrowed(keys: np.ndarray, shards: int) -> np.ndarray:
     """Keys that take four bytes in a block, for uses in which a rare collision only adds work."""
@@ -161,6 +181,19 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> np.uint64(32)) % np.uint64(buckets)
 
 
+def _questions(entries: Tally, sender: pa.Scalar, span: int) -> pa.Table:
+    """The summed entries, in a block for each keeper of the `span` shards around their sender."""
+    own, _ = entries.summed()
+    first_keeper = sender.as_py() // span * span
+    blocks = _pack(own, first_keeper + _bucket_of(own.keys, span), "keeper")
+    return blocks.append_column("sender", pa.repeat(sender, len(blocks)))
+
+
+def _replies(totals: Tally, senders: np.ndarray, least: int) -> pa.Table:
+    common = totals.counts >= least
+    return _pack(totals.take(common), senders[common], "shard")
+
+
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("row_key", "ascending"), ("doc_id", "ascending")])
 

@@ -1,12 +1,19 @@
+import random
 from collections import Counter
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from lifeledger.llm import shards as sharding
-from lifeledger.llm.shards import Shards
+from lifeledger.llm.arrays import mix
+from lifeledger.llm.line_dedup import TemplateRules, drop_template_lines
+from lifeledger.llm.passage_dedup import remove_repeated_passages
+from lifeledger.llm.shards import Shards, Tally
 from lifeledger.llm.texts import ROW_BYTES
-from tests.llm.corpus import documents
+from tests.llm.corpus import ODD_ROWS, SENTENCE, documents, prose
 
 ROWS, SHARDS = 2000, 40
 
@@ -31,3 +38,47 @@ def test_every_task_gets_as_many_shards(spark):
 def test_tasks_outnumber_the_shuffle_partitions_rather_than_grow(spark, monkeypatch):
     monkeypatch.setattr(sharding, "_TASK_BYTES", ROWS * ROW_BYTES // 20)
     assert shards_per_task(forty_shards(spark)) == [2] * 20
+
+
+@pytest.mark.parametrize("most_partners", [4, 7, SHARDS])
+def test_a_key_of_all_documents_is_summed_in_bounded_steps(spark, monkeypatch, most_partners):
+    def entries(shard: pa.Table) -> Tally:
+        """Each document has a key that all hold, one that it shares with another, and its own."""
+        ids = shard["doc_id"].to_numpy()
+        keys = mix(np.concatenate([np.full(len(ids), -1), ids // 2, ROWS + ids]))
+        return Tally(keys, np.ones(len(keys), np.int64), np.tile(ids, 3))
+
+    def learned(shard: pa.Table, sent: pa.Table) -> pa.Table:
+        own = entries(shard)
+        _, counts, labels = Tally.from_blocks(sent).look_up(own.keys)
+        return pa.table({"doc_id": own.labels, "holders": counts, "first": labels})
+
+    def measured(rows, number):
+        if number == "keeper":
+            blocks.append(rows.groupBy(number).count().agg(F.max("count")).first()[0])
+        return Shards.dealt(shards, rows, number)
+
+    shards, blocks = forty_shards(spark), []
+    monkeypatch.setattr(sharding, "_MOST_PARTNERS", most_partners)
+    monkeypatch.setattr(shards, "dealt", measured)
+    found = shards.apply(learned, "doc_id long, holders long, first long", shards.tally(entries, 2))
+    assert sorted(map(tuple, found.collect())) == [
+        (doc_id, *total)
+        for doc_id in range(ROWS)
+        for total in ((0, 0), (2, doc_id // 2 * 2), (ROWS, 0))
+    ]
+    assert max(blocks) <= most_partners
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [partial(drop_template_lines, rules=TemplateRules(min_documents=3)), remove_repeated_passages],
+    ids=["lines", "passages"],
+)
+def test_the_number_of_steps_changes_no_result(spark, monkeypatch, operator):
+    chance = random.Random(0)
+    rows = [(doc_id, f"{prose(chance, 20)}\n{SENTENCE}") for doc_id in range(60)]
+    corpus = documents(spark, rows + ODD_ROWS)
+    in_one_step = sorted(map(repr, operator(corpus, shard_bytes=2000).collect()))
+    monkeypatch.setattr(sharding, "_MOST_PARTNERS", 4)
+    assert sorted(map(repr, operator(corpus, shard_bytes=2000).collect())) == in_one_step
