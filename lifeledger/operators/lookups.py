@@ -18,6 +18,8 @@ from lifeledger.sources.filesystem import Location
 # Both the number of hot keys and that of their salts stay within this. What is still uneven after
 # that is left to adaptive execution.
 MOST_SALTS = 1000
+# The types that Spark refuses to hash, at whatever depth of a column.
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 def look_up(
@@ -45,7 +47,8 @@ def look_up(
     salts = F.when(fingerprint(*keys).isin(hot), spread).otherwise(1)
     # Unlike a random number, this sends a row the same way when a task is run again. The content
     # spreads the rows of one partition, and the partition spreads copies of one row.
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    content = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    lot = F.xxhash64(F.spark_partition_id(), *content)
     salted = rows.withColumn("salt", F.when(salts > 1, F.pmod(lot, salts).cast("int")).otherwise(0))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")

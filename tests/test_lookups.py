@@ -28,6 +28,13 @@ def test_salting_changes_no_row(spark, sides, how):
         assert rows_of(look_up(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("carried", ["map(id, id)", "struct(map(id, id))", "parse_json('1')"])
+def test_rows_with_a_column_that_cannot_be_hashed_are_salted_too(spark, sides, carried):
+    rows, table = sides
+    with settings(spark, NOTHING_FITS):
+        assert look_up(rows.withColumn("carried", F.expr(carried)), table, "key").count() == 3000
+
+
 def test_no_task_gets_a_whole_hot_key(spark, sides):
     def fullest(joined) -> int:
         return max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect())
