@@ -91,19 +91,29 @@ def encode_texts(
 
 
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """The list of ids of each word."""
+    """The list of ids of each word.
+
+    No merge joins two bytes that are neighbours in no token, so words are cut between those. That
+    spares a very long word from being scanned whole for every merge that it needs anywhere.
+    """
     data, offsets = Texts.from_arrow(words)
-    data, lengths = np.frombuffer(data, np.uint8), np.diff(offsets)
+    data = np.frombuffer(data, np.uint8)
     symbols = vocabulary.byte_ids[data]
     symbols[offsets[1:] - 1] = vocabulary.last_byte_ids[data[offsets[1:] - 1]]
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ~vocabulary.joinable[data[:-1], data[1:]]
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts)
+    lengths = np.diff(bounds)
+
     ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for part in slices_by_weight(lengths, _MERGE_BYTES):
-        own = symbols[offsets[part.start] : offsets[part.stop]]
+        own = symbols[bounds[part.start] : bounds[part.stop]]
         merged, word = _merge_rounds(own, owners(lengths[part]).astype(np.int32), vocabulary)
         ids.append(merged)
         counts.append(np.bincount(word))
-    values = np.concatenate(ids).astype(TOKEN_TYPE)
-    return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(counts)), values)
+    first_ids = offsets_of(np.concatenate(counts))[np.searchsorted(bounds, offsets)]
+    return pa.LargeListArray.from_arrays(first_ids, np.concatenate(ids).astype(TOKEN_TYPE))
 
 
 def _merge_rounds(

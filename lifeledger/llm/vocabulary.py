@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ class Vocabulary:
 
     Two families are supported. One keeps the text as it is, with a space joined to the next word.
     The other (`marks_word_ends`) normalizes to lower case, drops white space and has separate
-    tokens for the end of a word.
+    tokens for the end of a word. `joinable[a, b]` tells whether any token has byte `b` after `a`.
     """
 
     marks_word_ends: bool
@@ -35,6 +36,7 @@ class Vocabulary:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joinable: np.ndarray
     token_bytes: list[bytes]
     special_ids: dict[str, int]
 
@@ -71,6 +73,7 @@ class Vocabulary:
             pair_keys=np.append(keys[order], size * size),
             pair_ranks=np.append(order, NO_MERGE).astype(np.int32),
             merged_ids=merges[:, 2].astype(np.int32),
+            joinable=_joinable(token_bytes),
             token_bytes=token_bytes,
             special_ids=special_ids,
         )
@@ -87,6 +90,13 @@ def _byte_spelling() -> list[str]:
     return [chr(byte if byte in _PRINTABLE else next(others)) for byte in range(256)]
 
 
+def _joinable(token_bytes: list[bytes]) -> np.ndarray:
+    table = np.zeros((256, 256), bool)
+    for neighbours in {pair for token in token_bytes for pair in pairwise(token)}:
+        table[neighbours] = True
+    return table
+
+
 def _check_supported(settings: dict) -> None:
     model, normalizer = settings["model"], settings["normalizer"] or {}
     splitter = settings["pre_tokenizer"] or {}

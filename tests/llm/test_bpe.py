@@ -2,6 +2,7 @@ import hashlib
 import json
 import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -48,6 +49,13 @@ def test_characters_of_all_planes_are_split_as_the_library_splits_them(tokenizer
     assert own_ids(vocabulary, texts) == library_ids(library, texts)
 
 
+@pytest.mark.parametrize("letters", [ascii_lowercase, "acgt", "日本語のテキスト", "éèàçstre"])
+def test_cutting_a_word_where_no_token_reaches_across_changes_no_id(tokenizer_pair, letters):
+    vocabulary, library = tokenizer_pair
+    texts = ["".join(random.Random(8).choices(letters, k=100_000))]
+    assert own_ids(vocabulary, texts) == library_ids(library, texts)
+
+
 def test_odd_rows_and_very_long_words_are_encoded_whole(spark, tokenizer_pair):
     vocabulary, library = tokenizer_pair
     chance = random.Random(6)
