@@ -26,6 +26,8 @@ from lifeledger.llm.arrays import (
     runs,
 )
 from lifeledger.llm.texts import ROW_BYTES, Texts
+from lifeledger.operators.lookups import look_up
+from lifeledger.workspace import materialize
 
 SHARD_BYTES = 4 << 20
 _TASK_BYTES = 128 << 20
@@ -77,26 +79,29 @@ class Shards:
     that key, so a task that is run again sees the same table, and repeated rows are neighbours.
     Shards are dealt to the tasks in turn. There are as many tasks as the session has shuffle
     partitions, and more where those would each hold over 128 MB.
+
+    Rows of one id and text whose repeats would fill a shard are a pile. Only one row of a pile goes
+    into a shard, and `annotate` gives its result to all of them.
     """
 
     def __init__(self, documents: DataFrame, shard_bytes: int = SHARD_BYTES):
-        weight = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + ROW_BYTES
-        total = documents.agg(F.sum(weight)).first()[0] or 0
-        spark = documents.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.count = max(math.ceil(total / shard_bytes), spark.sparkContext.defaultParallelism)
-        self._tasks = min(max(math.ceil(total / _TASK_BYTES), partitions), self.count)
-        self._columns = documents.columns
-        row_key = F.xxhash64("doc_id", "text")
         rows = documents.select(
-            self.shard_of(row_key),
-            row_key.alias("row_key"),
+            F.xxhash64("doc_id", "text").alias("row_key"),
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("text").cast("string").alias("text"),
             F.struct("*").dropFields("text").alias("others"),
         )
-        self._others = rows.schema["others"]
-        self._shards = self.dealt(rows, "shard")
+        total, piles = _measure(rows, shard_bytes)
+        self._columns, self._rows, self._piles = documents.columns, rows, piles
+        if piles is not None:
+            one_of_each = look_up(rows, piles, "row_key", "semi").dropDuplicates(["row_key"])
+            rows = look_up(rows, piles, "row_key", "anti").union(one_of_each)
+
+        spark = documents.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.count = max(math.ceil(total / shard_bytes), spark.sparkContext.defaultParallelism)
+        self._tasks = min(max(math.ceil(total / _TASK_BYTES), partitions), self.count)
+        self._shards = self.dealt(rows.select(self.shard_of("row_key"), "*"), "shard")
 
     def shard_of(self, row_key: Column | str) -> Column:
         return F.pmod(row_key, F.lit(self.count)).cast("int").alias("shard")
@@ -134,10 +139,15 @@ class Shards:
         def with_others(rows: pa.Table, sent: pa.Table) -> pa.Table:
             annotations = function(rows, sent)
             release_memory()
-            return annotations.append_column("others", rows["others"])
+            keyed = annotations.append_column("row_key", rows["row_key"])
+            return keyed.append_column("others", rows["others"])
 
-        fields = [*StructType.fromDDL(schema), self._others]
-        return self.apply(with_others, StructType(fields), given)
+        carried = self._rows.select("row_key", "others")
+        fields = StructType([*StructType.fromDDL(schema), *carried.schema])
+        annotated = self.apply(with_others, fields, given)
+        if self._piles is not None:
+            annotated = _with_whole_piles(annotated, self._piles, carried)
+        return annotated.drop("row_key")
 
     def as_documents(self, annotated: DataFrame) -> DataFrame:
         """The documents' columns other than their old text, with annotations added or in place."""
@@ -177,6 +187,28 @@ def narrowed(keys: np.ndarray, shards: int) -> np.ndarray:
     return _bucket_of(keys, shards) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
 
 
+def _measure(rows: DataFrame, shard_bytes: int) -> tuple[int, DataFrame | None]:
+    """The bytes that go into shards, and the `row_key` of each pile if there are any."""
+    weight = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + ROW_BYTES
+    sizes = (
+        rows.select("row_key", weight.alias("weight"))
+        .groupBy("row_key")
+        .agg(F.max("weight").alias("once"), F.sum("weight").alias("together"))
+    )
+    piled = F.col("together") - F.col("once") > shard_bytes
+    dealt = F.when(piled, F.col("once")).otherwise(F.col("together"))
+    total, any_piled = sizes.agg(F.zeroifnull(F.sum(dealt)), F.bool_or(piled)).first()
+    return total, materialize(sizes.where(piled).select("row_key"), "piles") if any_piled else None
+
+
+def _with_whole_piles(annotated: DataFrame, piles: DataFrame, rows: DataFrame) -> DataFrame:
+    """`annotated`, with the one row that it has of each pile replaced by all `rows` of that."""
+    stored = materialize(annotated, "annotated")
+    results = materialize(stored.drop("others").join(piles, "row_key", "semi"), "pile-results")
+    repeated = look_up(rows, results, "row_key", "inner")
+    return stored.join(piles, "row_key", "anti").unionByName(repeated)
+
+
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> np.uint64(32)) % np.uint64(buckets)
 

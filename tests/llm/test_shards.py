@@ -13,9 +13,17 @@ from lifeledger.llm.line_dedup import TemplateRules, drop_template_lines
 from lifeledger.llm.passage_dedup import remove_repeated_passages
 from lifeledger.llm.shards import Shards, Tally
 from lifeledger.llm.texts import ROW_BYTES
-from tests.llm.corpus import ODD_ROWS, SENTENCE, documents, prose
+from tests.llm.corpus import ODD_ROWS, SENTENCE, documents, prose, with_clashing_columns
+from tests.samples import settings
 
 ROWS, SHARDS = 2000, 40
+PILES = [(7, SENTENCE)] * 300 + [(None, None)] * 300
+
+for_both_operators = pytest.mark.parametrize(
+    "operator",
+    [partial(drop_template_lines, rules=TemplateRules(min_documents=3)), remove_repeated_passages],
+    ids=["lines", "passages"],
+)
 
 
 def forty_shards(spark) -> Shards:
@@ -70,11 +78,7 @@ def test_a_key_of_all_documents_is_summed_in_bounded_steps(spark, monkeypatch, m
     assert max(blocks) <= most_partners
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [partial(drop_template_lines, rules=TemplateRules(min_documents=3)), remove_repeated_passages],
-    ids=["lines", "passages"],
-)
+@for_both_operators
 def test_the_number_of_steps_changes_no_result(spark, monkeypatch, operator):
     chance = random.Random(0)
     rows = [(doc_id, f"{prose(chance, 20)}\n{SENTENCE}") for doc_id in range(60)]
@@ -82,3 +86,22 @@ def test_the_number_of_steps_changes_no_result(spark, monkeypatch, operator):
     in_one_step = sorted(map(repr, operator(corpus, shard_bytes=2000).collect()))
     monkeypatch.setattr(sharding, "_MOST_PARTNERS", 4)
     assert sorted(map(repr, operator(corpus, shard_bytes=2000).collect())) == in_one_step
+
+
+def test_much_repeated_rows_crowd_no_shard(spark):
+    corpus = documents(spark, [(doc_id, "") for doc_id in range(100, 400)] + PILES)
+    sizes = Shards(corpus, 2000).apply(lambda shard: pa.table({"rows": [len(shard)]}), "rows long")
+    largest, together = sizes.agg(F.max("rows"), F.sum("rows")).first()
+    assert largest < 40 and together == 302
+
+
+@for_both_operators
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_every_row_of_a_pile_gets_its_result_and_own_columns(spark, operator, broadcast_limit):
+    rows = [(*row, {"number": number}) for number, row in enumerate(ODD_ROWS + PILES)]
+    rows.append((3, SENTENCE, None))
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, tags map<string, int>")
+    corpus = with_clashing_columns(corpus.coalesce(2))
+    unpiled = sorted(map(repr, operator(corpus).collect()))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert sorted(map(repr, operator(corpus, shard_bytes=2000).collect())) == unpiled
