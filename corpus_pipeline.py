@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifeledger.llm.line_dedup import without_template_lines
-from lifeledger.llm.near_dedup import drop_near_duplicates
+from lifeledger.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from lifeledger.llm.quality import fit_quality_model
 from lifeledger.llm.queries import LEAST_QUALITY, corpus_table, training_pieces
 from lifeledger.llm.secret_scan import redact_secrets
 from lifeledger.workspace import materialize
 
+NEAR_COPIES = {"shingle_words": 5, "threshold": 0.8}
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on the corpus's `labels`, rejects, and all blank texts."""
@@ -22,13 +24,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates, and documents that consisted of nothing else."""
-    return _with_lengths(without_template_lines(docs))
+    """Drop the lines of recurring templates, and documents that consisted of nothing else.
+
+    Near copies lose no lines to their own original, or the next stage would not know them as such.
+    """
+    groups = near_duplicate_groups(docs, **NEAR_COPIES)
+    copies = groups.where(~F.col("kept")).select("doc_id", F.col("component_id").alias("original"))
+    return _with_lengths(without_template_lines(docs, copies=copies))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and all texts without words."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, **NEAR_COPIES)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,14 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifeledger.llm.arrays import binary_array, changes, mix, offsets_of, owners, ranges, sums
+from lifeledger.llm.arrays import binary_array, changes, find, mix, offsets_of, owners, ranges, sums
 from lifeledger.llm.shards import SHARD_BYTES, Shards, Tally
 from lifeledger.llm.texts import Texts
+from lifeledger.workspace import materialize
 
 # What stands in a template for a token with a digit, and for any other variable field.
 _NUMBER, _WILDCARD = np.uint64(1), np.uint64(2)
 # With fewer fixed tokens than this, a wildcard would match ordinary short sentences.
 _LEAST_FIXED = 4
+# Fixed text that is too long to repeat by chance: so many bytes, or a phrase of several tokens.
+_LONG_BYTES = 32
+_PHRASE_TOKENS, _PHRASE_BYTES = 3, 16
 _DIGITS = bytes(byte in b"0123456789" for byte in range(256))
 _NO_ID = np.iinfo(np.int64).max
 
@@ -36,8 +40,11 @@ class TemplateRules:
     half their support. A line that would be mostly fields is its own template, which keeps rows of
     figures apart.
 
-    Lines go if their template occurs in `min_documents` documents or more. With `keep_first`, the
-    smallest id that holds a template keeps its lines, so that a much-copied text survives once.
+    A line goes if it or its template occurs in two documents and is too long to do so by chance:
+    its fixed tokens have 32 bytes, or are three or more with 16. Beside a wildcard only the former
+    counts, as the fixed tokens are then common ones. Anything shorter goes from `min_documents`
+    documents on. With `keep_first`, the smallest id that holds a line or template keeps it, so that
+    a much-copied text survives once.
     """
 
     min_documents: int = 10
@@ -64,12 +71,16 @@ def drop_template_lines(
 
 
 def without_template_lines(
-    documents: DataFrame, rules: TemplateRules = TemplateRules()
+    documents: DataFrame, rules: TemplateRules = TemplateRules(), *, copies: DataFrame | None = None
 ) -> DataFrame:
-    """As `drop_template_lines`, but without the counts or the documents that lost every line."""
+    """As `drop_template_lines`, but without the counts or the documents that lost every line.
+
+    `copies` pairs the `doc_id` of near copies with the id of their `original`. A copy isn't counted
+    and keeps the lines that its original may keep, so it isn't cut down to where the two differ.
+    """
     tree, shards = _TemplateTree(rules), Shards(documents)
     something_left = (F.col("n_dropped") == 0) | (F.col("n_dropped") < F.col("n_lines"))
-    remaining = tree.clean(shards).where(something_left)
+    remaining = tree.clean(shards, copies).where(something_left)
     return shards.as_documents(remaining.drop("n_lines", "n_dropped"))
 
 
@@ -80,6 +91,7 @@ class _Cells(NamedTuple):
     positions: np.ndarray
     literal: np.ndarray
     masked: np.ndarray
+    lengths: np.ndarray
     offsets: np.ndarray
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
@@ -88,14 +100,31 @@ class _Cells(NamedTuple):
     def line_keys(self, tokens: np.ndarray) -> np.ndarray:
         return sums(self.keys(tokens), self.offsets)
 
+    def are_long(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether the fixed ones among each line's `tokens` are too long to repeat by chance."""
+        wild = tokens == _WILDCARD
+        fixed = ~wild & (tokens != _NUMBER)
+        n_bytes = sums(self.lengths * fixed, self.offsets)
+        phrase = (sums(fixed, self.offsets) >= _PHRASE_TOKENS) & (n_bytes >= _PHRASE_BYTES)
+        return (n_bytes >= _LONG_BYTES) | (phrase & (sums(wild, self.offsets) == 0))
+
 
 class _Lines:
-    """The lines of a shard that aren't blank, each with the key of its leaf."""
+    """The lines of a shard that aren't blank, each with the key of its leaf.
 
-    def __init__(self, shard: pa.Table, depth: int):
+    A document that has been `sent` an `original` goes by that id and isn't counted.
+    """
+
+    def __init__(self, shard: pa.Table, depth: int, sent: pa.Table | None = None):
         self.texts = Texts.from_arrow(shard["text"])
         self.ids = shard["doc_id"].fill_null(_NO_ID).to_numpy()
         self._counted = changes(shard["row_key"].to_numpy(), self.ids)
+        self._copied = np.zeros(len(shard), bool)
+        if sent is not None and "original" in sent.column_names:
+            copies = sent.select(["doc_id", "original"]).drop_null().sort_by("doc_id")
+            self._copied, places = find(copies["doc_id"].to_numpy(), self.ids)
+            self.ids = self.ids.copy()
+            self.ids[self._copied] = copies["original"].to_numpy()[places]
         self._tokens = self.texts.tokens()
         digits = np.flatnonzero(self.texts.classes(_DIGITS).view(bool))
         self._has_digit = np.zeros(len(self._tokens.starts), bool)
@@ -115,15 +144,17 @@ class _Lines:
         """All tokens of the given lines, or the first `most` of each."""
         sizes = self.sizes[lines].clip(max=most)
         tokens = ranges(self._first_tokens[lines], sizes)
-        literal = self.texts.hashes(self._tokens.starts[tokens], self._tokens.ends[tokens])
+        starts, ends = self._tokens.starts[tokens], self._tokens.ends[tokens]
+        literal = self.texts.hashes(starts, ends)
         masked = np.where(self._has_digit[tokens], _NUMBER, literal)
-        return _Cells(np.repeat(lines, sizes), ranges(0, sizes), literal, masked, offsets_of(sizes))
+        places = np.repeat(lines, sizes), ranges(0, sizes)
+        return _Cells(*places, literal, masked, ends - starts, offsets_of(sizes))
 
     def token_keys(self, cells: _Cells) -> np.ndarray:
         return cells.keys(cells.masked) ^ self.leaves[cells.lines]
 
     def in_common_leaves(self, common: Tally) -> np.ndarray:
-        """The lines whose leaf has enough documents to hold a recurring template."""
+        """The lines whose leaf has enough documents to tell wildcards from fixed tokens."""
         return np.flatnonzero(common.look_up(self.leaves).counts)
 
     def per_document(self, keys: np.ndarray, lines: np.ndarray) -> Tally:
@@ -131,7 +162,9 @@ class _Lines:
         rows = self.rows[lines]
         _, distinct = np.unique(keys ^ mix(rows), return_index=True)
         distinct = distinct[self._counted[rows[distinct]]]
-        return Tally(keys[distinct], np.ones(len(distinct), np.int64), self.ids[rows[distinct]])
+        # A copy adds nothing, but its shard learns only the totals of keys that it has entered.
+        own, ids = ~self._copied[rows[distinct]], self.ids[rows[distinct]]
+        return Tally(keys[distinct], own.astype(np.int64), np.where(own, ids, _NO_ID))
 
 
 @dataclass(frozen=True)
@@ -140,13 +173,20 @@ class _TemplateTree:
 
     rules: TemplateRules
 
-    def clean(self, shards: Shards) -> DataFrame:
+    def clean(self, shards: Shards, copies: DataFrame | None = None) -> DataFrame:
+        if copies is not None:
+            ids = (F.col(name).cast("long") for name in ("doc_id", "original"))
+            copies = materialize(shards.addressed(copies.select(*ids).distinct()), "copies")
+
+        def with_copies(keys: DataFrame) -> DataFrame:
+            return keys if copies is None else keys.unionByName(copies, allowMissingColumns=True)
+
         least = self.rules.min_documents
         leaves = shards.tally(self.count_leaves, least)
-        tokens = shards.tally(self.count_tokens, least, leaves)
-        templates = shards.tally(self.count_templates, least, tokens)
+        tokens = shards.tally(self.count_tokens, least, with_copies(leaves))
+        templates = shards.tally(self.count_templates, 2, with_copies(tokens))
         result = "text string, n_lines long, n_dropped long"
-        return shards.annotate(self.drop_lines, result, tokens.union(templates))
+        return shards.annotate(self.drop_lines, result, with_copies(tokens.union(templates)))
 
     def count_leaves(self, shard: pa.Table) -> Tally:
         lines = _Lines(shard, self.rules.depth)
@@ -154,23 +194,24 @@ class _TemplateTree:
 
     def count_tokens(self, shard: pa.Table, sent: pa.Table) -> Tally:
         """The tokens of common leaves, and those leaves again, as later passes need both."""
-        lines = _Lines(shard, self.rules.depth)
+        lines = _Lines(shard, self.rules.depth, sent)
         chosen = lines.in_common_leaves(Tally.from_blocks(sent))
         cells = lines.cells(chosen)
         keys = np.concatenate([lines.token_keys(cells), lines.leaves[chosen]])
         return lines.per_document(keys, np.concatenate([cells.lines, chosen]))
 
     def count_templates(self, shard: pa.Table, sent: pa.Table) -> Tally:
-        lines = _Lines(shard, self.rules.depth)
-        return lines.per_document(*self._templates(lines, Tally.from_blocks(sent)))
+        lines = _Lines(shard, self.rules.depth, sent)
+        templates, owner, _ = self._templates(lines, Tally.from_blocks(sent))
+        return lines.per_document(templates, owner)
 
     def drop_lines(self, shard: pa.Table, sent: pa.Table) -> pa.Table:
-        lines, common = _Lines(shard, self.rules.depth), Tally.from_blocks(sent)
-        templates, chosen = self._templates(lines, common)
+        lines, common = _Lines(shard, self.rules.depth, sent), Tally.from_blocks(sent)
+        templates, owner, least = self._templates(lines, common)
         _, documents, first_id = common.look_up(templates)
-        ids = lines.ids[lines.rows[chosen]]
+        ids = lines.ids[lines.rows[owner]]
         spared = (ids == first_id) & (ids != _NO_ID) & self.rules.keep_first
-        dropped = chosen[(documents > 0) & ~spared]
+        dropped = np.unique(owner[(documents >= least) & ~spared])
 
         data, offsets = lines.texts
         lengths = (lines.ends - lines.starts)[dropped]
@@ -188,15 +229,30 @@ class _TemplateTree:
             }
         )
 
-    def _templates(self, lines: _Lines, common: Tally) -> tuple[np.ndarray, np.ndarray]:
-        """The template keys of the lines in common leaves, and those lines."""
-        chosen = lines.in_common_leaves(common)
+    def _templates(self, lines: _Lines, common: Tally) -> tuple[np.ndarray, ...]:
+        """Template keys, the line of each, and the number of documents from which it goes.
+
+        A line with fields is also listed verbatim, as it may be long while its template isn't.
+        """
+        every = np.arange(len(lines.sizes))
+        cells, chosen = lines.cells(every), lines.in_common_leaves(common)
+        tokens, in_chosen = cells.masked.copy(), ranges(cells.offsets[chosen], lines.sizes[chosen])
+        tokens[in_chosen[self._wildcards(lines, chosen, common)]] = _WILDCARD
+        fields = sums((tokens == _NUMBER) | (tokens == _WILDCARD), cells.offsets)
+        tokens = np.where((2 * fields > lines.sizes)[cells.lines], cells.literal, tokens)
+
+        varied = np.flatnonzero((fields > 0) & (2 * fields <= lines.sizes))
+        verbatim = lines.cells(varied)
+        keys = np.concatenate([cells.line_keys(tokens), verbatim.line_keys(verbatim.literal)])
+        long = np.concatenate([cells.are_long(tokens), verbatim.are_long(verbatim.literal)])
+        least = np.where(long, 2, self.rules.min_documents)
+        return mix(keys, seed=2), np.concatenate([every, varied]), least
+
+    def _wildcards(self, lines: _Lines, chosen: np.ndarray, common: Tally) -> np.ndarray:
+        """Whether each token of the `chosen` lines has too little support to be fixed."""
         cells, sizes = lines.cells(chosen), lines.sizes[chosen]
         support, owner = common.look_up(lines.token_keys(cells)).counts, owners(sizes)
         needed = np.ceil(self.rules.fixed_share * sizes).astype(np.int64).clip(_LEAST_FIXED, sizes)
         best_first = support[np.lexsort((-support, owner))]
         weakest_fixed = best_first[cells.offsets[:-1] + needed - 1]
-        tokens = np.where(2 * support >= weakest_fixed[owner], cells.masked, _WILDCARD)
-        fields = sums((tokens == _NUMBER) | (tokens == _WILDCARD), cells.offsets)
-        tokens = np.where((2 * fields > sizes)[owner], cells.literal, tokens)
-        return mix(cells.line_keys(tokens), seed=2), chosen
+        return 2 * support < weakest_fixed[owner]

@@ -106,6 +106,11 @@ class Shards:
     def shard_of(self, row_key: Column | str) -> Column:
         return F.pmod(row_key, F.lit(self.count)).cast("int").alias("shard")
 
+    def addressed(self, facts: DataFrame) -> DataFrame:
+        """`facts`, which has one row per `doc_id`, with each `shard` that holds that id."""
+        places = self._rows.select(self.shard_of("row_key"), "doc_id").distinct()
+        return places.join(facts, "doc_id")
+
     def dealt(self, rows: DataFrame, number: str) -> GroupedData:
         """`rows` grouped by a dense int column. Hashing that would load tasks unevenly."""
         return rows.repartitionById(self._tasks, number).groupBy(number)

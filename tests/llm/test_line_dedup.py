@@ -39,11 +39,17 @@ def brute_force(rows: list[tuple], rules: TemplateRules) -> Counter:
     for row in rows:
         for line in filter(bytes.split, lines_of(row[1])):
             holders[template(line)].add(row)
+            holders[tuple(line.split())].add(row)
 
-    def goes(line: bytes, doc_id: int | None) -> bool:
-        own = holders[template(line)]
+    def recurs(form: tuple, doc_id: int | None) -> bool:
+        own, fixed = holders[form], [len(token) for token in form if isinstance(token, bytes)]
+        long = sum(fixed) >= (16 if len(fixed) >= 3 and WILDCARD not in form else 32)
+        least = 2 if long else rules.min_documents
         first = min((row[0] for row in own if row[0] is not None), default="nobody")
-        return len(own) >= rules.min_documents and not (rules.keep_first and doc_id == first)
+        return len(own) >= least and not (rules.keep_first and doc_id == first)
+
+    def goes(line: bytes, doc_id: int | None) -> bool:
+        return recurs(template(line), doc_id) or recurs(tuple(line.split()), doc_id)
 
     results = Counter()
     for doc_id, text in rows:
@@ -81,6 +87,27 @@ def test_templates_with_variable_fields_go_and_content_stays(spark):
     assert dict(result.select("doc_id", "text").collect()) == expected
 
 
+def test_long_lines_go_from_two_holders_on_and_very_short_ones_from_ten(spark):
+    # The notices are made up for the test.
+    chance, rows, expected = random.Random(6), [], {}
+    for holders in range(2, 11):
+        name, passage = "abcdefghijk"[holders], corpus.prose(chance, 60)
+        short = f"Yes, {name} did.\n"
+        for number in range(holders):
+            doc_id, own = len(rows), f"{corpus.prose(chance, 30)}\n"
+            long = [
+                passage,
+                f"{name} rights reserved.",
+                f"{name} edition printed on 2020-01-{doc_id} for the archive",
+                f"{name} 2020-01-01T00:00:00 to 2020-12-31T23:59:59",
+                f"{name}の無断転載を固く禁じます。",
+            ]
+            rows.append((doc_id, own + short + "\n".join(long)))
+            expected[doc_id] = own + short * (holders < 10) if number else rows[-1][1]
+    result = drop_template_lines(corpus.documents(spark, rows))
+    assert dict(result.select("doc_id", "text").collect()) == expected
+
+
 def test_documents_are_counted_and_not_lines_or_repeated_rows(spark):
     rows = [(1, "twice\n" * 9), (2, "twice"), (2, "twice"), *((n, "thrice") for n in (3, 4, 5))]
     result = drop_template_lines(corpus.documents(spark, rows), TemplateRules(3, keep_first=False))

@@ -57,6 +57,27 @@ def test_each_stage_takes_effect_although_its_tasks_are_lost_once(spark, tmp_pat
     assert ids == {n: [*library.encode(text).ids, 1] for n, text in expected[-1].items()}
 
 
+def test_near_copies_lose_only_boilerplate_and_are_then_dropped_whole(spark):
+    chance = random.Random(11)
+    notice, quote, story, other = (corpus.prose(chance, 12) for _ in range(4))
+    expected = {0: f"{notice}\n{story}", 900: f"{other}\n{quote}"}
+    for original, size in ((100, 2), (200, 12)):
+        lines = [corpus.prose(chance, 30) for _ in range(12)]
+        expected[original] = "\n".join(lines)
+        for n in range(1, size):
+            edit = corpus.edited(chance, lines[n], 1)
+            expected[original + n] = expected[original].replace(lines[n], edit)
+    # A line that a copy shares with a later document must outlive that copy.
+    expected[101] += f"\n{quote}"
+    texts = {n: f"{notice}\n{text}" if n else text for n, text in expected.items()}
+
+    docs = corpus.documents(spark, texts.items())
+    cleaned = materialize(corpus_pipeline.drop_boilerplate(spark, docs, "unused"), "cleaned")
+    assert dict(cleaned.collect()) == expected
+    remaining = corpus_pipeline.drop_near_copies(spark, cleaned, "unused")
+    assert dict(remaining.collect()) == {n: expected[n] for n in (0, 100, 200, 900)}
+
+
 @pytest.mark.parametrize("rows, ids", [([], []), (corpus.ODD_ROWS, [-7, 903, 904, 906, 906, None])])
 def test_odd_and_empty_corpora_without_labels_run_through(spark, tmp_path, rows, ids):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
