@@ -133,6 +133,27 @@ def test_linkage_sees_through_typos_and_blanks(spark):
     assert any(0 < row.match_probability < 0.5 for row in rows[300:])
 
 
+def test_close_names_are_found_in_crowds_and_by_day_and_place_alone(spark):
+    # The people and their mistyped names are made up for the test.
+    draw = random.Random(7)
+
+    def in_crowd(name: str, day: int) -> tuple:
+        return death(name, date(1930, 1, 1) + timedelta(day), date(2010, 1, 1) + timedelta(day))
+
+    def sparse(name: str) -> tuple:
+        return death(name, None, place="03003", number="0", birthplace="")
+
+    def word() -> str:
+        return "".join(draw.choices(ascii_uppercase, k=8))
+
+    crowd = [in_crowd(f"{word()}*{word()}/", day) for day in range(200)]
+    true = [in_crowd("MARCHAND*LUCIE/", 300), sparse("UNIQUE*JEANNE/"), death("B*C/", None, None)]
+    sent = [in_crowd("MARCHANT*LUCE/", 400), sparse("UNIQUE*JEANE/"), in_crowd("NOBODY*ELSE/", 500)]
+    rows = linked(spark, sent, crowd + true)
+    assert [row.stored_record for row in rows] == true
+    assert rows[1].match_probability > 0.9
+
+
 def test_no_join_of_the_linkage_gets_a_hot_key_whole(spark, monkeypatch):
     strangers = [death(f"S{n}*G{n}/", date(1930, 1, 1) + timedelta(n)) for n in range(100)]
     sent = [death(number=str(n)) for n in range(1, 4001)]
