@@ -34,7 +34,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, and the patterns' counts and digest."""
+    """Each document's secrets as `kind:start:end`, and the patterns' counts and digest.
+
+    The span of every pattern is its whole match, so that of an assignment begins at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -43,7 +46,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return find_secrets(corpus_table(spark, data_dir, "documents")).select(
+    documents = corpus_table(spark, data_dir, "documents")
+    return find_secrets(documents, whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -32,18 +32,22 @@ _MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]"
 _LEVEL_STEP, _LAST_LEVEL = math.log(2) / 4, 255
 
 
-def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, false_discovery_rate: float = 0.05, *, whole_assignments: bool = False
+) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and exclusive `end`, in code points, of each span found.
 
     Spans are ordered by start and then as in `KINDS`. Those of different kinds may overlap, but a
-    `random` one is left out where a pattern covers it. The span of an assignment is its value. Of
-    the tokens dismissed as structured, about `false_discovery_rate` at most are in truth random.
+    `random` one is left out where a pattern covers it. The span of an assignment is its value, or
+    with `whole_assignments` the whole match, from the name on. Of the tokens dismissed as
+    structured, about `false_discovery_rate` at most are in truth random.
 
     Null and empty texts have no spans. Only `text` is read, and every row counts, repeated or not.
     """
     cutoffs = dismissal_levels(documents, false_discovery_rate)
     text = F.coalesce(F.col("text"), F.lit(""))
-    return documents.withColumn("secrets", let(text, lambda bound: _spans(bound, cutoffs)))
+    spans = let(text, lambda bound: _spans(bound, cutoffs, whole_assignments))
+    return documents.withColumn("secrets", spans)
 
 
 def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
@@ -113,13 +117,13 @@ def _level(token: Column) -> Column:
     )
 
 
-def _spans(text: Column, cutoffs: dict[int, int]) -> Column:
+def _spans(text: Column, cutoffs: dict[int, int], whole_assignments: bool = False) -> Column:
     def of_all_kinds(tokens: Column) -> Column:
         # Cheap tests spare most texts the other patterns, the last two of which lie in long tokens.
         with_sign = F.when(text.contains("=") | text.contains(":"), text).otherwise("")
         with_token = F.when(F.size(tokens) > 0, text).otherwise("")
         known = F.concat(
-            _as_spans(_assigned_values(with_sign), "assign"),
+            _as_spans(_assignments(with_sign, whole_assignments), "assign"),
             _as_spans(regex_matches(with_token, ACCESS_KEY), "access"),
             _as_spans(regex_matches(with_token, HEX_STRING), "hex"),
         )
@@ -138,12 +142,17 @@ def _spans(text: Column, cutoffs: dict[int, int]) -> Column:
     )
 
 
-def _assigned_values(text: Column) -> Column:
-    values = F.transform(
-        regex_matches(text, ASSIGNMENT),
-        lambda found: found.withField("match", F.regexp_extract(found["match"], ASSIGNMENT, 2)),
-    )
-    return F.filter(values, lambda value: F.length(value["match"]) >= LEAST_ASSIGNED_LENGTH)
+def _assignments(text: Column, whole: bool) -> Column:
+    """The assignments whose value is long enough, either `whole` or narrowed to that value."""
+
+    def value(found: Column) -> Column:
+        return F.regexp_extract(found["match"], ASSIGNMENT, 2)
+
+    matches = regex_matches(text, ASSIGNMENT)
+    kept = F.filter(matches, lambda found: F.length(value(found)) >= LEAST_ASSIGNED_LENGTH)
+    if whole:
+        return kept
+    return F.transform(kept, lambda found: found.withField("match", value(found)))
 
 
 def _passes_as_random(token: Column, cutoffs: dict[int, int]) -> Column:

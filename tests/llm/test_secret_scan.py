@@ -32,9 +32,9 @@ STRUCTURED = [
 ]
 
 
-def pattern_spans(text: str | None) -> list[tuple]:
+def pattern_spans(text: str | None, whole: bool = False) -> list[tuple]:
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole else group))
         for kind, (pattern, group, least) in PATTERNS.items()
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -112,13 +112,28 @@ def test_no_documents_give_no_rows(spark):
     assert find_secrets(corpus.documents(spark, [])).collect() == []
 
 
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        f'\U0001f600 Token = "{"3fa9" * 6}"': "assign:2:35,hex:11:35",
+        f"api_key:AKIA{'X7' * 8}": "assign:0:28,access:8:28",
+        "password=short passwd=longer": "assign:15:28",
+        "token:token:abcdefg": "",
+    }
+    corpus.documents(spark, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
+
+
 def test_the_report_equals_plain_patterns_and_runs_no_python(spark, corpus_dir, corpus_texts):
     report = queries.secret_spans(spark, corpus_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", corpus.plan_of(report))
     rows = report.collect()
     assert len(rows) == len(corpus_texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = [":".join(map(str, span)) for span in pattern_spans(corpus_texts[row.doc_id])]
+        matches = pattern_spans(corpus_texts[row.doc_id], whole=True)
+        spans = [":".join(map(str, span)) for span in matches]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(row.spans.split(","))
         assert row[1:4] == tuple(sum(s.startswith(kind) for s in spans) for kind in PATTERNS)
