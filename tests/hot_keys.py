@@ -1,5 +1,6 @@
-"""Measuring how many rows a job brings together under one join key."""
+"""Measuring how many rows a job brings together under one join key, and how many it shuffles."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -29,3 +30,20 @@ def largest_join_keys(spark: SparkSession, monkeypatch) -> Iterator[list[int]]:
     with settings(spark, _LARGE), monkeypatch.context() as patch:
         patch.setattr(frame_type, "join", measured)
         yield sizes
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the rows that each of its stages wrote to a shuffle."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if tracker.getStageInfo(stage):
+            sizes.append(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

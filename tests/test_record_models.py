@@ -11,11 +11,12 @@ from string import ascii_uppercase
 from lifeledger.models.imputation import impute_ages, impute_sexes
 from lifeledger.models.linkage import link_records
 from lifeledger.models.linkage_candidates import ANCHORS, FIELDS
+from lifeledger.operators import buckets
 from lifeledger.operators.records import parse_records
 from lifeledger.sources.tables import Register
 from tests.comparison import run_sql
-from tests.hot_keys import largest_join_keys
-from tests.samples import death, frame, line_of, line_rows, rows_of
+from tests.hot_keys import largest_join_keys, shuffled_rows
+from tests.samples import death, frame, line_of, line_rows, rows_of, settings
 
 HELD_OUT = "coalesce(day(date_deces) % 5 = 0, false)"
 
@@ -163,6 +164,43 @@ def test_no_join_of_the_linkage_gets_a_hot_key_whole(spark, monkeypatch):
     assert max(sizes) < len(sent) / 2
 
 
+def test_linkage_shuffles_neither_search_keys_nor_candidates(spark):
+    # The people are made up for the test.
+    draw = random.Random(5)
+
+    def person(n: int) -> tuple:
+        name = "*".join("".join(draw.choices(ascii_uppercase, k=8)) for _ in range(2))
+        born, died = date(1930, 1, 1) + timedelta(n), date(2010, 1, 1) + timedelta(n % 50)
+        return death(f"{name}/", born, died, number=str(n % 40 + 1))
+
+    stored = list(map(person, range(1500)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffled_rows(spark) as sizes:
+            rows = linked(spark, stored[:300], stored)
+    assert [row.stored_record for row in rows] == stored[:300]
+    assert 0 < sum(sizes) < len(ANCHORS) * len(stored)
+
+
+def test_hot_lots_are_linked_like_those_in_buckets(spark, monkeypatch):
+    # The people are made up for the test, from so few values that crowds and close names abound.
+    draw = random.Random(6)
+
+    def person() -> tuple:
+        lengths = draw.choices([0, 4, 5, 6, 7], k=2)
+        name = "*".join("".join(draw.choices("ABCDEF", k=length)) for length in lengths)
+        born, died = (draw.choice([None, date(y, 5, 5), date(y, 6, 6)]) for y in (1931, 2011))
+        place, birthplace = draw.choices(["", "01001", "01002"], [1, 6, 2], k=2)
+        number = draw.choice("0112")
+        return death(f"{name}/", born, died, place=place, number=number, birthplace=birthplace)
+
+    sent, stored = [person() for _ in range(60)], [person() for _ in range(400)]
+    in_buckets = linked(spark, sent, stored + stored[:40])
+    monkeypatch.setattr(buckets, "LEAST_HOT_ROWS", 0)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 170)
+    assert linked(spark, sent, stored + stored[:40]) == in_buckets
+    assert not [one for one in spark.catalog.listTables() if one.name.startswith("lifeledger_")]
+
+
 def test_linkage_finds_restated_records_and_only_those(spark):
     draw = random.Random(8)
 
